@@ -1,0 +1,6 @@
+-- uses: curated_arrest curated_crime neighborhood_safety ratio_surface
+SELECT 'curated_arrest' AS stage, 1 AS finished_in, 1 AS times_started, count(*) AS row_count
+FROM curated_arrest
+UNION ALL SELECT 'curated_crime', 1, 1, count(*) FROM curated_crime
+UNION ALL SELECT 'neighborhood_safety', 2, 2, count(*) FROM neighborhood_safety
+UNION ALL SELECT 'ratio_surface', 2, 1, count(*) FROM ratio_surface
