@@ -32,9 +32,9 @@ def ddl(columns: Mapping[str, str]) -> str:
 class Feed:
     """One kind of record.
 
-    `raw` lists the downloaded columns in file order. `retyped` names those that curation stores
-    in another type, and `moments` the timestamps it builds from a date and a clock column; the
-    first of them is the time of the event itself.
+    `raw` lists the downloaded columns in file order. `converted` names those that curation checks,
+    with the type that their values must fit, and `moments` the timestamps it builds from a date
+    and a clock column; the first of them is the time of the event itself.
     """
 
     name: str
@@ -42,11 +42,12 @@ class Feed:
     age: str
     sex: str
     descent: str
+    area_code: str
     district: str
     offence_code: str
     offence_label: str
     raw: Mapping[str, str]
-    retyped: Mapping[str, str]
+    converted: Mapping[str, str]
     moments: Mapping[str, tuple[str, str]]
 
     @property
@@ -88,6 +89,7 @@ CRIME = Feed(
     age="vict_age",
     sex="vict_sex",
     descent="vict_descent",
+    area_code="area",
     district="rpt_dist_no",
     offence_code="crm_cd",
     offence_label="crm_cd_desc",
@@ -121,7 +123,7 @@ CRIME = Feed(
         "lat": "double",
         "lon": "double",
     },
-    retyped={
+    converted={
         "date_rptd": "date",
         "area": "smallint",
         "rpt_dist_no": "smallint",
@@ -145,6 +147,7 @@ ARREST = Feed(
     age="age",
     sex="sex_code",
     descent="descent_code",
+    area_code="area_id",
     district="reporting_district",
     offence_code="charge_group_code",
     offence_label="charge_group_description",
@@ -175,11 +178,13 @@ ARREST = Feed(
         "booking_location": "string",
         "booking_location_code": "int",
     },
-    retyped={
+    converted={
         "area_id": "smallint",
         "reporting_district": "smallint",
         "age": "bigint",
         "charge_group_code": "smallint",
+        "lat": "double",
+        "lon": "double",
         "booking_location_code": "bigint",
     },
     moments={

@@ -1,13 +1,25 @@
 """Judging and splitting single lines of CSV.
 
-A field is either bare, without commas or quotes, or wholly quoted with inner quotes doubled.
-Spark's CSV reader repairs anything else by guessing; these expressions let a load refuse it.
+A field is either bare, without commas or quotes, or wholly quoted with inner quotes doubled. These
+expressions let a load refuse anything else. `from_csv` would repair it by guessing, and after a
+stray line break in one line it misreads the next.
 """
 
 from __future__ import annotations
 
-# Possessive quantifiers keep the match linear in the length of the line.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+from collections.abc import Mapping
+
+from beatbook.functions.numbers import DECIMAL, INTEGER, fitting
+
+# Possessive quantifiers keep a match linear in the length of the line.
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+_BARE = '[^,"]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_BARE})'
+
+_NUMBER_FIELDS = {
+    kind: f'(?:{number}|"(?:{number})?"|)'
+    for kind, number in {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}.items()
+}
 
 
 def well_formed(line: str, width: int | None = None) -> str:
@@ -17,11 +29,32 @@ def well_formed(line: str, width: int | None = None) -> str:
 
 
 def split_fields(line: str) -> str:
-    """The fields of a well-formed line as an array, still in their quotes."""
-    return f"regexp_extract_all(concat({line}, ','), '({_FIELD}),', 1)"
-
-
-def unquoted(field: str) -> str:
-    """The text that a field stands for."""
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+    """The fields of a well-formed line as an array, without outer quotes; see `unescaped`."""
+    return f"""regexp_extract_all(concat({line}, ','), '"?((?<="){_QUOTED}|{_BARE})"?,', 1)"""
+
+
+def unescaped(field: str) -> str:
+    """One of the `split_fields` with its doubled quotes made single."""
+    return f"""replace({field}, '""', '"')"""
+
+
+def strict_record(line: str, columns: Mapping[str, str]) -> str:
+    """A line as a struct of text and number `columns`, in which empty fields are null.
+
+    It is null unless the line is well formed and every number is plainly written and fits its type.
+    """
+    values, fitted = [], []
+    for index, (name, kind) in enumerate(columns.items()):
+        field = f"fields[{index}]"
+        value = unescaped(field) if kind == "string" else fitting(field, kind)
+        values.append(f"if({field} = '', NULL, {value}) AS {name}")
+        if kind != "string":
+            fitted.append(f"({field} = '' OR {value} IS NOT NULL)")
+    sound = " AND ".join(["fields IS NOT NULL", *fitted])
+    record = f"if({sound}, struct({', '.join(values)}), NULL)"
+
+    pattern = ",".join(_NUMBER_FIELDS.get(kind, _FIELD) for kind in columns.values())
+    fields = rf"if({line} RLIKE r'\A{pattern}\z', {split_fields(line)}, NULL)"
+    # The lambda splits the line once, and keeps the conversions out of the stage's generated
+    # method, which would otherwise be too long for the JVM to compile.
+    return f"transform(array({fields}), fields -> {record})[0]"

@@ -45,6 +45,16 @@ def event_time(date_text: str, clock_text: str) -> str:
     return minute_timestamp(epoch_minute(readable_date(date_text), clock_text))
 
 
+def month_number(day: str) -> str:
+    """A running number for the calendar month of a date."""
+    return f"(12 * year({day}) + month({day}) - 1)"
+
+
+def month_start(number: str) -> str:
+    """The first day of a `month_number`."""
+    return f"make_date({number} div 12, {number} % 12 + 1, 1)"
+
+
 def week_number(day: str) -> str:
     """A running number for the week of a date. Weeks start on Monday; 1970 began on a Thursday."""
     return f"int(floor((unix_date({day}) + 3) / 7))"

@@ -55,8 +55,8 @@ def with_timestamps(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.selectExpr(*feed.carried, *_timestamps(feed))
 
 
-def _retyped(feed: Feed, name: str) -> str:
-    kind = feed.retyped.get(name)
+def _converted(feed: Feed, name: str) -> str:
+    kind = feed.converted.get(name)
     if kind is None:
         return name
     if kind == "date":
@@ -68,7 +68,7 @@ def _retyped(feed: Feed, name: str) -> str:
 
 def curated_columns(feed: Feed) -> list[str]:
     """SQL for every curated column of a raw row. A value that cannot be converted gives null."""
-    return [f"{_retyped(feed, name)} AS {name}" for name in feed.carried] + _timestamps(feed)
+    return [f"{_converted(feed, name)} AS {name}" for name in feed.carried] + _timestamps(feed)
 
 
 def any_unreadable(readings: Mapping[str, str]) -> str:
@@ -79,13 +79,15 @@ def any_unreadable(readings: Mapping[str, str]) -> str:
 
 def has_bad_value(feed: Feed) -> str:
     """SQL that is true for a raw row of which `curated_columns` would lose a value."""
-    readings = {name: _retyped(feed, name) for name in feed.retyped}
+    readings = {name: _converted(feed, name) for name in feed.converted}
     for day, clock in feed.moments.values():
         readings |= {day: readable_date(day), clock: clock_minutes(clock)}
     return any_unreadable(readings)
 
 
-def set_where(rows: DataFrame, name: str, value: str, where: str, default: str = "NULL") -> DataFrame:
+def set_where(
+    rows: DataFrame, name: str, value: str, where: str, default: str = "NULL"
+) -> DataFrame:
     """Set a column to `value` in the rows that meet `where`.
 
     Other rows keep their value, or get `default` if the column is new.

@@ -8,12 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A further grouping key for aggregates whose partial results are large, such as sketches. Merging
+# those of 256 tasks first, and then the bundles, spares one task the results of a million others.
+TASK_BUNDLE = "spark_partition_id() div 256 AS bundle"
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """`groupBy(keys).agg(measures)` for SQL text. Without keys the result is one row."""
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
 
 
+def aggregate_in_bundles(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Like `aggregate`, but with a row for each `TASK_BUNDLE`, for the caller to merge."""
+    return aggregate(rows.selectExpr("*", TASK_BUNDLE), [*keys, "bundle"], *measures).drop("bundle")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -26,6 +26,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys occur in `others`, however often either side repeats one."""
+    return lookup(rows, others.selectExpr(*keys).distinct(), keys, how="left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """Add aggregates of each row's group, without the single task per group of a window."""
     return lookup(rows, aggregate(rows, keys, *measures), keys)
@@ -38,12 +43,3 @@ def flag_matches(
     found = others.where(f"{other_key} IS NOT NULL").selectExpr(f"{other_key} AS {key}").distinct()
     flagged = lookup(rows, found.selectExpr(key, f"true AS {name}"), [key])
     return flagged.withColumn(name, F.expr(f"{name} IS NOT NULL"))
-
-
-def align(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put two tables grouped by `keys` side by side, keeping the groups that only one has.
-
-    The missing side's columns are null. A null key matches nothing, because two rows without a
-    name are not known to be in the same place.
-    """
-    return left.join(right, list(keys), "full")

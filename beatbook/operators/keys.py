@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from beatbook.errors import KeyViolationError
 from beatbook.operators.grouping import aggregate
+from beatbook.operators.joins import lookup
+from beatbook.sources.scratch import materialize
 
 
 def key_health(rows: DataFrame, key: str) -> DataFrame:
@@ -22,7 +24,7 @@ def key_health(rows: DataFrame, key: str) -> DataFrame:
 
 
 def require_primary_key(rows: DataFrame, key: str) -> None:
-    """Raise `KeyViolationError` unless `key` is non-null and unique, which Parquet cannot enforce."""
+    """Raise `KeyViolationError` unless `key` is non-null and unique; Parquet cannot enforce it."""
     health = key_health(rows, key).first()
     if health.bad_key_rows:
         raise KeyViolationError(
@@ -31,6 +33,20 @@ def require_primary_key(rows: DataFrame, key: str) -> None:
         )
 
 
+def bad_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that are null or repeated, found by reading that column alone.
+
+    They are stored, so that a join can tell from their size whether to broadcast them.
+    """
+    counts = aggregate(rows, [key], "count(*) AS n")
+    return materialize(counts.where(f"n > 1 OR {key} IS NULL").drop("n"))
+
+
+def drop_bad_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Remove every row whose key is null or occurs more than once, exact copies included."""
+    return lookup(rows, bad_keys(rows, key), [key], how="left_anti")
+
+
 def row_fingerprint(columns: Iterable[str], seed: int = 0) -> str:
     """SQL for a 64-bit hash of a row, so that shuffles need not carry columns only to compare them.
 
@@ -51,11 +67,6 @@ def one_row_per_key(rows: DataFrame, key: str, having: str) -> DataFrame:
     return keyed.where("_keep").drop("_keep")
 
 
-def drop_bad_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Remove every row whose key is null or occurs more than once, exact copies included."""
-    return one_row_per_key(rows, key, having="count(*) = 1")
-
-
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], *measures: str) -> DataFrame:
     """The whole row that comes last in `order` for each key, with any further aggregates.
 

@@ -21,34 +21,30 @@ from beatbook.errors import CurationError
 from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
 from beatbook.operators.conform import curated_columns, has_bad_value, stack_eras
 from beatbook.operators.grouping import aggregate, repeat_rows, union_all
-from beatbook.operators.joins import lookup
-from beatbook.operators.keys import one_row_per_key, require_primary_key, row_fingerprint
+from beatbook.operators.joins import lookup, with_group_totals
+from beatbook.operators.keys import bad_keys, one_row_per_key, require_primary_key, row_fingerprint
 from beatbook.parallel import in_parallel
 from beatbook.sources.downloads import read_as_delivered, read_feed
 from beatbook.sources.scratch import materialize, scratch_folder
 from beatbook.sources.tables import Table, scratch_table
 
-# Fingerprints are compared only within a key, so the odds of missing a conflict stay at one in
-# 2^64 however large the table grows.
-_ALL_COPIES = "min(fingerprint) = max(fingerprint)"
-
 
 def _usable(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.where(f"{feed.valid} AND NOT {has_bad_value(feed)}")
 
 
-def _fingerprint(feed: Feed) -> str:
-    return f"{row_fingerprint(feed.raw)} AS fingerprint"
-
-
 def curate(raw: DataFrame, feed: Feed) -> DataFrame:
     """One typed row per report number. Text is untouched.
 
     It takes one scan and one shuffle, and leaves the rows partitioned by their number, so joining
     curated crimes to curated arrests needs no further shuffle.
     """
-    typed = _usable(raw, feed).selectExpr(*curated_columns(feed), _fingerprint(feed))
-    return one_row_per_key(typed, feed.key, having=_ALL_COPIES).drop("fingerprint")
+    fingerprint = f"{row_fingerprint(feed.raw)} AS fingerprint"
+    typed = _usable(raw, feed).selectExpr(*curated_columns(feed), fingerprint)
+    # Fingerprints are compared only within a key, so the odds of missing a conflict stay at one in
+    # 2^64 however large the table grows.
+    all_copies = "min(fingerprint) = max(fingerprint)"
+    return one_row_per_key(typed, feed.key, having=all_copies).drop("fingerprint")
 
 
 def read_curated(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -59,7 +55,7 @@ def read_curated(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def pair_with_arrests(
     crimes: DataFrame, arrests: DataFrame, *arrest_columns: str, how: str = "inner"
 ) -> DataFrame:
-    """Join curated crimes to the curated arrest of the same number, of which there is at most one."""
+    """Join curated crimes to the curated arrest of the same number; there is at most one."""
     wanted = arrests.selectExpr(ARREST.key, *arrest_columns)
     return crimes.join(wanted, F.expr(f"{CRIME.key} = {ARREST.key}"), how)
 
@@ -71,27 +67,28 @@ def flag_arrested(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
     )
 
 
+def read_linked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Curated crimes with their arrest flag, and curated arrests."""
+    crimes, arrests = (read_curated(spark, data_dir, feed) for feed in FEEDS)
+    return flag_arrested(crimes, arrests), arrests
+
+
 def quarantine(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every raw row that `curate` leaves out, whole, with its `reason`."""
     unusable = raw.where(f"NOT {feed.valid} OR {has_bad_value(feed)}").selectExpr(
         "*", f"if({feed.valid}, 'bad_value', 'invalid_person') AS reason"
     )
-    return unusable.unionByName(_key_rejects(_usable(raw, feed), feed))
+    return unusable.unionByName(_key_rejects(raw.where(feed.valid), feed))
 
 
-def _key_rejects(usable: DataFrame, feed: Feed) -> DataFrame:
-    """Find the few null and repeated keys from narrow rows, then compare only their rows whole."""
+def _key_rejects(valid: DataFrame, feed: Feed) -> DataFrame:
+    """Find the null and repeated keys first, then judge and compare only their rows."""
     key = feed.key
-    contested = aggregate(
-        usable.selectExpr(key, _fingerprint(feed)),
-        [key],
-        "count(*) AS n",
-        f"CASE WHEN {key} IS NULL THEN 'null_key' WHEN NOT {_ALL_COPIES} THEN 'key_conflict' END"
-        " AS key_fault",
-    ).where(f"n > 1 OR {key} IS NULL")
-    rows = lookup(usable, materialize(contested.drop("n")), [key], how="inner")
-    counted = aggregate(rows, [*feed.raw, "key_fault"], "count(*) AS n").selectExpr(
-        *feed.raw, "stack(2, 'copy', n - 1, key_fault, 1L) AS (reason, times)"
+    contested = lookup(valid, bad_keys(valid, key), [key], how="left_semi")
+    versions = _usable(materialize(aggregate(contested, list(feed.raw), "count(*) AS n")), feed)
+    key_fault = f"CASE WHEN {key} IS NULL THEN 'null_key' WHEN versions > 1 THEN 'key_conflict' END"
+    counted = with_group_totals(versions, [key], "count(*) AS versions").selectExpr(
+        *feed.raw, f"stack(2, 'copy', n - 1, {key_fault}, 1L) AS (reason, times)"
     )
     return repeat_rows(counted.where("reason IS NOT NULL"), "times")
 

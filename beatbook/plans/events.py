@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.feeds import ARREST, CRIME, Feed
+from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
 from beatbook.functions.geo import BLOCK_COLUMNS, IN_REGION
 from beatbook.functions.times import epoch_minute, readable_date
 from beatbook.operators.grouping import union_all
@@ -52,7 +52,7 @@ def arrest_events(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
 
 def all_events(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
     """Valid crimes and arrests stacked, so that one grouping counts both without a join."""
-    return union_all([crime_events(spark, data_dir, *parts), arrest_events(spark, data_dir, *parts)])
+    return union_all(events(read_feed(spark, data_dir, feed, *parts), feed) for feed in FEEDS)
 
 
 def with_arrest_flag(crimes: DataFrame, arrests: DataFrame) -> DataFrame:

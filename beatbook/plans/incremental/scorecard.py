@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.operators.grouping import aggregate, union_all
 from beatbook.parallel import in_parallel
 from beatbook.plans.events import arrest_events, crime_events, with_arrest_flag
-from beatbook.plans.scorecards.areas import area_totals, score_areas, tally_arrests, tally_crimes
+from beatbook.plans.scorecards.areas import area_totals, merge_tallies, score_areas, tally
 from beatbook.sources.scratch import scratch_folder
 from beatbook.sources.tables import Table
 
@@ -22,8 +21,7 @@ class IncrementalScorecard:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.crime_tally = Table(spark, f"{folder}/crime_tally")
-        self.arrest_tally = Table(spark, f"{folder}/arrest_tally")
+        self.archive_tally = Table(spark, f"{folder}/archive_tally")
         self.open_crimes = Table(spark, f"{folder}/open_crimes")
         self.arrest_numbers = Table(spark, f"{folder}/arrest_numbers")
         self.scorecard = Table(spark, f"{folder}/scorecard")
@@ -34,8 +32,7 @@ class IncrementalScorecard:
         uncleared = flagged.where("dr_no IS NOT NULL AND NOT was_arrested")
         in_parallel(
             self.spark,
-            lambda: self.crime_tally.replace(tally_crimes(flagged)),
-            lambda: self.arrest_tally.replace(tally_arrests(arrests)),
+            lambda: self.archive_tally.replace(tally(flagged, arrests)),
             lambda: self.open_crimes.replace(uncleared.selectExpr("dr_no", "area_name")),
             lambda: self.arrest_numbers.replace(arrests.selectExpr("report_id")),
         )
@@ -43,18 +40,13 @@ class IncrementalScorecard:
     def refresh(self, crimes: DataFrame, arrests: DataFrame) -> DataFrame:
         """Replace the scorecard with that of the archives and these current events."""
         all_numbers = self.arrest_numbers.read().union(arrests.selectExpr("report_id"))
-        cleared_since = aggregate(
-            with_arrest_flag(self.open_crimes.read(), arrests).where("was_arrested"),
-            ["area_name AS neighborhood"],
-            "count(*) AS cleared",
+        current = tally(with_arrest_flag(crimes, all_numbers), arrests)
+        cleared_since = (
+            with_arrest_flag(self.open_crimes.read(), arrests)
+            .where("was_arrested")
+            .selectExpr("'crime' AS feed", "area_name AS neighborhood", "1 AS cleared")
         )
-        crime_tallies = [
-            self.crime_tally.read(),
-            cleared_since,
-            tally_crimes(with_arrest_flag(crimes, all_numbers)),
-        ]
-        arrest_tallies = [self.arrest_tally.read(), tally_arrests(arrests)]
-        totals = area_totals(union_all(crime_tallies), union_all(arrest_tallies))
+        totals = area_totals(merge_tallies(self.archive_tally.read(), cleared_since, current))
         return self.scorecard.replace(score_areas(totals))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.feeds import ARREST, CRIME, UPDATE_COLUMNS, UPDATE_ORDER, Feed
 from beatbook.operators.grouping import aggregate
+from beatbook.operators.joins import with_keys_of
 from beatbook.operators.keys import latest_per_key
 from beatbook.parallel import in_parallel
 from beatbook.plans.events import arrest_events, crime_events, with_arrest_flag
@@ -44,7 +45,7 @@ def merge_updates(
     """
     key = feed.key
     stored = aggregate(
-        table.read().join(updates, key, "left_semi"),
+        with_keys_of(table.read(), updates, [key]),
         [key],
         f"max({_VERSION}) AS stored_version",
         "bool_or(outcome <> 'inserted') AS downloaded",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.functions.csv_text import split_fields, unquoted, well_formed
+from beatbook.functions.csv_text import split_fields, unescaped, well_formed
 from beatbook.functions.text import ascii_upper
 from beatbook.operators.grouping import aggregate
 from beatbook.operators.joins import lookup
@@ -17,7 +17,7 @@ def header_fields(lines: DataFrame) -> DataFrame:
     return (
         headers.selectExpr("*", f"posexplode({split_fields('line_text')}) AS (position, field)")
         .selectExpr(
-            "file_name", "position + 1 AS field_no", "feed", f"{unquoted('field')} AS raw_name"
+            "file_name", "position + 1 AS field_no", "feed", f"{unescaped('field')} AS raw_name"
         )
         .selectExpr("*", "replace(raw_name, ' ', '') AS clean_name")
     )

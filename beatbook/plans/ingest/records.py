@@ -18,8 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.feeds import ARREST, CRIME, Feed
-from beatbook.functions.csv_text import split_fields, unquoted, well_formed
-from beatbook.functions.numbers import DECIMAL, INTEGER, readable_number
+from beatbook.functions.csv_text import strict_record, well_formed
 from beatbook.functions.times import (
     clock_minutes,
     epoch_minute,
@@ -31,7 +30,6 @@ from beatbook.operators.grouping import aggregate, union_all
 from beatbook.sources.downloads import read_lines
 from beatbook.sources.tables import Table, scratch_table
 
-_NUMBER_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}
 _ORIGIN = ("feed", "file_name", "line_no", "line_text")
 
 
@@ -49,13 +47,8 @@ ARREST_RECORDS = RecordLayout(ARREST, moments=ARREST.moments)
 
 
 def _readings(layout: RecordLayout) -> dict[str, str]:
-    """SQL that reads each field which is more than text."""
-    readings = {
-        name: readable_number(name, _NUMBER_PATTERNS[kind], kind)
-        for name, kind in layout.feed.raw.items()
-        if kind != "string"
-    }
-    readings |= {day: readable_csv_date(day) for day in layout.dates}
+    """SQL that reads each date and clock of a record."""
+    readings = {day: readable_csv_date(day) for day in layout.dates}
     for day, clock in layout.moments.values():
         readings |= {day: readable_csv_date(day), clock: clock_minutes(clock)}
     return readings
@@ -63,26 +56,22 @@ def _readings(layout: RecordLayout) -> dict[str, str]:
 
 def judge_lines(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """The feed's lines other than headers, each with its `verdict` and its typed columns."""
-    names = list(layout.feed.raw)
+    columns = layout.feed.raw
     readings = _readings(layout)
     typed = {name: f"typed_{name}" for name in readings}
     halves = {half for pair in layout.moments.values() for half in pair}
-    fields = f"if({well_formed('line_text', len(names))}, {split_fields('line_text')}, NULL)"
-    texts = (
-        f"""if(fields[{i}] IN ('', '""'), NULL, {unquoted(f"fields[{i}]")}) AS {name}"""
-        for i, name in enumerate(names)
-    )
+    readable = f"record IS NOT NULL AND NOT {any_unreadable(typed)}"
     return (
         lines.where(f"feed = '{layout.feed.name}' AND line_no <> 1")
-        .selectExpr("*", f"{fields} AS fields")
-        .selectExpr("*", *texts)
+        .selectExpr("*", f"{strict_record('line_text', columns)} AS record")
+        .selectExpr("*", "record.*")
         .selectExpr("*", *(f"{readings[name]} AS {typed[name]}" for name in readings))
         .selectExpr(
             *_ORIGIN,
-            f"CASE WHEN fields IS NULL THEN 'bad_shape' WHEN {any_unreadable(typed)}"
-            " THEN 'bad_value' ELSE 'accepted' END AS verdict",
+            f"CASE WHEN {readable} THEN 'accepted' WHEN {well_formed('line_text', len(columns))}"
+            " THEN 'bad_value' ELSE 'bad_shape' END AS verdict",
             "line_id",
-            *(f"{typed.get(name, name)} AS {name}" for name in names if name not in halves),
+            *(f"{typed.get(name, name)} AS {name}" for name in columns if name not in halves),
             *(
                 f"{minute_timestamp(epoch_minute(typed[day], clock))} AS {name}"
                 for name, (day, clock) in layout.moments.items()

@@ -1 +1 @@
-"""The data behind the heat maps. Drawing is left to whichever map tool reads the Parquet."""
+"""The data behind the heat maps. Drawing is left to a map tool that reads Parquet or GeoJSON."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.feeds import ARREST, CRIME, Feed
-from beatbook.operators.grouping import aggregate
+from beatbook.operators.grouping import TASK_BUNDLE, aggregate
 from beatbook.operators.joins import lookup
 from beatbook.plans.curation.tables import read_curated
 from beatbook.sources.scratch import materialize
@@ -43,10 +43,12 @@ def sample_points(crimes: DataFrame, per_area: int = 200, seed: int = 0) -> Data
     for `per_area` up to `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
     points = materialize(crimes.where(LOCATED).selectExpr("dr_no", "area_name", "lat", "lon"))
-    draw = f"row_number() OVER (PARTITION BY area_name ORDER BY xxhash64({seed}, dr_no), dr_no)"
-    drawn = points.selectExpr("*", f"{draw} AS draw").where(f"draw <= {per_area}")
+    drawn = points.selectExpr("*", TASK_BUNDLE)
+    for group in ("area_name, bundle", "area_name"):
+        draw = f"row_number() OVER (PARTITION BY {group} ORDER BY xxhash64({seed}, dr_no), dr_no)"
+        drawn = drawn.selectExpr("*", f"{draw} AS draw").where(f"draw <= {per_area}").drop("draw")
     weights = aggregate(points, ["area_name"], f"count(*) / least(count(*), {per_area}) AS weight")
-    return lookup(drawn, weights, ["area_name"]).drop("draw")
+    return lookup(drawn, weights, ["area_name"]).drop("bundle")
 
 
 def heat_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ combination of traits first, so the optimiser's passes cost the same for any num
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.errors import DataError
 from beatbook.operators.grouping import aggregate, column_values
 from beatbook.operators.joins import lookup
 from beatbook.parallel import in_parallel
@@ -37,6 +37,13 @@ _TRAIT_LIST = "array({}) AS traits".format(
 # overall rate and fades as reports accumulate.
 _PRIOR_PRECISION = 4.0
 
+# Spark scales the penalty by the summed variance of the outcomes: 0.16 each if a fifth are cleared.
+_OUTCOME_VARIANCE = 0.16
+
+# A Newton step solves one equation per trait value. Any beyond the commonest this many, far more
+# than the code lists hold, are treated like values that were never seen.
+_MAX_COEFFICIENTS = 2000
+
 
 def count_cases(flagged: DataFrame) -> DataFrame:
     """The number `n` of flagged crime events for each combination of traits and outcome."""
@@ -44,24 +51,25 @@ def count_cases(flagged: DataFrame) -> DataFrame:
 
 
 def train(cases: DataFrame, reports: int) -> PipelineModel:
-    """Fit the model to `count_cases` that stand for `reports` rows in all."""
-    encoder = CountVectorizer(inputCol="traits", outputCol="features").fit(cases)
-    regression = LogisticRegression(
+    """Fit the model to `count_cases` that stand for `reports` rows in all.
+
+    Reweighted least squares converges in a handful of passes, where a gradient search takes dozens.
+    """
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_COEFFICIENTS)
+    regression = GeneralizedLinearRegression(
+        family="binomial",
         weightCol="n",
-        probabilityCol="probabilities",
-        regParam=_PRIOR_PRECISION / reports,
-        standardization=False,
-        tol=1e-4,
+        predictionCol="probability",
+        regParam=_PRIOR_PRECISION / (reports * _OUTCOME_VARIANCE),
+        tol=0.01,
     )
-    labelled = encoder.transform(cases).selectExpr("features", "n", "int(was_arrested) AS label")
-    return PipelineModel([encoder, regression.fit(labelled)])
+    labelled = cases.selectExpr("traits", "n", "int(was_arrested) AS label")
+    return Pipeline(stages=[encoder, regression]).fit(labelled)
 
 
 def score(model: PipelineModel, crimes: DataFrame) -> DataFrame:
     """Add the `probability` of clearance to crime events. Unseen codes have no effect on it."""
-    scored = model.transform(crimes.selectExpr("*", _TRAIT_LIST))
-    chance = vector_to_array(scored["probabilities"])[1]
-    return scored.withColumn("probability", chance).selectExpr(*crimes.columns, "probability")
+    return model.transform(crimes.selectExpr("*", _TRAIT_LIST)).drop("traits", "features")
 
 
 def with_baseline(crimes: DataFrame, cases: DataFrame) -> DataFrame:
@@ -104,6 +112,8 @@ def train_and_score(training: DataFrame, current: DataFrame, folder: str) -> Dat
     """
     spark = training.sparkSession
     cases, totals = materialize_measured(count_cases(training), "sum(n) AS reports")
+    if not totals["reports"]:
+        raise DataError("there are no valid crimes to learn clearance from")
     model = train(cases, totals["reports"])
 
     def store_scores() -> DataFrame:

@@ -6,13 +6,12 @@ from the data alone and sums integers, so the same rows always give the same, no
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.errors import DataError
+from beatbook.functions.vectors import constant, nearest_centre, squared_distances
 from beatbook.operators.grouping import aggregate
 from beatbook.plans.events import crime_events
 from beatbook.sources.scratch import materialize
@@ -46,14 +45,14 @@ def group_districts(
             centres = centres.copy()
             centres[sizes.argmin()] = _farthest(districts, centres)
 
-    members = districts.selectExpr("*", f"{_nearest(grouping)} AS centre")
+    members = districts.selectExpr("*", f"{nearest_centre('profile', grouping)} AS centre")
     founders = aggregate(members, ["centre"], "min(rpt_dist_no) AS founder").collect()
     order = [row.centre for row in sorted(founders, key=lambda row: row.founder)]
     return members.selectExpr(
         "rpt_dist_no",
         "crimes",
-        f"int(array_position({_constant(order, 'array<int>')}, centre)) AS peer_group",
-        f"sqrt({_squared_distances(means)}[centre]) AS distance",
+        f"int(array_position({constant(order, 'array<int>')}, centre)) AS peer_group",
+        f"sqrt({squared_distances('profile', means)}[centre]) AS distance",
     )
 
 
@@ -66,7 +65,8 @@ def _profiles(crimes: DataFrame) -> DataFrame:
             "count(*) AS n",
         )
     )
-    codes = sorted(row.crm_cd for row in counts.select("crm_cd").distinct().take(MAX_OFFENCE_CODES + 1))
+    found = counts.select("crm_cd").distinct().take(MAX_OFFENCE_CODES + 1)
+    codes = sorted(row.crm_cd for row in found)
     if len(codes) > MAX_OFFENCE_CODES:
         raise DataError(f"crm_cd has over {MAX_OFFENCE_CODES} values and cannot be a code list")
     by_code = aggregate(
@@ -75,7 +75,7 @@ def _profiles(crimes: DataFrame) -> DataFrame:
         "sum(n) AS crimes",
         "map_from_entries(collect_list(struct(crm_cd, n))) AS by_code",
     )
-    dense = f"transform({_constant(codes, 'array<int>')}, code -> coalesce(by_code[code], 0))"
+    dense = f"transform({constant(codes, 'array<int>')}, code -> coalesce(by_code[code], 0))"
     return materialize(
         by_code.selectExpr("rpt_dist_no", "crimes", f"{dense} AS counts").selectExpr(
             "*", "transform(counts, n -> n / crimes) AS profile"
@@ -105,7 +105,9 @@ def _group_totals(
 ) -> tuple[np.ndarray, int]:
     """The crimes per nearest centre and code, and how many the `earlier` centres put elsewhere."""
     assigned = districts.selectExpr(
-        "counts", f"{_nearest(centres)} AS centre", f"{_nearest(earlier)} AS earlier"
+        "counts",
+        f"{nearest_centre('profile', centres)} AS centre",
+        f"{nearest_centre('profile', earlier)} AS earlier",
     ).selectExpr("*", "posexplode(counts) AS (code, n)")
     sums = aggregate(
         assigned, ["centre", "code"], "sum(n) AS n", "sum(if(centre = earlier, 0, n)) AS moved"
@@ -118,26 +120,10 @@ def _group_totals(
 
 def _farthest(districts: DataFrame, centres: np.ndarray) -> list[float]:
     """The profile that is worst served, to restart a group that has lost its members."""
-    worst = f"max(struct(array_min({_squared_distances(centres)}), profile)).profile"
+    worst = f"max(struct(array_min({squared_distances('profile', centres)}), profile)).profile"
     return aggregate(districts, [], worst).first()[0]
 
 
-def _constant(values: list, kind: str) -> str:
-    """SQL for a list as one constant, which is far cheaper to plan than a literal per element."""
-    return f"from_json('{json.dumps(values)}', '{kind}')"
-
-
-def _squared_distances(centres: np.ndarray) -> str:
-    squares = "zip_with(profile, point, (a, b) -> (a - b) * (a - b))"
-    points = _constant(centres.tolist(), "array<array<double>>")
-    return f"transform({points}, point -> reduce({squares}, 0D, (total, term) -> total + term))"
-
-
-def _nearest(centres: np.ndarray) -> str:
-    ranked = f"transform({_squared_distances(centres)}, (d, i) -> struct(d, i AS index))"
-    return f"array_min({ranked}).index"
-
-
 def district_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of districts with a similar mix of offences, so each has peers to compare with."""
+    """Five groups of districts with a similar mix of offences, so that each has its peers."""
     return group_districts(crime_events(spark, data_dir))

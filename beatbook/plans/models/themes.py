@@ -1,16 +1,26 @@
-"""Recurring themes in how, where and with what crimes are committed, by latent Dirichlet allocation."""
+"""Recurring themes in how, where and with what crimes are committed.
+
+A report is a short document whose terms are its method codes, its premises and its weapon. Latent
+Dirichlet allocation finds themes, each a distribution over terms, and every report's mix of them.
+The online optimiser takes a fresh random slice in each step, and costs about one pass in all.
+"""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from beatbook.errors import DataError
 from beatbook.feeds import CRIME
 from beatbook.functions.text import distinct_words
+from beatbook.parallel import in_parallel
 from beatbook.plans.curation.tables import read_curated
-from beatbook.sources.scratch import materialize
+from beatbook.sources.scratch import materialize, scratch_folder
+from beatbook.sources.tables import Table
 
 _TERMS = (
     f"transform({distinct_words('mocodes')}, code -> 'method:' || code)"
@@ -18,11 +28,74 @@ _TERMS = (
 )
 
 
+def report_terms(crimes: DataFrame) -> DataFrame:
+    """Each crime's `dr_no` and distinct `terms`, such as 'method:0692' and 'premises:101'."""
+    return crimes.selectExpr("dr_no", f"{_TERMS} AS terms")
+
+
+def learn_themes(reports: DataFrame, themes: int, steps: int, seed: int = 1) -> PipelineModel:
+    """Fit a model of `themes` themes to `report_terms`."""
+    telling = reports.where("size(terms) > 0")
+    if telling.isEmpty():
+        raise DataError("no report has a method code, premises or weapon to learn themes from")
+    encoder = CountVectorizer(inputCol="terms", outputCol="features")
+    # A small offset lets the first steps move far; the default suits thousands of steps.
+    allocation = LDA(
+        k=themes,
+        maxIter=steps,
+        subsamplingRate=1 / steps,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=seed,
+    )
+    return Pipeline(stages=[encoder, allocation]).fit(telling)
+
+
+def describe_themes(model: PipelineModel, terms: int = 10) -> DataFrame:
+    """The `terms` that weigh most in each `theme`, with their `place` and `weight` in it."""
+    encoder, allocation = model.stages
+    leading = allocation.describeTopics(terms).selectExpr(
+        "topic + 1 AS theme", "posexplode(termIndices) AS (position, index)", "termWeights"
+    )
+    return leading.select(
+        "theme",
+        F.expr("position + 1 AS place"),
+        F.split(F.lit(" ".join(encoder.vocabulary)), " ")[F.col("index")].alias("term"),
+        F.expr("termWeights[position] AS weight"),
+    )
+
+
+def mix_themes(model: PipelineModel, reports: DataFrame) -> DataFrame:
+    """Each report's `theme_mix`, shares that sum to 1, and its `main_theme`, counted from 1.
+
+    Both are null for a report without any term that the model knows.
+    """
+    shares = model.transform(reports).select(
+        "dr_no", vector_to_array(F.col("topicDistribution")).alias("shares")
+    )
+    return shares.selectExpr(
+        "dr_no",
+        "int(array_position(shares, nullif(array_max(shares), 0))) AS main_theme",
+        "if(array_max(shares) > 0, shares, NULL) AS theme_mix",
+    )
+
+
+def store_themes(crimes: DataFrame, folder: str, themes: int = 12, steps: int = 20) -> DataFrame:
+    """Learn the themes of curated crimes and return each report's mix.
+
+    The new `folder` receives the Spark ML `model` and the tables `themes` and `mixes`.
+    """
+    spark = crimes.sparkSession
+    reports = materialize(report_terms(crimes))
+    model = learn_themes(reports, themes, steps)
+    return in_parallel(
+        spark,
+        lambda: Table(spark, f"{folder}/mixes").replace(mix_themes(model, reports)),
+        lambda: Table(spark, f"{folder}/themes").replace(describe_themes(model)),
+        lambda: model.save(f"{folder}/model"),
+    )[0]
+
+
 def mo_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each curated crime's mix of themes."""
-    reports = materialize(read_curated(spark, data_dir, CRIME).selectExpr("dr_no", f"{_TERMS} AS terms"))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(reports)
-    encoded = encoder.transform(reports)
-    model = LDA(k=12, maxIter=20, seed=1).fit(encoded)
-    mixed = model.transform(encoded)
-    return mixed.select("dr_no", vector_to_array(mixed["topicDistribution"]).alias("mix"))
+    """Each curated crime's mix of twelve themes learned from methods, premises and weapons."""
+    return store_themes(read_curated(spark, data_dir, CRIME), scratch_folder(spark, "themes"))

@@ -14,21 +14,23 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.feeds import CRIME
-from beatbook.functions.metrics import age_band
+from beatbook.functions.metrics import AGE_BANDS
 from beatbook.operators.grouping import aggregate
 from beatbook.operators.joins import lookup
 from beatbook.operators.ordered import running_total
 from beatbook.plans.curation.tables import read_curated
 from beatbook.sources.scratch import materialize, materialize_measured
 
+# Hours count in steps of three and ages by their band.
 TRAITS = {
     "offence": "crm_cd",
     "premises": "premis_cd",
     "weapon": "weapon_used_cd",
     "hour": "hour_of_day div 3",
-    "age": age_band("vict_age"),
+    "age": " + ".join(f"int(vict_age > {top})" for top in AGE_BANDS),
 }
 
+_PAIRS = list(combinations(TRAITS, 2))
 _PAIR = ["pair", "one", "other"]
 
 
@@ -40,7 +42,7 @@ def rank_unusual(crimes: DataFrame) -> DataFrame:
     shown = ["dr_no", "crm_cd", "premis_cd", "weapon_used_cd", "hour_of_day", "vict_age"]
     with_hour = crimes.selectExpr("*", "hour(datetime_occ) AS hour_of_day")
     reports, totals = materialize_measured(with_hour.selectExpr(*shown), "count(*) AS reports")
-    reports = reports.selectExpr("*", *(f"{value} AS {name}" for name, value in TRAITS.items()))
+    reports = reports.selectExpr("*", *(f"int({sql}) AS {name}" for name, sql in TRAITS.items()))
 
     kinds = aggregate(reports, list(TRAITS), "count(*) AS n")
     scored = materialize(_score_kinds(kinds, totals["reports"]))
@@ -53,8 +55,8 @@ def rank_unusual(crimes: DataFrame) -> DataFrame:
 
 
 def _score_kinds(kinds: DataFrame, reports: int) -> DataFrame:
-    listed = [f"'{a}+{b}', string({a}), string({b})" for a, b in combinations(TRAITS, 2)]
-    pairs = kinds.selectExpr("*", f"stack({len(listed)}, {', '.join(listed)}) AS (pair, one, other)")
+    listed = ", ".join(f"{pair}, {a}, {b}" for pair, (a, b) in enumerate(_PAIRS))
+    pairs = kinds.selectExpr("*", f"stack({len(_PAIRS)}, {listed}) AS (pair, one, other)")
     expected = (
         f"sum(together) OVER (PARTITION BY pair, one) / {reports}"
         " * sum(together) OVER (PARTITION BY pair, other)"
@@ -63,14 +65,16 @@ def _score_kinds(kinds: DataFrame, reports: int) -> DataFrame:
     surprises = aggregate(pairs, _PAIR, "sum(n) AS together").selectExpr(
         *_PAIR, f"bigint(1000 * greatest(log2(({expected} + 1) / together), 0)) AS millibits"
     )
+    names = ", ".join(f"'{a}+{b}'" for a, b in _PAIRS)
+    oddest = f"array({names})[max_by(pair, millibits * {len(_PAIRS)} - pair)]"
     return aggregate(
         lookup(pairs, materialize(surprises), _PAIR),
         [*TRAITS, "n"],
         "sum(millibits) / 1000 AS score",
-        "if(max(millibits) > 0, max(struct(millibits, pair)).pair, NULL) AS oddest_pair",
+        f"if(max(millibits) > 0, {oddest}, NULL) AS oddest_pair",
     )
 
 
 def unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated crimes ranked by how implausible their offence, premises, weapon, hour and age are."""
+    """Curated crimes ranked by how oddly their offence, premises, weapon, hour and age combine."""
     return rank_unusual(read_curated(spark, data_dir, CRIME))

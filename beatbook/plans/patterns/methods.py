@@ -58,7 +58,7 @@ def frequent_code_sets(
 
 
 def _candidates(baskets: DataFrame, frequent: Sequence[DataFrame]) -> DataFrame:
-    """The sets in each sorted basket that are one code longer than a frequent set they start with."""
+    """The sets in each sorted basket that extend a frequent set by one code at the end."""
     sets = baskets.selectExpr("*", "posexplode(basket) AS (position, codes)")
     for shorter in frequent:
         sets = (

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.geo import CELL_COLUMNS, CELLS_PER_DEGREE, IN_REGION
-from beatbook.functions.text import literal
+from beatbook.functions.geo import CELL_COLUMNS, IN_REGION, cell_degrees
+from beatbook.functions.vectors import constant
 from beatbook.operators.grouping import aggregate
 from beatbook.plans.events import crime_events
 from beatbook.sources.scratch import materialize
 
-Position = tuple[float, float]
+_CENTRES = "array<struct<centre_no: int, lat: double, lon: double, crimes: bigint>>"
 
 
 def place_centres(crimes: DataFrame, count: int = 21, iterations: int = 10) -> DataFrame:
@@ -25,36 +23,30 @@ def place_centres(crimes: DataFrame, count: int = 21, iterations: int = 10) -> D
     """
     cells = materialize(aggregate(crimes.where(IN_REGION), CELL_COLUMNS, "count(*) AS n"))
     busiest = cells.orderBy(F.desc("n"), "lat_cell", "lon_cell").take(count)
-    centres = [(float(cell.lat_cell), float(cell.lon_cell)) for cell in busiest]
-    served: dict[int, int] = {}
-    for _ in range(iterations if centres else 0):
-        groups = aggregate(
-            cells,
-            [f"{_nearest(centres)} AS centre"],
-            "sum(n) AS crimes",
-            "sum(n * lat_cell) AS lat_sum",
-            "sum(n * lon_cell) AS lon_sum",
-        ).collect()
-        served = {group.centre: group.crimes for group in groups}
-        for group in groups:
-            centres[group.centre] = (group.lat_sum / group.crimes, group.lon_sum / group.crimes)
-
-    rows = [
-        (index + 1, lat / CELLS_PER_DEGREE, lon / CELLS_PER_DEGREE, served.get(index, 0))
-        for index, (lat, lon) in enumerate(centres)
+    centres = [
+        {"centre_no": number, "lat": cell.lat_cell, "lon": cell.lon_cell, "crimes": 0}
+        for number, cell in enumerate(busiest, start=1)
     ]
-    schema = "centre_no int, lat double, lon double, crimes bigint"
-    return crimes.sparkSession.createDataFrame(rows, schema)
-
-
-def _nearest(centres: Sequence[Position]) -> str:
-    """SQL for the index of the centre nearest to a cell; the first of them if several are."""
-    squares = []
-    for lat, lon in centres:
-        north, east = f"(lat_cell - {literal(lat)})", f"(lon_cell - {literal(lon)})"
-        squares.append(f"{north} * {north} + {east} * {east}")
-    distances = f"array({', '.join(squares)})"
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    for _ in range(iterations):
+        moved = {row.centre_no: row.asDict() for row in _means(cells, centres).collect()}
+        centres = [moved.get(centre["centre_no"], {**centre, "crimes": 0}) for centre in centres]
+
+    return crimes.sparkSession.sql(f"SELECT inline({constant(centres, _CENTRES)})").selectExpr(
+        "centre_no", f"{cell_degrees('lat')} AS lat", f"{cell_degrees('lon')} AS lon", "crimes"
+    )
+
+
+def _means(cells: DataFrame, centres: list[dict]) -> DataFrame:
+    """The crimes that are nearest to each centre, ties to the lower number, and their mean cell."""
+    distance = "(lat_cell - c.lat) * (lat_cell - c.lat) + (lon_cell - c.lon) * (lon_cell - c.lon)"
+    ranked = f"transform({constant(centres, _CENTRES)}, c -> struct({distance}, c.centre_no AS no))"
+    return aggregate(
+        cells,
+        [f"array_min({ranked}).no AS centre_no"],
+        "sum(n * lat_cell) / sum(n) AS lat",
+        "sum(n * lon_cell) / sum(n) AS lon",
+        "sum(n) AS crimes",
+    )
 
 
 def patrol_centres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,16 +64,25 @@ def significant_hot_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_blocks(crime_events(spark, data_dir))
 
 
+def _judge_years(yearly: DataFrame, times_mean: int) -> DataFrame:
+    """Add `hot` to counts per block and `year`: at least `times_mean` the mean of that year."""
+    city = aggregate(yearly, ["year"], "sum(crimes) AS city_crimes", "count(*) AS city_blocks")
+    # Years have four digits, which bounds the broadcast, and any list of a block's years.
+    return yearly.join(F.broadcast(city), "year").selectExpr(
+        "*", f"crimes * city_blocks >= {times_mean} * city_crimes AS hot"
+    )
+
+
+def _yearly_counts(crimes: DataFrame) -> DataFrame:
+    return block_counts(crimes.where("event_date IS NOT NULL"), "year(event_date) AS year")
+
+
 def years_hot(crimes: DataFrame, times_mean: int = 2) -> DataFrame:
     """The years in which each block had at least `times_mean` the mean of that year's blocks."""
-    yearly = block_counts(crimes.where("event_date IS NOT NULL"), "year(event_date) AS year")
-    city = aggregate(yearly, ["year"], "sum(crimes) AS city_crimes", "count(*) AS city_blocks")
-    hot = f"crimes * city_blocks >= {times_mean} * city_crimes"
-    # Years have four digits, which bounds both the broadcast and each block's list.
     blocks = aggregate(
-        yearly.join(F.broadcast(city), "year"),
+        _judge_years(_yearly_counts(crimes), times_mean),
         ["y", "x"],
-        f"sort_array(collect_list(year) FILTER (WHERE {hot})) AS years",
+        "sort_array(collect_list(year) FILTER (WHERE hot)) AS years",
         "sum(crimes) AS crimes",
     )
     # Consecutive years are those at the same distance from their place in the list.
@@ -90,10 +99,38 @@ def years_hot(crimes: DataFrame, times_mean: int = 2) -> DataFrame:
 
 
 def hotspot_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how long each block was hot, which tells lasting hot spots from passing ones."""
+    """How often and how long each block was hot, to tell lasting hot spots from passing ones."""
     return years_hot(crime_events(spark, data_dir))
 
 
+def backtest_hot_blocks(crimes: DataFrame, times_mean: int = 2) -> DataFrame:
+    """How much of each year's crime fell in the blocks that were hot the year before.
+
+    `hit_rate` is that share, and `share_before` what the same blocks held in the year that picked
+    them. The gap between the two is how much of the old map was chance or has moved on.
+    """
+    yearly = _judge_years(_yearly_counts(crimes), times_mean)
+    year_before = "PARTITION BY y, x ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    outcomes = aggregate(
+        yearly.selectExpr("*", f"max(hot) OVER ({year_before}) AS was_hot"),
+        ["year AS event_year"],
+        "sum(crimes) AS crimes",
+        "sum(if(was_hot, crimes, 0)) AS hits",
+    )
+    picks = aggregate(
+        yearly.where("hot"),
+        ["year + 1 AS event_year"],
+        "count(*) AS hot_blocks",
+        "sum(crimes) / max(city_crimes) AS share_before",
+    )
+    return picks.join(outcomes, "event_year").selectExpr("*", "hits / crimes AS hit_rate")
+
+
+def hotspot_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each year's hot blocks foretold where the next year's crime would be."""
+    return backtest_hot_blocks(crime_events(spark, data_dir))
+
+
 def merge_zones(crimes: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The blocks with at least the mean count, each with the zone of touching ones it belongs to.
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.feeds import FEEDS, Feed
 from beatbook.operators.grouping import aggregate, union_all
 from beatbook.parallel import in_parallel
+from beatbook.plans.curation.tables import read_linked
 from beatbook.plans.publishing.monthly import describe_snapshot, new_run_name
-from beatbook.plans.scorecards.areas import area_scorecard, read_linked
+from beatbook.plans.scorecards.areas import area_scorecard
 from beatbook.sources.scratch import scratch_folder
 from beatbook.sources.snapshots import Run, Snapshot
 from beatbook.sources.tables import Table
@@ -35,7 +36,9 @@ def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_snapshot(export_tables(crimes, arrests, scratch_folder(spark, "export")))
 
 
-def export_by_year(spark: SparkSession, curated: Mapping[Feed, DataFrame], folder: str) -> DataFrame:
+def export_by_year(
+    spark: SparkSession, curated: Mapping[Feed, DataFrame], folder: str
+) -> DataFrame:
     """Replace each feed's table in `folder`, split by `event_year`, and return the manifest.
 
     Rows without a time go under a null year. Rebalancing gives each year a few large files and

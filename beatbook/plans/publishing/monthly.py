@@ -7,7 +7,6 @@ runs once, and a run that was stopped carries on where it was.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
 from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial
@@ -22,19 +21,22 @@ from beatbook.plans.curation.tables import curate, flag_arrested, quarantine, re
 from beatbook.plans.maps.points import heat_points
 from beatbook.plans.maps.ratios import map_markers, ratio_layer
 from beatbook.plans.scorecards.areas import area_scorecard
-from beatbook.sources.csv_files import MALFORMED_LINE, read_csv_download
+from beatbook.sources.csv_files import malformed_lines, read_csv_download, sound_lines
 from beatbook.sources.downloads import read_feeds
 from beatbook.sources.files import Folder
 from beatbook.sources.scratch import scratch_folder
 from beatbook.sources.snapshots import Run, Snapshot, live_snapshot
 from beatbook.sources.tables import Check
 
-CORE_DATASETS = ("curated_arrest", "curated_crime", "neighborhood_safety", "ratio_surface")
-DATASETS = (*CORE_DATASETS, "crime_heat_points", "arrest_heat_points", "ratio_hotspots")
-
-KEY_CHECKS: Mapping[str, Check] = {
-    f"curated_{feed.name}": partial(require_primary_key, key=feed.key) for feed in FEEDS
-}
+DATASETS = (
+    "curated_arrest",
+    "curated_crime",
+    "neighborhood_safety",
+    "crime_heat_points",
+    "arrest_heat_points",
+    "ratio_surface",
+    "ratio_hotspots",
+)
 
 
 def rebuild(
@@ -57,21 +59,28 @@ def rebuild(
     downloads = _open_downloads(spark, input_dir, multiline)
     run = Run(spark, output_dir, run_name or new_run_name())
 
-    def land(feed: Feed) -> DataFrame:
-        return _well_formed(run.stage(f"raw_{feed.name}", lambda: downloads[feed]))
+    def load(feed: Feed) -> DataFrame:
+        return run.stage(f"raw_{feed.name}", lambda: downloads[feed])
 
     def set_aside(feed: Feed) -> None:
-        rejects = partial(_rejects, run.read(f"raw_{feed.name}"), feed)
+        rejects = partial(_rejects, load(feed), feed)
         run.stage(f"rejected_{feed.name}", rejects, require_no_faults if strict else None)
 
-    crimes, arrests = in_parallel(spark, partial(land, CRIME), partial(land, ARREST))
-    in_parallel(
-        spark,
-        partial(build_core, run, crimes, arrests),
-        partial(set_aside, CRIME),
-        partial(set_aside, ARREST),
-    )
-    _build_map_layers(run)
+    def clean(feed: Feed) -> None:
+        store_table(run, feed, sound_lines(load(feed)))
+
+    def map_points(feed: Feed) -> None:
+        curated = run.read(f"curated_{feed.name}")
+        run.stage(f"{feed.name}_heat_points", partial(heat_points, curated, feed))
+
+    def map_ratios() -> None:
+        run.stage("ratio_hotspots", partial(map_markers, store_ratio_layer(run)))
+
+    # Crimes are flagged from the stored arrests, so the arrests keep one step ahead.
+    in_parallel(spark, partial(clean, ARREST), partial(load, CRIME))
+    in_parallel(spark, partial(clean, CRIME), *(partial(set_aside, feed) for feed in FEEDS))
+    points = (partial(map_points, feed) for feed in FEEDS)
+    in_parallel(spark, map_ratios, partial(store_scorecard, run), *points)
     return run.publish(DATASETS)
 
 
@@ -94,45 +103,33 @@ def _open_downloads(spark: SparkSession, input_dir: str, multiline: bool) -> dic
     return dict(zip(FEEDS, in_parallel(spark, *(partial(open_feed, feed) for feed in FEEDS))))
 
 
-def _well_formed(landed: DataFrame) -> DataFrame:
-    return landed.where(f"{MALFORMED_LINE} IS NULL").drop(MALFORMED_LINE)
+def _rejects(download: DataFrame, feed: Feed) -> DataFrame:
+    malformed = malformed_lines(download).selectExpr("*", "'malformed' AS reason")
+    return union_all([malformed, quarantine(sound_lines(download), feed)])
 
 
-def _rejects(landed: DataFrame, feed: Feed) -> DataFrame:
-    malformed = landed.where(f"{MALFORMED_LINE} IS NOT NULL")
-    return union_all(
-        [malformed.selectExpr("*", "'malformed' AS reason"), quarantine(_well_formed(landed), feed)]
-    )
+def store_table(run: Run, feed: Feed, raw: DataFrame) -> DataFrame:
+    """The stage of a curated table, which counts as finished only if its written key holds."""
 
+    def build() -> DataFrame:
+        rows = curate(raw, feed)
+        return flag_arrested(rows, run.read("curated_arrest")) if feed is CRIME else rows
 
-def build_core(
-    run: Run,
-    raw_crimes: DataFrame,
-    raw_arrests: DataFrame,
-    checks: Mapping[str, Check] = KEY_CHECKS,
-) -> None:
-    """Store the curated tables, the scorecard and the ratio layer, in turn, as stages of `run`.
+    return run.stage(f"curated_{feed.name}", build, partial(require_primary_key, key=feed.key))
 
-    A stage named in `checks` counts as finished only once its written rows have passed.
-    """
-    crimes, arrests = partial(run.read, "curated_crime"), partial(run.read, "curated_arrest")
-    stages = {
-        "curated_arrest": lambda: curate(raw_arrests, ARREST),
-        "curated_crime": lambda: flag_arrested(curate(raw_crimes, CRIME), arrests()),
-        "neighborhood_safety": lambda: area_scorecard(crimes(), arrests()),
-        "ratio_surface": lambda: ratio_layer(crimes(), arrests()),
-    }
-    for name, build in stages.items():
-        run.stage(name, build, checks.get(name))
-
-
-def _build_map_layers(run: Run) -> None:
-    stages = {
-        "crime_heat_points": lambda: heat_points(run.read("curated_crime"), CRIME),
-        "arrest_heat_points": lambda: heat_points(run.read("curated_arrest"), ARREST),
-        "ratio_hotspots": lambda: map_markers(run.read("ratio_surface")),
-    }
-    in_parallel(run.spark, *(partial(run.stage, name, build) for name, build in stages.items()))
+
+def store_scorecard(run: Run, check: Check | None = None) -> DataFrame:
+    """The stage of the area scorecard, from the run's curated tables."""
+    return run.stage("neighborhood_safety", lambda: area_scorecard(*_curated(run)), check)
+
+
+def store_ratio_layer(run: Run) -> DataFrame:
+    """The stage of the arrest-to-crime layer, from the run's curated tables."""
+    return run.stage("ratio_surface", lambda: ratio_layer(*_curated(run)))
+
+
+def _curated(run: Run) -> tuple[DataFrame, DataFrame]:
+    return run.read("curated_crime"), run.read("curated_arrest")
 
 
 def describe_snapshot(snapshot: Snapshot) -> DataFrame:
@@ -166,13 +163,20 @@ def monthly_rebuild_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     were published.
     """
     root = scratch_folder(spark, "restart-drill")
-    raw = read_feeds(spark, data_dir)
-    with suppress(_DrillStop):
-        build_core(Run(spark, root, "drill"), *raw, {**KEY_CHECKS, "neighborhood_safety": _stop})
+    crimes, arrests = read_feeds(spark, data_dir)
+
+    def attempt(after_scorecard: Check | None = None) -> Run:
+        run = Run(spark, root, "drill")
+        store_table(run, ARREST, arrests)
+        store_table(run, CRIME, crimes)
+        store_scorecard(run, after_scorecard)
+        store_ratio_layer(run)
+        run.publish(["curated_arrest", "curated_crime", "neighborhood_safety", "ratio_surface"])
+        return run
 
-    resumed = Run(spark, root, "drill")
-    build_core(resumed, *raw)
-    resumed.publish(CORE_DATASETS)
+    with suppress(_DrillStop):
+        attempt(_stop)
+    resumed = attempt()
 
     record = aggregate(
         resumed.history(),

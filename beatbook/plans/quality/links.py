@@ -41,7 +41,8 @@ def charges_by_offence(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
         ["int(crm_cd) AS crm_cd", "int(charge_group_code) AS charge_group_code"],
         "count(*) AS pairs",
     )
-    shares = counts.withColumn("all_pairs", aggregate(counts, [], "sum(pairs)").scalar()).selectExpr(
+    all_pairs = aggregate(counts, [], "sum(pairs)").scalar()
+    shares = counts.withColumn("all_pairs", all_pairs).selectExpr(
         "* EXCEPT (all_pairs)",
         "pairs / sum(pairs) OVER (PARTITION BY crm_cd) AS offence_share",
         "sum(pairs) OVER (PARTITION BY charge_group_code) / all_pairs AS charge_share",

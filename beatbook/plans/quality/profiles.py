@@ -92,7 +92,7 @@ def count_by_era(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def code_value_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of the coded columns with its frequency per era, to expose stray and new codes."""
+    """Each value of the coded columns with its rows per era, to expose stray and new codes."""
     census = union_all(
         count_by_era(read_by_era(spark, data_dir, feed), columns).selectExpr(
             f"'{feed.name}' AS feed", "*"
@@ -118,7 +118,7 @@ def measure_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "try_divide(archive_rows, archive_total) AS p",
         "try_divide(current_rows, current_total) AS q",
     )
-    bits = " + ".join(f"if({share} = 0, 0, {share} * log2(2 * {share} / (p + q)))" for share in "pq")
+    bits = "if(p = 0, 0, p * log2(2 * p / (p + q))) + if(q = 0, 0, q * log2(2 * q / (p + q)))"
     return aggregate(
         shares,
         ["column_name"],

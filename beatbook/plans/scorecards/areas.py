@@ -1,7 +1,8 @@
 """The area scorecard: crimes, arrests, clearance, safety score, variety and mean ages per area.
 
-Area names are compared exactly, so a misspelt name shows up as an area of its own. Each side is
-reduced to one row per area before the two are joined.
+Rows are first reduced to a *tally*, with sums per feed, area and offence. Tallies of different rows
+can be stacked, and still give exact distinct counts. Area names are compared exactly, so a misspelt
+name shows up as an area of its own.
 """
 
 from __future__ import annotations
@@ -11,55 +12,88 @@ from pyspark.sql import functions as F
 
 from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
 from beatbook.functions.metrics import clearance_percent, weighted_score
-from beatbook.operators.grouping import aggregate
-from beatbook.operators.joins import align
-from beatbook.plans.curation.tables import flag_arrested, read_curated
+from beatbook.operators.grouping import aggregate, union_all
+from beatbook.plans.curation.tables import read_curated
 from beatbook.sources.tables import scratch_table
 
-
-def _tally(rows: DataFrame, feed: Feed, *measures: str) -> DataFrame:
-    keys = ["area_name AS neighborhood", f"{feed.offence_label} AS label"]
-    return aggregate(rows, keys, "count(*) AS n", f"sum({feed.age}) AS age_sum", *measures)
+_TALLY_KEYS = ["feed", "neighborhood", "label"]
+_CRIME_TOTALS = {
+    "total_crimes": "sum(n)",
+    "cleared_crimes": "sum(cleared)",
+    "unique_crime_types": "sum(int(label IS NOT NULL))",
+    "victim_ages": "sum(age_sum)",
+}
+_ARREST_TOTALS = {
+    "total_arrests": "sum(n)",
+    "unique_charge_types": "sum(int(label IS NOT NULL))",
+    "arrestee_ages": "sum(age_sum)",
+}
+
+
+def _entry(feed: Feed) -> list[str]:
+    """SQL for the tally of a single row, without `cleared`."""
+    return [
+        f"'{feed.name}' AS feed",
+        "area_name AS neighborhood",
+        f"{feed.offence_label} AS label",
+        "1L AS n",
+        f"bigint({feed.age}) AS age_sum",
+    ]
+
+
+def merge_tallies(*tallies: DataFrame) -> DataFrame:
+    """Add tallies up, to one row per feed, area and offence."""
+    sums = (f"sum({name}) AS {name}" for name in ("n", "age_sum", "cleared"))
+    return aggregate(union_all(tallies), _TALLY_KEYS, *sums)
+
+
+def tally(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
+    """The tally of crimes that carry `was_arrested`, and of arrests."""
+    return merge_tallies(
+        crimes.selectExpr(*_entry(CRIME), "int(was_arrested) AS cleared"),
+        arrests.selectExpr(*_entry(ARREST)),
+    )
 
 
-def tally_crimes(crimes: DataFrame) -> DataFrame:
-    """Sums per area and offence over flagged crimes. Tallies of different rows can be stacked."""
-    return _tally(crimes, CRIME, "count_if(was_arrested) AS cleared")
+def link_and_tally(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
+    """The tally of curated crimes that are not flagged yet, and of curated arrests.
 
+    One full join serves both the flag and the arrests' own sums, so each side is computed once.
+    """
+    crimes, arrests = (
+        rows.selectExpr(f"{feed.key} AS case_no", f"struct({', '.join(_entry(feed))}) {feed.name}")
+        for feed, rows in zip(FEEDS, (crimes, arrests))
+    )
+    entries = crimes.join(arrests, "case_no", "full").selectExpr(
+        "inline(array(crime, arrest))", "int(arrest IS NOT NULL) AS cleared"
+    )
+    return merge_tallies(entries.where("feed IS NOT NULL"))
 
-def tally_arrests(arrests: DataFrame) -> DataFrame:
-    """Sums per area and charge group. Tallies of different rows can be stacked."""
-    return _tally(arrests, ARREST)
 
+def area_totals(merged_tally: DataFrame) -> DataFrame:
+    """Both feeds' totals side by side per area, as a full outer join on the name would give them.
 
-def crime_totals(tally: DataFrame) -> DataFrame:
-    """One row per area from a tally of crimes."""
-    return aggregate(
-        tally,
-        ["neighborhood"],
-        "sum(n) AS total_crimes",
-        "sum(cleared) AS cleared_crimes",
-        "count(DISTINCT label) AS unique_crime_types",
-        "sum(age_sum) / sum(n) AS avg_victim_age",
+    A side that an area lacks is null, not 0. Crimes and arrests without a name are kept apart,
+    because they are not known to be in the same place.
+    """
+    sums = (
+        f"{total} FILTER (WHERE feed = '{feed.name}') AS {name}"
+        for feed, totals in zip(FEEDS, (_CRIME_TOTALS, _ARREST_TOTALS))
+        for name, total in totals.items()
     )
-
-
-def arrest_totals(tally: DataFrame) -> DataFrame:
-    """One row per area from a tally of arrests."""
-    return aggregate(
-        tally,
-        ["neighborhood"],
-        "sum(n) AS total_arrests",
-        "count(DISTINCT label) AS unique_charge_types",
-        "sum(age_sum) / sum(n) AS avg_arrestee_age",
+    area = ["neighborhood", "if(neighborhood IS NULL, feed, NULL)"]
+    return aggregate(merged_tally, area, *sums).selectExpr(
+        "neighborhood",
+        "total_crimes",
+        "cleared_crimes",
+        "unique_crime_types",
+        "victim_ages / total_crimes AS avg_victim_age",
+        "total_arrests",
+        "unique_charge_types",
+        "arrestee_ages / total_arrests AS avg_arrestee_age",
     )
 
 
-def area_totals(crime_tally: DataFrame, arrest_tally: DataFrame) -> DataFrame:
-    """Both sides' totals per area; a side that an area lacks is null, not 0."""
-    return align(crime_totals(crime_tally), arrest_totals(arrest_tally), ["neighborhood"])
-
-
 def score_areas(totals: DataFrame) -> DataFrame:
     """The scorecard from `area_totals`."""
     return totals.selectExpr(
@@ -82,36 +116,31 @@ def best_first(scorecard: DataFrame) -> DataFrame:
 
 def area_scorecard(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
     """The ordered scorecard of crimes that carry `was_arrested`, and of arrests."""
-    return best_first(score_areas(area_totals(tally_crimes(crimes), tally_arrests(arrests))))
-
-
-def read_linked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Curated crimes with their arrest flag, and curated arrests."""
-    crimes, arrests = (read_curated(spark, data_dir, feed) for feed in FEEDS)
-    return flag_arrested(crimes, arrests), arrests
+    return best_first(score_areas(area_totals(tally(crimes, arrests))))
 
 
 def neighborhood_safety(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored area scorecard of the curated tables, highest safety score first."""
-    scorecard = area_scorecard(*read_linked(spark, data_dir))
-    return best_first(scratch_table(spark, "scorecard").replace(scorecard))
+    return best_first(scratch_table(spark, "scorecard").replace(areas_by_score(spark, data_dir)))
+
+
+def area_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crime and arrest totals behind the scorecard, side by side per area."""
+    return area_totals(link_and_tally(*(read_curated(spark, data_dir, feed) for feed in FEEDS)))
 
 
 def crime_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area: curated crimes, cleared crimes, different offences and the victims' mean age."""
-    crimes, _ = read_linked(spark, data_dir)
-    return crime_totals(tally_crimes(crimes))
+    totals = area_outer_join(spark, data_dir).where("total_crimes IS NOT NULL")
+    return totals.drop("total_arrests", "unique_charge_types", "avg_arrestee_age")
 
 
 def arrest_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area: curated arrests, different charge groups and the mean age of those arrested."""
-    return arrest_totals(tally_arrests(read_curated(spark, data_dir, ARREST)))
-
-
-def area_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crime and arrest totals behind the scorecard, side by side per area."""
-    crimes, arrests = read_linked(spark, data_dir)
-    return area_totals(tally_crimes(crimes), tally_arrests(arrests))
+    entries = read_curated(spark, data_dir, ARREST).selectExpr(*_entry(ARREST), "0 AS cleared")
+    return area_totals(merge_tallies(entries)).selectExpr(
+        "neighborhood", "total_arrests", "unique_charge_types", "avg_arrestee_age"
+    )
 
 
 def clearance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +157,4 @@ def safety_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def areas_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered scorecard, computed without storing it."""
-    return area_scorecard(*read_linked(spark, data_dir))
+    return best_first(score_areas(area_outer_join(spark, data_dir)))

@@ -106,6 +106,40 @@ def clearance_by_offence(spark: SparkSession, data_dir: str) -> DataFrame:
     return offence_clearance(crime_events(spark, data_dir), arrest_events(spark, data_dir))
 
 
+def compare_with_case_mix(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
+    """Each area's cleared crimes against those `expected` from its mix of cases.
+
+    The expectation applies the city's clearance share for each offence, armed or not, to the area's
+    own crimes. A `clearance_ratio` above 1 is better than the city does with such cases, and a
+    `z_score` beyond about 2 says that the difference is more than chance.
+    """
+    cases = aggregate(
+        with_arrest_flag(crimes, arrests),
+        ["area_name", "crm_cd", "weapon_used_cd IS NOT NULL AS armed"],
+        "count(*) AS n",
+        "count_if(was_arrested) AS solved",
+    )
+    alike = "OVER (PARTITION BY crm_cd, armed)"
+    areas = aggregate(
+        cases.selectExpr("*", f"sum(solved) {alike} / sum(n) {alike} AS city_share"),
+        ["area_name"],
+        "sum(n) AS crimes",
+        "sum(solved) AS cleared",
+        "sum(n * city_share) AS expected",
+        "sum(n * city_share * (1 - city_share)) AS variance",
+    )
+    return areas.selectExpr(
+        "* EXCEPT (variance)",
+        "try_divide(cleared, expected) AS clearance_ratio",
+        "try_divide(cleared - expected, sqrt(variance)) AS z_score",
+    )
+
+
+def case_mix_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each area clears more or fewer crimes than the city would with the same cases."""
+    return compare_with_case_mix(crime_events(spark, data_dir), arrest_events(spark, data_dir))
+
+
 def leading_offences(crimes: DataFrame, places: int = 5) -> DataFrame:
     """Each district's most frequent offences, ties to the smaller code.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.feeds import ERAS
-from beatbook.operators.grouping import aggregate, union_all
+from beatbook.operators.grouping import aggregate, aggregate_in_bundles, union_all
 from beatbook.parallel import in_parallel
 from beatbook.plans.events import arrest_events, crime_events
 from beatbook.sources.tables import scratch_table
@@ -18,17 +18,20 @@ _ADDRESS_BITS = 14
 
 # A theta sketch of 2^18 hashes takes 2 MB. Intersections need more of them than plain counts do.
 _NUMBER_BITS = 18
+_MERGED_NUMBERS = f"theta_union_agg(sketch, {_NUMBER_BITS})"
 
 
 def sketch_addresses(crimes: DataFrame) -> DataFrame:
     """The exact `crimes` and a HyperLogLog `sketch` of their addresses, per area and year."""
     # Hashing first makes empty text count as an address; the sketch itself would skip it.
-    return aggregate(
+    bundles = aggregate_in_bundles(
         crimes.where("area_name IS NOT NULL AND address IS NOT NULL AND event_date IS NOT NULL"),
         ["area_name", "year(event_date) AS event_year"],
         "count(*) AS crimes",
         f"hll_sketch_agg(xxhash64(address), {_ADDRESS_BITS}) AS sketch",
     )
+    merged = ("sum(crimes) AS crimes", "hll_union_agg(sketch) AS sketch")
+    return aggregate(bundles, ["area_name", "event_year"], *merged)
 
 
 def estimate_addresses(sketches: DataFrame) -> DataFrame:
@@ -55,18 +58,19 @@ def sketch_numbers(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
             arrests.selectExpr("feed", "report_no"),
         ]
     )
-    return aggregate(
+    bundles = aggregate_in_bundles(
         numbers.where("report_no IS NOT NULL"),
         ["feed", "event_year"],
         f"theta_sketch_agg(report_no, {_NUMBER_BITS}) AS sketch",
     )
+    return aggregate(bundles, ["feed", "event_year"], f"{_MERGED_NUMBERS} AS sketch")
 
 
 def estimate_clearance(sketches: DataFrame) -> DataFrame:
     """Each year's distinct crime `reports`, and how many are `cleared` by an arrest of any year."""
-    merged = f"theta_union_agg(sketch, {_NUMBER_BITS})"
-    arrested = aggregate(sketches.where("feed = 'arrest'"), [], merged).scalar()
-    years = aggregate(sketches.where("feed = 'crime'"), ["event_year"], f"{merged} AS reported")
+    arrested = aggregate(sketches.where("feed = 'arrest'"), [], _MERGED_NUMBERS).scalar()
+    crimes = sketches.where("feed = 'crime'")
+    years = aggregate(crimes, ["event_year"], f"{_MERGED_NUMBERS} AS reported")
     reports = "theta_sketch_estimate(reported)"
     cleared = "theta_sketch_estimate(theta_intersection(reported, arrested))"
     return years.withColumn("arrested", arrested).selectExpr(

@@ -11,30 +11,33 @@ from pyspark.sql import functions as F
 from beatbook.feeds import FEEDS
 from beatbook.functions.text import address_key
 from beatbook.functions.times import epoch_minute, readable_date
-from beatbook.operators.grouping import aggregate, union_all
+from beatbook.operators.grouping import aggregate_in_bundles, union_all
 from beatbook.plans.events import arrest_events
 from beatbook.sources.downloads import read_feed
 
 
 def estimate_waits(
-    arrests: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
+    arrests: DataFrame, percents: Sequence[int] = (50, 90, 99), sketch_size: int = 4000
 ) -> DataFrame:
     """Percentiles of the minutes from arrest to booking per desk; a null desk stands for all.
 
-    Each estimate is a wait that occurs, and its rank is off by about 1 / `accuracy` at most.
-    Bookings dated before their arrest are left out.
+    Each estimate is a wait that occurs. A KLL sketch of the default size misses its rank by about
+    0.0007 at most. Bookings dated before their arrest are left out.
     """
     booked = epoch_minute(readable_date("booking_date"), "booking_time")
     waits = arrests.selectExpr("booking_location_code", f"{booked} - minute AS wait").where(
         "booking_location_code IS NOT NULL AND wait >= 0"
     )
-    shares = ", ".join(f"{p / 100}D" for p in percents)
-    summary = waits.rollup("booking_location_code").agg(
-        F.expr("count(*) AS bookings"),
-        F.expr(f"percentile_approx(wait, array({shares}), {accuracy}) AS estimates"),
+    bundles = aggregate_in_bundles(
+        waits, ["booking_location_code"], f"kll_sketch_agg_bigint(wait, {sketch_size}) AS sketch"
     )
-    return summary.selectExpr(
-        "* EXCEPT (estimates)", *(f"estimates[{i}] AS p{p}_minutes" for i, p in enumerate(percents))
+    merged = bundles.rollup("booking_location_code").agg(
+        F.expr(f"kll_merge_agg_bigint(sketch, {sketch_size}) AS sketch")
+    )
+    return merged.selectExpr(
+        "booking_location_code",
+        "kll_sketch_get_n_bigint(sketch) AS bookings",
+        *(f"kll_sketch_get_quantile_bigint(sketch, {p / 100}D) AS p{p}_minutes" for p in percents),
     )
 
 
@@ -50,12 +53,16 @@ def estimate_busiest(rows: DataFrame, share: float = 0.002) -> DataFrame:
     and the cut is made half way between the two limits.
     """
     candidates, counters = math.ceil(2 / share), math.ceil(20 / share)
-    summary = aggregate(
+    bundles = aggregate_in_bundles(
         rows.where("trim(address) <> ''"),
         [],
-        f"approx_top_k({address_key('address')}, {candidates}, {counters}) AS busiest",
+        f"approx_top_k_accumulate({address_key('address')}, {counters}) AS sketch",
         "count(*) AS feed_rows",
     )
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    summary = bundles.selectExpr(
+        f"approx_top_k_estimate({merged}, {candidates}) AS busiest", "sum(feed_rows) AS feed_rows"
+    )
     listed = summary.selectExpr("inline(busiest) AS (address_key, estimated_rows)", "feed_rows")
     return listed.where(f"estimated_rows >= {0.75 * share}D * feed_rows")
 

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.functions.times import MINUTES_PER_DAY, week_number, week_start
+from beatbook.functions.times import (
+    MINUTES_PER_DAY,
+    month_number,
+    month_start,
+    week_number,
+    week_start,
+)
 from beatbook.operators.grouping import aggregate
 from beatbook.plans.events import COUNT_ARRESTS, COUNT_CRIMES, all_events, crime_events
 from beatbook.sources.scratch import materialize_measured
@@ -19,7 +25,7 @@ def trends_by_month(rows: DataFrame) -> DataFrame:
     counts, span = materialize_measured(
         aggregate(
             rows.where("area_name IS NOT NULL AND event_date IS NOT NULL"),
-            ["area_name", "12 * year(event_date) + month(event_date) - 1 AS month"],
+            ["area_name", f"{month_number('event_date')} AS month"],
             COUNT_CRIMES,
             COUNT_ARRESTS,
         ),
@@ -39,7 +45,7 @@ def trends_by_month(rows: DataFrame) -> DataFrame:
         .fillna(0)
         .selectExpr(
             "area_name",
-            "make_date(month div 12, month % 12 + 1, 1) AS month_start",
+            f"{month_start('month')} AS month_start",
             "crimes",
             "arrests",
             f"if(month >= {span['first'] + 11}, {mean}, NULL) AS trailing_mean",
@@ -53,7 +59,9 @@ def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends_by_month(all_events(spark, data_dir))
 
 
-def find_spikes(crimes: DataFrame, weeks: int = 52, sigmas: int = 3, at_least: int = 3) -> DataFrame:
+def find_spikes(
+    crimes: DataFrame, weeks: int = 52, sigmas: int = 3, at_least: int = 3
+) -> DataFrame:
     """The weeks in which a district's crimes exceed its baseline by `sigmas` standard deviations.
 
     The baseline is the `weeks` just before, empty ones included, so the first `weeks` of the data
@@ -98,7 +106,7 @@ def weekly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_week(rows: DataFrame) -> DataFrame:
-    """Crimes and arrests per area, `week_day` (1 is Monday) and hour, and their shares of the area."""
+    """Crimes and arrests per area, `week_day` (1 is Monday) and hour, with their shares."""
     slot = f"pmod(minute + 3 * {MINUTES_PER_DAY}, 7 * {MINUTES_PER_DAY}) div 60 AS hour_of_week"
     counts = aggregate(
         rows.where("minute IS NOT NULL"), ["area_name", slot], COUNT_CRIMES, COUNT_ARRESTS

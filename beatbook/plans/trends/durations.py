@@ -53,7 +53,7 @@ def delay_percentiles(crimes: DataFrame, percents: Sequence[int] = (50, 90, 99))
 
 
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the reporting delay per offence, which show how incomplete recent months are."""
+    """Percentiles of the reporting delay per offence, to show how incomplete recent months are."""
     return delay_percentiles(crime_events(spark, data_dir))
 
 
@@ -110,7 +110,9 @@ def backlog_peaks(arrests: DataFrame) -> DataFrame:
     moves = arrests.where(f"{desk} IS NOT NULL AND booking_datetime > arrest_datetime").selectExpr(
         desk, "stack(2, arrest_datetime, 1, booking_datetime, -1) AS (moment, move)"
     )
-    moments = aggregate(moves, [desk, "moment"], "sum(move) AS net", "count_if(move > 0) AS arrived")
+    moments = aggregate(
+        moves, [desk, "moment"], "sum(move) AS net", "count_if(move > 0) AS arrived"
+    )
     backlog = running_total(
         materialize(moments), [desk], "moment", "net", stretch="trunc(moment, 'MONTH')"
     )

@@ -28,8 +28,8 @@ def read_csv_download(
     """A download in the feed's raw columns, taken by position, plus `malformed_line`.
 
     That column holds the text of a line with too few or too many fields or with text in a number
-    field, and is otherwise null. Spark judges only the fields that a plan reads, so store the
-    whole result before filtering on it. Empty fields are null and nothing is trimmed. A missing
+    field, and is otherwise null. Spark judges only the fields that a plan reads, so store
+    all columns before using only some. Empty fields are null and nothing is trimmed. A missing
     path or a header of another width raises.
 
     Set `multiline` if quoted fields may hold line breaks. Files are then not split between
@@ -41,3 +41,13 @@ def read_csv_download(
         schema=ddl({**feed.raw, MALFORMED_LINE: "string"}),
         columnNameOfCorruptRecord=MALFORMED_LINE,
     )
+
+
+def sound_lines(download: DataFrame) -> DataFrame:
+    """The raw rows of a `read_csv_download` that could be read."""
+    return download.where(f"{MALFORMED_LINE} IS NULL").drop(MALFORMED_LINE)
+
+
+def malformed_lines(download: DataFrame) -> DataFrame:
+    """The other lines, each with its text and whichever fields could be read."""
+    return download.where(f"{MALFORMED_LINE} IS NOT NULL")

@@ -6,18 +6,52 @@ A data folder holds `<feed>_<part>.parquet`, each a file or a folder of files. T
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.feeds import ARREST, CRIME, ERAS, Feed, ddl
+from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS, Feed, ddl
 from beatbook.operators.grouping import union_all
+from beatbook.parallel import in_parallel
+from beatbook.sources.csv_files import malformed_lines, read_csv_download, sound_lines
+from beatbook.sources.files import Folder
 
-LINE_SCHEMA = "line_id bigint, feed string, file_name string, line_no bigint, line_text string"
+LINE_COLUMNS = {
+    "line_id": "bigint",
+    "feed": "string",
+    "file_name": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+}
 
 
 def _path(data_dir: str, feed: Feed, part: str) -> str:
     return f"{data_dir}/{feed.name}_{part}.parquet"
 
 
+def land_downloads(
+    spark: SparkSession, input_dir: str, data_dir: str, multiline: bool = False
+) -> list[str]:
+    """Land every `<feed>_<part>.csv` of `input_dir` in a data folder, and return their names.
+
+    Lines that cannot be read are kept in `malformed/`. A download that has been landed there before
+    raises, so take a new folder each month. For `multiline`, see `read_csv_download`.
+    """
+    inputs = Folder(spark, input_dir)
+    known = {f"{feed.name}_{part}": feed for feed in FEEDS for part in (*ERAS, "previous")}
+    found = [name for name in known if inputs.has(f"{name}.csv")]
+    if not found:
+        raise FileNotFoundError(f"{input_dir} holds none of {', '.join(known)} as .csv")
+
+    def land(name: str) -> None:
+        download = read_csv_download(spark, f"{inputs.path}/{name}.csv", known[name], multiline)
+        sound_lines(download).write.parquet(f"{data_dir}/{name}.parquet")
+        malformed_lines(download).write.parquet(f"{data_dir}/malformed/{name}.parquet")
+
+    in_parallel(spark, *(partial(land, name) for name in found))
+    return found
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed, *parts: str) -> DataFrame:
     """The raw rows of the named parts, by default both eras, as one scan with a declared schema."""
     paths = [_path(data_dir, feed, part) for part in parts or ERAS]
@@ -48,4 +82,4 @@ def read_updates(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered text lines of CSV extracts; line 1 of each file is its header."""
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/feed_lines.parquet")
+    return spark.read.schema(ddl(LINE_COLUMNS)).parquet(f"{data_dir}/feed_lines.parquet")

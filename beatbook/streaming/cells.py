@@ -9,7 +9,7 @@ from beatbook.functions.geo import CELL_COLUMNS, IN_REGION
 from beatbook.functions.times import minute_timestamp
 from beatbook.operators.grid import period_of
 from beatbook.operators.grouping import aggregate, union_all
-from beatbook.operators.joins import lookup
+from beatbook.operators.joins import lookup, with_keys_of
 from beatbook.plans.events import events
 from beatbook.plans.maps.ratios import with_ratio
 from beatbook.sources.downloads import read_feed
@@ -88,8 +88,8 @@ def update_bursts(spark: SparkSession, inbox: str, folder: str, hours: int = 72)
 
     def store(batch: DataFrame, name: str) -> bool:
         fresh = log.append(batch, name)
-        touched = log.read_load(name).selectExpr(*_CELL).distinct()
-        bursts.upsert(find_bursts(lookup(log.read(), touched, _CELL, "left_semi"), hours), name)
+        touched = with_keys_of(log.read(), log.read_load(name), _CELL)
+        bursts.upsert(find_bursts(touched, hours), name)
         return fresh
 
     catch_up(sightings.selectExpr(*CELL_COLUMNS, "minute", "dr_no"), folder, store)

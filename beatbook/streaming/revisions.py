@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.feeds import ARREST, CRIME, UPDATE_ORDER
 from beatbook.functions.times import readable_date
 from beatbook.operators.grouping import aggregate, union_all
-from beatbook.operators.joins import lookup
+from beatbook.operators.joins import lookup, with_keys_of
 from beatbook.operators.keys import latest_per_key
 from beatbook.sources.downloads import read_updates
 from beatbook.sources.tables import KeyedTable
@@ -81,7 +81,7 @@ def _revised_entries(ledger: DataFrame, updates: DataFrame) -> DataFrame:
         f"if({CRIME.valid}, {readable_date('date_occ')}, NULL) AS occurred_on",
         "date(received_at) AS first_received_on",
     )
-    stored = ledger.join(updates, "dr_no", "left_semi").selectExpr("dr_no", "entry", "entry.*")
+    stored = with_keys_of(ledger, updates, ["dr_no"]).selectExpr("dr_no", "entry", "entry.*")
     merged = aggregate(
         union_all([stored, offered]),
         ["dr_no"],
