@@ -31,9 +31,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _rows((frame.selectExpr(*columns) if columns else frame).toArrow())
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
-    """Same column names, types and rows, in any row order; doubles may differ in their last digits."""
-    found = actual.toArrow()
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
+    """Same column names, types and rows, in any order; doubles may differ in their last digits."""
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     for ours, theirs in zip(_rows(found), _rows(expected)):
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
