@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.errors import DataError
 from beatbook.feeds import ARREST, ERAS
 from beatbook.functions.text import ascii_upper, distinct_words
 from beatbook.operators.grouping import aggregate, union_all
@@ -106,6 +107,8 @@ def impute_groups(archive: DataFrame, current: DataFrame, folder: str) -> DataFr
         lambda: materialize(count_wordings(archive).where("code IS NOT NULL")),
         lambda: materialize(count_wordings(current)),
     )
+    if training.isEmpty():
+        raise DataError("no arrest has a charge group to learn from")
     model = Table(spark, f"{folder}/model").replace(learn_clues(training))
     predictions = materialize(predict_groups(model, held_out))
     Table(spark, f"{folder}/accuracy").replace(measure_accuracy(training, held_out, predictions))

@@ -9,7 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from beatbook.feeds import ARREST, CRIME, ERAS
 from tests.awkward import write_awkward_tables
+from tests.rows import arrest, crime, write_csv
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +51,13 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def downloads(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Four CSV downloads of one row each: number 1 in the archives and 2 in the current files."""
+    folder = tmp_path_factory.mktemp("downloads")
+    for number, era in enumerate(ERAS, start=1):
+        write_csv(folder / f"crime_{era}.csv", CRIME, [crime(number)])
+        write_csv(folder / f"arrest_{era}.csv", ARREST, [arrest(number)])
+    return folder

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.feeds import ARREST, CRIME, Feed
+from beatbook.feeds import ARREST, CRIME, Feed, ddl
 from beatbook.plans.events import events
 
 _ARROW_TYPES = {
@@ -70,7 +70,7 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
 def tuples(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
