@@ -1,4 +1,4 @@
-"""Exact calculations over ordered groups that are too large for one task."""
+"""Exact calculations over ordered groups, however large they are."""
 
 from __future__ import annotations
 
@@ -11,6 +11,17 @@ from beatbook.operators.grouping import aggregate
 from beatbook.operators.joins import lookup
 
 
+def sum_before(value: str, group: str, order: str, reach: int) -> str:
+    """SQL for the sum of `value` in a group's rows from `reach` to 1 below this row's `order`.
+
+    It is the difference of two growing frames, which take linear time. Spark would sum a sliding
+    frame anew for each row.
+    """
+    frame = f"PARTITION BY {group} ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    earlier, too_early = (f"sum({value}) OVER ({frame} {gap} PRECEDING)" for gap in (1, reach + 1))
+    return f"(coalesce({earlier}, 0) - coalesce({too_early}, 0))"
+
+
 def running_total(
     rows: DataFrame, group: Sequence[str], order: str, value: str, stretch: str
 ) -> DataFrame:

@@ -75,22 +75,28 @@ def read_linked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def quarantine(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every raw row that `curate` leaves out, whole, with its `reason`."""
+    key = feed.key
     unusable = raw.where(f"NOT {feed.valid} OR {has_bad_value(feed)}").selectExpr(
         "*", f"if({feed.valid}, 'bad_value', 'invalid_person') AS reason"
     )
-    return unusable.unionByName(_key_rejects(raw.where(feed.valid), feed))
+    versions = _contested_versions(raw, feed)
+    copies = repeat_rows(versions.selectExpr(*feed.raw, "'copy' AS reason", "n - 1 AS n"), "n")
+    key_faults = (
+        with_group_totals(versions, [key], "count(*) AS rivals")
+        .where(f"{key} IS NULL OR rivals > 1")
+        .selectExpr(*feed.raw, f"if({key} IS NULL, 'null_key', 'key_conflict') AS reason")
+    )
+    return union_all([unusable, copies, key_faults])
 
 
-def _key_rejects(valid: DataFrame, feed: Feed) -> DataFrame:
-    """Find the null and repeated keys first, then judge and compare only their rows."""
-    key = feed.key
-    contested = lookup(valid, bad_keys(valid, key), [key], how="left_semi")
-    versions = _usable(materialize(aggregate(contested, list(feed.raw), "count(*) AS n")), feed)
-    key_fault = f"CASE WHEN {key} IS NULL THEN 'null_key' WHEN versions > 1 THEN 'key_conflict' END"
-    counted = with_group_totals(versions, [key], "count(*) AS versions").selectExpr(
-        *feed.raw, f"stack(2, 'copy', n - 1, {key_fault}, 1L) AS (reason, times)"
-    )
-    return repeat_rows(counted.where("reason IS NOT NULL"), "times")
+def _contested_versions(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The distinct usable rows of the few null or repeated keys, each with its count `n`.
+
+    The keys are found first, so that only their rows are compared whole and have their values read.
+    """
+    valid = raw.where(feed.valid)
+    contested = lookup(valid, bad_keys(valid, feed.key), [feed.key], how="left_semi")
+    return _usable(materialize(aggregate(contested, list(feed.raw), "count(*) AS n")), feed)
 
 
 def require_no_faults(quarantined: DataFrame) -> None:

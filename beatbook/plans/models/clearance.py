@@ -7,7 +7,7 @@ combination of traits first, so the optimiser's passes cost the same for any num
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from beatbook.operators.joins import lookup
 from beatbook.parallel import in_parallel
 from beatbook.plans.events import arrest_events, crime_events, with_arrest_flag
 from beatbook.plans.trends.durations import REPORTING_DELAY
-from beatbook.sources.scratch import materialize_measured, scratch_folder
+from beatbook.sources.scratch import cached, materialize_measured, scratch_folder
 from beatbook.sources.tables import Table
 
 TRAITS = {
@@ -55,7 +55,7 @@ def train(cases: DataFrame, reports: int) -> PipelineModel:
 
     Reweighted least squares converges in a handful of passes, where a gradient search takes dozens.
     """
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_COEFFICIENTS)
+    encoding = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_COEFFICIENTS)
     regression = GeneralizedLinearRegression(
         family="binomial",
         weightCol="n",
@@ -63,8 +63,10 @@ def train(cases: DataFrame, reports: int) -> PipelineModel:
         regParam=_PRIOR_PRECISION / (reports * _OUTCOME_VARIANCE),
         tol=0.01,
     )
-    labelled = cases.selectExpr("traits", "n", "int(was_arrested) AS label")
-    return Pipeline(stages=[encoder, regression]).fit(labelled)
+    encoder = encoding.fit(cases)
+    labelled = encoder.transform(cases).selectExpr("features", "n", "int(was_arrested) AS label")
+    with cached(labelled):
+        return PipelineModel([encoder, regression.fit(labelled)])
 
 
 def score(model: PipelineModel, crimes: DataFrame) -> DataFrame:

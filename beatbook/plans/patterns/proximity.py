@@ -13,6 +13,7 @@ from beatbook.functions.times import MINUTES_PER_DAY, minute_timestamp
 from beatbook.operators.grid import period_of, spread_to_blocks, spread_to_periods
 from beatbook.operators.grouping import aggregate, union_all
 from beatbook.operators.joins import lookup
+from beatbook.operators.ordered import sum_before
 from beatbook.plans.events import arrest_events, crime_events, in_space_and_time
 
 _SPOT = ["y", "x", "minute"]
@@ -30,18 +31,13 @@ def count_prior_nearby(crimes: DataFrame, days: int = 14) -> DataFrame:
     points = in_space_and_time(crimes).selectExpr("dr_no", *keys)
     spots = aggregate(points, keys, "count(*) AS n")
     copies = spread_to_blocks(spread_to_periods(spots, "minute", f"minute + {reach}", length))
-
-    def in_reach(group: str) -> str:
-        # Two growing frames take linear time, whereas Spark sums a sliding frame anew for each row.
-        frame = f"PARTITION BY {group} ORDER BY minute RANGE BETWEEN UNBOUNDED PRECEDING AND"
-        earlier, too_early = (f"sum(n) OVER ({frame} {gap} PRECEDING)" for gap in (1, reach + 1))
-        return f"coalesce({earlier}, 0) - coalesce({too_early}, 0)"
-
+    nearby = sum_before("n", "y, x, period", "minute", reach)
+    same_offence = sum_before("n", "y, x, period, crm_cd", "minute", reach)
     counts = copies.selectExpr(
         *keys,
         f"dy = 0 AND dx = 0 AND period = {period_of('minute', length)} AS original",
-        f"{in_reach('y, x, period')} AS prior_nearby",
-        f"if(crm_cd IS NULL, 0, {in_reach('y, x, period, crm_cd')}) AS prior_same_offence",
+        f"{nearby} AS prior_nearby",
+        f"if(crm_cd IS NULL, 0, {same_offence}) AS prior_same_offence",
     )
     return lookup(points, counts.where("original"), keys).selectExpr(
         "dr_no",

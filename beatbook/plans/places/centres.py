@@ -21,10 +21,11 @@ def place_centres(crimes: DataFrame, count: int = 21, iterations: int = 10) -> D
     are integers, so the centres do not depend on how the rows are partitioned. `crimes` is what a
     centre served in the last pass; a centre that serves nothing stays where it is.
     """
-    cells = materialize(aggregate(crimes.where(IN_REGION), CELL_COLUMNS, "count(*) AS n"))
-    busiest = cells.orderBy(F.desc("n"), "lat_cell", "lon_cell").take(count)
+    counts = aggregate(crimes.where(IN_REGION), CELL_COLUMNS, "count(*) AS n")
+    cells = materialize(counts.selectExpr("double(lat_cell) lat", "double(lon_cell) lon", "n"))
+    busiest = cells.orderBy(F.desc("n"), "lat", "lon").take(count)
     centres = [
-        {"centre_no": number, "lat": cell.lat_cell, "lon": cell.lon_cell, "crimes": 0}
+        {"centre_no": number, "lat": cell.lat, "lon": cell.lon, "crimes": 0}
         for number, cell in enumerate(busiest, start=1)
     ]
     for _ in range(iterations):
@@ -38,13 +39,13 @@ def place_centres(crimes: DataFrame, count: int = 21, iterations: int = 10) -> D
 
 def _means(cells: DataFrame, centres: list[dict]) -> DataFrame:
     """The crimes that are nearest to each centre, ties to the lower number, and their mean cell."""
-    distance = "(lat_cell - c.lat) * (lat_cell - c.lat) + (lon_cell - c.lon) * (lon_cell - c.lon)"
-    ranked = f"transform({constant(centres, _CENTRES)}, c -> struct({distance}, c.centre_no AS no))"
+    square = "pow(lat - centre.lat, 2D) + pow(lon - centre.lon, 2D)"
+    squares = f"transform({constant(centres, _CENTRES)}, centre -> {square}) AS squares"
     return aggregate(
-        cells,
-        [f"array_min({ranked}).no AS centre_no"],
-        "sum(n * lat_cell) / sum(n) AS lat",
-        "sum(n * lon_cell) / sum(n) AS lon",
+        cells.selectExpr("*", squares),
+        ["array_position(squares, array_min(squares)) AS centre_no"],
+        "sum(n * bigint(lat)) / sum(n) AS lat",
+        "sum(n * bigint(lon)) / sum(n) AS lon",
         "sum(n) AS crimes",
     )
 

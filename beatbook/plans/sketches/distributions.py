@@ -47,29 +47,32 @@ def approx_booking_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_busiest(rows: DataFrame, share: float = 0.002) -> DataFrame:
-    """The addresses with at least `share` of the rows that have one, and none with under half that.
+    """Per `feed`, every address with at least `share` of the rows and none with under half that.
 
-    The frequent-items sketch errs by at most 3.5 / counters of the rows, under a fifth of `share`,
-    and the cut is made half way between the two limits.
+    Rows without an address do not count. The frequent-items sketch errs by at most 3.5 / counters
+    of the rows, under a fifth of `share`, and the cut is made half way between the two limits.
     """
     candidates, counters = math.ceil(2 / share), math.ceil(20 / share)
     bundles = aggregate_in_bundles(
         rows.where("trim(address) <> ''"),
-        [],
+        ["feed"],
         f"approx_top_k_accumulate({address_key('address')}, {counters}) AS sketch",
         "count(*) AS feed_rows",
     )
-    merged = f"approx_top_k_combine(sketch, {counters})"
-    summary = bundles.selectExpr(
-        f"approx_top_k_estimate({merged}, {candidates}) AS busiest", "sum(feed_rows) AS feed_rows"
+    summary = aggregate(
+        bundles,
+        ["feed"],
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates}) AS top",
+        "sum(feed_rows) AS feed_rows",
     )
-    listed = summary.selectExpr("inline(busiest) AS (address_key, estimated_rows)", "feed_rows")
+    listed = summary.selectExpr("feed", "inline(top) AS (address_key, estimated_rows)", "feed_rows")
     return listed.where(f"estimated_rows >= {0.75 * share}D * feed_rows")
 
 
 def approx_busiest_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that dominate each feed, such as default locations that distort the maps."""
-    return union_all(
-        estimate_busiest(read_feed(spark, data_dir, feed)).selectExpr(f"'{feed.name}' AS feed", "*")
+    addresses = union_all(
+        read_feed(spark, data_dir, feed).selectExpr(f"'{feed.name}' AS feed", "address")
         for feed in FEEDS
     )
+    return estimate_busiest(addresses)

@@ -12,6 +12,7 @@ from beatbook.functions.times import (
     week_start,
 )
 from beatbook.operators.grouping import aggregate
+from beatbook.operators.ordered import sum_before
 from beatbook.plans.events import COUNT_ARRESTS, COUNT_CRIMES, all_events, crime_events
 from beatbook.sources.scratch import materialize_measured
 
@@ -77,15 +78,10 @@ def find_spikes(
         ),
         "coalesce(min(week), 0) AS first",
     )
-    baseline = (
-        f"PARTITION BY rpt_dist_no ORDER BY week RANGE BETWEEN {weeks} PRECEDING AND 1 PRECEDING"
-    )
-    exact = "cast(crimes AS decimal(15, 0))"
-    sums = counts.selectExpr(
-        "*",
-        f"coalesce(sum({exact}) OVER ({baseline}), 0) AS total",
-        f"coalesce(sum({exact} * {exact}) OVER ({baseline}), 0) AS squares",
-    ).selectExpr(
+    total = sum_before("crimes", "rpt_dist_no", "week", weeks)
+    squares = sum_before("crimes::decimal(14) * crimes::decimal(14)", "rpt_dist_no", "week", weeks)
+    sums = counts.selectExpr("*", f"{total}::decimal(16) AS total", f"{squares} AS squares")
+    sums = sums.selectExpr(
         "*", f"{weeks} * crimes - total AS excess", f"{weeks} * squares - total * total AS spread"
     )
     return sums.where(

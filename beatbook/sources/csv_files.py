@@ -1,11 +1,14 @@
-"""Headed CSV downloads, each a file or a folder of files."""
+"""Headed CSV downloads, each a file or a folder of files.
+
+Types are declared, because inferring them costs a pass and turns the clock 0045 into 45.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from beatbook.feeds import Feed, ddl
-from beatbook.operators.conform import require_width
+from beatbook.operators.conform import require_width, strip_header_spaces
 
 MALFORMED_LINE = "malformed_line"
 
@@ -14,12 +17,21 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(header=True, escape='"', multiLine=multiline)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Every field as text under the file's own header; a malformed line raises when it is read.
+def _checked_header(spark: SparkSession, path: str, feed: Feed, multiline: bool) -> list[str]:
+    names = _reader(spark, multiline).csv(path).columns
+    require_width(len(names), feed)
+    return names
+
+
+def read_csv_as_headed(
+    spark: SparkSession, path: str, feed: Feed, multiline: bool = False
+) -> DataFrame:
+    """A download in the feed's raw types, under the file's own names without their spaces.
 
-    Nothing is inferred, because inference costs a pass and turns the clock 0045 into 45.
+    A malformed line raises when it is read.
     """
-    return _reader(spark, multiline).csv(path, mode="FAILFAST")
+    rows = _reader(spark, multiline).csv(path, schema=ddl(feed.raw), mode="FAILFAST")
+    return strip_header_spaces(rows.toDF(*_checked_header(spark, path, feed, multiline)))
 
 
 def read_csv_download(
@@ -35,7 +47,7 @@ def read_csv_download(
     Set `multiline` if quoted fields may hold line breaks. Files are then not split between
     tasks, so a large download should be a folder of many.
     """
-    require_width(len(read_csv_text(spark, path, multiline).columns), feed)
+    _checked_header(spark, path, feed, multiline)
     return _reader(spark, multiline).csv(
         path,
         schema=ddl({**feed.raw, MALFORMED_LINE: "string"}),

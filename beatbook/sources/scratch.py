@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -45,3 +47,13 @@ def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, Ro
     # apply fitted Spark ML models.
     stored = materialize(rows)
     return stored, stored.selectExpr(*measures).first()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep `rows` on the executors for a few passes. What a lost one held is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -10,6 +10,7 @@ from beatbook.operators.conform import any_unreadable
 from beatbook.operators.grouping import aggregate, union_all
 from beatbook.plans.quality.audits import RULES
 from beatbook.sources.downloads import read_updates
+from beatbook.sources.scratch import cached
 from beatbook.sources.tables import KeyedTable, Table
 from beatbook.streaming.runner import catch_up, read_update_stream, replay
 
@@ -34,12 +35,9 @@ def ingest_crime_updates(spark: SparkSession, inbox: str, folder: str) -> tuple[
     quarantine = Table(spark, f"{folder}/quarantine").create_if_absent(judged.schema)
 
     def store(batch: DataFrame, name: str) -> bool:
-        batch.persist()
-        try:
+        with cached(batch):
             clean.append(batch.where("outcome = 'accepted'"), name)
             return quarantine.append(batch.where("outcome <> 'accepted'"), name)
-        finally:
-            batch.unpersist()
 
     catch_up(judged, folder, store)
     return clean, quarantine

@@ -74,11 +74,14 @@ def test_busiest_addresses_among_more_than_the_sketch_can_hold(spark):
         "CASE WHEN id % 500 = 1 THEN 'Café' WHEN id % 1100 = 2 THEN 'RARE'"
         " WHEN id % 10 = 5 THEN ' 1  main st' ELSE string(id) END"
     )
-    rows = spark.range(300_000).selectExpr(f"explode(array({address}, ' ', NULL)) AS address")
+    rows = spark.range(300_000).selectExpr(
+        "'crime' AS feed", f"explode(array({address}, ' ', NULL)) AS address"
+    )
     assert rows_of(distributions.estimate_busiest(rows)) == [
-        ("1 MAIN ST", pytest.approx(30_000, abs=300), 300_000),
-        ("CAFé", pytest.approx(600, abs=300), 300_000),
+        ("crime", "1 MAIN ST", pytest.approx(30_000, abs=300), 300_000),
+        ("crime", "CAFé", pytest.approx(600, abs=300), 300_000),
     ]
+    assert distributions.estimate_busiest(rows.where("address IS NULL")).isEmpty()
 
 
 def test_busiest_addresses_of_both_feeds(spark, data):
