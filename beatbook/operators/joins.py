@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.grouping import aggregate
 
+# A key is hot from about 10,000 rows on, going by one row in a thousand. The estimate decides only
+# which tasks do the work, never the result.
+_PROBED_SHARE = 0.001
+_HOT_ROWS_PROBED = 10
+_MAX_HOT_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has each key once. Null is a key like any other.
+    """Join distinct `rows` to a `table` that has each key once. Null is a key like any other.
 
     Adaptive execution splits a hot key over many tasks only if both sides of a join come straight
     from a shuffle, which a freshly grouped table normally does not. Null-safe keys are hashed
@@ -26,13 +32,45 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `lookup` for stored rows, of which very many may be alike.
+
+    Such rows compress to almost nothing, so adaptive execution, which goes by bytes, overlooks
+    them. Unless the table is small enough to broadcast, a first pass over the keys finds the hot
+    ones. Their rows stay spread as they were read, and their table rows are copied to meet them.
+    """
+    kinds = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in keys)})"
+    hot = [] if _fits_broadcast(table) else _most_frequent(rows, key_hash)
+    if not hot:
+        return lookup(rows, table, keys, how)
+    tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salts = f"if({key_hash} IN ({', '.join(map(str, hot))}), {tasks}, 1)"
+    spread = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _most_frequent(rows: DataFrame, value: str) -> list[int]:
+    counts = aggregate(rows.sample(_PROBED_SHARE, seed=0), [f"{value} AS value"], "count(*) AS n")
+    hottest = counts.where(f"n >= {_HOT_ROWS_PROBED}").orderBy(F.desc("n")).take(_MAX_HOT_KEYS)
+    return [row.value for row in hottest]
+
+
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose keys occur in `others`, however often either side repeats one."""
+    """Those of the distinct `rows` whose keys occur, once or more often, in `others`."""
     return lookup(rows, others.selectExpr(*keys).distinct(), keys, how="left_semi")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """Add aggregates of each row's group, without the single task per group of a window."""
+    """Add aggregates of each distinct row's group, without a window's single task per group."""
     return lookup(rows, aggregate(rows, keys, *measures), keys)
 
 
@@ -41,5 +79,5 @@ def flag_matches(
 ) -> DataFrame:
     """Add the boolean `name`: whether a row's non-null `key` occurs as `other_key` in `others`."""
     found = others.where(f"{other_key} IS NOT NULL").selectExpr(f"{other_key} AS {key}").distinct()
-    flagged = lookup(rows, found.selectExpr(key, f"true AS {name}"), [key])
+    flagged = salted_lookup(rows, found.selectExpr(key, f"true AS {name}"), [key])
     return flagged.withColumn(name, F.expr(f"{name} IS NOT NULL"))

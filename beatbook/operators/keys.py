@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from beatbook.errors import KeyViolationError
 from beatbook.operators.grouping import aggregate
-from beatbook.operators.joins import lookup
+from beatbook.operators.joins import salted_lookup
 from beatbook.sources.scratch import materialize
 
 
@@ -44,7 +44,7 @@ def bad_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def drop_bad_keys(rows: DataFrame, key: str) -> DataFrame:
     """Remove every row whose key is null or occurs more than once, exact copies included."""
-    return lookup(rows, bad_keys(rows, key), [key], how="left_anti")
+    return salted_lookup(rows, bad_keys(rows, key), [key], how="left_anti")
 
 
 def row_fingerprint(columns: Iterable[str], seed: int = 0) -> str:

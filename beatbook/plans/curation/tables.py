@@ -21,7 +21,7 @@ from beatbook.errors import CurationError
 from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
 from beatbook.operators.conform import curated_columns, has_bad_value, stack_eras
 from beatbook.operators.grouping import aggregate, repeat_rows, union_all
-from beatbook.operators.joins import lookup, with_group_totals
+from beatbook.operators.joins import salted_lookup, with_group_totals
 from beatbook.operators.keys import bad_keys, one_row_per_key, require_primary_key, row_fingerprint
 from beatbook.parallel import in_parallel
 from beatbook.sources.downloads import read_as_delivered, read_feed
@@ -95,7 +95,7 @@ def _contested_versions(raw: DataFrame, feed: Feed) -> DataFrame:
     The keys are found first, so that only their rows are compared whole and have their values read.
     """
     valid = raw.where(feed.valid)
-    contested = lookup(valid, bad_keys(valid, feed.key), [feed.key], how="left_semi")
+    contested = salted_lookup(valid, bad_keys(valid, feed.key), [feed.key], how="left_semi")
     return _usable(materialize(aggregate(contested, list(feed.raw), "count(*) AS n")), feed)
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.feeds import ARREST, CRIME, UPDATE_COLUMNS, UPDATE_ORDER, Feed
 from beatbook.operators.grouping import aggregate
-from beatbook.operators.joins import with_keys_of
+from beatbook.operators.joins import salted_lookup
 from beatbook.operators.keys import latest_per_key
 from beatbook.parallel import in_parallel
-from beatbook.plans.events import arrest_events, crime_events, with_arrest_flag
+from beatbook.plans.curation.tables import flag_arrested
+from beatbook.plans.events import arrest_events, crime_events
 from beatbook.sources.deliveries import Deliveries
 from beatbook.sources.downloads import read_feed, read_updates
 from beatbook.sources.scratch import scratch_folder
@@ -45,7 +46,7 @@ def merge_updates(
     """
     key = feed.key
     stored = aggregate(
-        with_keys_of(table.read(), updates, [key]),
+        salted_lookup(table.read(), updates.select(key).distinct(), [key], how="left_semi"),
         [key],
         f"max({_VERSION}) AS stored_version",
         "bool_or(outcome <> 'inserted') AS downloaded",
@@ -80,8 +81,8 @@ def crime_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_flags(table: KeyedTable, crimes: DataFrame, arrests: DataFrame) -> None:
     """Store `was_arrested` for each crime number, and keep that first value as `flag_at_load`."""
-    numbers = crimes.where("dr_no IS NOT NULL").selectExpr("dr_no").distinct()
-    flags = with_arrest_flag(numbers, arrests)
+    numbers = crimes.select(CRIME.key).dropna().distinct()
+    flags = flag_arrested(numbers, arrests.select(ARREST.key).distinct())
     table.replace(flags.selectExpr("*", "was_arrested AS flag_at_load", *_NOT_UPDATED))
 
 

@@ -19,7 +19,7 @@ from beatbook.errors import DataError
 from beatbook.feeds import ARREST, ERAS
 from beatbook.functions.text import ascii_upper, distinct_words
 from beatbook.operators.grouping import aggregate, union_all
-from beatbook.operators.joins import lookup, with_group_totals
+from beatbook.operators.joins import lookup, salted_lookup, with_group_totals
 from beatbook.parallel import in_parallel
 from beatbook.sources.downloads import read_feed
 from beatbook.sources.scratch import materialize, scratch_folder
@@ -112,7 +112,7 @@ def impute_groups(archive: DataFrame, current: DataFrame, folder: str) -> DataFr
     model = Table(spark, f"{folder}/model").replace(learn_clues(training))
     predictions = materialize(predict_groups(model, held_out))
     Table(spark, f"{folder}/accuracy").replace(measure_accuracy(training, held_out, predictions))
-    return lookup(current, predictions, _TEXTS).selectExpr(
+    return salted_lookup(current, predictions, _TEXTS).selectExpr(
         "*", "coalesce(charge_group_code, predicted_group) AS filled_group"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.feeds import CRIME
 from beatbook.functions.metrics import AGE_BANDS
 from beatbook.operators.grouping import aggregate
-from beatbook.operators.joins import lookup
+from beatbook.operators.joins import lookup, salted_lookup
 from beatbook.operators.ordered import running_total
 from beatbook.plans.curation.tables import read_curated
 from beatbook.sources.scratch import materialize, materialize_measured
@@ -50,7 +50,7 @@ def rank_unusual(crimes: DataFrame) -> DataFrame:
     places = running_total(tiers, [], "score", "n", stretch="floor(score)").selectExpr(
         "score", "group_total - running_total + 1 AS place"
     )
-    ranked = lookup(reports, lookup(scored, places, ["score"]), list(TRAITS))
+    ranked = salted_lookup(reports, materialize(lookup(scored, places, ["score"])), list(TRAITS))
     return ranked.selectExpr("place", *shown, "score", "oddest_pair")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.functions.times import MINUTES_PER_DAY, minute_timestamp
 from beatbook.operators.grid import period_of, spread_to_blocks, spread_to_periods
 from beatbook.operators.grouping import aggregate, union_all
-from beatbook.operators.joins import lookup
+from beatbook.operators.joins import salted_lookup
 from beatbook.operators.ordered import sum_before
 from beatbook.plans.events import arrest_events, crime_events, in_space_and_time
 
@@ -39,7 +39,7 @@ def count_prior_nearby(crimes: DataFrame, days: int = 14) -> DataFrame:
         f"{nearby} AS prior_nearby",
         f"if(crm_cd IS NULL, 0, {same_offence}) AS prior_same_offence",
     )
-    return lookup(points, counts.where("original"), keys).selectExpr(
+    return salted_lookup(points, counts.where("original"), keys).selectExpr(
         "dr_no",
         f"{minute_timestamp('minute')} AS datetime_occ",
         "prior_nearby",
@@ -80,7 +80,7 @@ def match_next_arrest(crimes: DataFrame, arrests: DataFrame, hours: int = 24) ->
         f"last(offer, true) OVER ({backwards}) AS report_id",
         f"min(if(offer IS NULL, NULL, minute)) OVER ({backwards}) - minute AS wait",
     ).where(f"offer IS NULL AND wait <= {reach}")
-    return lookup(points, matches, _SPOT).selectExpr(
+    return salted_lookup(points, matches, _SPOT).selectExpr(
         "dr_no",
         f"{minute_timestamp('minute')} AS datetime_occ",
         "report_id",

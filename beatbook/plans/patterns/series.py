@@ -18,7 +18,7 @@ from beatbook.functions.times import MINUTES_PER_DAY
 from beatbook.operators.components import TASK_EDGES, connected_components
 from beatbook.operators.grid import period_of, spread_to_blocks
 from beatbook.operators.grouping import aggregate
-from beatbook.operators.joins import lookup, with_group_totals
+from beatbook.operators.joins import lookup, salted_lookup
 from beatbook.plans.events import crime_events, in_space_and_time
 from beatbook.sources.scratch import materialize
 
@@ -34,17 +34,12 @@ def chain_series(crimes: DataFrame, days: int = 7, task_edges: int = TASK_EDGES)
         .where("dr_no IS NOT NULL AND crm_cd IS NOT NULL")
         .selectExpr("dr_no", "crm_cd", "y", "x", "minute", f"{period_of('minute', gap)} AS slot")
     )
-    members = materialize(
-        with_group_totals(
-            points,
-            _CLUSTER,
-            "min(dr_no) AS cluster",
-            "min(minute) AS opens",
-            "max(minute) AS closes",
-        ).drop("minute", "slot")
+    clusters = aggregate(
+        points, _CLUSTER, "min(dr_no) AS cluster", "min(minute) AS opens", "max(minute) AS closes"
     )
+    members = materialize(salted_lookup(points, clusters, _CLUSTER).drop("minute", "slot"))
     homes = aggregate(members, ["dr_no"], "min(cluster) AS node", "max(cluster) AS farthest")
-    shared = lookup(members, homes.where("node <> farthest"), ["dr_no"], how="inner")
+    shared = salted_lookup(members, homes.where("node <> farthest"), ["dr_no"], how="inner")
     edges = _runs(members.drop("dr_no").distinct(), gap).union(shared.selectExpr("cluster", "node"))
     labelled = lookup(homes, connected_components(edges, task_edges), ["node"]).selectExpr(
         "dr_no", "coalesce(component, node) AS component"

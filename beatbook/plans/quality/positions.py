@@ -8,7 +8,7 @@ from beatbook.feeds import CRIME, FEEDS
 from beatbook.functions.geo import CELL_COLUMNS, IN_REGION, cell_degrees, distance_km
 from beatbook.functions.text import address_key
 from beatbook.operators.grouping import aggregate, column_values, union_all
-from beatbook.operators.joins import lookup
+from beatbook.operators.joins import salted_lookup
 from beatbook.operators.ordered import exact_median
 from beatbook.sources.downloads import read_feed
 from beatbook.sources.scratch import materialize
@@ -31,7 +31,7 @@ def propose_positions(rows: DataFrame) -> DataFrame:
         "min(struct(-n, lat_cell, lon_cell, n)) AS best",
     )
     unplaced = keyed.where(f"{IN_REGION} IS NOT TRUE")
-    return lookup(unplaced, winners, ["address_key"]).selectExpr(
+    return salted_lookup(unplaced, winners, ["address_key"]).selectExpr(
         "* EXCEPT (lat, lon, best)",
         f"{cell_degrees('best.lat_cell')} AS lat",
         f"{cell_degrees('best.lon_cell')} AS lon",
@@ -66,7 +66,7 @@ def far_from_district(crimes: DataFrame, max_km: float = 3.0) -> DataFrame:
         "max(median) FILTER (WHERE column_name = 'lon') AS centre_lon",
     )
     return (
-        lookup(points, materialize(centres), ["rpt_dist_no"])
+        salted_lookup(points, materialize(centres), ["rpt_dist_no"])
         .selectExpr("*", f"{distance_km('lat', 'lon', 'centre_lat', 'centre_lon')} AS distance_km")
         .where(f"distance_km > {max_km}D")
     )

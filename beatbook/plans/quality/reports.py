@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.feeds import CRIME, FEEDS, Feed
 from beatbook.functions.text import address_key
 from beatbook.operators.grouping import aggregate, union_all
-from beatbook.operators.joins import lookup
+from beatbook.operators.joins import salted_lookup
 from beatbook.operators.keys import row_fingerprint
 from beatbook.plans.curation.tables import read_curated
 from beatbook.sources.downloads import read_by_era
@@ -83,9 +83,8 @@ def find_double_reports(crimes: DataFrame) -> DataFrame:
     reports = materialize(described)
     incidents = aggregate(
         reports, INCIDENT_COLUMNS, "min(dr_no) AS incident_no", "count(*) AS group_size"
-    )
-    doubled = lookup(reports, incidents.where("group_size > 1"), INCIDENT_COLUMNS, how="inner")
-    return doubled.drop(*INCIDENT_COLUMNS)
+    ).where("group_size > 1")
+    return salted_lookup(reports, incidents, INCIDENT_COLUMNS, how="inner").drop(*INCIDENT_COLUMNS)
 
 
 def double_reports(spark: SparkSession, data_dir: str) -> DataFrame:

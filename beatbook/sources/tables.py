@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from beatbook.errors import LayoutError
 from beatbook.operators.grouping import union_all
-from beatbook.operators.joins import lookup
+from beatbook.operators.joins import salted_lookup
 from beatbook.sources.files import Folder, Versions
 from beatbook.sources.scratch import scratch_folder
 
@@ -169,7 +169,8 @@ class KeyedTable(Table):
         )
         age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _upsert DESC) AS _age"
         newest = changes.selectExpr("*", age).where("_age = 1").drop("_upsert", "_age")
-        return lookup(base, changes, self.key, how="left_anti").union(newest)
+        unchanged = salted_lookup(base, changes.select(self.key), self.key, how="left_anti")
+        return unchanged.union(newest)
 
 
 def scratch_table(spark: SparkSession, name: str) -> Table:

@@ -87,7 +87,7 @@ def update_bursts(spark: SparkSession, inbox: str, folder: str, hours: int = 72)
     bursts = KeyedTable(spark, f"{folder}/bursts", _CELL).create_if_absent(_BURST_SCHEMA)
 
     def store(batch: DataFrame, name: str) -> bool:
-        fresh = log.append(batch, name)
+        fresh = log.append(batch.distinct(), name)
         touched = with_keys_of(log.read(), log.read_load(name), _CELL)
         bursts.upsert(find_bursts(touched, hours), name)
         return fresh

@@ -12,7 +12,7 @@ from beatbook.plans.quality.audits import RULES
 from beatbook.sources.downloads import read_updates
 from beatbook.sources.scratch import cached
 from beatbook.sources.tables import KeyedTable, Table
-from beatbook.streaming.runner import catch_up, read_update_stream, replay
+from beatbook.streaming.runner import catch_up, each_once, read_update_stream, replay
 
 
 def judge_crime_updates(updates: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def judge_crime_updates(updates: DataFrame) -> DataFrame:
 
 def ingest_crime_updates(spark: SparkSession, inbox: str, folder: str) -> tuple[Table, Table]:
     """Append each new crime update to the table `clean` or the table `quarantine` in `folder`."""
-    updates = read_update_stream(spark, inbox, CRIME).dropDuplicates(["update_id"])
+    updates = each_once(read_update_stream(spark, inbox, CRIME), "update_id")
     judged = judge_crime_updates(updates)
     clean = Table(spark, f"{folder}/clean").create_if_absent(judged.schema)
     quarantine = Table(spark, f"{folder}/quarantine").create_if_absent(judged.schema)
@@ -75,7 +75,7 @@ def audit_updates(
         for feed, inbox in zip(FEEDS, (crime_inbox, arrest_inbox))
     )
     verdicts = aggregate(
-        checked.dropDuplicates(["feed", "update_id"]).selectExpr("*", "inline(results)"),
+        each_once(checked, "feed", "update_id").selectExpr("*", "inline(results)"),
         ["feed", "received_on", "column_name"],
         "count(*) AS checked",
         "count_if(violated) AS violations",

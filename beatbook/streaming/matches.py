@@ -14,7 +14,7 @@ from beatbook.operators.grouping import aggregate, union_all
 from beatbook.plans.events import events
 from beatbook.sources.downloads import read_updates
 from beatbook.sources.tables import Table
-from beatbook.streaming.runner import catch_up, read_update_stream, replay
+from beatbook.streaming.runner import catch_up, each_once, read_update_stream, replay
 
 _LOGGED = ("feed", "update_id", "received_at", "report_no", "area_name", "charge")
 _MATCH_SCHEMA = (
@@ -48,7 +48,7 @@ def match_updates(
             matches.append(_pairs(new, known, reach).union(_pairs(earlier, new, reach)), name)
         return fresh
 
-    catch_up(updates.dropDuplicates(["feed", "update_id"]), folder, store)
+    catch_up(each_once(updates, "feed", "update_id"), folder, store)
     return matches
 
 

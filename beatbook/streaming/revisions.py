@@ -11,7 +11,7 @@ from beatbook.operators.joins import lookup, with_keys_of
 from beatbook.operators.keys import latest_per_key
 from beatbook.sources.downloads import read_updates
 from beatbook.sources.tables import KeyedTable
-from beatbook.streaming.runner import catch_up, read_update_stream, replay
+from beatbook.streaming.runner import catch_up, each_once, read_update_stream, replay
 
 # A crime is late if it was first received more than this many days after it occurred.
 LATE_AFTER_DAYS = 7
@@ -33,7 +33,7 @@ def upsert_arrests(spark: SparkSession, inbox: str, folder: str) -> KeyedTable:
     """
     updates = read_update_stream(spark, inbox, ARREST).where("report_id IS NOT NULL")
     latest = latest_per_key(
-        updates.dropDuplicates(["update_id"]),
+        each_once(updates, "update_id"),
         ARREST.key,
         UPDATE_ORDER,
         "count(*) AS versions",

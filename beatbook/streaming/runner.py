@@ -23,6 +23,7 @@ Tables = TypeVar("Tables")
 # A backlog is worked off in micro-batches of about this size, which bounds any one task's share.
 MAX_BATCH_BYTES = 16 * 2**30
 
+_LANES = 1024
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _REPLAY_BYTES_PER_PARTITION = 2**20
 _ROCKSDB_STATE = {
@@ -47,6 +48,16 @@ def read_update_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame
     return read_inbox(spark, inbox, feed.update_columns)
 
 
+def each_once(stream: DataFrame, *keys: str) -> DataFrame:
+    """Drop the rows whose keys have been seen before, however long ago.
+
+    Streaming deduplication combines nothing before its shuffle, so a delivery that is repeated
+    without end would keep one task busy. The copies are first thinned out in separate lanes.
+    """
+    laned = stream.selectExpr("*", f"spark_partition_id() % {_LANES} AS lane")
+    return laned.dropDuplicates([*keys, "lane"]).drop("lane").dropDuplicates(list(keys))
+
+
 def catch_up(stream: DataFrame, folder: str, store: StoreBatch, mode: str = "append") -> None:
     """Pass all rows that have arrived to `store`, keeping the checkpoint in `folder`; then stop."""
 

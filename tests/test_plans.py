@@ -65,6 +65,11 @@ def test_filters_and_the_choice_of_columns_reach_the_scan(cluster, sample):
     assert columns == ["area_name", "vict_age", "vict_sex", "lat", "lon"]
 
 
+def test_keys_taken_from_the_task_number_leave_the_scan_narrow(cluster, sample):
+    plan = plan_of(entry_points()["approx_busiest_addresses"](cluster, sample), "formatted")
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<address:string>"] * 2
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(cluster, sample):
     assert "TakeOrderedAndProject" in plan_of(entry_points()["ratio_hotspots"](cluster, sample))
     sampling = plan_of(entry_points()["heat_point_sample"](cluster, sample))
@@ -74,14 +79,12 @@ def test_top_lists_are_cut_before_they_are_shuffled(cluster, sample):
 @pytest.mark.parametrize(
     "join",
     [
-        lambda rows: flag_matches(rows, "k", rows, "k", "found"),
         lambda rows: with_group_totals(rows, ["k"], "count(*) AS n"),
         lambda rows: with_keys_of(rows, rows, ["k"]),
-        lambda rows: drop_bad_keys(rows, "k"),
     ],
-    ids=["flag_matches", "with_group_totals", "with_keys_of", "drop_bad_keys"],
+    ids=["with_group_totals", "with_keys_of"],
 )
-def test_a_key_with_a_third_of_the_rows_is_split(cluster, join):
+def test_spark_splits_a_key_with_a_third_of_the_distinct_rows(cluster, join):
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     cluster.conf.set("spark.sql.shuffle.partitions", "32")
@@ -91,6 +94,22 @@ def test_a_key_with_a_third_of_the_rows_is_split(cluster, join):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_group_of_copies_with_a_third_of_the_rows_is_salted(cluster, hot):
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    cluster.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = cluster.range(0, 150_000, 1, 32).selectExpr(f"if(id % 3 = 0, {hot}, id) AS k")
+    even = cluster.range(0, 150_000, 2).selectExpr("int(id) AS k")
+    flagged = flag_matches(rows, "k", even, "k", "found")
+    tasks = flagged.selectExpr("found", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert (len(tasks), tasks.found.sum()) == (150_000, 100_000 if hot == "0" else 50_000)
+    assert tasks.task.value_counts().max() < 15_000
+
+    unique = drop_bad_keys(rows, "k")
+    assert "_salt" in plan_of(unique)
+    assert unique.count() == 100_000
+
+
 def test_the_widest_stages_are_short_enough_for_the_jvm_to_compile(cluster, sample):
     cluster.conf.set("spark.sql.adaptive.enabled", "false")
     lines = read_lines(cluster, sample)
