@@ -6,7 +6,7 @@ or window does the rest. The work is a fixed multiple of the input, however crow
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,9 @@ Offset = tuple[int, int]
 # A block and the eight that touch it.
 ADJACENT: tuple[Offset, ...] = tuple(product((-1, 0, 1), repeat=2))
 
+# The plot that a row's own block is in.
+OWN_PLOT = {"plot_y": "shiftright(y, 1)", "plot_x": "shiftright(x, 1)"}
+
 
 def within_radius(radius: int) -> list[Offset]:
     """The offsets of all blocks strictly less than `radius` blocks away."""
@@ -31,6 +34,30 @@ def spread_to_blocks(rows: DataFrame, offsets: Iterable[Offset] = ADJACENT) -> D
     )
 
 
+def spread_to_plots(rows: DataFrame) -> DataFrame:
+    """Copy each row to the four plots, `plot_y` and `plot_x`, that its block is in or touches.
+
+    A *plot* is two by two blocks. A window over a plot can serve all four, so a row reaches its
+    nine blocks with four copies; see `for_own_block`.
+    """
+    corners = product((-1, 1), repeat=2)
+    plots = (f"struct(shiftright(y + {dy}, 1), shiftright(x + {dx}, 1))" for dy, dx in corners)
+    return rows.selectExpr("*", f"inline(array({', '.join(plots)})) AS (plot_y, plot_x)")
+
+
+def for_own_block(measure: Callable[[str], str]) -> str:
+    """SQL for a window function over only those rows of a plot that are adjacent to this one.
+
+    `measure` makes the function from a condition. It is kept for each block of the plot, and a row
+    in its `OWN_PLOT` picks that of its block.
+    """
+    measures = (
+        measure(f"abs(2 * plot_y + {dy} - y) <= 1 AND abs(2 * plot_x + {dx} - x) <= 1")
+        for dy, dx in product((0, 1), repeat=2)
+    )
+    return f"array({', '.join(measures)})[2 * (y & 1) + (x & 1)]"
+
+
 def period_of(minute: str, length: int) -> str:
     """SQL for the number of the period of `length` minutes that holds a minute."""
     return f"int(floor(({minute}) / {length}))"

@@ -1,7 +1,8 @@
 -- One row per field of each record of the right width, read as every type that a field can have.
 -- uses: split_lines calendar clocks
 WITH listed AS (
-    SELECT line_id, feed, nullif(unnest(fields), '') AS field, generate_subscripts(fields, 1) AS place
+    SELECT line_id, feed, nullif(unnest(fields), '') AS field,
+        generate_subscripts(fields, 1) AS place
     FROM split_lines
     WHERE line_no <> 1 AND len(fields) = CASE feed WHEN 'crime' THEN 28 WHEN 'arrest' THEN 25 END
 )

@@ -5,7 +5,8 @@ SELECT 'crime_heat_points' AS layer, count(*) AS features,
     max(lon)::VARCHAR::DOUBLE AS east, max(lat)::VARCHAR::DOUBLE AS north
 FROM crime_heat_points
 UNION ALL
-SELECT 'arrest_heat_points', count(*), min(lon), min(lat), max(lon), max(lat) FROM arrest_heat_points
+SELECT 'arrest_heat_points', count(*), min(lon), min(lat), max(lon), max(lat)
+FROM arrest_heat_points
 UNION ALL
 SELECT 'ratio_surface', count(*), min(lon), min(lat), max(lon), max(lat) FROM ratio_surface
 UNION ALL

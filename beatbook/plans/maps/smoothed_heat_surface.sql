@@ -4,7 +4,8 @@ WITH by_row AS (
 ), by_block AS (
     SELECT *, unnest(range(-4, 5)) AS dx FROM by_row
 ), weighted AS (
-    SELECT *, (1 - (dy * dy + dx * dx) / 16) ^ 2 AS weight FROM by_block WHERE dy * dy + dx * dx < 16
+    SELECT *, (1 - (dy * dy + dx * dx) / 16) ^ 2 AS weight
+    FROM by_block WHERE dy * dy + dx * dx < 16
 )
 SELECT (y + dy)::INT AS y, (x + dx)::INT AS x, sum(weight * is_crime::INT) AS crime_heat,
     sum(weight * (NOT is_crime)::INT) AS arrest_heat,

@@ -1,8 +1,8 @@
 """What happened shortly before or after each crime, in its own block or one that touches it.
 
 No pairs of rows are formed. Events are counted per block and minute, the counts are copied to the
-neighbouring blocks, and each block is swept in time order one period at a time. A task thus sees
-at most a period's minutes of one block, however many rows the busiest address has.
+neighbouring plots, and each plot is swept in time order one period at a time. A task thus sees at
+most a period's minutes of a few blocks, however many rows the busiest address has.
 """
 
 from __future__ import annotations
@@ -10,19 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.times import MINUTES_PER_DAY, minute_timestamp
-from beatbook.operators.grid import period_of, spread_to_blocks, spread_to_periods
+from beatbook.operators.grid import (
+    OWN_PLOT,
+    for_own_block,
+    period_of,
+    spread_to_periods,
+    spread_to_plots,
+)
 from beatbook.operators.grouping import aggregate, union_all
 from beatbook.operators.joins import salted_lookup
 from beatbook.operators.ordered import sum_before
 from beatbook.plans.events import arrest_events, crime_events, in_space_and_time
 
 _SPOT = ["y", "x", "minute"]
+_SWEEP = "plot_y, plot_x, period"
 
 # Periods are this many times as long as the reach of an event, so one event in eight is copied
 # across a period's border.
 _REACHES_PER_PERIOD = 8
 
 
+def _own_sweep(length: int) -> dict[str, str]:
+    return {**OWN_PLOT, "period": period_of("minute", length)}
+
+
 def count_prior_nearby(crimes: DataFrame, days: int = 14) -> DataFrame:
     """For each placed and timed crime, the nearby crimes strictly before it by at most `days`."""
     reach = days * MINUTES_PER_DAY
@@ -30,14 +41,17 @@ def count_prior_nearby(crimes: DataFrame, days: int = 14) -> DataFrame:
     keys = [*_SPOT, "crm_cd"]
     points = in_space_and_time(crimes).selectExpr("dr_no", *keys)
     spots = aggregate(points, keys, "count(*) AS n")
-    copies = spread_to_blocks(spread_to_periods(spots, "minute", f"minute + {reach}", length))
-    nearby = sum_before("n", "y, x, period", "minute", reach)
-    same_offence = sum_before("n", "y, x, period, crm_cd", "minute", reach)
+    copies = spread_to_plots(spread_to_periods(spots, "minute", f"minute + {reach}", length))
+
+    def prior(group: str) -> str:
+        return for_own_block(lambda near: sum_before(f"if({near}, n, 0)", group, "minute", reach))
+
+    original = " AND ".join(f"{name} = {own}" for name, own in _own_sweep(length).items())
     counts = copies.selectExpr(
         *keys,
-        f"dy = 0 AND dx = 0 AND period = {period_of('minute', length)} AS original",
-        f"{nearby} AS prior_nearby",
-        f"if(crm_cd IS NULL, 0, {same_offence}) AS prior_same_offence",
+        f"{original} AS original",
+        f"{prior(_SWEEP)} AS prior_nearby",
+        f"if(crm_cd IS NULL, 0, {prior(f'{_SWEEP}, crm_cd')}) AS prior_same_offence",
     )
     return salted_lookup(points, counts.where("original"), keys).selectExpr(
         "dr_no",
@@ -66,19 +80,24 @@ def match_next_arrest(crimes: DataFrame, arrests: DataFrame, hours: int = 24) ->
     )
     timeline = union_all(
         [
-            asking.selectExpr("*", f"{period_of('minute', length)} AS period"),
-            spread_to_blocks(spread_to_periods(offers, f"minute - {reach}", "minute", length)),
+            asking.selectExpr("*", *(f"{own} {name}" for name, own in _own_sweep(length).items())),
+            spread_to_plots(spread_to_periods(offers, f"minute - {reach}", "minute", length)),
         ]
     )
     backwards = (
-        "PARTITION BY y, x, period ORDER BY minute DESC, offer DESC NULLS LAST"
+        f"PARTITION BY {_SWEEP} ORDER BY minute DESC, offer DESC NULLS LAST"
         " ROWS UNBOUNDED PRECEDING"
     )
+
+    def next_offer(column: str) -> str:
+        seen_last = f"last(if(offer IS NOT NULL AND {{}}, {column}, NULL), true) OVER ({backwards})"
+        return for_own_block(seen_last.format)
+
     matches = timeline.selectExpr(
         *_SPOT,
         "offer",
-        f"last(offer, true) OVER ({backwards}) AS report_id",
-        f"min(if(offer IS NULL, NULL, minute)) OVER ({backwards}) - minute AS wait",
+        f"{next_offer('offer')} AS report_id",
+        f"{next_offer('minute')} - minute AS wait",
     ).where(f"offer IS NULL AND wait <= {reach}")
     return salted_lookup(points, matches, _SPOT).selectExpr(
         "dr_no",

@@ -6,7 +6,7 @@ links would be quadratic at a busy address, so the graph is shrunk before it is
 1. All crimes of one offence in one block and one gap-long slot of time are linked to each other.
    They form a *cluster*, named by its smallest report number.
 2. Blocks touch exactly if they share a square of two by two blocks. Within a square only time
-   matters, so its clusters fall into unbroken runs, and each needs one edge to its run's first.
+   matters, so its clusters fall into unbroken runs, and each needs one edge to the one before.
 3. A report number with rows in several clusters joins them.
 """
 
@@ -52,15 +52,12 @@ def chain_series(crimes: DataFrame, days: int = 7, task_edges: int = TASK_EDGES)
 
 
 def _runs(clusters: DataFrame, gap: int) -> DataFrame:
-    """Edges from each cluster to the smallest cluster of its run, in each of its four squares."""
-    by_time = "PARTITION BY crm_cd, y, x ORDER BY opens"
+    """Edges from each cluster to the one before it in its run, in each of its four squares."""
+    by_time = "PARTITION BY crm_cd, y, x ORDER BY opens, closes, cluster"
     reached = f"max(closes) OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        spread_to_blocks(clusters, _SQUARES)
-        .selectExpr("*", f"opens - {reached} > {gap} AS after_gap")
-        .selectExpr("*", f"count_if(after_gap) OVER ({by_time}) AS run")
-        .selectExpr("cluster AS a", "min(cluster) OVER (PARTITION BY crm_cd, y, x, run) AS b")
-    )
+    before = f"if(opens - {reached} <= {gap}, lag(cluster) OVER ({by_time}), NULL)"
+    squares = spread_to_blocks(clusters, _SQUARES)
+    return squares.selectExpr("cluster AS a", f"{before} AS b").dropna()
 
 
 def crime_series(spark: SparkSession, data_dir: str) -> DataFrame:

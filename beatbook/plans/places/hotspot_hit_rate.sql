@@ -10,5 +10,6 @@ WITH yearly AS (
 SELECT coalesce(event_year, for_year) AS event_year, count(share) AS hot_blocks,
     sum(share) AS share_before, sum(n)::BIGINT AS crimes,
     coalesce(sum(n) FILTER (share IS NOT NULL), 0)::BIGINT AS hits, hits / crimes AS hit_rate
-FROM yearly FULL JOIN picked ON for_year = event_year AND picked.y = yearly.y AND picked.x = yearly.x
+FROM yearly
+FULL JOIN picked ON for_year = event_year AND picked.y = yearly.y AND picked.x = yearly.x
 GROUP BY 1 HAVING hot_blocks > 0 AND crimes > 0

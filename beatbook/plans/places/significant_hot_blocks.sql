@@ -1,6 +1,7 @@
 -- uses: valid_crimes
 WITH blocks AS (
-    SELECT y, x, count(*) AS crimes, ln(1 + count(*)) AS v FROM valid_crimes WHERE placed GROUP BY 1, 2
+    SELECT y, x, count(*) AS crimes, ln(1 + count(*)) AS v
+    FROM valid_crimes WHERE placed GROUP BY 1, 2
 ), sums AS (
     SELECT b.*, count(*)::INT AS w, sum(o.v) AS t
     FROM (SELECT *, unnest([y - 1, y, y + 1]) AS near_y FROM blocks) o

@@ -15,7 +15,6 @@ from beatbook.plans.publishing.monthly import describe_snapshot, new_run_name
 from beatbook.plans.scorecards.areas import area_scorecard
 from beatbook.sources.scratch import scratch_folder
 from beatbook.sources.snapshots import Run, Snapshot
-from beatbook.sources.tables import Table
 
 
 def export_tables(crimes: DataFrame, arrests: DataFrame, folder: str) -> Snapshot:
@@ -36,21 +35,19 @@ def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_snapshot(export_tables(crimes, arrests, scratch_folder(spark, "export")))
 
 
-def export_by_year(
-    spark: SparkSession, curated: Mapping[Feed, DataFrame], folder: str
-) -> DataFrame:
-    """Replace each feed's table in `folder`, split by `event_year`, and return the manifest.
+def export_by_year(spark: SparkSession, curated: Mapping[Feed, DataFrame], folder: str) -> Snapshot:
+    """Publish each feed's table split by `event_year`, and a `manifest`, as the export in `folder`.
 
     Rows without a time go under a null year. Rebalancing gives each year a few large files and
     splits a large year over many tasks. The manifest is computed from the written files and
-    stored beside them, so a consumer can verify a copy against it.
+    published with them, so a consumer can verify a copy against it.
     """
+    run = Run(spark, folder, new_run_name())
 
     def export(feed: Feed) -> DataFrame:
         rows = curated[feed].selectExpr("*", f"year({feed.event_time}) AS event_year")
-        written = Table(spark, f"{folder}/{feed.name}").replace(
-            rows.hint("rebalance", "event_year"), partition_by=["event_year"]
-        )
+        by_year = rows.hint("rebalance", "event_year")
+        written = run.stage(feed.name, lambda: by_year, partition_by="event_year")
         return aggregate(
             written,
             [f"'{feed.name}' AS dataset", "event_year"],
@@ -62,10 +59,11 @@ def export_by_year(
         )
 
     manifest = union_all(in_parallel(spark, *(partial(export, feed) for feed in curated)))
-    return Table(spark, f"{folder}/manifest").replace(manifest)
+    run.stage("manifest", lambda: manifest)
+    return run.publish([*(feed.name for feed in curated), "manifest"])
 
 
 def partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of an export of the curated tables with one folder per year."""
     curated = dict(zip(FEEDS, read_linked(spark, data_dir)))
-    return export_by_year(spark, curated, scratch_folder(spark, "export"))
+    return export_by_year(spark, curated, scratch_folder(spark, "export")).read("manifest")

@@ -1,6 +1,7 @@
 -- uses: curated_arrest
 WITH waits AS (
-    FROM curated_arrest WHERE booking_location_code IS NOT NULL AND booking_datetime > arrest_datetime
+    FROM curated_arrest
+    WHERE booking_location_code IS NOT NULL AND booking_datetime > arrest_datetime
 ), queues AS (
     SELECT a.report_id, a.booking_location_code, a.arrest_datetime, count(*) AS waiting
     FROM waits a JOIN waits o ON a.booking_location_code = o.booking_location_code

@@ -10,5 +10,6 @@ WITH weekly AS (
     WHERE w.crimes >= 3 AND w.week_start >= (SELECT min(week_start) + 364 FROM weekly)
     GROUP BY 1, 2, 3
 )
-SELECT rpt_dist_no, week_start, crimes, total / 52 AS baseline_mean, sqrt(spread) / 52 AS baseline_sd
+SELECT rpt_dist_no, week_start, crimes,
+    total / 52 AS baseline_mean, sqrt(spread) / 52 AS baseline_sd
 FROM compared WHERE (52 * crimes - total) * abs(52 * crimes - total) > 9 * spread

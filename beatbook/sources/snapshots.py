@@ -38,6 +38,10 @@ class Snapshot:
         """One of the snapshot's datasets."""
         return _read_stage(self.spark, self.root, self.datasets[dataset])
 
+    def folder(self, dataset: str) -> str:
+        """The plain Parquet folder of a dataset, for consumers without this library."""
+        return f"{self.root}/{self.datasets[dataset]['folder']}"
+
 
 def live_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
     """The entry point for readers: the snapshot published last, or None before the first."""
@@ -58,7 +62,11 @@ class Run:
         self._finished = {event["stage"]: event for event in events if event["event"] == "finished"}
 
     def stage(
-        self, name: str, build: Callable[[], DataFrame], check: Check | None = None
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        check: Check | None = None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         """The stored rows of a stage, which is built unless an attempt has already finished it.
 
@@ -72,7 +80,7 @@ class Run:
                 "folder": f"runs/{self.name}/{name}/attempt-{self.attempt}",
                 "schema": rows.schema.jsonValue(),
             }
-            rows.write.parquet(f"{self.root}/{output['folder']}")
+            rows.write.parquet(f"{self.root}/{output['folder']}", partitionBy=partition_by)
             if check:
                 check(_read_stage(self.spark, self.root, output))
             self._finished[name] = self._note(name, "finished", **output)

@@ -1,7 +1,8 @@
 WITH results AS (
     SELECT DISTINCT 'crime' AS feed, update_id, received_at, unnest([
         ('date_rptd', date_rptd IS NULL), ('date_occ', date_occ IS NULL),
-        ('time_occ', time_occ IS NULL), ('area_name', area_name IS NULL), ('crm_cd', crm_cd IS NULL),
+        ('time_occ', time_occ IS NULL), ('area_name', area_name IS NULL),
+        ('crm_cd', crm_cd IS NULL),
         ('crm_cd_desc', crm_cd_desc IS NULL), ('part_1_2', part_1_2 NOT IN (1, 2))
     ]) AS result
     FROM crime_updates

@@ -124,9 +124,9 @@ def test_an_export_by_year_reads_back_the_same_in_another_zone(spark, awkward, t
     export_by_year(spark, {ARREST: arrests}, tmp_path)
     abroad = spark.newSession()
     abroad.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    exported = Table(abroad, tmp_path / "arrest")
-    assert_same_table(exported.read().drop("event_year").toArrow(), arrests.toArrow())
-    one_year = abroad.read.parquet(f"{exported.folders()[0]}/event_year=2020")
+    exported = live_snapshot(abroad, tmp_path)
+    assert_same_table(exported.read("arrest").drop("event_year").toArrow(), arrests.toArrow())
+    one_year = abroad.read.parquet(f"{exported.folder('arrest')}/event_year=2020")
     assert one_year.count() == arrests.where("year(arrest_datetime) = 2020").count()
 
 
