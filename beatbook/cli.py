@@ -8,6 +8,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from beatbook.catalog import entry_points
@@ -33,6 +34,7 @@ STREAMS = {
 }
 
 _FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+_WRONG_PATH = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,7 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         options.command(options)
-    except (DataError, FileNotFoundError) as refusal:
+    except (DataError, FileNotFoundError, AnalysisException) as refusal:
+        if isinstance(refusal, AnalysisException) and refusal.getCondition() not in _WRONG_PATH:
+            raise
         print(f"beatbook: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.grouping import aggregate
+from beatbook.operators.sizes import fits_broadcast
 
 # A key is hot from about 10,000 rows on, going by one row in a thousand. The estimate decides only
 # which tasks do the work, never the result.
@@ -43,7 +44,7 @@ def salted_lookup(
     """
     kinds = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in keys)})"
-    hot = [] if _fits_broadcast(table) else _most_frequent(rows, key_hash)
+    hot = [] if fits_broadcast(table) else _most_frequent(rows, key_hash)
     if not hot:
         return lookup(rows, table, keys, how)
     tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -53,11 +54,6 @@ def salted_lookup(
     return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _most_frequent(rows: DataFrame, value: str) -> list[int]:
     counts = aggregate(rows.sample(_PROBED_SHARE, seed=0), [f"{value} AS value"], "count(*) AS n")
     hottest = counts.where(f"n >= {_HOT_ROWS_PROBED}").orderBy(F.desc("n")).take(_MAX_HOT_KEYS)

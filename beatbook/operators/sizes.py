@@ -1,0 +1,29 @@
+"""Choices that depend on how large Spark expects a frame to be, before any of it is computed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# A scan gives a task at least one Parquet row group, which by default may be this large.
+_ROW_GROUP_BYTES = 128 * 2**20
+_MIN_TASK_BYTES = 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which starts from the sizes of the files to be read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark would choose to broadcast `table` in a join."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to occupy all cores, ahead of costly work per row.
+
+    A larger input already has enough tasks, and is not shuffled.
+    """
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 + size // _ROW_GROUP_BYTES else rows

@@ -7,7 +7,7 @@ trimmed. Each line gets a `verdict`:
 - `bad_value`: a number, date or time in it cannot be read, as in a stray header.
 - `accepted`: anything else. There is no filter on age or sex, and repeated lines all stay.
 
-Lines are judged independently of each other, so a load needs no shuffle.
+Lines are judged independently of each other, so a large load needs no shuffle.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from beatbook.functions.times import (
 )
 from beatbook.operators.conform import any_unreadable
 from beatbook.operators.grouping import aggregate, union_all
+from beatbook.operators.sizes import spread_if_small
 from beatbook.sources.downloads import read_lines
 from beatbook.sources.tables import Table, scratch_table
 
@@ -62,7 +63,7 @@ def judge_lines(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     halves = {half for pair in layout.moments.values() for half in pair}
     readable = f"record IS NOT NULL AND NOT {any_unreadable(typed)}"
     return (
-        lines.where(f"feed = '{layout.feed.name}' AND line_no <> 1")
+        spread_if_small(lines.where(f"feed = '{layout.feed.name}' AND line_no <> 1"))
         .selectExpr("*", f"{strict_record('line_text', columns)} AS record")
         .selectExpr("*", "record.*")
         .selectExpr("*", *(f"{readings[name]} AS {typed[name]}" for name in readings))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.feeds import ARREST, CRIME, FEEDS
+from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
 from beatbook.functions.geo import CELL_COLUMNS, IN_REGION
 from beatbook.functions.times import minute_timestamp
 from beatbook.operators.grid import period_of
@@ -46,7 +46,7 @@ def update_ratio_layer(
 
 def stream_ratio_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrest-to-crime layer after both current downloads have streamed in."""
-    downloads = (read_feed(spark, data_dir, feed, "current") for feed in FEEDS)
+    downloads = (_current(spark, data_dir, feed, "area_name") for feed in FEEDS)
     return replay(update_ratio_layer, *downloads).read()
 
 
@@ -98,4 +98,11 @@ def update_bursts(spark: SparkSession, inbox: str, folder: str, hours: int = 72)
 
 def stream_cell_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of repeated crime at one spot after the current download has streamed in."""
-    return replay(update_bursts, read_feed(spark, data_dir, CRIME, "current")).read()
+    crimes = _current(spark, data_dir, CRIME, "dr_no", "date_occ", "time_occ")
+    return replay(update_bursts, crimes).read()
+
+
+def _current(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
+    """A current download with only the columns that a job reads, so that a replay copies less."""
+    download = read_feed(spark, data_dir, feed, "current")
+    return download.selectExpr(feed.age, feed.sex, "lat", "lon", *columns)

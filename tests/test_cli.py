@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from beatbook.catalog import entry_points
@@ -25,9 +27,15 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert "scorecard" in listed["neighborhood_safety"]
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in entry_points() if f"`{name}`" not in readme] == []
+
+
 def test_land_then_run_and_audit(spark, downloads, tmp_path, capsys):
     write_csv(downloads / "crime_current.csv", CRIME, [crime(3, part_1_2=3)])
     data, result = tmp_path / "data", tmp_path / "result"
+    assert beatbook("run", "clearance_rate", data) == 1
     assert beatbook("land", downloads, data) == 0
     assert beatbook("run", "clearance_rate", data, "--output", result) == 0
     assert rows_of(spark.read.parquet(str(result))) == [("North", 2, 50.0)]
