@@ -17,6 +17,7 @@ from beatbook.feeds import ERAS, FEEDS
 from beatbook.plans.maps.features import MAP_LAYERS, export_layers
 from beatbook.plans.publishing.monthly import describe_snapshot, new_run_name, rebuild
 from beatbook.plans.quality.audits import run_audit
+from beatbook.sources.csv_files import CsvStyle
 from beatbook.sources.downloads import land_downloads, read_feed
 from beatbook.sources.scratch import scratch_folder
 from beatbook.sources.snapshots import live_snapshot
@@ -55,6 +56,10 @@ def _session(options: Namespace) -> SparkSession:
     return SparkSession.builder.appName("beatbook").config(map=settings).getOrCreate()
 
 
+def _style(options: Namespace) -> CsvStyle:
+    return CsvStyle(options.multiline, options.month_first)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -70,14 +75,14 @@ def _rebuild(options: Namespace) -> None:
     run = options.run or new_run_name()
     print(f"run {run}", flush=True)
     snapshot = rebuild(
-        _session(options), options.input, options.output, run, options.strict, options.multiline
+        _session(options), options.input, options.output, run, options.strict, _style(options)
     )
     describe_snapshot(snapshot).show(truncate=False)
 
 
 def _land(options: Namespace) -> None:
     """Turn CSV downloads into a data folder for `run` and `audit`."""
-    names = land_downloads(_session(options), options.input, options.data, options.multiline)
+    names = land_downloads(_session(options), options.input, options.data, _style(options))
     print("landed", ", ".join(names))
 
 
@@ -133,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     for reader in (monthly, land):
         reader.add_argument("input", help="the folder with crime_archive.csv and the others")
         reader.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
+        reader.add_argument("--month-first", action="store_true", help="dates may be MM/dd/yyyy")
     monthly.add_argument("output", help="the folder of runs and published snapshots")
     monthly.add_argument("--run", help="a name for the run; that of a stopped run resumes it")
     monthly.add_argument("--strict", action="store_true", help="fail rather than set rows aside")

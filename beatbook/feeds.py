@@ -55,6 +55,12 @@ class Feed:
         """The curated column that says when the crime or arrest happened."""
         return next(iter(self.moments))
 
+    @property
+    def dates(self) -> list[str]:
+        """The raw columns that hold the text of a date."""
+        alone = [name for name, kind in self.converted.items() if kind == "date"]
+        return alone + [day for day, _ in self.moments.values()]
+
     @property
     def carried(self) -> list[str]:
         """The raw columns that remain once dates and clocks have become timestamps."""

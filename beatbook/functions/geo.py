@@ -24,7 +24,7 @@ def unbounded_cell(degrees: str) -> str:
     """A coordinate's cell as a whole double, so that no finite coordinate overflows.
 
     Halves go away from zero. `rint` sends them to the even neighbour and is corrected here,
-    because the built-in `round` takes every value through a decimal.
+    because Spark's half-up rounding takes every value through a decimal.
     """
     scaled = f"(double({degrees}) * {CELLS_PER_DEGREE})"
     is_half = f"abs({scaled} - rint({scaled})) = 0.5D"

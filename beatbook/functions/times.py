@@ -6,7 +6,7 @@ MINUTES_PER_DAY = 24 * 60
 
 # A date is the first ten characters of its text; a midnight time often follows and is ignored.
 _ISO_DAY = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_US_DAY = "^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
+_US_DAY = "^([0-9]{2})/([0-9]{2})/([0-9]{4})"
 
 # HHMM with or without leading zeros, from 0 to 2359, and 2400 for the next day's midnight.
 _CLOCK = r"\A(?:(?:[01]?[0-9]|2[0-3])?[0-5][0-9]|[0-9]|2400)\z"
@@ -17,11 +17,14 @@ def readable_date(text: str) -> str:
     return f"if({text} RLIKE '{_ISO_DAY}', try_cast(substring({text}, 1, 10) AS date), NULL)"
 
 
+def year_first(text: str) -> str:
+    """`text` with a leading MM/dd/yyyy turned into yyyy-MM-dd; any other text stays as it is."""
+    return f"regexp_replace({text}, '{_US_DAY}', '$3-$1-$2')"
+
+
 def readable_csv_date(text: str) -> str:
     """The calendar day that starts `text` as yyyy-MM-dd or MM/dd/yyyy, else null."""
-    parts = f"substring({text}, 7, 4), substring({text}, 1, 2), substring({text}, 4, 2)"
-    us_day = f"try_cast(concat_ws('-', {parts}) AS date)"
-    return f"if({text} RLIKE '{_US_DAY}', {us_day}, {readable_date(text)})"
+    return readable_date(year_first(text))
 
 
 def clock_minutes(text: str) -> str:

@@ -36,6 +36,21 @@ def column_values(rows: DataFrame, columns: Iterable[str], kind: str, *kept: str
     )
 
 
+def aggregate_values(
+    rows: DataFrame, columns: Sequence[str], kind: str, keys: Sequence[str], *measures: str
+) -> DataFrame:
+    """The `measures` per `column_name`, `value` as `kind`, and `keys`, for all columns in one scan.
+
+    Columns go by their position until the rows are combined, which is cheaper than by name.
+    """
+    values = ", ".join(f"cast({name} AS {kind})" for name in columns)
+    names = ", ".join(f"'{name}'" for name in columns)
+    listed = rows.selectExpr("*", f"posexplode(array({values})) AS (_column, _value)")
+    return aggregate(listed, ["_column", "_value", *keys], *measures).selectExpr(
+        f"array({names})[_column] AS column_name", "_value AS value", "* EXCEPT (_column, _value)"
+    )
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
     """Undo a count: give each row as often as its column `times` says, and drop that column.
 

@@ -78,9 +78,10 @@ def match_next_arrest(crimes: DataFrame, arrests: DataFrame, hours: int = 24) ->
     offers = aggregate(
         in_space_and_time(arrests).where("report_id IS NOT NULL"), _SPOT, "min(report_id) AS offer"
     )
+    own_sweep = (f"{own} AS {name}" for name, own in _own_sweep(length).items())
     timeline = union_all(
         [
-            asking.selectExpr("*", *(f"{own} {name}" for name, own in _own_sweep(length).items())),
+            asking.selectExpr("*", *own_sweep),
             spread_to_plots(spread_to_periods(offers, f"minute - {reach}", "minute", length)),
         ]
     )
@@ -90,8 +91,10 @@ def match_next_arrest(crimes: DataFrame, arrests: DataFrame, hours: int = 24) ->
     )
 
     def next_offer(column: str) -> str:
-        seen_last = f"last(if(offer IS NOT NULL AND {{}}, {column}, NULL), true) OVER ({backwards})"
-        return for_own_block(seen_last.format)
+        offered = f"if(offer IS NULL, NULL, {column})"
+        return for_own_block(
+            lambda near: f"last(if({near}, {offered}, NULL)) IGNORE NULLS OVER ({backwards})"
+        )
 
     matches = timeline.selectExpr(
         *_SPOT,

@@ -21,7 +21,13 @@ from beatbook.plans.curation.tables import curate, flag_arrested, quarantine, re
 from beatbook.plans.maps.points import heat_points
 from beatbook.plans.maps.ratios import map_markers, ratio_layer
 from beatbook.plans.scorecards.areas import area_scorecard
-from beatbook.sources.csv_files import malformed_lines, read_csv_download, sound_lines
+from beatbook.sources.csv_files import (
+    PLAIN_CSV,
+    CsvStyle,
+    malformed_lines,
+    read_csv_download,
+    sound_lines,
+)
 from beatbook.sources.downloads import read_feeds
 from beatbook.sources.files import Folder
 from beatbook.sources.scratch import scratch_folder
@@ -45,7 +51,7 @@ def rebuild(
     output_dir: str,
     run_name: str | None = None,
     strict: bool = False,
-    multiline: bool = False,
+    style: CsvStyle = PLAIN_CSV,
 ) -> Snapshot:
     """Build all datasets from the downloads in `input_dir` and publish them in `output_dir`.
 
@@ -54,17 +60,18 @@ def rebuild(
     are left out are kept with their reasons as the run's stages `rejected_crime` and
     `rejected_arrest`; with `strict`, any but those of the age and sex filter fail the run.
 
-    Give the `run_name` of a stopped run to resume it. For `multiline`, see `read_csv_download`.
+    Give the `run_name` of a stopped run to resume it.
     """
-    downloads = _open_downloads(spark, input_dir, multiline)
+    downloads = _open_downloads(spark, input_dir, style)
     run = Run(spark, output_dir, run_name or new_run_name())
 
     def load(feed: Feed) -> DataFrame:
         return run.stage(f"raw_{feed.name}", lambda: downloads[feed])
 
     def set_aside(feed: Feed) -> None:
-        rejects = partial(_rejects, load(feed), feed)
-        run.stage(f"rejected_{feed.name}", rejects, require_no_faults if strict else None)
+        rejected = run.stage(f"rejected_{feed.name}", partial(_rejects, load(feed), feed))
+        if strict:
+            require_no_faults(rejected)
 
     def clean(feed: Feed) -> None:
         store_table(run, feed, sound_lines(load(feed)))
@@ -89,7 +96,7 @@ def new_run_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _open_downloads(spark: SparkSession, input_dir: str, multiline: bool) -> dict[Feed, DataFrame]:
+def _open_downloads(spark: SparkSession, input_dir: str, style: CsvStyle) -> dict[Feed, DataFrame]:
     folder = Folder(spark, input_dir)
     files = {feed: [f"{feed.name}_{era}.csv" for era in ERAS] for feed in FEEDS}
     missing = [name for names in files.values() for name in names if not folder.has(name)]
@@ -98,7 +105,7 @@ def _open_downloads(spark: SparkSession, input_dir: str, multiline: bool) -> dic
 
     def open_feed(feed: Feed) -> DataFrame:
         paths = (f"{folder.path}/{name}" for name in files[feed])
-        return union_all(read_csv_download(spark, path, feed, multiline) for path in paths)
+        return union_all(read_csv_download(spark, path, feed, style) for path in paths)
 
     return dict(zip(FEEDS, in_parallel(spark, *(partial(open_feed, feed) for feed in FEEDS))))
 

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
-from beatbook.operators.grouping import aggregate, column_values, union_all
+from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS, Feed
+from beatbook.operators.grouping import aggregate, aggregate_values, union_all
 from beatbook.operators.joins import with_group_totals
 from beatbook.sources.downloads import read_by_era, read_feed
 from beatbook.sources.tables import scratch_table
@@ -57,10 +57,9 @@ def profile_columns(rows: DataFrame, by: str) -> DataFrame:
 
 
 def _profile_family(rows: DataFrame, by: str, columns: Sequence[str], kind: str) -> DataFrame:
-    values = column_values(rows, columns, kind, by)
     number, text = ("NULL", "value") if kind == "string" else ("value", "NULL")
     return aggregate(
-        aggregate(values, [by, "column_name", "value"], "count(*) AS n"),
+        aggregate_values(rows, columns, kind, [by], "count(*) AS n"),
         [by, "column_name"],
         "sum(n) AS row_count",
         "sum(if(value IS NULL, n, 0)) AS null_count",
@@ -83,12 +82,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_era(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of each era per `column_name` and `value`; null and empty text are values too."""
-    return aggregate(
-        column_values(rows, columns, "string", "era"),
-        ["column_name", "value"],
-        "count_if(era = 'archive') AS archive_rows",
-        "count_if(era = 'current') AS current_rows",
-    )
+    counts = (f"count_if(era = '{era}') AS {era}_rows" for era in ERAS)
+    return aggregate_values(rows, columns, "string", [], *counts)
 
 
 def code_value_census(spark: SparkSession, data_dir: str) -> DataFrame:

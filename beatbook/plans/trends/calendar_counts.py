@@ -81,10 +81,10 @@ def find_spikes(
     total = sum_before("crimes", "rpt_dist_no", "week", weeks)
     squares = sum_before("crimes::decimal(14) * crimes::decimal(14)", "rpt_dist_no", "week", weeks)
     sums = counts.selectExpr("*", f"{total}::decimal(16) AS total", f"{squares} AS squares")
-    sums = sums.selectExpr(
+    scaled = sums.selectExpr(
         "*", f"{weeks} * crimes - total AS excess", f"{weeks} * squares - total * total AS spread"
     )
-    return sums.where(
+    return scaled.where(
         f"week >= {span['first'] + weeks} AND crimes >= {at_least}"
         f" AND excess > 0 AND excess * excess > {sigmas**2} * spread"
     ).selectExpr(

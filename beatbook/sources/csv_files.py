@@ -5,37 +5,64 @@ Types are declared, because inferring them costs a pass and turns the clock 0045
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook.feeds import Feed, ddl
+from beatbook.functions.times import year_first
 from beatbook.operators.conform import require_width, strip_header_spaces
 
 MALFORMED_LINE = "malformed_line"
 
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(header=True, escape='"', multiLine=multiline)
+@dataclass(frozen=True)
+class CsvStyle:
+    """How a publisher writes its files.
+
+    With `multiline`, quoted fields may hold line breaks. Files are then not split between tasks,
+    so a large download should be a folder of many. With `month_first`, dates may be written as
+    MM/dd/yyyy, and are turned into yyyy-MM-dd.
+    """
+
+    multiline: bool = False
+    month_first: bool = False
+
+
+PLAIN_CSV = CsvStyle()
 
 
-def _checked_header(spark: SparkSession, path: str, feed: Feed, multiline: bool) -> list[str]:
-    names = _reader(spark, multiline).csv(path).columns
+def _reader(spark: SparkSession, style: CsvStyle) -> DataFrameReader:
+    return spark.read.options(header=True, escape='"', multiLine=style.multiline)
+
+
+def _checked_header(spark: SparkSession, path: str, feed: Feed, style: CsvStyle) -> list[str]:
+    names = _reader(spark, style).csv(path).columns
     require_width(len(names), feed)
     return names
 
 
+def _with_usual_dates(rows: DataFrame, feed: Feed, style: CsvStyle) -> DataFrame:
+    if not style.month_first:
+        return rows
+    return rows.withColumns({name: F.expr(year_first(name)) for name in feed.dates})
+
+
 def read_csv_as_headed(
-    spark: SparkSession, path: str, feed: Feed, multiline: bool = False
+    spark: SparkSession, path: str, feed: Feed, style: CsvStyle = PLAIN_CSV
 ) -> DataFrame:
     """A download in the feed's raw types, under the file's own names without their spaces.
 
     A malformed line raises when it is read.
     """
-    rows = _reader(spark, multiline).csv(path, schema=ddl(feed.raw), mode="FAILFAST")
-    return strip_header_spaces(rows.toDF(*_checked_header(spark, path, feed, multiline)))
+    names = _checked_header(spark, path, feed, style)
+    rows = _reader(spark, style).csv(path, schema=ddl(feed.raw), mode="FAILFAST")
+    return strip_header_spaces(_with_usual_dates(rows, feed, style).toDF(*names))
 
 
 def read_csv_download(
-    spark: SparkSession, path: str, feed: Feed, multiline: bool = False
+    spark: SparkSession, path: str, feed: Feed, style: CsvStyle = PLAIN_CSV
 ) -> DataFrame:
     """A download in the feed's raw columns, taken by position, plus `malformed_line`.
 
@@ -43,16 +70,14 @@ def read_csv_download(
     field, and is otherwise null. Spark judges only the fields that a plan reads, so store
     all columns before using only some. Empty fields are null and nothing is trimmed. A missing
     path or a header of another width raises.
-
-    Set `multiline` if quoted fields may hold line breaks. Files are then not split between
-    tasks, so a large download should be a folder of many.
     """
-    _checked_header(spark, path, feed, multiline)
-    return _reader(spark, multiline).csv(
+    _checked_header(spark, path, feed, style)
+    rows = _reader(spark, style).csv(
         path,
         schema=ddl({**feed.raw, MALFORMED_LINE: "string"}),
         columnNameOfCorruptRecord=MALFORMED_LINE,
     )
+    return _with_usual_dates(rows, feed, style)
 
 
 def sound_lines(download: DataFrame) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS, Feed, ddl
 from beatbook.operators.grouping import union_all
 from beatbook.parallel import in_parallel
-from beatbook.sources.csv_files import malformed_lines, read_csv_download, sound_lines
+from beatbook.sources.csv_files import (
+    PLAIN_CSV,
+    CsvStyle,
+    malformed_lines,
+    read_csv_download,
+    sound_lines,
+)
 from beatbook.sources.files import Folder
 
 LINE_COLUMNS = {
@@ -30,12 +36,12 @@ def _path(data_dir: str, feed: Feed, part: str) -> str:
 
 
 def land_downloads(
-    spark: SparkSession, input_dir: str, data_dir: str, multiline: bool = False
+    spark: SparkSession, input_dir: str, data_dir: str, style: CsvStyle = PLAIN_CSV
 ) -> list[str]:
     """Land every `<feed>_<part>.csv` of `input_dir` in a data folder, and return their names.
 
     Lines that cannot be read are kept in `malformed/`. A download that has been landed there before
-    raises, so take a new folder each month. For `multiline`, see `read_csv_download`.
+    raises, so take a new folder each month.
     """
     inputs = Folder(spark, input_dir)
     known = {f"{feed.name}_{part}": feed for feed in FEEDS for part in (*ERAS, "previous")}
@@ -44,7 +50,7 @@ def land_downloads(
         raise FileNotFoundError(f"{input_dir} holds none of {', '.join(known)} as .csv")
 
     def land(name: str) -> None:
-        download = read_csv_download(spark, f"{inputs.path}/{name}.csv", known[name], multiline)
+        download = read_csv_download(spark, f"{inputs.path}/{name}.csv", known[name], style)
         sound_lines(download).write.parquet(f"{data_dir}/{name}.parquet")
         malformed_lines(download).write.parquet(f"{data_dir}/malformed/{name}.parquet")
 

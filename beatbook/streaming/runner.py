@@ -35,10 +35,13 @@ _ROCKSDB_STATE = {
 
 
 def read_inbox(spark: SparkSession, inbox: str, columns: Mapping[str, str]) -> DataFrame:
-    """The Parquet files that arrive in or below `inbox`, as a stream with a declared schema."""
+    """The Parquet files that arrive in or below `inbox`, as a stream with a declared schema.
+
+    A file's age does not matter. By default Spark would skip one a week older than the newest.
+    """
     return (
         spark.readStream.schema(ddl(columns))
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
         .parquet(inbox)
     )
 

@@ -45,11 +45,14 @@ def test_land_then_run_and_audit(spark, downloads, tmp_path, capsys):
 
 
 def test_rebuild_then_export_the_maps(downloads, tmp_path):
+    day = "03/01/2021 12:00:00 AM"
+    write_csv(downloads / "crime_current.csv", CRIME, [crime(2, date_occ=day, date_rptd=day)])
     assert beatbook("geojson", tmp_path / "published", tmp_path / "maps") == 1
-    assert beatbook("rebuild", downloads, tmp_path / "published") == 0
+    assert beatbook("rebuild", downloads, tmp_path / "published", "--month-first") == 0
     assert beatbook("geojson", tmp_path / "published", tmp_path / "maps") == 0
-    markers = "".join(path.read_text() for path in tmp_path.glob("maps/ratio_hotspots/part-*"))
-    assert "High Arrest Rate: 100%" in markers
+    features = "".join(path.read_text() for path in tmp_path.glob("maps/*/part-*"))
+    assert "High Arrest Rate: 100%" in features
+    assert features.count('"datetime_occ":"2021-03-01T12:00') == 2
 
 
 def test_a_stream_works_through_its_inbox(spark, tmp_path):

@@ -16,6 +16,7 @@ from beatbook.plans.maps.features import export_layers
 from beatbook.plans.publishing import monthly
 from beatbook.plans.publishing.exports import export_by_year
 from beatbook.plans.publishing.loads import EraTable, append_download, load_download
+from beatbook.sources.csv_files import CsvStyle
 from beatbook.sources.downloads import land_downloads, read_feed, read_lines
 from beatbook.sources.snapshots import Run, live_snapshot
 from beatbook.sources.tables import Table
@@ -69,6 +70,13 @@ def test_a_strict_rebuild_publishes_nothing_after_a_fault(spark, downloads, tmp_
     assert live_snapshot(spark, tmp_path) is None
 
 
+def test_a_strict_attempt_also_judges_what_a_lenient_one_set_aside(spark, downloads, tmp_path):
+    rejected = frame(spark, ARREST.raw, [arrest(None)]).selectExpr("*", "'null_key' AS reason")
+    Run(spark, tmp_path, "may").stage("rejected_arrest", lambda: rejected)
+    with pytest.raises(CurationError, match="null_key"):
+        monthly.rebuild(spark, downloads, tmp_path, "may", strict=True)
+
+
 def test_nothing_is_written_if_a_download_is_missing_or_too_narrow(spark, downloads, tmp_path):
     with pytest.raises(FileNotFoundError, match="arrest_current.csv"):
         monthly.rebuild(spark, tmp_path, tmp_path)
@@ -84,7 +92,7 @@ def test_values_survive_landing(spark, tmp_path, multiline):
     rows = [crime(n, address=text) for n, text in enumerate(texts + ["two\nlines"] * multiline)]
     wordy = csv_line(crime(99, vict_age="old").values())
     write_csv(tmp_path / "crime_archive.csv", CRIME, [*rows, wordy])
-    assert land_downloads(spark, tmp_path, tmp_path, multiline) == ["crime_archive"]
+    assert land_downloads(spark, tmp_path, tmp_path, CsvStyle(multiline)) == ["crime_archive"]
     landed = read_feed(spark, tmp_path, CRIME, "archive")
     assert rows_of(landed) == [tuple(row.values()) for row in rows]
     malformed = spark.read.parquet(f"{tmp_path}/malformed/crime_archive.parquet")

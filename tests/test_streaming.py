@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
@@ -64,6 +65,15 @@ def test_each_update_is_ingested_once(deliver):
     ]
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(spark, tmp_path):
+    for number, written in enumerate([2_000_000_000, 1_000_000_000]):
+        file = tmp_path / "inbox" / f"{number}.parquet"
+        write_parquet(file, *crime_updates(update(number, "2025-01-01", crime(1))))
+        os.utime(file, (written, written))
+        clean, _ = intake.ingest_crime_updates(spark, str(file.parent), tmp_path / "job")
+    assert rows_of(clean.read(), "update_id") == [(0,), (1,)]
+
+
 def test_a_late_row_corrects_the_audit_of_its_own_day(deliver):
     first = update(1, "2025-01-01", arrest(1))
     crimes = crime_updates(update(1, "2025-06-01", crime(1)))
