@@ -7,21 +7,14 @@ logarithmic (Bögeholz, Brand and Todor, "In-database connected component analys
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from beatbook.operators.grouping import aggregate
 from beatbook.operators.joins import lookup
 from beatbook.sources.scratch import materialize, materialize_measured
 
-# Once this few edges are left (4 MB), one task finishes sooner than further passes would.
-TASK_EDGES = 250_000
-
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected bigint edges (`a`, `b`): one row per `node`.
 
     `component` is the same for connected nodes and is one of them. Nodes that are linked only to
@@ -29,11 +22,11 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """
     merges: list[DataFrame] = []
     edges, size = _stored(edges)
-    while size > task_edges:
+    while size:
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
         edges, size = _stored(_between_leaders(edges, merges[-1]))
 
-    labels = _label_remainder(edges)
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
         labelled = lookup(merge, labels.withColumnRenamed("node", "leader"), ["leader"])
         labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
@@ -58,22 +51,3 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end])
     return edges.selectExpr("leader_a AS a", "leader_b AS b")
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # A nested function is shipped by value, so executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        root = np.arange(len(nodes))
-        a, b = ends[0::2], ends[1::2]
-        while (a != b).any():
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root[root] != root).any():
-                root = root[root]
-            a, b = root[a], root[b]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.times import MINUTES_PER_DAY
-from beatbook.operators.components import TASK_EDGES, connected_components
+from beatbook.operators.components import connected_components
 from beatbook.operators.grid import period_of, spread_to_blocks
 from beatbook.operators.grouping import aggregate
 from beatbook.operators.joins import lookup, salted_lookup
@@ -26,7 +26,7 @@ _CLUSTER = ["crm_cd", "y", "x", "slot"]
 _SQUARES = ((0, 0), (0, 1), (1, 0), (1, 1))
 
 
-def chain_series(crimes: DataFrame, days: int = 7, task_edges: int = TASK_EDGES) -> DataFrame:
+def chain_series(crimes: DataFrame, days: int = 7) -> DataFrame:
     """Each report number in a series of two or more, with the series' smallest number and size."""
     gap = days * MINUTES_PER_DAY
     points = (
@@ -41,7 +41,7 @@ def chain_series(crimes: DataFrame, days: int = 7, task_edges: int = TASK_EDGES)
     homes = aggregate(members, ["dr_no"], "min(cluster) AS node", "max(cluster) AS farthest")
     shared = salted_lookup(members, homes.where("node <> farthest"), ["dr_no"], how="inner")
     edges = _runs(members.drop("dr_no").distinct(), gap).union(shared.selectExpr("cluster", "node"))
-    labelled = lookup(homes, connected_components(edges, task_edges), ["node"]).selectExpr(
+    labelled = lookup(homes, connected_components(edges), ["node"]).selectExpr(
         "dr_no", "coalesce(component, node) AS component"
     )
     series = aggregate(

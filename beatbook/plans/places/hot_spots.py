@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.geo import BLOCK_COLUMNS, IN_REGION
 from beatbook.functions.text import literal
-from beatbook.operators.components import TASK_EDGES, connected_components
+from beatbook.operators.components import connected_components
 from beatbook.operators.grid import ADJACENT, spread_to_blocks
 from beatbook.operators.grouping import aggregate
 from beatbook.operators.joins import lookup, with_group_totals
@@ -131,7 +131,7 @@ def hotspot_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_hot_blocks(crime_events(spark, data_dir))
 
 
-def merge_zones(crimes: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def merge_zones(crimes: DataFrame) -> DataFrame:
     """The blocks with at least the mean count, each with the zone of touching ones it belongs to.
 
     A zone is named by its block with the smallest `y`, then the smallest `x`.
@@ -145,7 +145,7 @@ def merge_zones(crimes: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     edges = onward.selectExpr("node AS a", f"{_BLOCK_ID} AS b").join(
         hot.selectExpr("node AS b"), "b"
     )
-    labelled = lookup(hot, connected_components(edges, task_edges), ["node"]).selectExpr(
+    labelled = lookup(hot, connected_components(edges), ["node"]).selectExpr(
         "y", "x", "crimes", "node", "coalesce(component, node) AS zone"
     )
     return with_group_totals(

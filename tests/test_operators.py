@@ -34,13 +34,12 @@ def merged_sets(edges):
     return {group for group in groups if len(group) > 1}
 
 
-@pytest.mark.parametrize("task_edges", [0, 100, 10_000])
-def test_components_of_a_chain_a_star_and_random_edges(spark, task_edges):
+def test_components_of_a_chain_a_star_and_random_edges(spark):
     chance = random.Random(0)
-    edges = [(n, n + 1) for n in range(60)] + [(-1, -n) for n in range(1, 100)] + [(500, 500)]
+    edges = [(n, n + 1) for n in range(400)] + [(-1, -n) for n in range(1, 100)] + [(500, 500)]
     edges += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(100)]
     found = defaultdict(list)
-    labels = connected_components(tuples(spark, "a bigint, b bigint", edges), task_edges)
+    labels = connected_components(tuples(spark, "a bigint, b bigint", edges))
     for node, component in rows_of(labels):
         found[component].append(node)
     assert sorted(found.values()) == sorted(map(sorted, merged_sets(edges)))
