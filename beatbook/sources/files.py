@@ -20,6 +20,10 @@ class Folder:
     def _at(self, name: str = "") -> Any:
         return self._path_class(f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._system.makeQualified(self._at()).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether the named entry, or the folder itself, exists."""
         return self._system.exists(self._at(name))
@@ -63,10 +67,14 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Create a small JSON file that readers see whole or not at all."""
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._at(draft), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

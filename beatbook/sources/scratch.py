@@ -49,6 +49,29 @@ def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, Ro
     return stored, stored.selectExpr(*measures).first()
 
 
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows`, so that every later read finds the same rows in the same places."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, for steps that store their result.
+
+    They would otherwise fill the executors' disks until the next garbage collection.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep `rows` on the executors for a few passes. What a lost one held is computed again."""
