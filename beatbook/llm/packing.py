@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beatbook.llm.batches import map_text_blocks, spare_name, strings, supply_package, whole_text
+from beatbook.llm.batches import map_text_blocks, strings, supply_package, whole_text
 from beatbook.llm.inputs import read_table, vocabulary_path
 from beatbook.llm.words import WordEncoder, bounds_of, owners_of, spaced_words
 from beatbook.operators.grouping import aggregate
@@ -104,22 +104,23 @@ def place_pieces(
     if totals["fitting"] < totals["pieces"]:
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
     pools = max(1, math.ceil(totals["pieces"] / pool_pieces))
-    pool = spare_name(stored, "pool")
 
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        sequences, offsets = best_two_fit(rows["length"].to_pylist(), capacity)
-        return (
-            rows.append_column("sequence_id", pa.array(sequences * pools + rows[pool][0].as_py()))
-            .append_column("offset", pa.array(offsets))
-            .drop_columns(pool)
-        )
+    def pack(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        bins, offsets = best_two_fit(pool["length"].to_pylist(), capacity)
+        sequences = bins * pools + pool["pool"].to_numpy()
+        return pa.table({"row": pool["row"], "sequence_id": sequences, "offset": offsets})
 
     # The place in the stored file parts repeated rows, and is the same when a task is run again.
     draw = F.xxhash64("doc_id", "piece", stored.metadataColumn("_metadata")["row_index"])
-    dealt = stored.withColumn(pool, F.pmod(draw, F.lit(pools)).cast("int"))
-    placed = stored.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema.toNullable()
-    return dealt.repartitionById(pools, pool).groupBy(pool).applyInArrow(pack, placed)
+    dealt = stored.select(
+        F.struct("*").alias("row"),
+        *("doc_id", "piece", "length"),
+        F.pmod(draw, F.lit(pools)).cast("int").alias("pool"),
+    )
+    schema = dealt.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema.toNullable()
+    placed = dealt.repartitionById(pools, "pool").groupBy("pool").applyInArrow(pack, schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def best_two_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +195,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece goes under the word-level vocabulary, with a checksum in place of its ids."""
+    """Where each piece goes under the word-level vocabulary, with a checksum for its ids."""
     path = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
     pieces = cut_pieces(docs, path, end_id=1, by_word=True)
     return place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
