@@ -58,8 +58,8 @@ class Evaluation:
         self._bytes = np.frombuffer(b"".join([*padded, _PADDING * WIDTH]), np.uint8)
         bounds = bounds_of(counts)
         self._owners = owners = owners_of(bounds)
-        filled = np.minimum(STRIDE, sizes[owners] - (np.arange(len(owners)) - bounds[owners]) * STRIDE)
-        self._shares = (filled / sizes[owners])[:, None]
+        before = (np.arange(len(owners)) - bounds[owners]) * STRIDE
+        self._shares = (np.minimum(STRIDE, sizes[owners] - before) / sizes[owners])[:, None]
 
         slabs = [self._pool(first, learning) for first in range(0, len(owners), _SLAB_CHUNKS)]
         peaks, self._places = map(np.concatenate, zip(*slabs))
@@ -76,9 +76,10 @@ class Evaluation:
         chunks = min(_SLAB_CHUNKS, len(self._owners) - first)
         size = chunks * STRIDE
         start = first * STRIDE
-        embedded = self._weights["embedding"].take(self._bytes[start : start + size + WIDTH], axis=0)
+        content = self._bytes[start : start + size + WIDTH]
+        embedded = self._weights["embedding"].take(content, axis=0)
         filters = self._weights["filters"].reshape(-1, FILTERS)
-        # Windows that start a whole width apart lie end to end, so each phase is one matrix product.
+        # Windows a whole width apart lie end to end, so each phase is one matrix product.
         phases = [
             (embedded[phase : phase + size].reshape(-1, len(filters)) @ filters)
             for phase in range(WIDTH)

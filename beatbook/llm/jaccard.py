@@ -8,7 +8,7 @@ scalable distributed set similarity joins for big data analytics", 2017).
 Three filters, none of which loses a link, keep the number of pairs near the number of documents:
 
 - Equal sets are joined once, and a set with too many shingles of its own is not joined at all.
-- Two sets are compared only if they share a shingle early enough in the order to reach the threshold.
+- Two sets are compared only if they share a shingle early enough to reach the threshold.
 - The sets that have such a shingle are first compared with the most promising one of them. Those
   linked to it are connected already, so only the others are compared with everyone.
 
@@ -214,12 +214,12 @@ def _spanning_links(segments: DataFrame, percent: int) -> DataFrame:
         )
     )
     to_pivots = materialize(_links_among(members.where("promising"), segments, percent))
-    loose = lookup(members, to_pivots, ["a", "b"], how="left_anti")
-    return to_pivots.union(_links_among(_pairs_with(materialize(loose), members), segments, percent))
+    loose = materialize(lookup(members, to_pivots, ["a", "b"], how="left_anti"))
+    return to_pivots.union(_links_among(_pairs_with(loose, members), segments, percent))
 
 
 def _pairs_with(loose: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of a `loose` member and another of its shingle that are within each other's reach."""
+    """The pairs of a `loose` member and another of its shingle, within each other's reach."""
     blocks = aggregate(loose, ["shingle"], f"int(ceil(count(*) / {_BLOCK_SETS})) AS blocks")
     left = lookup(loose, blocks, ["shingle"], how="inner").selectExpr(
         "shingle", "pmod(hash(a), blocks) AS block", "a", "size AS size_a", "reach AS reach_a"

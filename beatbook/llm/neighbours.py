@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, through multiprobe hashing and exact reranking.
 
-Vectors are dealt at random into shards, and queries into blocks. A task indexes one shard, probes it
-for one block, and scores the merged candidates of all tables exactly; each query's best per shard
-are then merged (Sundaram et al., "Streaming similarity search over one billion tweets", 2013). A
-hot bucket is thus spread over all shards, and no bucket or candidate list is ever cut short.
+Vectors are dealt at random into shards, and queries into blocks. A task indexes one shard, probes
+it for one block, and scores the merged candidates of all tables exactly; each query's best per
+shard are then merged (Sundaram et al., "Streaming similarity search over one billion tweets",
+2013). A hot bucket is thus spread over all shards, and no bucket or candidate list is ever cut
+short.
 """
 
 from __future__ import annotations
@@ -148,8 +149,9 @@ def tune_probing(
 ) -> tuple[Probing, float]:
     """The least probing that reaches `target_recall`, and its recall against brute force.
 
-    At most `tuning_queries` queries, drawn by a hash, are searched exactly among all vectors. Probes
-    are added, and at last the slots widened, until enough of those neighbours are candidates.
+    At most `tuning_queries` queries, drawn by a hash, are searched exactly among all vectors.
+    Probes are added, and at last the slots widened, until enough of those neighbours are
+    candidates.
     """
     drawn = materialize(queries.rows.orderBy(F.xxhash64("vec_id")).limit(tuning_queries))
     truth = search(replace(queries, rows=drawn, count=tuning_queries), vectors, k, probing=None)
@@ -183,6 +185,7 @@ def _recall(
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for each whose id is divisible by 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    queries, vectors = usable_vectors(embeddings.where("vec_id % 20 = 0")), usable_vectors(embeddings)
+    queries = usable_vectors(embeddings.where("vec_id % 20 = 0"))
+    vectors = usable_vectors(embeddings)
     probing, recall = tune_probing(queries, vectors, k=20)
     return search(queries, vectors, 20, probing).withColumn("sample_recall", F.lit(float(recall)))

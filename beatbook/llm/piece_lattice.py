@@ -127,11 +127,12 @@ class Lattice:
         return None if first is None else (first, next(filter(is_cut, reversed(places))))
 
     def _exit_scores(self, text: str, entry: State, stop: int, exits: list[State]) -> list[float]:
-        scores = {(start, end): score for end, (score, start) in self._paths(text, entry, stop).items()}
+        paths = self._paths(text, entry, stop)
+        scores = {(start, end): score for end, (score, start) in paths.items()}
         return [scores.get(state, -np.inf) for state in exits]
 
     def _paths(self, text: str, entry: State, stop: int) -> dict[int, tuple[float, int]]:
-        """For each place reached by pieces that start before `stop`: the best score, and from where."""
+        """Where pieces that start before `stop` can end: the best score, and the last start."""
         weights, merging, stay_apart = self._weights, self._merging, self._stay_apart
         best = {entry[1]: (0.0, entry[0])}
         for start in range(entry[1], stop):

@@ -53,7 +53,8 @@ def fit_quality(
     weights = initial_weights(schedule.seed)
     if not tasks:
         return weights
-    dealt = sample.selectExpr("*", f"int(pmod(key, {tasks})) AS task").repartitionById(tasks, "task")
+    dealt = sample.selectExpr("*", f"int(pmod(key, {tasks})) AS task")
+    dealt = dealt.repartitionById(tasks, "task")
     for number in range(schedule.passes):
         weights = _improve(weights, dealt, schedule, number)
     return weights
@@ -65,7 +66,8 @@ def _improve(weights: Weights, dealt: DataFrame, schedule: Schedule, number: int
         order = np.random.default_rng([schedule.seed, number]).permutation(len(examples))
         batches = np.resize(order, (schedule.steps, min(len(order), schedule.batch_examples)))
         rate = schedule.rate * (1 - number / schedule.passes)
-        found = descend(weights, utf8(examples["text"]), examples["label"].to_numpy(), batches, rate)
+        texts, labels = utf8(examples["text"]), examples["label"].to_numpy()
+        found = descend(weights, texts, labels, batches, rate)
         return [[values.ravel()] for values in found.values()]
 
     columns = ", ".join(f"{name} array<float>" for name in weights)

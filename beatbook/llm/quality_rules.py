@@ -27,7 +27,6 @@ from beatbook.llm.scripts import NO_LETTER, SCRIPTS, scripts_of
 from beatbook.llm.words import (
     WordEncoder,
     Words,
-    bounds_of,
     hash_windows,
     owners_of,
     run_sums,
@@ -72,11 +71,12 @@ class Bands:
 def measure_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add the `COUNTS` and `FERTILITY` measures of each whole text, whose words white space parts.
 
-    `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the words
-    in five-word windows that occur twice or more. Pieces are those of a SentencePiece model with
-    byte fallback, and tokens those of a multilingual byte-level one. `token_entropy` is that of the
-    pieces, in bits, and `token_evenness` is the same relative to the text's length. `script` is the
-    one with the most letters. A null or blank text has the script 'None' and zero in every measure.
+    `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the
+    words in five-word windows that occur twice or more. Pieces are those of a SentencePiece model
+    with byte fallback, and tokens those of a multilingual byte-level one. `token_entropy` is that
+    of the pieces, in bits, and `token_evenness` is the same relative to the text's length. `script`
+    is the one with the most letters. A null or blank text has the script 'None' and zero in every
+    measure.
     """
     paths = [
         vocabulary_path(name, tokenizer_dir)
@@ -168,7 +168,7 @@ def _vocabularies(piece_path: str, ranks_path: str) -> _Vocabularies:
 
 
 def usual_fertility(measured: DataFrame) -> DataFrame:
-    """The median `usual_<measure>` per `lang` and `script`, over all texts that pass the base rules.
+    """The median `usual_<measure>` per `lang` and `script`, of all texts that pass the base rules.
 
     Copies count once. Values are rounded to three decimals, which bounds what a median must hold.
     """

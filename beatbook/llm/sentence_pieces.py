@@ -53,7 +53,8 @@ def load_lattice(path: str) -> Lattice:
     }
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     # A BPE model's scores are negated ranks, and a unigram model's are log probabilities.
-    return Lattice(pieces, byte_ids, merging=all(score.is_integer() for _, score in pieces.values()))
+    merging = all(score.is_integer() for _, score in pieces.values())
+    return Lattice(pieces, byte_ids, merging)
 
 
 def _normalised(texts: pa.Array, path: str) -> list[str]:
@@ -116,7 +117,8 @@ def _scan(texts: DataFrame, path: str, chunk_chars: int) -> DataFrame:
     chunks = materialize(chunks.distinct())
     matrices = map_text_blocks(chunks, transfer, f"{place}, matrix array<array<double>>")
     states = map_groups(matrices, "key", combine, f"{place}, entry int, exit int")
-    traced = map_text_blocks(chunks.join(states, ["key", "number"]), trace, f"{place}, ids array<int>")
+    bounded = chunks.join(states, ["key", "number"])
+    traced = map_text_blocks(bounded, trace, f"{place}, ids array<int>")
     return aggregate(traced, ["key"], "flatten(sort_array(collect_list(struct(number, ids))).ids)")
 
 
@@ -124,7 +126,8 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """Add `decoded`, the text of each row's `ids`, with built-in functions alone.
 
     Null `ids` give null. Null, control and out-of-range ids stand for nothing, and byte pieces that
-    form no character become U+FFFD. As in SentencePiece, a word mark in the text returns as a space.
+    form no character become U+FFFD. As in SentencePiece, a word mark in the text returns as a
+    space.
     """
     model = _model(model_path)
 

@@ -26,6 +26,9 @@ PART_ROWS = 2048
 # `monotonically_increasing_id` holds the partition above these bits, and the row's place in them.
 _ROW_BITS = 33
 
+# What `document_shards` must report of each document, wherever it goes, in DuckDB's dialect.
+DOCUMENT_SIZES_SQL = "SELECT doc_id, strlen(coalesce(text, '')) + 8 AS size FROM documents"
+
 
 def shuffle_into_shards(
     rows: DataFrame, shards: int, seed: int = 0, part_rows: int = PART_ROWS
@@ -34,8 +37,8 @@ def shuffle_into_shards(
 
     Shard sizes differ by at most one row, and the lower shards get the extra ones. Rows are told
     apart by position alone, so nulls, copies, long texts and hot keys make no difference, and an
-    empty table stays empty. The same input, partitioned alike, and `seed` give the same result.
-    The input is checkpointed, so that a task that is run again deals out the rows that were counted.
+    empty table stays empty. The same input, partitioned alike, and `seed` give the same result. The
+    input is checkpointed, so that a task that is run again deals out the rows that were counted.
     """
     if not 1 <= shards <= MATRIX_CELLS:
         raise ValueError(f"shards must be between 1 and {MATRIX_CELLS}")
@@ -129,7 +132,7 @@ def _permute_shards(
     )
     rank = F.row_number().over(Window.partitionBy("shard", "part").orderBy(draw, "arrival"))
     ranked = routed.withColumn("part", part).withColumn("rank", rank)
-    return ranked.join(firsts, ["shard", "part"]).withColumn("slot", F.expr("first_slot + rank - 1"))
+    return ranked.join(firsts, ["shard", "part"]).selectExpr("*", "first_slot + rank - 1 AS slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ class HashTables:
         scaled = vectors / radius
         heights = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
         slots = np.floor(self._project(np.column_stack([scaled, heights]))).astype(np.int64)
-        addresses = ((slots * self._steps).sum(axis=2) % self._addresses + self._table_starts).ravel()
+        addresses = self._locate((slots * self._steps).sum(axis=2))
         self._members = (addresses.argsort() // probing.tables).astype(np.int32)
         counts = np.bincount(addresses, minlength=self._addresses * probing.tables)
         self._bounds = np.append(0, counts.cumsum()).astype(np.int32)
@@ -75,6 +75,9 @@ class HashTables:
     def _project(self, points: np.ndarray) -> np.ndarray:
         return np.tensordot(points, self._directions, axes=1) + self._shifts
 
+    def _locate(self, forms: np.ndarray) -> np.ndarray:
+        return (forms % self._addresses + self._table_starts).ravel()
+
     def candidates(self, query: np.ndarray) -> np.ndarray:
         """The ascending indices of the vectors in any bucket that the non-zero `query` visits."""
         direction = query / np.abs(query).max()
@@ -83,8 +86,7 @@ class HashTables:
         distances = np.hstack([position - slots, slots + 1 - position])
         moves = np.take_along_axis(np.hstack([-self._steps, self._steps]), distances.argsort(), 1)
         visited = perturbations(self._probing.hashes, self._probing.probes) @ moves.T
-        visited = (visited + (slots * self._steps).sum(axis=1)).astype(np.int64)
-        addresses = (visited % self._addresses + self._table_starts).ravel()
+        addresses = self._locate((visited + (slots * self._steps).sum(axis=1)).astype(np.int64))
 
         ends = self._bounds[addresses + 1]
         counts = ends - self._bounds[addresses]

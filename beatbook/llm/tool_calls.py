@@ -38,12 +38,12 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     each followed by its result wherever that was delivered. Calls that need not wait for each other
     keep their written order. `tools` has the JSON Schema of each tool's arguments.
 
-    Nothing is dropped but exact repeats of a turn. Different turns with one number are told apart by
-    `version`, a hash, and null ids and numbers are values like any other. A null role or text is
+    Nothing is dropped but exact repeats of a turn. Different turns with one number are told apart
+    by `version`, a hash, and null ids and numbers are values like any other. A null role or text is
     JSON null, and other columns are not read. If calls or results share an id, the earliest counts.
-    The problems of a call are 'malformed_call', 'unknown_tool', 'invalid_arguments', 'duplicate_id',
-    'unmet_dependency', 'dependency_cycle', 'missing_result' and 'early_result'. A result that no
-    call takes stays in its own turn, as 'malformed_result' or 'unclaimed_result'.
+    The problems of a call are 'malformed_call', 'unknown_tool', 'invalid_arguments',
+    'duplicate_id', 'unmet_dependency', 'dependency_cycle', 'missing_result' and 'early_result'. A
+    result that no call takes stays in its own turn, as 'malformed_result' or 'unclaimed_result'.
     """
     stored = materialize(_parsed(turns))
     calls = materialize(_calls(stored.where("role = 'assistant'"), tools))
@@ -51,7 +51,9 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         *_BLOCK_KEY, "id", "coalesce(to_json(body:content), to_json(raw::variant)) AS content"
     )
     links = materialize(_links(calls, results))
-    return union_all([_prose(stored), _call_messages(calls, links), _result_messages(results, links)])
+    return union_all(
+        [_prose(stored), _call_messages(calls, links), _result_messages(results, links)]
+    )
 
 
 def _parsed(turns: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         .selectExpr("* EXCEPT (nodes)", f"{ordered} AS kahn")
     )
     # Some chat formats write the arguments as a string that holds JSON.
-    arguments = F.expr("coalesce(try_parse_json(try_cast(body:arguments AS string)), body:arguments)")
+    arguments = F.expr(
+        "coalesce(try_parse_json(try_cast(body:arguments AS string)), body:arguments)"
+    )
     valid = F.lit(None).cast("boolean")
     for name, schema in tools.items():
         valid = F.when(F.col("name") == name, conforms(F.col("arguments"), schema)).otherwise(valid)
@@ -160,7 +164,9 @@ def _result_messages(results: DataFrame, links: DataFrame) -> DataFrame:
         F.expr(f"if({taken}, call.version, version) AS version"),
         F.expr(f"if({taken}, call.step, place) + 1 AS step"),
         _json_object(content=F.col("content"), role=F.lit('"tool"'), tool_call_id=_quoted("id")),
-        _problems(malformed_result="id IS NULL", unclaimed_result=f"id IS NOT NULL AND NOT {taken}"),
+        _problems(
+            malformed_result="id IS NULL", unclaimed_result=f"id IS NOT NULL AND NOT {taken}"
+        ),
     )
 
 
@@ -184,7 +190,8 @@ def transcripts(messages: DataFrame, part_messages: int = PART_MESSAGES) -> Data
 
     A conversation of up to `part_messages` messages is part 0. A longer one is cut into parts of
     about that size between its turns, so that no row must hold it whole; part numbers ascend but
-    may have gaps. Very many versions of one turn, such as all rows without ids, are cut by `version`.
+    may have gaps. Very many versions of one turn, such as all rows without ids, are cut by
+    `version`.
     """
     messages = materialize(messages)
     sizes = aggregate(messages, ["conv_id", "turn"], "count(*) AS n")

@@ -1,8 +1,8 @@
 """Scoring toxicity by FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
 Every weight has its own learning rate, and the L1 penalty holds most at exactly zero, so the model
-is small enough to broadcast (McMahan et al., "Ad click prediction: a view from the trenches", 2013).
-Features count by presence, so that a long text does not dilute a few slurs.
+is small enough to broadcast (McMahan et al., "Ad click prediction: a view from the trenches",
+2013). Features count by presence, so that a long text does not dilute a few slurs.
 """
 
 from __future__ import annotations
@@ -75,6 +75,7 @@ def fit_toxicity(
     buckets = _admitted_buckets(sample, totals["toxic"], totals["clean"])
     shared = docs.sparkSession.sparkContext.broadcast(buckets)
     tasks = max(1, math.ceil((totals["toxic"] + totals["clean"]) / TASK_EXAMPLES))
+    # The last weight is the bias, a feature that every example has.
     width = len(buckets) + 1
 
     def list_features(texts: pa.Array) -> list[pa.Array]:
@@ -88,7 +89,10 @@ def fit_toxicity(
         return [np.flatnonzero(weights), weights[weights != 0]]
 
     examples = add_text_columns(sample, list_features, "features array<bigint>").selectExpr(
-        "key", "label", f"array_append(features, {width - 1}L) AS features", f"pmod(key, {tasks}) task"
+        "key",
+        "label",
+        f"array_append(features, {width - 1}L) AS features",
+        f"pmod(key, {tasks}) AS task",
     )
     fitted = map_groups(examples, "task", fit, "feature bigint, weight double").toArrow()
     weights = np.bincount(fitted["feature"].to_numpy(), fitted["weight"].to_numpy(), width) / tasks

@@ -36,5 +36,5 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def score_report(scored: DataFrame, held_out: Column) -> DataFrame:
     """Each document's `score`, whether its label was `held_out`, and the `predicted` label."""
-    predicted = (F.col("score") >= THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
