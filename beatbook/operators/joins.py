@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.grouping import aggregate
-from beatbook.operators.sizes import fits_broadcast
 
-# A key is hot from about 10,000 rows on, going by one row in a thousand. The estimate decides only
-# which tasks do the work, never the result.
+# A key is hot if it has about 10,000 rows and a thousandth of all, so no more than a thousand can
+# be. One row in a thousand is probed, which decides only which tasks do the work, never the result.
 _PROBED_SHARE = 0.001
 _HOT_ROWS_PROBED = 10
-_MAX_HOT_KEYS = 1000
+_HOT_SHARE = 0.001
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,7 +43,7 @@ def salted_lookup(
     """
     kinds = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in keys)})"
-    hot = [] if fits_broadcast(table) else _most_frequent(rows, key_hash)
+    hot = [] if _fits_broadcast(table) else _hot_values(rows, key_hash)
     if not hot:
         return lookup(rows, table, keys, how)
     tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -54,10 +53,17 @@ def salted_lookup(
     return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _most_frequent(rows: DataFrame, value: str) -> list[int]:
+def _hot_values(rows: DataFrame, value: str) -> list[int]:
     counts = aggregate(rows.sample(_PROBED_SHARE, seed=0), [f"{value} AS value"], "count(*) AS n")
-    hottest = counts.where(f"n >= {_HOT_ROWS_PROBED}").orderBy(F.desc("n")).take(_MAX_HOT_KEYS)
-    return [row.value for row in hottest]
+    probed = aggregate(counts, [], "sum(n)").scalar()
+    hot = counts.where(F.col("n") >= F.greatest(F.lit(_HOT_ROWS_PROBED), probed * _HOT_SHARE))
+    return [row.value for row in hot.collect()]
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark would broadcast `table`, going by the sizes of the files that it reads."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

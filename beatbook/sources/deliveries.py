@@ -27,10 +27,6 @@ class Deliveries:
         dealt.write.parquet(f"{self._folder.path}/waiting", partitionBy="delivery")
         Folder(self._spark, f"{self.inbox}/opened").create()
 
-    def size(self) -> int:
-        """The bytes in all batches."""
-        return self._folder.size()
-
     def deliver(self, number: int) -> bool:
         """Move a batch into `inbox`, where it appears whole; False if it has no rows."""
         waiting = f"waiting/delivery={number}"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -24,8 +23,6 @@ Tables = TypeVar("Tables")
 MAX_BATCH_BYTES = 16 * 2**30
 
 _LANES = 1024
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_REPLAY_BYTES_PER_PARTITION = 2**20
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,19 +75,15 @@ def catch_up(stream: DataFrame, folder: str, store: StoreBatch, mode: str = "app
 def replay(job: Callable[..., Tables], *inputs: DataFrame, deliveries: int = 3) -> Tables:
     """Backfill a new scratch folder with `job(spark, *inboxes, folder)` and return its tables.
 
-    The job runs, and stops, after each delivery. The amount of input is known here, so the state
-    gets no more partitions than it needs; each of them costs files in every micro-batch.
+    The job runs, and stops, after each delivery.
     """
     spark = inputs[0].sparkSession
     folder = scratch_folder(spark, "stream")
     sources = in_parallel(spark, *(partial(Deliveries, rows, deliveries) for rows in inputs))
-    needed = math.ceil(sum(source.size() for source in sources) / _REPLAY_BYTES_PER_PARTITION)
-    partitions = min(max(needed, 2), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-    with _settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
-        for number in range(deliveries):
-            for source in sources:
-                source.deliver(number)
-            tables = job(spark, *(source.inbox for source in sources), folder)
+    for number in range(deliveries):
+        for source in sources:
+            source.deliver(number)
+        tables = job(spark, *(source.inbox for source in sources), folder)
     return tables
 
 

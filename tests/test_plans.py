@@ -13,7 +13,6 @@ from beatbook.feeds import CRIME, FEEDS
 from beatbook.operators import rules
 from beatbook.operators.joins import flag_matches, with_group_totals, with_keys_of
 from beatbook.operators.keys import drop_bad_keys
-from beatbook.operators.sizes import spread_if_small
 from beatbook.plans.curation.tables import read_curated, read_linked
 from beatbook.plans.ingest.records import ARREST_RECORDS, CRIME_RECORDS, judge_lines
 from beatbook.plans.quality.audits import RULES
@@ -71,11 +70,6 @@ def test_keys_taken_from_the_task_number_leave_the_scan_narrow(cluster, sample):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<address:string>"] * 2
 
 
-@pytest.mark.parametrize(("size", "shuffles"), [(10, 0), (10**6, 1), (10**12, 0)])
-def test_only_an_input_of_middling_size_is_dealt_out(cluster, size, shuffles):
-    assert scans_and_shuffles(spread_if_small(cluster.range(size))) == (0, shuffles)
-
-
 def test_top_lists_are_cut_before_they_are_shuffled(cluster, sample):
     assert "TakeOrderedAndProject" in plan_of(entry_points()["ratio_hotspots"](cluster, sample))
     sampling = plan_of(entry_points()["heat_point_sample"](cluster, sample))
