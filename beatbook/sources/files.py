@@ -35,9 +35,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._at()))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def size(self) -> int:
-        """The bytes in the folder and below."""
-        return self._system.getContentSummary(self._at()).getLength()
+    def stamps(self, name: str) -> list[tuple[str, int, int]]:
+        """The path, size and time of change of the named file, or of all files in and below it."""
+        found, files = [], self._system.listFiles(self._at(name), True)
+        while files.hasNext():
+            status = files.next()
+            path = status.getPath().toString()
+            found.append((path, status.getLen(), status.getModificationTime()))
+        return sorted(found)
 
     def create(self) -> None:
         """Make the folder and its parents."""
@@ -85,13 +90,28 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._newest: dict | None = None
 
     def latest(self) -> dict | None:
-        """The newest version, with its `number`; None before the first."""
-        names = self._folder.names()
-        return self._folder.read_json(names[-1]) if names else None
+        """The newest version, with its `number`; None before the first.
+
+        The folder is listed until a version is known; after that, only successors are looked for.
+        """
+        if self._newest is None and (names := self._folder.names()):
+            self._newest = self._folder.read_json(names[-1])
+        while self._newest and self._folder.has(name := _file_name(self._newest["number"] + 1)):
+            self._newest = self._folder.read_json(name)
+        return self._newest
+
+    def history(self) -> list[dict]:
+        """All versions, oldest first."""
+        return [self._folder.read_json(name) for name in self._folder.names()]
 
     def add(self, content: dict, after: dict | None) -> None:
         """Add the successor of `after`; `FileExistsError` means another writer came first."""
         number = after["number"] + 1 if after else 1
-        self._folder.write_json(f"{number:010d}.json", {**content, "number": number})
+        self._folder.write_json(_file_name(number), {**content, "number": number})
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -10,8 +10,10 @@ ever changed or deleted. One attempt at a run may be under way at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,6 +44,22 @@ class Snapshot:
         """The plain Parquet folder of a dataset, for consumers without this library."""
         return f"{self.root}/{self.datasets[dataset]['folder']}"
 
+    def create_views(self, database: str) -> None:
+        """Point a view `<database>.<dataset>` in the session's catalog at each table.
+
+        SQL and BI tools then find every new snapshot under the same names. The views switch one by
+        one; a reader who needs all datasets from one run should use `live_snapshot`.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for dataset in (name for name, finish in self.datasets.items() if "schema" in finish):
+            files = _quoted(Folder(self.spark, self.folder(dataset)).qualified_path())
+            view = f"{_quoted(database)}.{_quoted(dataset)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
 
 def live_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
     """The entry point for readers: the snapshot published last, or None before the first."""
@@ -49,17 +67,37 @@ def live_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
     return Snapshot(spark, str(root), version["run"], version["datasets"]) if version else None
 
 
+def new_run_name() -> str:
+    """A unique name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 class Run:
-    """One attempt at a named run. Opening the same name again resumes it from its record."""
+    """One attempt at a run. Opening the same `name` again resumes it from its record.
 
-    def __init__(self, spark: SparkSession, root: str, name: str) -> None:
+    `inputs` identifies what the stages are built from. Those that an earlier attempt built from
+    other inputs are built again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, name: str | None = None, inputs: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = str(root)
-        self.name = name
-        self._record = Folder(spark, f"{root}/runs/{name}/record")
+        self.name = name or new_run_name()
+        self.inputs = inputs
+        self._record = Folder(spark, f"{root}/runs/{self.name}/record")
         events = [self._record.read_json(entry) for entry in self._record.names()]
         self.attempt = 1 + max((event["attempt"] for event in events), default=0)
-        self._finished = {event["stage"]: event for event in events if event["event"] == "finished"}
+        self._finished = {
+            event["stage"]: event
+            for event in events
+            if event["event"] == "finished" and event.get("inputs") == inputs
+        }
+
+    def has_finished(self, *stages: str) -> bool:
+        """Whether none of these stages needs building."""
+        return all(stage in self._finished for stage in stages)
 
     def stage(
         self,
@@ -76,16 +114,20 @@ class Run:
         if name not in self._finished:
             self._note(name, "started")
             rows = build()
-            output = {
-                "folder": f"runs/{self.name}/{name}/attempt-{self.attempt}",
-                "schema": rows.schema.jsonValue(),
-            }
+            output = {"folder": self._folder_of(name), "schema": rows.schema.jsonValue()}
             rows.write.parquet(f"{self.root}/{output['folder']}", partitionBy=partition_by)
             if check:
                 check(_read_stage(self.spark, self.root, output))
             self._finished[name] = self._note(name, "finished", **output)
         return self.read(name)
 
+    def save(self, name: str, write: Callable[[str], None]) -> None:
+        """A stage that is no table, such as a model, which `write` stores at a given path."""
+        if name not in self._finished:
+            self._note(name, "started")
+            write(f"{self.root}/{self._folder_of(name)}")
+            self._finished[name] = self._note(name, "finished", folder=self._folder_of(name))
+
     def read(self, stage: str) -> DataFrame:
         """The rows of a finished stage, published or not."""
         return _read_stage(self.spark, self.root, self._finished[stage])
@@ -102,7 +144,11 @@ class Run:
         schema = "stage string, attempt int, event string"
         return self.spark.read.schema(schema).json(self._record.path)
 
+    def _folder_of(self, stage: str) -> str:
+        return f"runs/{self.name}/{stage}/attempt-{self.attempt}"
+
     def _note(self, stage: str, event: str, **details: object) -> dict:
-        entry = {"stage": stage, "attempt": self.attempt, "event": event, **details}
+        entry = {"stage": stage, "attempt": self.attempt, "event": event, "inputs": self.inputs}
+        entry |= details
         self._record.write_json(f"{stage}.{self.attempt}.{event}.json", entry)
         return entry

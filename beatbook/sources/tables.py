@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatbook.errors import LayoutError
-from beatbook.operators.grouping import union_all
+from beatbook.operators.grouping import aggregate, union_all
 from beatbook.operators.joins import salted_lookup
-from beatbook.sources.files import Folder, Versions
+from beatbook.sources.files import Versions
 from beatbook.sources.scratch import scratch_folder
 
 Check = Callable[[DataFrame], None]
 
+_RANGES = 16
+
 
 class Table:
     """A table that can be replaced, or appended to exactly once per load."""
@@ -65,9 +67,12 @@ class Table:
         return [self._location(folder) for folder in self._current()["folders"]]
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier versions and of writes that have not been committed."""
-        stored = map(self._location, Folder(self.spark, f"{self.path}/data").names())
-        return sorted(set(stored) - set(self.folders()))
+        """The folders that only earlier versions name, which can go once their readers have ended.
+
+        A folder that no version has named yet may be a write in progress, and is not listed.
+        """
+        *earlier, current = map(_named_folders, self._versions.history() or [self._current()])
+        return sorted(map(self._location, set().union(*earlier) - current))
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None
@@ -137,33 +142,96 @@ def _empty_version(schema: StructType, partition_by: Sequence[str] = ()) -> dict
     return {**layout, "folders": [], "loads": {}}
 
 
-class KeyedTable(Table):
-    """A table in which upserted rows take the place of all stored rows with their key.
+def _named_folders(version: dict) -> set[str]:
+    return {*version["folders"], *version["loads"].values()}
 
-    An upsert writes only the changed rows, and readers lay them over the rest. After
-    `compact_after` upserts they are folded in, which bounds the readers' extra work.
+
+class Log(Table):
+    """A table that takes small batches without end, at a cost that follows the batch.
+
+    Whenever the newest `merge_after` folders hold equally many batches, they are merged. Folders
+    and rewrites of a row thus grow only with the logarithm of the number of batches. Only the
+    latest loads are remembered, since a stream repeats no older one. Rows are stored in the order
+    of `sorted_by`, so that a filter on that column skips most pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16
+        self, spark: SparkSession, path: str, sorted_by: str | None = None, merge_after: int = 6
     ) -> None:
         super().__init__(spark, path)
-        self.key = list(key)
-        self.compact_after = compact_after
+        self.sorted_by = sorted_by
+        self.merge_after = merge_after
 
-    def upsert(self, rows: DataFrame, load: str | None = None) -> bool:
-        """Update or insert the keys in `rows`; False if `load` has been stored before."""
-        applied = self.append(rows, load)
-        if len(self.folders()) > self.compact_after:
-            self.compact()
-        return applied
+    def append(self, rows: DataFrame, load: str | None = None) -> bool:
+        """Add a batch; False if `load` is among the latest that have been stored."""
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
+        added = super().append(rows, load)
+        while self._merge_newest():
+            continue
+        return added
 
     def read(self) -> DataFrame:
-        """The rows in force for every key."""
+        """The rows in force; later changes do not affect the returned frame."""
+        version = self._current()
+        return self._combine(version, version["folders"])
+
+    def read_near(self, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """At least the rows whose integer `sorted_by` is within `margin` of its value in `rows`.
+
+        Those values are covered by a few ranges, which the scan uses to skip everything else.
+        """
+        column, version = self.sorted_by, self._current()
+        values = rows.select(column).dropna().distinct().repartitionByRange(_RANGES, column)
+        ranges = aggregate(
+            values.selectExpr(column, "spark_partition_id() AS task"),
+            ["task"],
+            f"min({column})",
+            f"max({column})",
+        ).collect()
+        wanted = [f"{column} BETWEEN {low - margin} AND {high + margin}" for _, low, high in ranges]
+        return self._combine(version, version["folders"], " OR ".join(wanted) or "false")
+
+    def _combine(self, version: dict, folders: Sequence[str], where: str = "true") -> DataFrame:
+        return self._scan(version, *folders).where(where)
+
+    def _merge_newest(self) -> bool:
         version = self._current()
-        if len(version["folders"]) < 2:
-            return self._scan(version, *version["folders"])
-        base, *upserts = (self._scan(version, folder) for folder in version["folders"])
+        folders, merges = version["folders"], version.get("merges", {})
+        older, newest = folders[: -self.merge_after], folders[-self.merge_after :]
+        levels = {merges.get(folder, 0) for folder in newest}
+        if len(newest) < self.merge_after or len(levels) > 1:
+            return False
+        rows = self._combine(version, newest)
+        folder = self._write(rows.orderBy(self.sorted_by) if self.sorted_by else rows, ())
+        changes = {
+            "folders": [*older, folder],
+            "merges": {name: merges.get(name, 0) for name in older} | {folder: levels.pop() + 1},
+            "loads": dict(list(version["loads"].items())[-self.merge_after :]),
+        }
+        self._versions.add(version | changes, after=version)
+        return True
+
+
+class KeyedTable(Log):
+    """A log in which upserted rows take the place of all stored rows with their key.
+
+    An upsert writes only the changed rows, and readers lay them over the rest. `sorted_by` must be
+    part of the key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **layout) -> None:
+        super().__init__(spark, path, **layout)
+        self.key = list(key)
+
+    def upsert(self, rows: DataFrame, load: str | None = None) -> bool:
+        """Update or insert the keys in `rows`; False if `load` has just been stored."""
+        return self.append(rows, load)
+
+    def _combine(self, version: dict, folders: Sequence[str], where: str = "true") -> DataFrame:
+        if len(folders) < 2:
+            return super()._combine(version, folders, where)
+        base, *upserts = (self._scan(version, folder).where(where) for folder in folders)
         changes = union_all(
             rows.selectExpr("*", f"{number} AS _upsert") for number, rows in enumerate(upserts)
         )

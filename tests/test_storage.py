@@ -13,7 +13,7 @@ from beatbook.sources.deliveries import Deliveries
 from beatbook.sources.files import Versions
 from beatbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from beatbook.sources.snapshots import Run, live_snapshot
-from beatbook.sources.tables import KeyedTable, Table
+from beatbook.sources.tables import KeyedTable, Log, Table
 from tests.compare import rows_of
 from tests.rows import tuples
 
@@ -78,7 +78,7 @@ def test_partition_columns_keep_their_place_and_type(spark, tmp_path):
 
 
 def test_upserts_replace_all_rows_of_a_key(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["k"], compact_after=3)
+    table = KeyedTable(spark, tmp_path, ["k"], merge_after=3)
     table.replace(tuples(spark, "k int, v int", [(1, 0), (1, 0), (9, 0), (9, 0), (None, 0)]))
     for step in range(1, 6):
         table.upsert(tuples(spark, "k int, v int", [(1, step), (None, step)]))
@@ -86,6 +86,26 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path):
         assert len(table.folders()) <= 3
 
 
+def test_a_log_stays_small_however_many_batches_it_takes(spark, tmp_path):
+    log = Log(spark, tmp_path, sorted_by="id", merge_after=2)
+    for number in range(15):
+        assert log.append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+        assert not log.append(spark.range(1), f"batch-{number}")
+    assert rows_of(log.read()) == [(number,) for number in range(15)]
+    assert rows_of(log.read_near(log.read_load("batch-13"), margin=1)) == [(12,), (13,), (14,)]
+    version = Versions(spark, tmp_path / "_versions").latest()
+    assert (len(version["folders"]), len(version["loads"])) == (4, 3)
+
+
+def test_folders_that_are_being_written_or_still_named_are_not_superseded(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.append(spark.range(1), load="january")
+    table.compact()
+    during_write = []
+    table.replace(spark.range(1), check=lambda _: during_write.extend(table.superseded_folders()))
+    assert (during_write, len(table.superseded_folders())) == ([], 2)
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     versions = Versions(spark, tmp_path)
     versions.add({"writer": "first"}, after=None)
