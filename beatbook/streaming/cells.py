@@ -13,11 +13,17 @@ from beatbook.operators.joins import lookup, with_keys_of
 from beatbook.plans.events import events
 from beatbook.plans.maps.ratios import with_ratio
 from beatbook.sources.downloads import read_feed
-from beatbook.sources.tables import KeyedTable, Table
+from beatbook.sources.tables import KeyedTable, Log
 from beatbook.streaming.runner import catch_up, read_inbox, replay
 
 _CELL = ["lat_cell", "lon_cell"]
+_SLOT = [*_CELL, "slot"]
+_VISIT = [*_SLOT, "dr_no"]
 _ON_GLOBE = "abs(lat) <= 90 AND abs(lon) <= 180"
+_SLOT_SCHEMA = (
+    "lat_cell bigint, lon_cell bigint, slot int, dr_no bigint, opens bigint, closes bigint,"
+    " reports bigint"
+)
 _BURST_SCHEMA = (
     "lat_cell bigint, lon_cell bigint, first_at timestamp_ntz, last_at timestamp_ntz,"
     " reports bigint"
@@ -50,52 +56,72 @@ def stream_ratio_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(update_ratio_layer, *downloads).read()
 
 
-def find_bursts(sightings: DataFrame, hours: int) -> DataFrame:
-    """The runs of at least two reports in one cell with no pause of more than `hours`.
-
-    Time is cut into slots of that length, and a slot's rows always belong to one burst. Only one
-    row per slot is ordered within a cell, however busy it is.
-    """
-    gap = hours * 60
-    slot = [*_CELL, "slot"]
-    sightings = sightings.selectExpr("*", f"{period_of('minute', gap)} AS slot")
-    by_time = "PARTITION BY lat_cell, lon_cell ORDER BY slot"
-    slots = (
-        aggregate(sightings, slot, "min(minute) AS opens", "max(minute) AS closes")
-        .selectExpr(*slot, f"opens - lag(closes) OVER ({by_time}) > {gap} AS after_pause")
-        .selectExpr(*slot, f"count_if(after_pause) OVER ({by_time}) AS burst")
-    )
-    bursts = aggregate(
-        lookup(sightings, slots, slot),
-        [*_CELL, "burst"],
-        f"{minute_timestamp('min(minute)')} AS first_at",
-        f"{minute_timestamp('max(minute)')} AS last_at",
-        "count(DISTINCT dr_no) AS reports",
-    )
-    return bursts.where("reports > 1").drop("burst")
-
-
 def update_bursts(spark: SparkSession, inbox: str, folder: str, hours: int = 72) -> KeyedTable:
-    """Keep the bursts of every cell.
+    """Keep the bursts of every cell: runs of two or more reports with no pause of over `hours`.
 
     A late row can extend a burst or join two, and reports are counted distinctly, which a session
-    window cannot do. Each batch is logged, and replaces the bursts of the cells that it touches.
+    window cannot do. Time is cut into slots as long as the pause, so a slot's rows always belong to
+    one burst. A batch looks up its own reports in a log, adds to the totals of its slots, and
+    redoes its cells' bursts from those totals. The busiest cell costs a row per slot, not per
+    report.
     """
+    gap = hours * 60
     crimes = events(read_inbox(spark, inbox, CRIME.raw), CRIME)
-    sightings = crimes.where(f"dr_no IS NOT NULL AND {IN_REGION} AND minute IS NOT NULL")
-    log = Table(spark, f"{folder}/log")
+    placed = crimes.where(f"dr_no IS NOT NULL AND {IN_REGION} AND minute IS NOT NULL")
+    sightings = placed.selectExpr(
+        *CELL_COLUMNS, f"{period_of('minute', gap)} AS slot", "dr_no", "minute"
+    )
+    log = Log(spark, f"{folder}/log", sorted_by="dr_no")
+    slots = KeyedTable(spark, f"{folder}/slots", _VISIT, sorted_by="lat_cell")
+    slots.create_if_absent(_SLOT_SCHEMA)
     bursts = KeyedTable(spark, f"{folder}/bursts", _CELL).create_if_absent(_BURST_SCHEMA)
 
     def store(batch: DataFrame, name: str) -> bool:
-        fresh = log.append(batch.distinct(), name)
-        touched = with_keys_of(log.read(), log.read_load(name), _CELL)
-        bursts.upsert(find_bursts(touched, hours), name)
+        visits = aggregate(batch, _VISIT, "min(minute) AS opens", "max(minute) AS closes")
+        fresh = log.append(visits.selectExpr("*", f"'{name}' AS batch"), name)
+        new = log.read_load(name)
+        related = with_keys_of(log.read_near(new), new, [*_CELL, "dr_no"])
+        slots.upsert(_revised_slots(slots.read_near(new), related, name), name)
+        bursts.upsert(_bursts(with_keys_of(slots.read_near(new), new, _CELL), gap), name)
         return fresh
 
-    catch_up(sightings.selectExpr(*CELL_COLUMNS, "minute", "dr_no"), folder, store)
+    catch_up(sightings, folder, store)
     return bursts
 
 
+def _revised_slots(stored: DataFrame, visits: DataFrame, batch: str) -> DataFrame:
+    """The slot rows that change, given all logged `visits` of the reports in a `batch`.
+
+    A row without `dr_no` has a slot's totals. A row with one marks a slot of a report that has
+    several in its cell, and that a burst could therefore count twice.
+    """
+    span = ("min(opens) AS opens", "max(closes) AS closes")
+    visits = aggregate(visits, _VISIT, *span, f"bigint(every(batch = '{batch}')) AS reports")
+    earlier = with_keys_of(stored.where("dr_no IS NULL"), visits, _SLOT)
+    totals = aggregate(union_all([earlier, visits]), _SLOT, *span, "sum(reports) AS reports")
+    spread = visits.selectExpr("*", "count(*) OVER (PARTITION BY lat_cell, lon_cell, dr_no) AS n")
+    return union_all([spread.where("n > 1").select(_VISIT), totals])
+
+
+def _bursts(slots: DataFrame, gap: int) -> DataFrame:
+    by_time = "PARTITION BY lat_cell, lon_cell ORDER BY slot"
+    totals = (
+        slots.where("dr_no IS NULL")
+        .selectExpr("*", f"opens - lag(closes) OVER ({by_time}) > {gap} AS after_pause")
+        .selectExpr("*", f"count_if(after_pause) OVER ({by_time}) AS burst")
+    )
+    marks = lookup(slots.where("dr_no IS NOT NULL"), totals.select(*_SLOT, "burst"), _SLOT)
+    counted_twice = aggregate(marks, [*_CELL, "burst", "dr_no"], "1 - count(*) AS reports")
+    bursts = aggregate(
+        union_all([totals, counted_twice]),
+        [*_CELL, "burst"],
+        f"{minute_timestamp('min(opens)')} AS first_at",
+        f"{minute_timestamp('max(closes)')} AS last_at",
+        "sum(reports) AS reports",
+    )
+    return bursts.where("reports > 1").drop("burst")
+
+
 def stream_cell_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of repeated crime at one spot after the current download has streamed in."""
     crimes = _current(spark, data_dir, CRIME, "dr_no", "date_occ", "time_occ")

@@ -11,7 +11,7 @@ from beatbook.operators.grouping import aggregate, union_all
 from beatbook.plans.quality.audits import RULES
 from beatbook.sources.downloads import read_updates
 from beatbook.sources.scratch import cached
-from beatbook.sources.tables import KeyedTable, Table
+from beatbook.sources.tables import KeyedTable, Log
 from beatbook.streaming.runner import catch_up, each_once, read_update_stream, replay
 
 
@@ -27,12 +27,12 @@ def judge_crime_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def ingest_crime_updates(spark: SparkSession, inbox: str, folder: str) -> tuple[Table, Table]:
+def ingest_crime_updates(spark: SparkSession, inbox: str, folder: str) -> tuple[Log, Log]:
     """Append each new crime update to the table `clean` or the table `quarantine` in `folder`."""
     updates = each_once(read_update_stream(spark, inbox, CRIME), "update_id")
     judged = judge_crime_updates(updates)
-    clean = Table(spark, f"{folder}/clean").create_if_absent(judged.schema)
-    quarantine = Table(spark, f"{folder}/quarantine").create_if_absent(judged.schema)
+    clean = Log(spark, f"{folder}/clean").create_if_absent(judged.schema)
+    quarantine = Log(spark, f"{folder}/quarantine").create_if_absent(judged.schema)
 
     def store(batch: DataFrame, name: str) -> bool:
         with cached(batch):

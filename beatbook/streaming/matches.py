@@ -1,8 +1,8 @@
 """Announcing clearances: crime and arrest updates of one number, received close together.
 
 A stream-to-stream join without a watermark would hold every row in state for ever, and put all
-versions of one report through one task. Updates are logged in a table instead. Each batch is joined
-to the part of the log that it can reach in time, as a batch join that can split a hot number.
+versions of one report through one task. Updates are logged in a table instead, by periods as long
+as the reach. A batch reads only its own and the neighbouring periods of that log.
 """
 
 from __future__ import annotations
@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.feeds import ARREST, CRIME, FEEDS
+from beatbook.operators.grid import period_of
 from beatbook.operators.grouping import aggregate, union_all
+from beatbook.operators.joins import with_group_totals, with_keys_of
 from beatbook.plans.events import events
 from beatbook.sources.downloads import read_updates
-from beatbook.sources.tables import Table
+from beatbook.sources.scratch import materialize
+from beatbook.sources.tables import Log
 from beatbook.streaming.runner import catch_up, each_once, read_update_stream, replay
 
+# The crime updates of one number and period are dealt into lanes of about this many.
+LANE_UPDATES = 256
+
 _LOGGED = ("feed", "update_id", "received_at", "report_no", "area_name", "charge")
 _MATCH_SCHEMA = (
     "crime_update_id bigint, arrest_update_id bigint, dr_no bigint, area_name string,"
@@ -25,42 +31,66 @@ _MATCH_SCHEMA = (
 
 def match_updates(
     spark: SparkSession, crime_inbox: str, arrest_inbox: str, folder: str, days: int = 30
-) -> Table:
+) -> Log:
     """Append each pair of valid updates with one number, received at most `days` apart, once."""
     updates = union_all(
         events(read_update_stream(spark, inbox, feed), feed)
         for feed, inbox in ((CRIME, crime_inbox), (ARREST, arrest_inbox))
-    ).selectExpr(*_LOGGED)
-    log = Table(spark, f"{folder}/log")
-    matches = Table(spark, f"{folder}/matches").create_if_absent(_MATCH_SCHEMA)
-    reach = f"INTERVAL '{days}' DAY"
+    )
+    numbered = updates.where("report_no IS NOT NULL").selectExpr(*_LOGGED)
+    log = Log(spark, f"{folder}/log", sorted_by="period")
+    matches = Log(spark, f"{folder}/matches").create_if_absent(_MATCH_SCHEMA)
 
     def store(batch: DataFrame, name: str) -> bool:
-        fresh = log.append(batch.selectExpr("*", f"'{name}' AS batch"), name)
+        fresh = log.append(with_period(batch, days).selectExpr("*", f"'{name}' AS batch"), name)
         new = log.read_load(name)
-        first, last = aggregate(new, [], "min(received_at)", "max(received_at)").first()
-        if first is not None:
-            known = log.read().where(
-                f"received_at >= TIMESTAMP_NTZ '{first}' - {reach}"
-                f" AND received_at <= TIMESTAMP_NTZ '{last}' + {reach}"
-            )
-            earlier = known.where(f"batch <> '{name}'")
-            matches.append(_pairs(new, known, reach).union(_pairs(earlier, new, reach)), name)
+        known = materialize(with_keys_of(log.read_near(new, margin=1), new, ["report_no"]))
+        matches.append(new_pairs(known.selectExpr("*", f"batch = '{name}' AS is_new"), days), name)
         return fresh
 
-    catch_up(each_once(updates, "feed", "update_id"), folder, store)
+    catch_up(each_once(numbered, "feed", "update_id"), folder, store)
     return matches
 
 
-def _pairs(with_crimes: DataFrame, with_arrests: DataFrame, reach: str) -> DataFrame:
-    crimes = with_crimes.where("feed = 'crime'").selectExpr(
-        "report_no", "update_id AS crime_update_id", "received_at AS crime_at", "area_name"
+def with_period(updates: DataFrame, days: int) -> DataFrame:
+    """Add the `period` of receipt. Updates at most `days` apart differ in it by at most one."""
+    period = period_of("unix_date(date(received_at))", max(days, 1))
+    return updates.selectExpr("*", f"{period} AS period")
+
+
+def new_pairs(updates: DataFrame, days: int) -> DataFrame:
+    """The pairs of a crime and an arrest update at most `days` apart of which either `is_new`.
+
+    An arrest is copied only to the lanes that hold a crime within its reach. So the work follows
+    the number of pairs, and those of a hot number are made by many tasks.
+    """
+    reach = f"INTERVAL '{days}' DAY"
+    group = ["report_no", "period", "is_new"]
+    lane = [*group, "lane"]
+    crimes = with_group_totals(updates.where("feed = 'crime'"), group, "count(*) AS n").selectExpr(
+        *group,
+        f"pmod(xxhash64(update_id), ceil(n / {LANE_UPDATES})) AS lane",
+        "update_id AS crime_update_id",
+        "received_at AS crime_at",
+        "area_name",
+    )
+    lanes = aggregate(crimes, lane, "min(crime_at) AS opens", "max(crime_at) AS closes")
+    arrests = updates.where("feed = 'arrest'").selectExpr(
+        "report_no",
+        "explode(sequence(period - 1, period + 1)) AS period",
+        "is_new AS arrest_is_new",
+        "update_id AS arrest_update_id",
+        "received_at AS arrest_at",
+        "charge",
     )
-    arrests = with_arrests.where("feed = 'arrest'").selectExpr(
-        "report_no", "update_id AS arrest_update_id", "received_at AS arrest_at", "charge"
+    copied = arrests.join(lanes, ["report_no", "period"]).where(
+        f"(is_new OR arrest_is_new) AND arrest_at BETWEEN opens - {reach} AND closes + {reach}"
     )
+    # A lane is far more work than its bytes suggest, so adaptive execution must not merge them.
+    tasks = int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        crimes.join(arrests, "report_no")
+        crimes.repartition(tasks, *lane)
+        .join(copied.repartition(tasks, *lane), lane)
         .where(f"abs(arrest_at - crime_at) <= {reach}")
         .selectExpr(
             "crime_update_id",

@@ -58,13 +58,15 @@ def count_daily_crimes(spark: SparkSession, inbox: str, folder: str) -> KeyedTab
 
     A revision can move a report to another day or area, or make it invalid, and a streaming
     aggregate cannot take a row back. A ledger therefore holds each report's `entry` and the one it
-    `replaced`, from which the counts are corrected. A day that loses its last report stays, with 0.
+    `replaced`, from which the counts are corrected. A batch reads only the ledger's pages around
+    its own report numbers. A day that loses its last report stays, with 0.
     """
-    ledger = KeyedTable(spark, f"{folder}/ledger", [CRIME.key]).create_if_absent(_LEDGER_SCHEMA)
+    ledger = KeyedTable(spark, f"{folder}/ledger", [CRIME.key], sorted_by=CRIME.key)
+    ledger.create_if_absent(_LEDGER_SCHEMA)
     counts = KeyedTable(spark, f"{folder}/counts", _DAY).create_if_absent(_COUNTS_SCHEMA)
 
     def store(batch: DataFrame, name: str) -> bool:
-        fresh = ledger.upsert(_revised_entries(ledger.read(), batch), name)
+        fresh = ledger.upsert(_revised_entries(ledger.read_near(batch), batch), name)
         counts.upsert(_corrected(counts.read(), ledger.read_load(name)), name)
         return fresh
 

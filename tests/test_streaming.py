@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from beatbook.feeds import ARREST, CRIME
 from beatbook.operators.grouping import union_all
@@ -34,7 +36,7 @@ def deliver(spark, tmp_path, monkeypatch):
         inboxes = [tmp_path / f"inbox-{number}" for number in range(len(batches))]
         for inbox, (columns, rows) in zip(inboxes, batches):
             write_parquet(inbox / f"{len(list(inbox.glob('*')))}.parquet", columns, rows)
-        for _start in range(3):
+        for _start in range(4):
             try:
                 return job(session, *map(str, inboxes), str(tmp_path / "job"))
             except StreamingQueryException as stop:
@@ -139,3 +141,41 @@ def test_a_late_row_joins_two_bursts(deliver):
     assert rows_of(bursts.read(), *shown) == [(1, 4, 2), (10, 11, 2), (25, 26, 2)]
     bursts = deliver(cells.update_bursts, on(7, 7, 18))
     assert rows_of(bursts.read(), *shown) == [(1, 11, 5), (15, 18, 2), (25, 26, 2)]
+
+
+def test_a_report_with_several_times_counts_once_in_a_burst(deliver):
+    def on(*visits):
+        return CRIME.raw, [crime(number, date_occ=f"2021-03-{day:02}") for number, day in visits]
+
+    shown = ("day(first_at)", "day(last_at)", "reports")
+    bursts = deliver(cells.update_bursts, on((1, 1), (1, 4), (1, 10), (2, 11)))
+    assert rows_of(bursts.read(), *shown) == [(10, 11, 2)]
+    bursts = deliver(cells.update_bursts, on((3, 7), (2, 11), (2, 14), (1, 20), (3, 20)))
+    assert rows_of(bursts.read(), *shown) == [(1, 14, 3), (20, 20, 2)]
+
+
+def hot_number(spark, updates, days_apart):
+    """So many crime updates of one number, a second apart, and as many later arrest updates."""
+    received = f"make_dt_interval(int(id % 2) * {days_apart}, 0, 0, id div 2)"
+    return matches.with_period(
+        spark.range(2 * updates).selectExpr(
+            "if(id % 2 = 0, 'crime', 'arrest') AS feed",
+            f"TIMESTAMP_NTZ '2025-01-01' + {received} AS received_at",
+            *("id AS update_id", "7 AS report_no", "'' AS area_name", "'' AS charge"),
+            "true AS is_new",
+        ),
+        days=30,
+    )
+
+
+@pytest.mark.parametrize("days_apart", [31, 90])
+def test_a_hot_number_without_pairs_is_no_work(spark, days_apart):
+    started = time.monotonic()
+    assert matches.new_pairs(hot_number(spark, 50_000, days_apart), days=30).count() == 0
+    assert time.monotonic() - started < 60
+
+
+def test_the_pairs_of_a_hot_number_are_made_by_many_tasks(spark):
+    pairs = matches.new_pairs(hot_number(spark, 3000, 30), days=30)
+    by_task = [n for _, n in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == 3000 * 3001 // 2 and max(by_task) < sum(by_task) / 2
