@@ -15,12 +15,12 @@ from beatbook.catalog import entry_points
 from beatbook.errors import DataError
 from beatbook.feeds import ERAS, FEEDS
 from beatbook.plans.maps.features import MAP_LAYERS, export_layers
-from beatbook.plans.publishing.monthly import describe_snapshot, new_run_name, rebuild
+from beatbook.plans.publishing.monthly import describe_snapshot, rebuild
 from beatbook.plans.quality.audits import run_audit
 from beatbook.sources.csv_files import CsvStyle
 from beatbook.sources.downloads import land_downloads, read_feed
 from beatbook.sources.scratch import scratch_folder
-from beatbook.sources.snapshots import live_snapshot
+from beatbook.sources.snapshots import live_snapshot, new_run_name
 from beatbook.streaming import cells, intake, matches, revisions
 
 # Each streaming job with the feeds whose inboxes it takes, in order.
@@ -75,8 +75,16 @@ def _rebuild(options: Namespace) -> None:
     run = options.run or new_run_name()
     print(f"run {run}", flush=True)
     snapshot = rebuild(
-        _session(options), options.input, options.output, run, options.strict, _style(options)
+        _session(options),
+        options.input,
+        options.output,
+        run,
+        options.strict,
+        _style(options),
+        options.max_faulty_share,
     )
+    if options.database:
+        snapshot.create_views(options.database)
     describe_snapshot(snapshot).show(truncate=False)
 
 
@@ -142,6 +150,14 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("output", help="the folder of runs and published snapshots")
     monthly.add_argument("--run", help="a name for the run; that of a stopped run resumes it")
     monthly.add_argument("--strict", action="store_true", help="fail rather than set rows aside")
+    monthly.add_argument(
+        "--max-faulty-share",
+        type=float,
+        default=0.1,
+        metavar="SHARE",
+        help="fail if more of a feed is unreadable or repeated (default 0.1; 1 accepts anything)",
+    )
+    monthly.add_argument("--database", help="a database whose views then show the new datasets")
     land.add_argument("data", help="the data folder to fill")
 
     command("list", _list)

@@ -18,7 +18,7 @@ class KeyViolationError(DataError):
 
 
 class CurationError(DataError):
-    """A strict load met rows that a lenient load would have set aside."""
+    """A load met more faulty rows than it may set aside."""
 
 
 class AuditError(DataError):

@@ -12,35 +12,35 @@ A raw row is left out for the first of these reasons that applies:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.errors import CurationError
 from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
-from beatbook.operators.conform import curated_columns, has_bad_value, stack_eras
+from beatbook.operators.conform import curated_columns, has_bad_value
 from beatbook.operators.grouping import aggregate, repeat_rows, union_all
 from beatbook.operators.joins import salted_lookup, with_group_totals
 from beatbook.operators.keys import bad_keys, one_row_per_key, require_primary_key, row_fingerprint
 from beatbook.parallel import in_parallel
-from beatbook.sources.downloads import read_as_delivered, read_feed
-from beatbook.sources.scratch import materialize, scratch_folder
+from beatbook.sources.downloads import read_feed
+from beatbook.sources.scratch import cached, materialize, scratch_folder
 from beatbook.sources.tables import Table, scratch_table
 
 
-def _usable(raw: DataFrame, feed: Feed) -> DataFrame:
-    return raw.where(f"{feed.valid} AND NOT {has_bad_value(feed)}")
-
-
 def curate(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One typed row per report number. Text is untouched.
+    """One typed row per report number, for jobs that need no quarantine. Text is untouched.
 
     It takes one scan and one shuffle, and leaves the rows partitioned by their number, so joining
     curated crimes to curated arrests needs no further shuffle.
     """
     fingerprint = f"{row_fingerprint(feed.raw)} AS fingerprint"
-    typed = _usable(raw, feed).selectExpr(*curated_columns(feed), fingerprint)
+    usable = raw.where(f"{feed.valid} AND NOT {has_bad_value(feed)}")
+    typed = usable.selectExpr(*curated_columns(feed), fingerprint)
     # Fingerprints are compared only within a key, so the odds of missing a conflict stay at one in
     # 2^64 however large the table grows.
     all_copies = "min(fingerprint) = max(fingerprint)"
@@ -73,30 +73,52 @@ def read_linked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return flag_arrested(crimes, arrests), arrests
 
 
-def quarantine(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every raw row that `curate` leaves out, whole, with its `reason`."""
-    key = feed.key
-    unusable = raw.where(f"NOT {feed.valid} OR {has_bad_value(feed)}").selectExpr(
-        "*", f"if({feed.valid}, 'bad_value', 'invalid_person') AS reason"
-    )
-    versions = _contested_versions(raw, feed)
-    copies = repeat_rows(versions.selectExpr(*feed.raw, "'copy' AS reason", "n - 1 AS n"), "n")
-    key_faults = (
-        with_group_totals(versions, [key], "count(*) AS rivals")
-        .where(f"{key} IS NULL OR rivals > 1")
-        .selectExpr(*feed.raw, f"if({key} IS NULL, 'null_key', 'key_conflict') AS reason")
-    )
-    return union_all([unusable, copies, key_faults])
+class Curation(NamedTuple):
+    """A curated `table`, and in its `quarantine` every other raw row, whole, with its `reason`."""
 
+    table: DataFrame
+    quarantine: DataFrame
 
-def _contested_versions(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The distinct usable rows of the few null or repeated keys, each with its count `n`.
 
-    The keys are found first, so that only their rows are compared whole and have their values read.
+@contextmanager
+def curation(raw: DataFrame, feed: Feed, arrests: DataFrame | None = None) -> Iterator[Curation]:
+    """Judge every raw row once, for a block that stores both results; `arrests` flag crimes.
+
+    The few null or repeated keys are found first, from the key column. Whole rows are then read
+    once, and shuffled once if those keys outgrow a broadcast. Only the rows of those keys are
+    compared with each other, after their copies have been counted in the tasks that hold them.
     """
-    valid = raw.where(feed.valid)
-    contested = salted_lookup(valid, bad_keys(valid, feed.key), [feed.key], how="left_semi")
-    return _usable(materialize(aggregate(contested, list(feed.raw), "count(*) AS n")), feed)
+    key, flags = feed.key, [] if arrests is None else ["was_arrested"]
+    known = bad_keys(raw.where(feed.valid), key).selectExpr(key, "true AS contested")
+    if arrests is not None:
+        arrested = arrests.selectExpr(f"{ARREST.key} AS {key}", "true AS was_arrested")
+        facts = (f"max({name}) AS {name}" for name in ("contested", "was_arrested"))
+        known = materialize(aggregate(union_all([known, arrested]), [key], *facts))
+    judged = (
+        salted_lookup(raw, known, [key])
+        .selectExpr(
+            "*",
+            f"CASE WHEN NOT {feed.valid} THEN 'invalid_person' WHEN {has_bad_value(feed)}"
+            " THEN 'bad_value' WHEN contested THEN 'contested' END AS reason",
+        )
+        .withColumns({name: F.col(name).isNotNull() for name in flags})
+        .drop("contested")
+    )
+    with cached(judged):
+        contested = judged.where("reason = 'contested'")
+        versions = materialize(aggregate(contested, [*feed.raw, *flags], "count(*) AS n"))
+        copies = repeat_rows(versions.selectExpr(*feed.raw, "'copy' AS reason", "n - 1 AS n"), "n")
+        originals = with_group_totals(versions, [key], "count(*) AS rivals").selectExpr(
+            *feed.raw,
+            *flags,
+            f"CASE WHEN {key} IS NULL THEN 'null_key' WHEN rivals > 1 THEN 'key_conflict' END"
+            " AS reason",
+        )
+        settled = union_all([judged.where("reason IS DISTINCT FROM 'contested'"), originals])
+        yield Curation(
+            settled.where("reason IS NULL").selectExpr(*curated_columns(feed), *flags),
+            union_all([settled.where("reason IS NOT NULL").drop(*flags), copies]),
+        )
 
 
 def require_no_faults(quarantined: DataFrame) -> None:
@@ -117,28 +139,18 @@ def store_curated(
     set aside, and neither table changes.
     """
     spark = raw.sparkSession
-
-    def store_table() -> DataFrame:
-        rows = curate(raw, feed)
-        return Table(spark, f"{folder}/{feed.name}").replace(
-            rows if arrests is None else flag_arrested(rows, arrests),
-            check=partial(require_primary_key, key=feed.key),
-        )
-
-    def store_quarantine() -> DataFrame:
-        return Table(spark, f"{folder}/{feed.name}_quarantine").replace(
-            quarantine(raw, feed), check=require_no_faults if strict else None
-        )
-
-    if strict:
-        store_quarantine()
-        return store_table()
-    return in_parallel(spark, store_table, store_quarantine)[0]
+    table, aside = (Table(spark, f"{folder}/{feed.name}{suffix}") for suffix in ("", "_quarantine"))
+    with curation(raw, feed, arrests) as (rows, quarantined):
+        store_table = partial(table.replace, rows, check=partial(require_primary_key, key=feed.key))
+        if strict:
+            aside.replace(quarantined, check=require_no_faults)
+            return store_table()
+        return in_parallel(spark, store_table, partial(aside.replace, quarantined))[0]
 
 
 def union_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both arrest downloads stacked by position, unfiltered."""
-    return stack_eras(ARREST, *read_as_delivered(spark, data_dir, ARREST))
+    return read_feed(spark, data_dir, ARREST)
 
 
 def curated_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +160,7 @@ def curated_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, keyed crime table, with occurrence times and a flag for crimes with an arrest."""
-    raw = stack_eras(CRIME, *read_as_delivered(spark, data_dir, CRIME))
-    arrests = curate(union_eras(spark, data_dir), ARREST)
+    raw, arrests = read_feed(spark, data_dir, CRIME), read_curated(spark, data_dir, ARREST)
     return store_curated(raw, CRIME, scratch_folder(spark, "curated"), arrests)
 
 
@@ -157,11 +168,10 @@ def curation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row missing from the curated tables and why, so that input and output reconcile."""
 
     def store(feed: Feed) -> DataFrame:
-        rows = quarantine(read_feed(spark, data_dir, feed), feed)
-        return (
-            scratch_table(spark, f"{feed.name}-quarantine")
-            .replace(rows)
-            .selectExpr(f"'{feed.name}' AS feed", f"{feed.key} AS report_no", "area_name", "reason")
+        with curation(read_feed(spark, data_dir, feed), feed) as result:
+            stored = scratch_table(spark, f"{feed.name}-quarantine").replace(result.quarantine)
+        return stored.selectExpr(
+            f"'{feed.name}' AS feed", f"{feed.key} AS report_no", "area_name", "reason"
         )
 
     return union_all(in_parallel(spark, *(partial(store, feed) for feed in FEEDS)))

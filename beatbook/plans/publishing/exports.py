@@ -11,7 +11,7 @@ from beatbook.feeds import FEEDS, Feed
 from beatbook.operators.grouping import aggregate, union_all
 from beatbook.parallel import in_parallel
 from beatbook.plans.curation.tables import read_linked
-from beatbook.plans.publishing.monthly import describe_snapshot, new_run_name
+from beatbook.plans.publishing.monthly import describe_snapshot
 from beatbook.plans.scorecards.areas import area_scorecard
 from beatbook.sources.scratch import scratch_folder
 from beatbook.sources.snapshots import Run, Snapshot
@@ -19,7 +19,7 @@ from beatbook.sources.snapshots import Run, Snapshot
 
 def export_tables(crimes: DataFrame, arrests: DataFrame, folder: str) -> Snapshot:
     """Publish flagged crimes, arrests and their scorecard together in `folder`."""
-    run = Run(crimes.sparkSession, folder, new_run_name())
+    run = Run(crimes.sparkSession, folder)
     stored = in_parallel(
         run.spark,
         partial(run.stage, "crime", lambda: crimes),
@@ -42,7 +42,7 @@ def export_by_year(spark: SparkSession, curated: Mapping[Feed, DataFrame], folde
     splits a large year over many tasks. The manifest is computed from the written files and
     published with them, so a consumer can verify a copy against it.
     """
-    run = Run(spark, folder, new_run_name())
+    run = Run(spark, folder)
 
     def export(feed: Feed) -> DataFrame:
         rows = curated[feed].selectExpr("*", f"year({feed.event_time}) AS event_year")

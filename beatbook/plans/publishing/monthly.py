@@ -1,23 +1,22 @@
 """The monthly run: from four CSV downloads to a published snapshot of seven datasets.
 
-Every stage is stored and read back by the stages after it, so the CSV is parsed once, curation
-runs once, and a run that was stopped carries on where it was.
+Every stage is stored and read back by the stages after it, so curation runs once, and a run that
+was stopped carries on where it was. A download is parsed only if no run has parsed the same files.
 """
 
 from __future__ import annotations
 
-import uuid
-from contextlib import suppress
-from datetime import UTC, datetime
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.errors import CurationError
 from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS, Feed
-from beatbook.operators.grouping import aggregate, union_all
+from beatbook.operators.grouping import union_all
 from beatbook.operators.keys import require_primary_key
 from beatbook.parallel import in_parallel
-from beatbook.plans.curation.tables import curate, flag_arrested, quarantine, require_no_faults
+from beatbook.plans.curation.tables import curation, require_no_faults
 from beatbook.plans.maps.points import heat_points
 from beatbook.plans.maps.ratios import map_markers, ratio_layer
 from beatbook.plans.scorecards.areas import area_scorecard
@@ -28,10 +27,8 @@ from beatbook.sources.csv_files import (
     read_csv_download,
     sound_lines,
 )
-from beatbook.sources.downloads import read_feeds
 from beatbook.sources.files import Folder
-from beatbook.sources.scratch import scratch_folder
-from beatbook.sources.snapshots import Run, Snapshot, live_snapshot
+from beatbook.sources.snapshots import Run, Snapshot
 from beatbook.sources.tables import Check
 
 DATASETS = (
@@ -52,29 +49,33 @@ def rebuild(
     run_name: str | None = None,
     strict: bool = False,
     style: CsvStyle = PLAIN_CSV,
+    max_faulty_share: float = 1.0,
 ) -> Snapshot:
     """Build all datasets from the downloads in `input_dir` and publish them in `output_dir`.
 
     The downloads are `crime_archive.csv`, `crime_current.csv`, `arrest_archive.csv` and
     `arrest_current.csv`. If one is missing or has the wrong width, nothing is written. Rows that
     are left out are kept with their reasons as the run's stages `rejected_crime` and
-    `rejected_arrest`; with `strict`, any but those of the age and sex filter fail the run.
+    `rejected_arrest`. All but those of the age and sex filter are faulty. Nothing is published if
+    they exceed `max_faulty_share` of a feed's remaining rows or, with `strict`, if there are any.
 
-    Give the `run_name` of a stopped run to resume it.
+    Give the `run_name` of a stopped run to resume it. It starts over if a download or the `style`
+    has changed since.
     """
     downloads = _open_downloads(spark, input_dir, style)
-    run = Run(spark, output_dir, run_name or new_run_name())
+    run = Run(spark, output_dir, run_name, inputs=" ".join(found.name for found in downloads))
 
-    def load(feed: Feed) -> DataFrame:
-        return run.stage(f"raw_{feed.name}", lambda: downloads[feed])
-
-    def set_aside(feed: Feed) -> None:
-        rejected = run.stage(f"rejected_{feed.name}", partial(_rejects, load(feed), feed))
-        if strict:
-            require_no_faults(rejected)
+    def land(feed: Feed) -> DataFrame:
+        eras = (partial(found.land, output_dir) for found in downloads if found.feed is feed)
+        return union_all(in_parallel(spark, *eras))
 
     def clean(feed: Feed) -> None:
-        store_table(run, feed, sound_lines(load(feed)))
+        lines = land(feed)
+        store_feed(run, feed, sound_lines(lines), malformed_lines(lines))
+        if strict:
+            require_no_faults(run.read(f"rejected_{feed.name}"))
+        if max_faulty_share < 1:
+            _require_mostly_sound(run, feed, max_faulty_share)
 
     def map_points(feed: Feed) -> None:
         curated = run.read(f"curated_{feed.name}")
@@ -84,45 +85,63 @@ def rebuild(
         run.stage("ratio_hotspots", partial(map_markers, store_ratio_layer(run)))
 
     # Crimes are flagged from the stored arrests, so the arrests keep one step ahead.
-    in_parallel(spark, partial(clean, ARREST), partial(load, CRIME))
-    in_parallel(spark, partial(clean, CRIME), *(partial(set_aside, feed) for feed in FEEDS))
-    points = (partial(map_points, feed) for feed in FEEDS)
-    in_parallel(spark, map_ratios, partial(store_scorecard, run), *points)
+    in_parallel(spark, partial(clean, ARREST), partial(land, CRIME))
+    in_parallel(spark, partial(clean, CRIME), partial(map_points, ARREST))
+    in_parallel(spark, map_ratios, partial(store_scorecard, run), partial(map_points, CRIME))
     return run.publish(DATASETS)
 
 
-def new_run_name() -> str:
-    """A unique name that sorts by time."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+class _Download:
+    """A CSV download with a checked header. Its `name` changes whenever its files or style do."""
 
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed, era: str, style: CsvStyle):
+        self.feed = feed
+        stem = f"{feed.name}_{era}"
+        self._lines = read_csv_download(spark, f"{folder}/{stem}.csv", feed, style)
+        stamps = repr((Folder(spark, folder).stamps(f"{stem}.csv"), style, feed.raw))
+        self.name = f"{stem}-{hashlib.sha256(stamps.encode()).hexdigest()[:16]}"
 
-def _open_downloads(spark: SparkSession, input_dir: str, style: CsvStyle) -> dict[Feed, DataFrame]:
+    def land(self, output_dir: str) -> DataFrame:
+        """The parsed lines, which all runs in `output_dir` share."""
+        landing = Run(self._lines.sparkSession, f"{output_dir}/landed", self.name)
+        return landing.stage("lines", lambda: self._lines)
+
+
+def _open_downloads(spark: SparkSession, input_dir: str, style: CsvStyle) -> list[_Download]:
     folder = Folder(spark, input_dir)
-    files = {feed: [f"{feed.name}_{era}.csv" for era in ERAS] for feed in FEEDS}
-    missing = [name for names in files.values() for name in names if not folder.has(name)]
+    parts = {f"{feed.name}_{era}.csv": (feed, era) for feed in FEEDS for era in ERAS}
+    missing = [name for name in parts if not folder.has(name)]
     if missing:
         raise FileNotFoundError(f"{folder.path} lacks {', '.join(missing)}")
-
-    def open_feed(feed: Feed) -> DataFrame:
-        paths = (f"{folder.path}/{name}" for name in files[feed])
-        return union_all(read_csv_download(spark, path, feed, style) for path in paths)
-
-    return dict(zip(FEEDS, in_parallel(spark, *(partial(open_feed, feed) for feed in FEEDS))))
-
-
-def _rejects(download: DataFrame, feed: Feed) -> DataFrame:
-    malformed = malformed_lines(download).selectExpr("*", "'malformed' AS reason")
-    return union_all([malformed, quarantine(sound_lines(download), feed)])
+    return in_parallel(
+        spark, *(partial(_Download, spark, folder.path, *part, style) for part in parts.values())
+    )
 
 
-def store_table(run: Run, feed: Feed, raw: DataFrame) -> DataFrame:
-    """The stage of a curated table, which counts as finished only if its written key holds."""
+def store_feed(run: Run, feed: Feed, raw: DataFrame, *malformed: DataFrame) -> None:
+    """The stages of a feed's rejects and of its table, which counts only if its key holds."""
+    curated, rejected = f"curated_{feed.name}", f"rejected_{feed.name}"
+    if run.has_finished(curated, rejected):
+        return
+    unread = [lines.selectExpr("*", "'malformed' AS reason") for lines in malformed]
+    with curation(raw, feed, run.read("curated_arrest") if feed is CRIME else None) as result:
+        has_key = partial(require_primary_key, key=feed.key)
+        in_parallel(
+            run.spark,
+            partial(run.stage, curated, lambda: result.table, has_key),
+            partial(run.stage, rejected, lambda: union_all([*unread, result.quarantine])),
+        )
 
-    def build() -> DataFrame:
-        rows = curate(raw, feed)
-        return flag_arrested(rows, run.read("curated_arrest")) if feed is CRIME else rows
 
-    return run.stage(f"curated_{feed.name}", build, partial(require_primary_key, key=feed.key))
+def _require_mostly_sound(run: Run, feed: Feed, max_faulty_share: float) -> None:
+    kept, rejected = run.read(f"curated_{feed.name}").count(), run.read(f"rejected_{feed.name}")
+    # A filter that leaves nothing has met misread columns rather than people of unknown age or sex.
+    faulty = (rejected.where("reason <> 'invalid_person'") if kept else rejected).count()
+    if faulty > max_faulty_share * (kept + faulty):
+        raise CurationError(
+            f"{faulty} of {kept + faulty} {feed.name} rows are unreadable or repeated, over"
+            f" {max_faulty_share:.0%}; see the stage rejected_{feed.name} of run {run.name}"
+        )
 
 
 def store_scorecard(run: Run, check: Check | None = None) -> DataFrame:
@@ -152,44 +171,3 @@ def describe_snapshot(snapshot: Snapshot) -> DataFrame:
         )
 
     return union_all(map(describe, snapshot.datasets))
-
-
-class _DrillStop(Exception):
-    """Ends the first attempt of the restart drill."""
-
-
-def _stop(_written: DataFrame) -> None:
-    raise _DrillStop
-
-
-def monthly_rebuild_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a run inside its third stage, resume it, and report on each stage.
-
-    The stop comes at the worst moment, after the scorecard is written but before it counts as
-    finished. The result says which attempt finished a stage, how many began it, and how many rows
-    were published.
-    """
-    root = scratch_folder(spark, "restart-drill")
-    crimes, arrests = read_feeds(spark, data_dir)
-
-    def attempt(after_scorecard: Check | None = None) -> Run:
-        run = Run(spark, root, "drill")
-        store_table(run, ARREST, arrests)
-        store_table(run, CRIME, crimes)
-        store_scorecard(run, after_scorecard)
-        store_ratio_layer(run)
-        run.publish(["curated_arrest", "curated_crime", "neighborhood_safety", "ratio_surface"])
-        return run
-
-    with suppress(_DrillStop):
-        attempt(_stop)
-    resumed = attempt()
-
-    record = aggregate(
-        resumed.history(),
-        ["stage"],
-        "max(attempt) FILTER (WHERE event = 'finished') AS finished_in",
-        "int(count_if(event = 'started')) AS times_started",
-    )
-    sizes = describe_snapshot(live_snapshot(spark, root))
-    return record.join(sizes.selectExpr("dataset AS stage", "row_count"), "stage")

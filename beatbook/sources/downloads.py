@@ -6,11 +6,14 @@ A data folder holds `<feed>_<part>.parquet`, each a file or a folder of files. T
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS, Feed, ddl
+from beatbook.operators.conform import require_width, stack_eras
 from beatbook.operators.grouping import union_all
 from beatbook.parallel import in_parallel
 from beatbook.sources.csv_files import (
@@ -59,9 +62,28 @@ def land_downloads(
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed, *parts: str) -> DataFrame:
-    """The raw rows of the named parts, by default both eras, as one scan with a declared schema."""
+    """The raw rows of the named parts, by default both eras, with their columns taken by position.
+
+    A part of another width raises `LayoutError`, as does one whose files differ in their names.
+    Parts with the same names share one scan.
+    """
     paths = [_path(data_dir, feed, part) for part in parts or ERAS]
-    return spark.read.schema(ddl(feed.raw)).parquet(*paths)
+    layouts = in_parallel(spark, *(partial(_stored_names, spark, path) for path in paths))
+    alike = defaultdict(list)
+    for path, names in zip(paths, layouts):
+        require_width(len(names), feed)
+        alike[names].append(path)
+    declared = StructType.fromDDL(ddl(feed.raw))
+
+    def scan(names: tuple[str, ...]) -> DataFrame:
+        fields = [StructField(name, field.dataType) for name, field in zip(names, declared)]
+        return spark.read.schema(StructType(fields)).parquet(*alike[names])
+
+    return stack_eras(feed, *map(scan, alike))
+
+
+def _stored_names(spark: SparkSession, path: str) -> tuple[str, ...]:
+    return tuple(spark.read.parquet(path, mergeSchema=True).columns)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -76,11 +98,6 @@ def read_by_era(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     )
 
 
-def read_as_delivered(spark: SparkSession, data_dir: str, feed: Feed) -> list[DataFrame]:
-    """Both eras with the columns that their files really have, for loads that check the layout."""
-    return [spark.read.parquet(_path(data_dir, feed, era)) for era in ERAS]
-
-
 def read_updates(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Every delivery of a new or revised report, with its `update_id` and `received_at`."""
     return spark.read.schema(ddl(feed.update_columns)).parquet(_path(data_dir, feed, "updates"))

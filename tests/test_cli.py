@@ -9,6 +9,7 @@ import pytest
 from beatbook.catalog import entry_points
 from beatbook.cli import main
 from beatbook.feeds import CRIME
+from beatbook.sources.snapshots import live_snapshot
 from beatbook.sources.tables import Table
 from tests.compare import rows_of
 from tests.rows import crime, update, write_csv, write_parquet
@@ -55,6 +56,15 @@ def test_rebuild_then_export_the_maps(downloads, tmp_path):
     assert features.count('"datetime_occ":"2021-03-01T12:00') == 2
 
 
+def test_an_unreadable_download_leaves_the_live_snapshot(spark, downloads, tmp_path, capsys):
+    assert beatbook("rebuild", downloads, tmp_path, "--database", "live") == 0
+    write_csv(downloads / "crime_current.csv", CRIME, [crime(2, date_occ="03/01/2021")])
+    assert beatbook("rebuild", downloads, tmp_path, "--database", "live") == 1
+    assert "1 of 2 crime rows are unreadable" in capsys.readouterr().err
+    assert live_snapshot(spark, tmp_path).read("curated_crime").count() == 2
+    assert spark.table("live.curated_crime").count() == 2
+
+
 def test_a_stream_works_through_its_inbox(spark, tmp_path):
     rows = [update(1, "2025-01-01", crime(7))]
     write_parquet(tmp_path / "inbox" / "1.parquet", CRIME.update_columns, rows)

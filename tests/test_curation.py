@@ -8,7 +8,7 @@ import pytest
 
 from beatbook.errors import CurationError
 from beatbook.feeds import ARREST, CRIME, FEEDS
-from beatbook.plans.curation.tables import curate, flag_arrested, quarantine, store_curated
+from beatbook.plans.curation.tables import curate, curation, flag_arrested, store_curated
 from beatbook.plans.maps.ratios import map_markers, ratio_layer
 from beatbook.plans.scorecards.areas import area_scorecard, neighborhood_safety
 from beatbook.sources.downloads import read_feed
@@ -92,7 +92,10 @@ def test_each_row_is_left_out_for_the_first_reason_that_applies(spark):
     rows += [crime(4, time_occ="0930"), crime(4, time_occ="0930"), crime(4, time_occ="930")]
     raw = frame(spark, CRIME.raw, rows)
     assert rows_of(curate(raw, CRIME), "dr_no") == [(1,), (2,), (3,)]
-    assert rows_of(quarantine(raw, CRIME).groupBy("dr_no", "reason").count()) == [
+    with curation(raw, CRIME) as (table, quarantine):
+        assert rows_of(table) == rows_of(curate(raw, CRIME))
+        reasons = rows_of(quarantine.groupBy("dr_no", "reason").count())
+    assert reasons == [
         (None, "copy", 1),
         (None, "null_key", 1),
         (1, "invalid_person", 1),

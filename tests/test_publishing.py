@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -50,7 +51,7 @@ def test_a_stopped_rebuild_resumes_and_a_new_one_replaces_it(
     assert live_snapshot(spark, tmp_path) is None
 
     may = monthly.rebuild(spark, downloads, tmp_path, "may")
-    record = Run(spark, tmp_path, "may")
+    record = Run(spark, tmp_path, "may", may.datasets["curated_crime"]["inputs"])
     assert rows_of(record.history().where("attempt = 2"), "stage") == [("ratio_hotspots",)] * 2
     assert rows_of(record.read("rejected_crime"), "dr_no", "reason", "malformed_line") == [
         (3, "invalid_person", None),
@@ -63,6 +64,16 @@ def test_a_stopped_rebuild_resumes_and_a_new_one_replaces_it(
     assert rows_of(may.read("curated_crime"), "dr_no") == [(1,), (2,)]
 
 
+def test_a_changed_download_is_rebuilt_under_the_same_names(spark, downloads, tmp_path):
+    for crimes in ([crime(2)], [crime(2), crime(3)]):
+        write_csv(downloads / "crime_current.csv", CRIME, crimes)
+        monthly.rebuild(spark, downloads, tmp_path, "may").create_views("city")
+        assert spark.sql("SELECT dr_no FROM city.curated_crime").count() == 1 + len(crimes)
+    landings = tmp_path.glob("landed/runs/*/lines/*")
+    parsed = Counter(path.parts[-3].split("-")[0] for path in landings)
+    assert parsed == Counter(crime_archive=1, crime_current=2, arrest_archive=1, arrest_current=1)
+
+
 def test_a_strict_rebuild_publishes_nothing_after_a_fault(spark, downloads, tmp_path):
     write_csv(downloads / "arrest_current.csv", ARREST, [arrest(1)])
     with pytest.raises(CurationError, match="copy"):
@@ -71,8 +82,8 @@ def test_a_strict_rebuild_publishes_nothing_after_a_fault(spark, downloads, tmp_
 
 
 def test_a_strict_attempt_also_judges_what_a_lenient_one_set_aside(spark, downloads, tmp_path):
-    rejected = frame(spark, ARREST.raw, [arrest(None)]).selectExpr("*", "'null_key' AS reason")
-    Run(spark, tmp_path, "may").stage("rejected_arrest", lambda: rejected)
+    write_csv(downloads / "arrest_current.csv", ARREST, [arrest(None)])
+    monthly.rebuild(spark, downloads, tmp_path, "may")
     with pytest.raises(CurationError, match="null_key"):
         monthly.rebuild(spark, downloads, tmp_path, "may", strict=True)
 
