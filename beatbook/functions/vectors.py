@@ -1,11 +1,8 @@
-"""Distances from a row's point, an array of numbers, to a few fixed centres."""
+"""Arrays of numbers as constants in a plan."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-
-Centres = Sequence[Sequence[float]]
 
 
 def constant(values: list, kind: str) -> str:
@@ -15,16 +12,3 @@ def constant(values: list, kind: str) -> str:
     changes the values compiles its plan once.
     """
     return f"from_json('{json.dumps(values)}', '{kind}')"
-
-
-def squared_distances(point: str, centres: Centres) -> str:
-    """The squared Euclidean distance from `point` to each centre, as an array."""
-    listed = constant([list(centre) for centre in centres], "array<array<double>>")
-    squares = f"zip_with({point}, centre, (a, b) -> (a - b) * (a - b))"
-    return f"transform({listed}, centre -> reduce({squares}, 0D, (total, term) -> total + term))"
-
-
-def nearest_centre(point: str, centres: Centres) -> str:
-    """The index of the centre nearest to `point`; the first of them if several are."""
-    ranked = f"transform({squared_distances(point, centres)}, (d, i) -> struct(d, i AS index))"
-    return f"array_min({ranked}).index"

@@ -7,19 +7,20 @@ combination of traits first, so the optimiser's passes cost the same for any num
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.errors import DataError
 from beatbook.operators.grouping import aggregate, column_values
-from beatbook.operators.joins import lookup
+from beatbook.operators.joins import salted_lookup
 from beatbook.parallel import in_parallel
 from beatbook.plans.events import arrest_events, crime_events, with_arrest_flag
 from beatbook.plans.trends.durations import REPORTING_DELAY
-from beatbook.sources.scratch import cached, materialize_measured, scratch_folder
-from beatbook.sources.tables import Table
+from beatbook.sources.scratch import materialize_measured, scratch_folder
+from beatbook.sources.snapshots import Run
 
 TRAITS = {
     "offence": "crm_cd",
@@ -37,13 +38,6 @@ _TRAIT_LIST = "array({}) AS traits".format(
 # overall rate and fades as reports accumulate.
 _PRIOR_PRECISION = 4.0
 
-# Spark scales the penalty by the summed variance of the outcomes: 0.16 each if a fifth are cleared.
-_OUTCOME_VARIANCE = 0.16
-
-# A Newton step solves one equation per trait value. Any beyond the commonest this many, far more
-# than the code lists hold, are treated like values that were never seen.
-_MAX_COEFFICIENTS = 2000
-
 
 def count_cases(flagged: DataFrame) -> DataFrame:
     """The number `n` of flagged crime events for each combination of traits and outcome."""
@@ -51,27 +45,25 @@ def count_cases(flagged: DataFrame) -> DataFrame:
 
 
 def train(cases: DataFrame, reports: int) -> PipelineModel:
-    """Fit the model to `count_cases` that stand for `reports` rows in all.
-
-    Reweighted least squares converges in a handful of passes, where a gradient search takes dozens.
-    """
-    encoding = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_COEFFICIENTS)
-    regression = GeneralizedLinearRegression(
+    """Fit a coefficient per trait value to `count_cases` that stand for `reports` rows in all."""
+    encoding = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1)
+    regression = LogisticRegression(
         family="binomial",
         weightCol="n",
-        predictionCol="probability",
-        regParam=_PRIOR_PRECISION / (reports * _OUTCOME_VARIANCE),
-        tol=0.01,
+        regParam=_PRIOR_PRECISION / reports,
+        standardization=False,
+        tol=1e-5,
+        rawPredictionCol="",
+        predictionCol="",
     )
-    encoder = encoding.fit(cases)
-    labelled = encoder.transform(cases).selectExpr("features", "n", "int(was_arrested) AS label")
-    with cached(labelled):
-        return PipelineModel([encoder, regression.fit(labelled)])
+    labelled = cases.selectExpr("traits", "n", "int(was_arrested) AS label")
+    return Pipeline(stages=[encoding, regression]).fit(labelled)
 
 
 def score(model: PipelineModel, crimes: DataFrame) -> DataFrame:
     """Add the `probability` of clearance to crime events. Unseen codes have no effect on it."""
-    return model.transform(crimes.selectExpr("*", _TRAIT_LIST)).drop("traits", "features")
+    scored = model.transform(crimes.selectExpr("*", _TRAIT_LIST)).drop("traits", "features")
+    return scored.withColumn("probability", vector_to_array(scored["probability"])[1])
 
 
 def with_baseline(crimes: DataFrame, cases: DataFrame) -> DataFrame:
@@ -79,7 +71,7 @@ def with_baseline(crimes: DataFrame, cases: DataFrame) -> DataFrame:
     share = "sum(if(was_arrested, n, 0)) / sum(n)"
     by_offence = aggregate(cases.where("crm_cd IS NOT NULL"), ["crm_cd"], f"{share} AS own_share")
     return (
-        lookup(crimes, by_offence, ["crm_cd"])
+        salted_lookup(crimes, by_offence, ["crm_cd"])
         .withColumn("overall", aggregate(cases, [], share).scalar())
         .selectExpr("* EXCEPT (own_share, overall)", "coalesce(own_share, overall) AS baseline")
     )
@@ -110,21 +102,22 @@ def measure_quality(scores: DataFrame) -> DataFrame:
 def train_and_score(training: DataFrame, current: DataFrame, folder: str) -> DataFrame:
     """Learn from one set of flagged crime events and return the scores of another.
 
-    The new `folder` receives the Spark ML `model` and the tables `scores` and `quality`.
+    The Spark ML `model` and the tables `scores` and `quality` are published in `folder` as one
+    snapshot, which replaces that of any earlier training.
     """
-    spark = training.sparkSession
     cases, totals = materialize_measured(count_cases(training), "sum(n) AS reports")
     if not totals["reports"]:
         raise DataError("there are no valid crimes to learn clearance from")
     model = train(cases, totals["reports"])
+    run = Run(training.sparkSession, folder)
 
-    def store_scores() -> DataFrame:
+    def store_scores() -> None:
         scored = score(model, current).selectExpr("dr_no", "crm_cd", "was_arrested", "probability")
-        scores = Table(spark, f"{folder}/scores").replace(scored)
-        Table(spark, f"{folder}/quality").replace(measure_quality(with_baseline(scores, cases)))
-        return scores
+        scores = run.stage("scores", lambda: scored)
+        run.stage("quality", lambda: measure_quality(with_baseline(scores, cases)))
 
-    return in_parallel(spark, store_scores, lambda: model.save(f"{folder}/model"))[0]
+    in_parallel(run.spark, store_scores, lambda: run.save("model", model.save))
+    return run.publish(["scores", "quality", "model"]).read("scores")
 
 
 def clearance_model(spark: SparkSession, data_dir: str) -> DataFrame:

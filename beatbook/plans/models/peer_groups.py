@@ -6,122 +6,92 @@ from the data alone and sums integers, so the same rows always give the same, no
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatbook.errors import DataError
-from beatbook.functions.vectors import constant, nearest_centre, squared_distances
 from beatbook.operators.grouping import aggregate
+from beatbook.operators.joins import lookup, with_group_totals
 from beatbook.plans.events import crime_events
 from beatbook.sources.scratch import materialize
 
-# Every task holds the centres, with one number per offence code. Real codes have four digits.
-MAX_OFFENCE_CODES = 100_000
-
-_START_CANDIDATES = 200
+_DISTRICT = ["rpt_dist_no"]
 
 
 def group_districts(
-    crimes: DataFrame, groups: int = 5, tolerance: float = 0.002, max_iterations: int = 100
+    crimes: DataFrame, groups: int = 5, tolerance: float = 0.01, max_passes: int = 100
 ) -> DataFrame:
     """Each district's `peer_group` and the `distance` of its offence shares from the group's.
 
-    Groups are numbered in the order of their smallest district. The search ends once districts
-    with at most `tolerance` of the crimes are nearer to another group's centre than to their own.
+    All districts start in one group. While a group is empty, the district that is served worst,
+    weighted by its crimes, founds it. The search ends once districts with at most `tolerance` of
+    the crimes are nearer to another group's centre than to their own, and raises if `max_passes` do
+    not get there. Groups are numbered in the order of their smallest district.
     """
-    districts = _profiles(crimes)
-    centres = _start(districts, groups)
-    grouping = means = centres
-    for iteration in range(max_iterations if len(centres) else 0):
-        totals, moved = _group_totals(districts, centres, grouping)
-        if iteration and centres is means and moved <= tolerance * totals.sum():
-            break
-        sizes = totals.sum(axis=1, keepdims=True)
-        if sizes.all():
-            grouping, means = centres, totals / sizes
-            centres = means
-        else:
-            centres = centres.copy()
-            centres[sizes.argmin()] = _farthest(districts, centres)
-
-    members = districts.selectExpr("*", f"{nearest_centre('profile', grouping)} AS centre")
-    founders = aggregate(members, ["centre"], "min(rpt_dist_no) AS founder").collect()
-    order = [row.centre for row in sorted(founders, key=lambda row: row.founder)]
-    return members.selectExpr(
-        "rpt_dist_no",
-        "crimes",
-        f"int(array_position({constant(order, 'array<int>')}, centre)) AS peer_group",
-        f"sqrt({squared_distances('profile', means)}[centre]) AS distance",
-    )
-
-
-def _profiles(crimes: DataFrame) -> DataFrame:
-    """Per district: its `crimes`, and its `counts` and `profile` of shares by offence code."""
-    counts = materialize(
+    coded = crimes.where("rpt_dist_no IS NOT NULL AND crm_cd IS NOT NULL")
+    counts = materialize(aggregate(coded, [*_DISTRICT, "crm_cd"], "count(*) AS n"))
+    members = counts.selectExpr(*_DISTRICT, "0 AS centre").distinct()
+    for _ in range(max_passes):
+        districts = _with_distances(counts, members, groups)
+        state = aggregate(
+            districts,
+            [],
+            "sum(if(nearest = centre, 0, crimes)) / sum(crimes) AS moving",
+            "count(DISTINCT centre) AS filled",
+            "collect_set(nearest) AS wanted",
+            "max(apart[centre]) AS widest",
+            "max(struct(crimes * array_min(apart), rpt_dist_no)).rpt_dist_no AS worst",
+        ).first()
+        if not state.moving and not state.widest:
+            return _numbered(districts)
+        if state.filled == groups and state.moving <= tolerance:
+            return _numbered(districts)
+        empty = min(set(range(groups)) - set(state.wanted), default="nearest")
+        founds = f"rpt_dist_no = {state.worst} AND array_min(apart) > 0"
+        members = districts.selectExpr(*_DISTRICT, f"if({founds}, {empty}, nearest) AS centre")
+    raise DataError(f"the peer groups have not settled after {max_passes} passes")
+
+
+def _with_distances(counts: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+    """Per district: its `centre`, the squared distances `apart` from all, and the `nearest`.
+
+    Profiles and centres stay rows per offence code, however many codes there are. Distances are
+    made from exact sums of products, so they do not depend on the order of the rows.
+    """
+    assigned = lookup(counts, members, _DISTRICT).selectExpr("*", "cast(n AS decimal(18)) AS exact")
+    in_group = (f"sum(if(centre = {g}, n, 0)) AS in_{g}" for g in range(groups))
+    products = ", ".join(f"sum(exact * in_{g})" for g in range(groups))
+    districts = materialize(
         aggregate(
-            crimes.where("rpt_dist_no IS NOT NULL AND crm_cd IS NOT NULL"),
-            ["rpt_dist_no", "crm_cd"],
-            "count(*) AS n",
+            with_group_totals(assigned, ["crm_cd"], *in_group),
+            [*_DISTRICT, "centre"],
+            "sum(n) AS crimes",
+            "sum(exact * n) AS squares",
+            f"array({products}) AS products",
         )
     )
-    found = counts.select("crm_cd").distinct().take(MAX_OFFENCE_CODES + 1)
-    codes = sorted(row.crm_cd for row in found)
-    if len(codes) > MAX_OFFENCE_CODES:
-        raise DataError(f"crm_cd has over {MAX_OFFENCE_CODES} values and cannot be a code list")
-    by_code = aggregate(
-        counts,
-        ["rpt_dist_no"],
-        "sum(n) AS crimes",
-        "map_from_entries(collect_list(struct(crm_cd, n))) AS by_code",
+    totals = aggregate(
+        districts, ["centre"], "sum(crimes) AS n", "sum(products[centre]) AS squares"
     )
-    dense = f"transform({constant(codes, 'array<int>')}, code -> coalesce(by_code[code], 0))"
-    return materialize(
-        by_code.selectExpr("rpt_dist_no", "crimes", f"{dense} AS counts").selectExpr(
-            "*", "transform(counts, n -> n / crimes) AS profile"
-        )
+    centres = aggregate(totals, [], "map_from_entries(collect_list((centre, (n, squares))))")
+    distance = """double(squares) / (double(crimes) * crimes)
+        - 2 * (double(product) / (double(crimes) * centres[g].n))
+        + double(centres[g].squares) / (double(centres[g].n) * centres[g].n)"""
+    return (
+        districts.withColumn("centres", centres.scalar())
+        .selectExpr("*", f"transform(products, (product, g) -> abs({distance})) AS apart")
+        .selectExpr("*", "int(array_position(apart, array_min(apart))) - 1 AS nearest")
     )
 
 
-def _start(districts: DataFrame, groups: int) -> np.ndarray:
-    """Pick, among the busiest distinct profiles, the one that lowers the cost most, in turn."""
-    distinct = aggregate(districts, ["profile"], "sum(crimes) AS crimes")
-    busiest = distinct.orderBy(F.desc("crimes"), "profile").take(max(groups, _START_CANDIDATES))
-    profiles = np.array([row.profile for row in busiest])
-    weights = np.array([row.crimes for row in busiest])
-    apart = np.array([((profiles - profile) ** 2).sum(axis=1) for profile in profiles])
-    chosen: list[int] = []
-    nearest = np.full(len(busiest), np.inf)
-    for _ in range(min(groups, len(busiest))):
-        costs = np.minimum(apart, nearest) @ weights
-        costs[chosen] = np.inf
-        chosen.append(int(costs.argmin()))
-        nearest = np.minimum(nearest, apart[chosen[-1]])
-    return profiles[chosen]
-
-
-def _group_totals(
-    districts: DataFrame, centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, int]:
-    """The crimes per nearest centre and code, and how many the `earlier` centres put elsewhere."""
-    assigned = districts.selectExpr(
-        "counts",
-        f"{nearest_centre('profile', centres)} AS centre",
-        f"{nearest_centre('profile', earlier)} AS earlier",
-    ).selectExpr("*", "posexplode(counts) AS (code, n)")
-    sums = aggregate(
-        assigned, ["centre", "code"], "sum(n) AS n", "sum(if(centre = earlier, 0, n)) AS moved"
-    ).collect()
-    totals = np.zeros_like(centres)
-    for row in sums:
-        totals[row.centre, row.code] = row.n
-    return totals, sum(row.moved for row in sums)
-
-
-def _farthest(districts: DataFrame, centres: np.ndarray) -> list[float]:
-    """The profile that is worst served, to restart a group that has lost its members."""
-    worst = f"max(struct(array_min({squared_distances('profile', centres)}), profile)).profile"
-    return aggregate(districts, [], worst).first()[0]
+def _numbered(districts: DataFrame) -> DataFrame:
+    founders = aggregate(districts, ["centre"], "min(rpt_dist_no) AS founder")
+    order = aggregate(founders, [], "sort_array(collect_list((founder, centre))).centre")
+    return districts.withColumn("order", order.scalar()).selectExpr(
+        "rpt_dist_no",
+        "crimes",
+        "int(array_position(order, centre)) AS peer_group",
+        "sqrt(apart[centre]) AS distance",
+    )
 
 
 def district_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

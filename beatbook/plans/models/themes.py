@@ -2,7 +2,7 @@
 
 A report is a short document whose terms are its method codes, its premises and its weapon. Latent
 Dirichlet allocation finds themes, each a distribution over terms, and every report's mix of them.
-The online optimiser takes a fresh random slice in each step, and costs about one pass in all.
+Every step of its variational fit is a pass over all reports.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from beatbook.functions.text import distinct_words
 from beatbook.parallel import in_parallel
 from beatbook.plans.curation.tables import read_curated
 from beatbook.sources.scratch import materialize, scratch_folder
-from beatbook.sources.tables import Table
+from beatbook.sources.snapshots import Run
 
 _TERMS = (
     f"transform({distinct_words('mocodes')}, code -> 'method:' || code)"
@@ -38,12 +38,12 @@ def learn_themes(reports: DataFrame, themes: int, steps: int, seed: int = 1) ->
     telling = reports.where("size(terms) > 0")
     if telling.isEmpty():
         raise DataError("no report has a method code, premises or weapon to learn themes from")
-    encoder = CountVectorizer(inputCol="terms", outputCol="features")
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
     # A small offset lets the first steps move far; the default suits thousands of steps.
     allocation = LDA(
         k=themes,
         maxIter=steps,
-        subsamplingRate=1 / steps,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,
@@ -80,20 +80,22 @@ def mix_themes(model: PipelineModel, reports: DataFrame) -> DataFrame:
     )
 
 
-def store_themes(crimes: DataFrame, folder: str, themes: int = 12, steps: int = 20) -> DataFrame:
+def store_themes(crimes: DataFrame, folder: str, themes: int = 12, steps: int = 12) -> DataFrame:
     """Learn the themes of curated crimes and return each report's mix.
 
-    The new `folder` receives the Spark ML `model` and the tables `themes` and `mixes`.
+    The Spark ML `model` and the tables `themes` and `mixes` are published in `folder` as one
+    snapshot, which replaces that of any earlier training.
     """
-    spark = crimes.sparkSession
     reports = materialize(report_terms(crimes))
     model = learn_themes(reports, themes, steps)
-    return in_parallel(
-        spark,
-        lambda: Table(spark, f"{folder}/mixes").replace(mix_themes(model, reports)),
-        lambda: Table(spark, f"{folder}/themes").replace(describe_themes(model)),
-        lambda: model.save(f"{folder}/model"),
-    )[0]
+    run = Run(crimes.sparkSession, folder)
+    in_parallel(
+        run.spark,
+        lambda: run.stage("mixes", lambda: mix_themes(model, reports)),
+        lambda: run.stage("themes", lambda: describe_themes(model)),
+        lambda: run.save("model", model.save),
+    )
+    return run.publish(["mixes", "themes", "model"]).read("mixes")
 
 
 def mo_themes(spark: SparkSession, data_dir: str) -> DataFrame:

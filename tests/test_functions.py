@@ -143,9 +143,9 @@ def test_literals_survive(evaluate, value):
     assert evaluate(text.literal(value), "n int", [1]) == [value]
 
 
-def test_the_first_of_equally_near_centres_wins(evaluate):
-    sql = vectors.nearest_centre("array(v)", [[4.0], [0.0], [0.0]])
-    assert evaluate(sql, "v double", [-1.0, 2.0, 3.0]) == [1, 0, 0]
+def test_a_constant_array_keeps_every_digit(evaluate):
+    sql = vectors.constant([0.1 + 0.2, -1e-300], "array<double>")
+    assert evaluate(f"{sql}[n]", "n int", [0, 1]) == [0.1 + 0.2, -1e-300]
 
 
 def test_any_text_survives_a_csv_line(evaluate):

@@ -18,6 +18,7 @@ from beatbook.plans.events import arrest_events, crime_events, with_arrest_flag
 from beatbook.plans.models import charge_groups, clearance, forecast, peer_groups, themes, unusual
 from beatbook.plans.places import centres
 from beatbook.sources.downloads import read_feed
+from beatbook.sources.snapshots import live_snapshot
 from beatbook.sources.tables import Table
 from tests.compare import duck_rows, rows_of
 from tests.rows import arrest, crime, event_frame, frame
@@ -42,10 +43,10 @@ def test_clearance_beats_the_offence_baseline_and_reports_so(spark, large_sample
 
     ours, theirs = quality(scores.probability), quality(baseline)
     assert ours[0] > theirs[0] and ours[1] < theirs[1]
-    reported = rows_of(Table(spark, tmp_path / "quality").read())
+    reported = rows_of(live_snapshot(spark, tmp_path).read("quality"))
     assert [row[2:] for row in reported] == [pytest.approx(q, abs=1e-4) for q in (theirs, ours)]
 
-    stored = PipelineModel.load(f"{tmp_path}/model")
+    stored = PipelineModel.load(live_snapshot(spark, tmp_path).folder("model"))
     blinded = now.drop("dr_no", "status", "status_desc", "vict_sex", "vict_descent", "was_arrested")
     again = [chance for (chance,) in rows_of(clearance.score(stored, blinded), "probability")]
     assert again == pytest.approx(sorted(scores.probability))
@@ -65,6 +66,17 @@ def test_clearance_is_unlikely_if_nothing_was_ever_cleared(spark, tmp_path):
     assert scores.where("probability < 0.1").count() == 30
 
 
+def test_retraining_on_thousands_of_codes_replaces_model_and_scores_together(spark, tmp_path):
+    crimes = event_frame(spark, CRIME, [crime(n, crm_cd=n % 2500) for n in range(10_000)])
+    for cleared in (0, 1):
+        flagged = crimes.selectExpr("*", f"crm_cd % 2 = {cleared} AS was_arrested")
+        clearance.train_and_score(flagged, flagged, tmp_path)
+    live = live_snapshot(spark, tmp_path)
+    again = clearance.score(PipelineModel.load(live.folder("model")), crimes)
+    for scores in (live.read("scores"), again):
+        assert set(rows_of(scores, "crm_cd % 2", "round(probability, 1)")) == {(0, 0.4), (1, 0.6)}
+
+
 def test_imputation_beats_the_statute_baseline_and_reports_so(spark, sample, tmp_path):
     archive, current = (read_feed(spark, sample, ARREST, era) for era in ERAS)
     imputed = charge_groups.impute_groups(archive, current, tmp_path)
@@ -152,6 +164,18 @@ def test_districts_lie_nearest_to_their_own_group(request, spark, data):
     assert rows_of(peer_groups.group_districts(reshuffled)) == rows_of(found)
 
 
+def test_many_small_districts_of_another_kind_get_a_group(spark):
+    busy = [(no, [110] * 10 + [120] * 9 + [no]) for no in range(1000, 1250)]
+    small = [(no, [900, 901]) for no in range(2000, 2030)]
+    rows = [crime(0, rpt_dist_no=no, crm_cd=code) for no, codes in busy + small for code in codes]
+    crimes = event_frame(spark, CRIME, rows)
+    found = peer_groups.group_districts(crimes, groups=2)
+    assert set(rows_of(found, "rpt_dist_no div 1000", "peer_group")) == {(1, 1), (2, 2)}
+    with pytest.raises(DataError, match="not settled"):
+        peer_groups.group_districts(crimes, max_passes=1)
+    assert peer_groups.group_districts(crimes.limit(0)).isEmpty()
+
+
 def test_there_are_no_more_groups_than_profiles(spark):
     codes = {3: [110, 120], 2: [110], 1: [110, 110, 120, 120]}
     rows = [crime(0, rpt_dist_no=no, crm_cd=code) for no in codes for code in codes[no]]
@@ -194,7 +218,7 @@ def test_planted_themes_are_found(spark, tmp_path):
     agreement = Counter((number % 3, theme) for number, theme, _ in mixes[1:]).most_common(3)
     assert {theme for (_, theme), _ in agreement} == {1, 2, 3}
     assert sum(reports for _, reports in agreement) > 0.95 * len(rows)
-    leading = Table(spark, tmp_path / "themes").read().where("place = 1")
+    leading = live_snapshot(spark, tmp_path).read("themes").where("place = 1")
     assert set(rows_of(leading, "left(term, 8)", "theme")) == {
         (f"method:{planted}", theme) for (planted, theme), _ in agreement
     }
