@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS, Feed
 from beatbook.operators.grouping import aggregate, aggregate_values, union_all
@@ -48,18 +49,30 @@ _WIDEST = {
 }
 
 
-def profile_columns(rows: DataFrame, by: str) -> DataFrame:
-    """Rows, nulls, exact distinct values, numeric range and text length per `by` and column."""
+def profile_columns(rows: DataFrame, by: str, expected: Sequence[str] = ()) -> DataFrame:
+    """Rows, nulls, exact distinct values, numeric range and text length per `by` and column.
+
+    The `expected` values of `by` are profiled even if no row has them.
+    """
     families: dict[str, list[str]] = {}
     for name, kind in rows.drop(by).dtypes:
         families.setdefault(_WIDEST.get(kind, "string"), []).append(name)
-    return union_all(_profile_family(rows, by, names, kind) for kind, names in families.items())
+    return union_all(
+        _profile_family(rows, by, expected, names, kind) for kind, names in families.items()
+    )
 
 
-def _profile_family(rows: DataFrame, by: str, columns: Sequence[str], kind: str) -> DataFrame:
+def _profile_family(
+    rows: DataFrame, by: str, expected: Sequence[str], columns: Sequence[str], kind: str
+) -> DataFrame:
+    declared = rows.sparkSession.range(1).select(
+        F.explode(F.lit(list(expected))).alias(by),
+        F.explode(F.lit(list(columns))).alias("column_name"),
+        F.lit(0).alias("n"),
+    )
     number, text = ("NULL", "value") if kind == "string" else ("value", "NULL")
     return aggregate(
-        aggregate_values(rows, columns, kind, [by], "count(*) AS n"),
+        union_all([aggregate_values(rows, columns, kind, [by], "count(*) AS n"), declared]),
         [by, "column_name"],
         "sum(n) AS row_count",
         "sum(if(value IS NULL, n, 0)) AS null_count",
@@ -73,7 +86,7 @@ def _profile_family(rows: DataFrame, by: str, columns: Sequence[str], kind: str)
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, exact distinct values, ranges and lengths for every column of the four downloads."""
     return union_all(
-        profile_columns(read_by_era(spark, data_dir, feed), by="era").selectExpr(
+        profile_columns(read_by_era(spark, data_dir, feed), "era", ERAS).selectExpr(
             f"concat('{feed.name}_', era) AS source_table", "* EXCEPT (era)"
         )
         for feed in FEEDS

@@ -66,7 +66,9 @@ def roll_up_districts(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
         COUNT_ARRESTS,
         "count_if(was_arrested) AS cleared",
     )
-    totals = tally.rollup("area_name", "district").agg(
+    # A rollup of no rows has no grand total. One blank row gives the city its row in any case.
+    blank = tally.sparkSession.range(1).selectExpr("0L AS crimes", "0L AS arrests", "0L AS cleared")
+    totals = union_all([tally, blank]).rollup("area_name", "district").agg(
         F.expr("decode(grouping_id(), 0, 'district', 1, 'area', 'city') AS grain"),
         F.expr("sum(crimes) AS crimes"),
         F.expr("sum(cleared) AS cleared"),
@@ -74,7 +76,7 @@ def roll_up_districts(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT crm_cd_desc) AS crime_types"),
         F.expr("count(DISTINCT charge_group_description) AS charge_types"),
     )
-    return totals.selectExpr(
+    return totals.where("grain = 'city' OR crimes + arrests > 0").selectExpr(
         "grain", "* EXCEPT (grain)", "try_divide(100 * cleared, crimes) AS clearance_rate"
     )
 

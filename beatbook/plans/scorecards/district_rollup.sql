@@ -7,4 +7,4 @@ SELECT CASE grouping(area_name, district) WHEN 0 THEN 'district' WHEN 1 THEN 'ar
     count(DISTINCT charge_group_description) AS charge_types,
     100 * count(*) FILTER (cleared) / nullif(crimes, 0) AS clearance_rate
 FROM (SELECT *, coalesce(rpt_dist_no, reporting_district) AS district FROM valid_events)
-GROUP BY ROLLUP (area_name, district) HAVING count(*) > 0
+GROUP BY ROLLUP (area_name, district)

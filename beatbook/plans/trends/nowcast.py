@@ -2,46 +2,68 @@
 
 Recent months always look quiet, because some of their crimes have not been reported yet. Older
 months show by what factor a month's count grows from each month of age to the next, and the product
-of the factors still to come scales a young month up. This is the actuaries' chain ladder.
+of the factors still to come says what share of a young month is missing. That share of the area's
+usual month is added to what has been reported. Actuaries call this the Cape Cod method.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.times import month_number, month_start, readable_date
 from beatbook.operators.grouping import aggregate
 from beatbook.plans.events import crime_events
-from beatbook.sources.scratch import materialize_measured
+from beatbook.sources.scratch import materialize
 
 
-def nowcast(crimes: DataFrame, months: int = 12, horizon: int = 24) -> DataFrame:
-    """The `reported` and the `expected` crimes per area in each of the last `months`.
+def nowcast(
+    crimes: DataFrame, as_of: date | None = None, months: int = 12, horizon: int = 24
+) -> DataFrame:
+    """The `reported` and the `expected` crimes per area in each of the `months` up to `as_of`.
 
-    Only crimes reported within `horizon` calendar months count. `completeness` is the share of
-    them that the city has usually heard of at the month's age. The month of the latest report is
-    taken to be over.
+    Only crimes reported within `horizon` calendar months, and by the end of the month of `as_of`,
+    count. That is by default the last month with a tenth of the usual number of reports, so a few
+    mistyped dates do not move it. `completeness` is the share that the city has usually heard of at
+    a month's age. An area with a crime in any of these months has a row for each.
     """
     dated = crimes.selectExpr("*", f"{readable_date('date_rptd')} AS reported_on").selectExpr(
         "area_name",
         f"{month_number('event_date')} AS month",
         f"{month_number('reported_on')} - {month_number('event_date')} AS lag",
     )
-    counts = aggregate(dated, ["area_name", "month", "lag"], "count(*) AS n")
-    counts, span = materialize_measured(counts, "coalesce(max(month + lag), 0) AS last")
-    aged = counts.where(f"lag BETWEEN 0 AND {horizon}").selectExpr(
-        "*", f"{span['last']} - month AS age"
-    )
-    recent = aggregate(aged.where(f"age < {months}"), ["area_name", "month", "age"], "sum(n) AS n")
-    return recent.join(_completeness(aged, horizon), "age", "left").selectExpr(
-        "area_name",
-        f"{month_start('month')} AS month_start",
-        "n AS reported",
-        "coalesce(share, 1) AS completeness",
-        "n / coalesce(share, 1) AS expected",
+    timely = dated.where(f"lag BETWEEN 0 AND {horizon}")
+    counts = materialize(aggregate(timely, ["area_name", "month", "lag"], "count(*) AS n"))
+    now = month_number(f"DATE '{as_of}'") if as_of else _last_usual_month(counts)
+    aged = counts.where(f"month + lag <= {now}").selectExpr("*", f"{now} - month AS age")
+    recent = aged.where(f"age < {months}").select("area_name", "age", "n")
+    blanks = recent.select("area_name").distinct()
+    blanks = blanks.selectExpr("*", f"explode(sequence(0, {months - 1})) AS age", "0 AS n")
+    reported = aggregate(recent.union(blanks), ["area_name", "age"], "sum(n) AS reported")
+    in_area = "OVER (PARTITION BY area_name)"
+    level = f"sum(reported) {in_area} / sum(completeness) {in_area}"
+    return (
+        reported.join(_completeness(aged, horizon), "age", "left")
+        .selectExpr("*", "coalesce(share, 1) AS completeness")
+        .selectExpr(
+            "area_name",
+            f"{month_start(f'({now} - age)')} AS month_start",
+            "reported",
+            "completeness",
+            f"reported + (1 - completeness) * {level} AS expected",
+        )
     )
 
 
+def _last_usual_month(counts: DataFrame) -> str:
+    """SQL for the last month with a tenth as many reports as the month of the median report."""
+    monthly = aggregate(counts, ["month + lag AS month"], "sum(n) AS n")
+    usual = aggregate(monthly, [], "percentile(n, 0.5, n)").scalar()
+    last = aggregate(monthly.where(10 * monthly["n"] >= usual), [], "max(month)").first()[0]
+    return "int(NULL)" if last is None else str(last)
+
+
 def _completeness(aged: DataFrame, horizon: int) -> DataFrame:
     """The `share` of reports that is in at each `age`, from the months that are older than that."""
     steps = aged.selectExpr("*", f"explode(sequence(lag, least(age, {horizon}))) AS step")
