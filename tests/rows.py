@@ -88,6 +88,14 @@ def write_parquet(path: Path, columns: Mapping[str, str], rows: Iterable[dict])
     pq.write_table(arrow_table(columns, rows), path)
 
 
+def write_downloads(folder: Path, archives: Mapping[Feed, Iterable[dict]]) -> str:
+    """Make a data folder with these archives and empty current downloads."""
+    for feed, rows in archives.items():
+        write_parquet(folder / f"{feed.name}_archive.parquet", feed.raw, rows)
+        write_parquet(folder / f"{feed.name}_current.parquet", feed.raw, [])
+    return str(folder)
+
+
 def csv_line(values: Iterable[object], quoting: int = csv.QUOTE_MINIMAL) -> str:
     """Values as one line of CSV, without its line end."""
     text = io.StringIO()
