@@ -1,8 +1,9 @@
 """Connected components by randomised contraction.
 
-In each pass every node joins the neighbour, itself included, that has the smallest hash. That
-shrinks any graph, long chains too, by a constant factor on average, so the number of passes is
-logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass every node steps twice to the neighbour, itself included, that has the smallest hash,
+and nodes that end in one place merge. That shrinks any graph, long chains too, by a constant factor
+on average, so the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database
+connected component analysis", 2020).
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         "explode(array(a, b)) AS node",
         f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader",
     )
-    return aggregate(offers, ["node"], f"min_by(leader, xxhash64({seed}, leader)) AS leader")
+    chosen = aggregate(offers, ["node"], f"min_by(leader, xxhash64({seed}, leader)) AS neighbour")
+    onward = chosen.toDF("neighbour", "leader")
+    return lookup(chosen, onward, ["neighbour"]).select("node", "leader")
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
