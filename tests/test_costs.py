@@ -6,7 +6,6 @@ import json
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date, timedelta
-from pathlib import Path
 
 import pytest
 
@@ -43,20 +42,25 @@ class Work:
 
 
 @contextmanager
-def watching(spark):
-    def settled_size():
-        spark.range(1).count()
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
-        return log.stat().st_size
-
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    start, work = settled_size(), Work()
-    yield work
-    settled_size()
-    with log.open() as lines:
-        lines.seek(start)
-        for line in lines:
-            work.add(json.loads(line))
+def watching(spark, folder):
+    """Keep an event log in `folder` for one block, which spares all other tests its cost."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Work()
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    for line in (folder / "events").read_text().splitlines():
+        work.add(json.loads(line))
 
 
 @pytest.fixture
@@ -69,7 +73,7 @@ def session(spark):
 def test_curation_reads_and_shuffles_whole_rows_once(session, sample, tmp_path):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     raw, arrests = read_feed(session, sample, CRIME), read_curated(session, sample, ARREST)
-    with watching(session) as work:
+    with watching(session, tmp_path) as work:
         store_curated(raw, CRIME, tmp_path, arrests)
     assert len(work.by_task("number of output rows", "FileScan", "crime_archive", "mocodes")) == 1
     widest, *others = sorted(map(sum, work.by_task("data size", "Exchange")), reverse=True)
@@ -85,7 +89,7 @@ def test_curation_spreads_a_key_that_holds_a_third_of_the_rows(session, tmp_path
         numbers = range(part * 6000, (part + 1) * 6000)
         rows = (crime(n if n % 3 else 0, premis_cd=n % 2 * (n % 999)) for n in numbers)
         write_parquet(tmp_path / "crime_archive.parquet" / f"{part}.parquet", CRIME.raw, rows)
-    with watching(session) as work:
+    with watching(session, tmp_path) as work:
         kept = store_curated(read_feed(session, tmp_path, CRIME, "archive"), CRIME, tmp_path)
     assert kept.count() == 64_000
     assert max(map(max, work.by_task("records read", "Exchange"))) < 20_000
@@ -114,6 +118,6 @@ def test_a_small_late_batch_reads_little_of_a_long_history(session, tmp_path, jo
         job(session, *(str(tmp_path / feed.name) for feed in feeds), str(tmp_path / "job"))
 
     deliver(range(20_000))
-    with watching(session) as work:
+    with watching(session, tmp_path) as work:
         deliver([300, 15_000])
     assert 0 < sum(map(sum, work.by_task("number of output rows", f"job/{history}/"))) < 5000
