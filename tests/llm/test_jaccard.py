@@ -7,10 +7,11 @@ from itertools import combinations
 
 import pytest
 
+from beatbook.catalog import cross_check_sql
 from beatbook.llm import jaccard
 from beatbook.llm.inputs import read_table
 from beatbook.llm.jaccard import drop_near_duplicates, jaccard_components, near_duplicate_groups
-from tests.compare import rows_of
+from tests.compare import assert_same_table, duck, rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -94,6 +95,8 @@ def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_the_sample_matches_brute_force(spark, sample):
+def test_the_sample_matches_brute_force_and_its_sql(spark, sample):
     texts = dict(rows_of(read_table(spark, sample, "documents"), "doc_id", "text"))
-    assert rows_of(near_duplicate_groups(spark, sample)) == brute_force(texts, 3, 90)
+    found = near_duplicate_groups(spark, sample)
+    assert rows_of(found) == brute_force(texts, 3, 90)
+    assert_same_table(found.toArrow(), duck(sample, cross_check_sql("near_duplicate_groups")))
