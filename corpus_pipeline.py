@@ -20,7 +20,7 @@ from beatbook.sources.scratch import materialize
 
 
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs beside the whole `document`, whose columns its results cannot replace."""
+    """An operator's inputs beside the whole `document`, which its results cannot overwrite."""
     return docs.select(F.struct("*").alias("document"), *inputs)
 
 
@@ -36,18 +36,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or outside their language's fertility bands."""
+    """Drop null, too short and repetitive texts, and those outside their language's bands."""
     judged = judge_quality(measure_texts(_wrapped(docs, "text", "lang")).drop("text"))
     return judged.where("kept").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id, once."""
+    """Of documents linked by 80% of their five-word shingles, keep the smallest id, once."""
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each row's tokens in sequences of 4,096; a null or empty text is the end token alone."""
+    """Place each row's tokens in sequences of 4,096; a null or empty text is one end token."""
     return packing_manifest(docs)
 
 
