@@ -97,7 +97,10 @@ def add_text_columns(
 
 
 def map_text_blocks(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    columns: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Turn each block of `rows`, which have a non-null `text`, into any number of new rows."""
     supply_package(rows.sparkSession)
@@ -106,7 +109,7 @@ def map_text_blocks(
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch["text"], BLOCK_BYTES):
+            for block in _blocks(batch["text"], block_bytes):
                 yield _record_batch(compute(batch[block]), schema)
 
     return rows.mapInArrow(in_blocks, kind)

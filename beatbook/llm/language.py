@@ -14,10 +14,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.errors import DataError
-from beatbook.llm.batches import BLOCK_BYTES, add_text_columns, map_text_blocks, whole_text
+from beatbook.llm.batches import BLOCK_BYTES, add_text_columns, map_text_blocks, strings, whole_text
 from beatbook.llm.inputs import in_fold, read_table
 from beatbook.llm.scripts import SCRIPTS, code_points
 from beatbook.llm.words import LetterWords, dictionary, hash_windows, letter_words
@@ -65,13 +66,13 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     names, codes = dictionary(found["lang"].combine_chunks())
     counts = np.zeros((len(names), BUCKETS + len(SCRIPTS)))
     counts[codes, found["feature"].to_numpy()] = found["n"].to_numpy()
-    grams, letters = np.hsplit(counts[np.argsort(names)], [BUCKETS])
+    grams, letters = np.hsplit(counts[pc.sort_indices(names).to_numpy()], [BUCKETS])
 
     shares = grams / grams.sum(axis=1, keepdims=True)
     background = (shares.sum(axis=0) + 1 / BUCKETS) / (len(names) + 1)
     likelihoods = (1 - _SMOOTHING) * shares + _SMOOTHING * background
     candidates = letters >= MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
-    return LanguageModel(sorted(names), np.log(likelihoods).astype(np.float32), candidates)
+    return LanguageModel(sorted(strings(names)), np.log(likelihoods).astype(np.float32), candidates)
 
 
 def _count_features(block: pa.RecordBatch) -> list:
@@ -87,13 +88,13 @@ def _count_features(block: pa.RecordBatch) -> list:
         row[:BUCKETS] = np.bincount(buckets, uses[gram_words], BUCKETS)
         row[BUCKETS:] = np.bincount(words.scripts[own], words.lengths[own], len(SCRIPTS))
     languages, features = np.nonzero(counts)
-    return [pa.array(names).take(languages), features, counts[languages, features]]
+    return [names.take(languages), features, counts[languages, features]]
 
 
-def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket and the word of each character n-gram; spaces mark a word's ends."""
-    points = code_points("".join(f" {word} " for word in words)).astype(np.uint64)
-    owners = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64) + 2)
+    points = code_points("".join(f" {word} " for word in strings(words))).astype(np.uint64)
+    owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)
     buckets, gram_words = [], []
     for length in GRAM_LENGTHS:
         hashes, starts = hash_windows(points, owners, range(length))
@@ -125,7 +126,7 @@ def identify_languages(
 
 def _identify(texts: pa.Array, model: LanguageModel, penalty: int) -> Iterator[tuple]:
     words = letter_words(texts)
-    if not model.languages or not words.distinct:
+    if not model.languages or not len(words.distinct):
         yield from [(UNDETERMINED, 0.0, [])] * len(texts)
         return
     scores = _word_scores(words, model)

@@ -11,8 +11,8 @@ import math
 import os
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cache, partial
+from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beatbook.llm.batches import map_text_blocks, strings, supply_package, whole_text
+from beatbook.llm.batches import BLOCK_BYTES, map_text_blocks, strings, supply_package, whole_text
 from beatbook.llm.inputs import read_table, vocabulary_path
-from beatbook.llm.words import WordEncoder, bounds_of, owners_of, spaced_words
+from beatbook.llm.words import (
+    WordEncoder,
+    bounds_of,
+    expand_ids,
+    owners_of,
+    pack_ids,
+    pack_lists,
+    spaced_words,
+)
 from beatbook.operators.grouping import aggregate
 from beatbook.sources.scratch import materialize_measured
 
@@ -48,23 +56,24 @@ def cut_pieces(
 
     def cut(block: pa.RecordBatch) -> list:
         ids, bounds = _tokenise(block["text"], tokenizer_path, by_word)
-        ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+        ids = np.insert(ids, bounds[1:], end_id)
         sizes = np.diff(bounds) + 1
         firsts = bounds_of(-(-sizes // capacity))
         owners = owners_of(firsts)
         numbers = np.arange(len(owners)) - firsts[owners]
         lengths = np.minimum(capacity, sizes[owners] - numbers * capacity)
-        packed = [part.tobytes() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+        packed = pack_ids(ids, bounds_of(lengths))
         return [block["doc_id"].take(owners), numbers, numbers * capacity, lengths, packed]
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
     columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_text_blocks(texts, cut, columns)
+    return map_text_blocks(texts, cut, columns, BLOCK_BYTES * (4 if by_word else 1))
 
 
 def _tokenise(texts: pa.Array, path: str, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
     if by_word:
-        return _word_encoder(path)(spaced_words(texts))
+        words = spaced_words(texts)
+        return expand_ids(_word_encoder(path)(words.distinct), words)
     each = [np.array(ids, np.int32) for ids in _encode(path, strings(texts))]
     return np.concatenate(each), bounds_of([len(ids) for ids in each])
 
@@ -76,14 +85,14 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def _encode(path: str, texts: list[str]) -> Iterator[list[int]]:
+def _encode(path: str, texts: list[str]) -> list[list[int]]:
     encodings = _tokenizer(path).encode_batch_fast(texts, add_special_tokens=False)
-    return (encoding.ids for encoding in encodings)
+    return [encoding.ids for encoding in encodings]
 
 
 @cache
 def _word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(partial(_encode, path))
+    return WordEncoder(lambda words: pack_lists(_encode(path, words)))
 
 
 def place_pieces(

@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from beatbook.llm.words import WordEncoder, Words, bounds_of, cut_bytes, dictionary
+from beatbook.llm.words import WordEncoder, Words, bounds_of, cut_bytes, dictionary, expand_ids, pack_lists
 
 State = tuple[int, int]
 
@@ -58,7 +58,7 @@ class Lattice:
             self._joined[left, right] = True
         self._stay_apart = lru_cache(2**18)(self._stay_apart)
         self.transfer_matrix = lru_cache(16)(self.transfer_matrix)
-        self._encoder = WordEncoder(lambda runs: map(self._encode_run, runs))
+        self._encoder = WordEncoder(lambda runs: pack_lists(list(map(self._encode_run, runs))))
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the best paths through whole texts, and the bounds of each text among them.
@@ -74,7 +74,7 @@ class Lattice:
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         runs = Words(*dictionary(cut_bytes(content, cuts)), cuts.searchsorted(text_starts))
-        return self._encoder(runs)
+        return expand_ids(self._encoder(runs.distinct), runs)
 
     def chunks(self, text: str, size: int) -> Iterator[Chunk]:
         """The chunks of `size` characters, each with the context that its boundary states need."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +27,10 @@ from beatbook.llm.scripts import NO_LETTER, SCRIPTS, scripts_of
 from beatbook.llm.words import (
     WordEncoder,
     Words,
+    expand_ids,
     hash_windows,
     owners_of,
+    pack_lists,
     run_sums,
     spaced_words,
     tally,
@@ -85,7 +87,7 @@ def measure_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
     def measure(texts: pa.Array) -> list:
         words = spaced_words(texts)
-        lengths = np.fromiter(map(len, words.distinct), np.int64)
+        lengths = pc.utf8_length(words.distinct).to_numpy()
         chars = run_sums(lengths[words.codes], words.bounds)
         return [
             np.diff(words.bounds),
@@ -133,23 +135,29 @@ def _main_scripts(texts: pa.Array) -> list[str]:
 
 class _Vocabularies:
     def __init__(self, piece_path: str, ranks_path: str) -> None:
-        model = SentencePieceProcessor(model_file=piece_path)
+        self._model = model = SentencePieceProcessor(model_file=piece_path)
         self._is_byte = np.array(model.is_byte(list(range(model.vocab_size()))))
-        self._pieces = WordEncoder(partial(model.encode, num_threads=1), capacity=250_000)
         lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        encode = tiktoken.Encoding(
+        self._byte_level = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
-        self._tokens = WordEncoder(
-            lambda words: (encode(f" {word}") for word in words), capacity=250_000
         )
+        self._encoder = WordEncoder(self._encode)
+
+    def _encode(self, words: list[str]) -> pa.Array:
+        """Each word's piece ids, and after them the negated number of its byte-level tokens."""
+        encoded = self._model.encode(words, num_threads=1)
+        for word, ids in zip(words, encoded):
+            ids.append(-len(self._byte_level.encode_ordinary(f" {word}")))
+        return pack_lists(encoded)
 
     def fertility(self, words: Words, chars: np.ndarray) -> list[np.ndarray]:
-        ids, bounds = self._pieces(words)
-        pieces, tokens = np.diff(bounds), np.diff(self._tokens(words)[1])
-        found, times = tally(owners_of(bounds) << 32 | ids)
-        owners = found >> 32
+        entries, bounds = expand_ids(self._encoder(words.distinct), words)
+        found, times = tally(owners_of(bounds) << 32 | entries.view(np.uint32))
+        owners, ids = found >> 32, found.astype(np.int32)
+        tokens = np.bincount(owners, times * np.maximum(-ids, 0), len(chars))
+        owners, ids, times = (values[ids >= 0] for values in (owners, ids, times))
+        pieces = np.bincount(owners, times, len(chars)).astype(np.int64)
         shares = times / pieces[owners]
         entropy = np.bincount(owners, shares * np.log2(1 / shares), len(chars))
         return [
@@ -157,7 +165,7 @@ class _Vocabularies:
             entropy,
             chars / np.maximum(pieces, 1),
             chars / np.maximum(tokens, 1),
-            np.bincount(owners, shares * self._is_byte[found & 0xFFFFFFFF], len(chars)),
+            np.bincount(owners, shares * self._is_byte[ids], len(chars)),
             entropy / np.log2(np.clip(pieces, 2, _ENTROPY_TOKENS)),
         ]
 

@@ -155,7 +155,7 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of every occurrence of a feature."""
     words = letter_words(texts)
     whole = hash_words(words.distinct)[words.codes]
-    stems = hash_words(word[:STEM_LETTERS] for word in words.distinct)[words.codes]
+    stems = hash_words(pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS))[words.codes]
     windows = [hash_windows(whole, words.owners, pattern) for pattern in PATTERNS]
     windows.append(hash_windows(stems, words.owners, (0,)))
     hashes, starts = map(np.concatenate, zip(*windows))

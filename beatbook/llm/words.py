@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,15 +11,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from beatbook.llm.batches import strings
+from beatbook.llm.batches import strings, utf8
 from beatbook.llm.scripts import NO_LETTER, scripts_of
 
+# A tokenizer's result takes a kilobyte or so per word, so it gets this many at a time.
+_NEW_WORDS = 16_384
+
 
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, in reading order."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray  # each word's index in `distinct`
     bounds: np.ndarray  # text i has the words from bounds[i] up to bounds[i + 1]
 
@@ -59,10 +61,10 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
-def dictionary(words: pa.Array) -> tuple[list[str], np.ndarray]:
+def dictionary(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The different words, and each word's index among them."""
     encoded = pc.dictionary_encode(words)
-    return strings(encoded.dictionary), encoded.indices.to_numpy()
+    return encoded.dictionary, encoded.indices.to_numpy()
 
 
 def cut_bytes(content: bytes, cuts: np.ndarray) -> pa.Array:
@@ -93,7 +95,7 @@ def letter_words(texts: pa.Array) -> LetterWords:
     distinct, codes = dictionary(cut_bytes(content, first_bytes[cuts]).filter(is_word))
     bounds = starts.searchsorted(text_starts)
     return LetterWords(
-        distinct=[word.lower() for word in distinct],
+        distinct=pc.utf8_lower(distinct),
         codes=codes,
         bounds=bounds,
         scripts=scripts[starts],
@@ -102,16 +104,18 @@ def letter_words(texts: pa.Array) -> LetterWords:
     )
 
 
-def hash_words(words: Iterable[str]) -> np.ndarray:
+def hash_words(words: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(words)), np.uint64, len(words))
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread unsigned 64-bit values over all bits, one to one, by SplitMix64's finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+def _scramble(values: np.ndarray) -> None:
+    """Spread unsigned 64-bit values over all bits, in place, by SplitMix64's finaliser."""
+    values ^= values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
 
 
 def hash_windows(
@@ -120,30 +124,62 @@ def hash_windows(
     """The hash and the start of each window of values, at ascending `offsets`, within one owner."""
     span = offsets[-1]
     count = max(0, len(values) - span)
-    hashes = np.full(count, span + 1, np.uint64)
+    hashes = np.full(count, xxhash.xxh3_64_intdigest(np.array(offsets, "<i8")), np.uint64)
     for offset in offsets:
-        hashes = scramble(hashes) + values[offset : offset + count]
+        hashes += values[offset : offset + count]
+        _scramble(hashes)
     starts = np.flatnonzero(owners[:count] == owners[span : span + count])
-    return scramble(hashes[starts]), starts
+    return hashes[starts], starts
+
+
+def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of token ids as one binary value, which Arrow can copy in one piece."""
+    buffers = [None, pa.py_buffer(4 * bounds.astype(np.int64)), pa.py_buffer(ids.astype("<i4"))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def pack_lists(lists: Sequence[Sequence[int]]) -> pa.Array:
+    """`pack_ids` for Python lists."""
+    listed = pa.array(lists, pa.large_list(pa.int32()))
+    return pack_ids(listed.values.to_numpy(), listed.offsets.to_numpy())
+
+
+def expand_ids(packed: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """From the `packed` ids of each distinct word: all ids in order, and each text's bounds."""
+    _, offsets, content = packed.take(words.codes).buffers()
+    starts = np.frombuffer(offsets, np.int64, len(words.codes) + 1)
+    return np.frombuffer(content, "<i4", starts[-1] // 4), starts[words.bounds] // 4
 
 
 class WordEncoder:
-    """Tokenises texts word by word, and remembers about `capacity` words."""
+    """Remembers the packed ids that `encode` gives for up to `capacity` words, in some 100 MB."""
 
-    def __init__(
-        self, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 400_000
-    ) -> None:
+    def __init__(self, encode: Callable[[list[str]], pa.Array], capacity: int = 1_500_000) -> None:
         self._encode, self._capacity = encode, capacity
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids in order, and the bounds of each text among them."""
-        known = self._known
-        if len(known) > self._capacity:
-            known.clear()
-        new = [word for word in words.distinct if word not in known]
-        known.update(zip(new, (array("i", ids).tobytes() for ids in self._encode(new))))
-        packed = pa.array([known[word] for word in words.distinct], pa.large_binary())
-        _, offsets, content = packed.take(words.codes).buffers()
-        starts = np.frombuffer(offsets, np.int64, len(words.codes) + 1) // 4
-        return np.frombuffer(content, np.int32, starts[-1]), starts[words.bounds]
+        self._words, self._packed = pa.array([], pa.large_string()), pack_lists([])
+        self._uses = np.zeros(0, np.int32)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each of some different words."""
+        if len(self._uses) > self._capacity or self._packed.nbytes > 64 * self._capacity:
+            self._forget_half()
+        distinct = distinct.cast(pa.large_string())
+        # The remembered words are looked up among the given ones, which makes the smaller table.
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._uses) + np.arange(len(new))
+
+        batches = (new[first : first + _NEW_WORDS] for first in range(0, len(new), _NEW_WORDS))
+        packed = [self._encode(strings(batch)) for batch in batches]
+        self._words = pa.concat_arrays([self._words, new])
+        self._packed = pa.concat_arrays([self._packed, *packed])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        return self._packed.take(places)
+
+    def _forget_half(self) -> None:
+        kept = self._uses.argsort(kind="stable")[(len(self._uses) + 1) // 2 :]
+        self._words, self._packed = self._words.take(kept), self._packed.take(kept)
+        self._uses = (self._uses[kept] + 1) // 2

@@ -10,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from beatbook.llm.batches import add_text_columns, strings
-from beatbook.llm.words import WordEncoder, hash_windows, letter_words, spaced_words
+from beatbook.llm.words import (
+    WordEncoder,
+    expand_ids,
+    hash_windows,
+    letter_words,
+    pack_lists,
+    spaced_words,
+)
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, words_of
 
@@ -18,7 +25,7 @@ TEXTS = st.lists(st.text("ab é\n\t\x0b\x1c\xa0漢", max_size=12), min_size=1, m
 
 
 def listed(words):
-    return [[words.distinct[code] for code in words.codes[a:b]] for a, b in pairwise(words.bounds)]
+    return [strings(words.distinct.take(words.codes[a:b])) for a, b in pairwise(words.bounds)]
 
 
 @settings(deadline=None)
@@ -47,9 +54,10 @@ def test_windows_stay_within_their_text_and_depend_on_order():
 @settings(deadline=None)
 @given(st.lists(TEXTS, max_size=4))
 def test_an_encoder_that_forgets_gives_the_same_ids(blocks):
-    encoder = WordEncoder(lambda words: [list(map(ord, word)) for word in words], capacity=2)
+    encoder = WordEncoder(lambda words: pack_lists([list(map(ord, w)) for w in words]), capacity=2)
     for texts in blocks:
-        ids, bounds = encoder(spaced_words(pa.array(texts)))
+        words = spaced_words(pa.array(texts))
+        ids, bounds = expand_ids(encoder(words.distinct), words)
         found = ["".join(map(chr, ids[a:b])) for a, b in pairwise(bounds)]
         assert found == ["".join(words_of(text)) for text in texts]
 
