@@ -13,17 +13,30 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
-
-from beatbook.llm.words import WordEncoder, Words, bounds_of, cut_bytes, dictionary, expand_ids, pack_lists
+import pyarrow as pa
+
+from beatbook.llm.piece_trie import PieceTrie
+from beatbook.llm.words import (
+    WordEncoder,
+    Words,
+    bounds_of,
+    cut_bytes,
+    dictionary,
+    expand_ids,
+    pack_ids,
+    pack_lists,
+)
 
 State = tuple[int, int]
 
 # A character without a piece scores this much below the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
+# Runs of up to this many characters advance side by side. Longer ones are too few to share steps.
+_SHORT_RUN = 64
 
 
 class Chunk(NamedTuple):
@@ -48,9 +61,10 @@ class Lattice:
         self._ids = {piece: piece_id for piece, (piece_id, _) in pieces.items()}
         self._scores = {piece: score for piece, (_, score) in pieces.items()}
         self._byte_ids, self._merging = byte_ids, merging
+        weights = dict.fromkeys(pieces, 0.0) if merging else self._scores
         # A beginning of a piece that is no piece itself has the weight None.
         self._weights = {piece[:end]: None for piece in pieces for end in range(2, len(piece))}
-        self._weights |= dict.fromkeys(pieces, 0.0) if merging else self._scores
+        self._weights |= weights
         self._unknown = 0.0 if merging else min(self._scores.values()) - _UNKNOWN_PENALTY
         self._joined = np.zeros((256, 256), bool)
         self._joined[:, 0x80:0xC0] = True
@@ -58,7 +72,9 @@ class Lattice:
             self._joined[left, right] = True
         self._stay_apart = lru_cache(2**18)(self._stay_apart)
         self.transfer_matrix = lru_cache(16)(self.transfer_matrix)
-        self._encoder = WordEncoder(lambda runs: pack_lists(list(map(self._encode_run, runs))))
+        self._trie = PieceTrie(weights, self._unknown, self._stay_apart if merging else None)
+        self._node_ids = np.array([self._ids.get(text, -1) for text in self._trie.nodes], np.int32)
+        self._encoder = WordEncoder(self._encode_runs)
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the best paths through whole texts, and the bounds of each text among them.
@@ -165,8 +181,24 @@ class Lattice:
                 ids += [self._byte_ids[byte] for byte in reversed(piece.encode())]
         return ids[::-1]
 
-    def _encode_run(self, run: str) -> list[int]:
-        return self._path_ids(run, (0, 0), len(run), len(run))
+    def _encode_runs(self, runs: list[str]) -> pa.Array:
+        is_long = np.fromiter(map(len, runs), int) > _SHORT_RUN
+        short = self._encode_together(list(compress(runs, ~is_long)))
+        long = [self._path_ids(run, (0, 0), len(run), len(run)) for run in compress(runs, is_long)]
+        places = is_long.argsort(kind="stable").argsort()
+        return pa.concat_arrays([short, pack_lists(long)]).take(places)
+
+    def _encode_together(self, runs: list[str]) -> pa.Array:
+        """The packed ids of each run: one at a piece's last character, or one per fallback byte."""
+        path = self._trie.best_paths(runs)
+        encoded = [run.encode() for run in runs]
+        content = np.frombuffer(b"".join(encoded), np.uint8)
+        is_first = content & 0xC0 != 0x80
+        nodes = path[is_first.cumsum() - 1]
+        ids = self._node_ids[nodes]
+        kept = (nodes >= 0) & (is_first | (ids < 0))
+        ids = np.where(ids[kept] < 0, np.take(self._byte_ids, content[kept]), ids[kept])
+        return pack_ids(ids, bounds_of(kept)[bounds_of(list(map(len, encoded)))])
 
     def _stay_apart(self, previous: str, piece: str) -> bool:
         """Whether merging the characters of both, best and leftmost pair first, gives these two."""

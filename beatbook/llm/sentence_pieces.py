@@ -76,7 +76,7 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
     docs = docs.drop("ids")
     is_giant = F.length(whole_text()) > chunk_chars
     key = spare_name(docs, "key")
-    giants = docs.where(is_giant).withColumn(key, F.unhex(F.sha2("text", 256)))
+    giants = materialize(docs.where(is_giant).withColumn(key, F.unhex(F.sha2("text", 256))))
     texts = giants.select(F.col(key).alias("key"), whole_text())
     scanned = lookup(giants, _scan(texts, model_path, chunk_chars).toDF(key, "ids"), [key])
     return add_text_columns(docs.where(~is_giant), encode, "ids array<int>").union(
