@@ -33,6 +33,9 @@ HASH_BITS = 32
 # least this G statistic. Otherwise the model would learn each example's chance word pairs by heart.
 MIN_SUPPORT = 2
 MIN_EVIDENCE = 8.0
+# A feature must also make up this share of all that the toxic examples can hold, which is two per
+# byte. That bounds the list that is broadcast, however long the examples are.
+MIN_SHARE = 2**-24
 # Each task fits this many examples, and the tasks' weights are averaged.
 TASK_EXAMPLES = 16_000
 
@@ -71,8 +74,10 @@ def fit_toxicity(
         labelled_sample(docs, labels, "toxic", max_examples),
         "count_if(label = 1) AS toxic",
         "count_if(label = 0) AS clean",
+        "coalesce(sum(label * (octet_length(text) + 1L)), 0) AS toxic_bytes",
     )
-    buckets = _admitted_buckets(sample, totals["toxic"], totals["clean"])
+    support = max(MIN_SUPPORT, math.ceil(2 * totals["toxic_bytes"] * MIN_SHARE))
+    buckets = _admitted_buckets(sample, totals["toxic"], totals["clean"], support)
     shared = docs.sparkSession.sparkContext.broadcast(buckets)
     tasks = max(1, math.ceil((totals["toxic"] + totals["clean"]) / TASK_EXAMPLES))
     # The last weight is the bias, a feature that every example has.
@@ -100,8 +105,8 @@ def fit_toxicity(
     return ToxicityModel(buckets[kept], weights[kept], float(weights[-1]))
 
 
-def _admitted_buckets(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
-    """The ascending buckets that pass `MIN_SUPPORT` and `MIN_EVIDENCE`; the sample bounds them."""
+def _admitted_buckets(sample: DataFrame, toxic: int, clean: int, support: int) -> np.ndarray:
+    """The ascending buckets that `support` toxic examples have, and that pass `MIN_EVIDENCE`."""
 
     def count_all(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         owners, buckets = hashed_features(block["text"])
@@ -115,7 +120,7 @@ def _admitted_buckets(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
         found = aggregate(counts, ["id"], "sum(n) AS n").where(f"n >= {minimum}").toArrow()
         return [column.to_numpy() for column in found.sort_by("id").columns]
 
-    buckets, in_toxic = totals(1, count_all, MIN_SUPPORT)
+    buckets, in_toxic = totals(1, count_all, support)
     supported = sample.sparkSession.sparkContext.broadcast(buckets)
     in_clean = np.bincount(*totals(0, count_supported, 1), len(buckets))
     observed = np.array([[in_toxic, toxic - in_toxic], [in_clean, clean - in_clean]])

@@ -16,17 +16,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     """The whole `text`, its hash `key` and the `label` of up to `max_examples` labelled ids.
 
     Ids are drawn by a hash, so the sample is the same in every run. Labels other than 0 and 1,
-    nulls and null ids are ignored; an id with both labels has 1. Copies with one label count once.
+    nulls and null ids are ignored; an id with several labels or texts has the greatest. Copies with
+    one label count once.
     """
     usable = labels.where(f"doc_id IS NOT NULL AND {label} IN (0, 1)")
     verdicts = aggregate(usable, ["doc_id"], f"int(max({label})) AS label")
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return (
-        docs.select("doc_id", whole_text())
-        .join(F.broadcast(chosen), "doc_id")
-        .select(F.xxhash64("text", "label").alias("key"), "text", "label")
-        .distinct()
-    )
+    rows = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
+    examples = aggregate(rows, ["doc_id", "label"], "max(text) AS text")
+    return examples.selectExpr("xxhash64(text, label) AS key", "text", "label").distinct()
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ def scores_of(scored):
 
 
 def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
-    docs = with_ids(spark, zip([1, 1, 2, 3, 4, 5, None], ["a", "a", "a", None, "d", "e", "f"]))
+    docs = with_ids(spark, zip([1, 1, 2, 3, 4, 5, None], ["A", "a", "a", None, "d", "e", "f"]))
     given = [(1, 0), (1, 1), (2, 1), (3, 0), (4, None), (5, 7), (None, 1)]
     labels = labels_of(spark, "toxic", given)
     sample = labelled_sample(with_clashes(docs, "label", "key"), labels, "toxic", 10)
