@@ -128,7 +128,8 @@ def place_pieces(
         F.pmod(draw, F.lit(pools)).cast("int").alias("pool"),
     )
     schema = dealt.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema.toNullable()
-    placed = dealt.repartitionById(pools, "pool").groupBy("pool").applyInArrow(pack, schema)
+    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = dealt.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack, schema)
     return placed.select("row.*", "sequence_id", "offset")
 
 
