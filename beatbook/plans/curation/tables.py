@@ -25,7 +25,7 @@ from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
 from beatbook.operators.conform import curated_columns, has_bad_value
 from beatbook.operators.grouping import aggregate, repeat_rows, union_all
 from beatbook.operators.joins import salted_lookup, with_group_totals
-from beatbook.operators.keys import bad_keys, one_row_per_key, require_primary_key, row_fingerprint
+from beatbook.operators.keys import one_row_per_key, require_primary_key, row_fingerprint
 from beatbook.parallel import in_parallel
 from beatbook.sources.downloads import read_feed
 from beatbook.sources.scratch import cached, materialize, scratch_folder
@@ -89,20 +89,15 @@ def curation(raw: DataFrame, feed: Feed, arrests: DataFrame | None = None) -> It
     compared with each other, after their copies have been counted in the tasks that hold them.
     """
     key, flags = feed.key, [] if arrests is None else ["was_arrested"]
-    known = bad_keys(raw.where(feed.valid), key).selectExpr(key, "true AS contested")
-    if arrests is not None:
-        arrested = arrests.selectExpr(f"{ARREST.key} AS {key}", "true AS was_arrested")
-        facts = (f"max({name}) AS {name}" for name in ("contested", "was_arrested"))
-        known = materialize(aggregate(union_all([known, arrested]), [key], *facts))
     judged = (
-        salted_lookup(raw, known, [key])
+        salted_lookup(raw, _notable_keys(raw, feed, arrests), [key])
         .selectExpr(
             "*",
             f"CASE WHEN NOT {feed.valid} THEN 'invalid_person' WHEN {has_bad_value(feed)}"
             " THEN 'bad_value' WHEN contested THEN 'contested' END AS reason",
         )
-        .withColumns({name: F.col(name).isNotNull() for name in flags})
-        .drop("contested")
+        .fillna(False, "was_arrested")
+        .select(*feed.raw, *flags, "reason")
     )
     with cached(judged):
         contested = judged.where("reason = 'contested'")
@@ -121,6 +116,20 @@ def curation(raw: DataFrame, feed: Feed, arrests: DataFrame | None = None) -> It
         )
 
 
+def _notable_keys(raw: DataFrame, feed: Feed, arrests: DataFrame | None) -> DataFrame:
+    """The stored keys that are `contested`, by being null or repeated, or have `was_arrested`."""
+    uses = raw.where(feed.valid).selectExpr(feed.key, "false AS by_arrest")
+    if arrests is not None:
+        uses = uses.union(arrests.selectExpr(ARREST.key, "true"))
+    keys = aggregate(
+        uses,
+        [feed.key],
+        f"{feed.key} IS NULL OR count_if(NOT by_arrest) > 1 AS contested",
+        "any(by_arrest) AS was_arrested",
+    )
+    return materialize(keys.where("contested OR was_arrested"))
+
+
 def require_no_faults(quarantined: DataFrame) -> None:
     """Raise `CurationError` if any row was set aside, other than by the age and sex filter."""
     faults = aggregate(quarantined.where("reason <> 'invalid_person'"), ["reason"], "count(*) AS n")
