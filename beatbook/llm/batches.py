@@ -85,6 +85,7 @@ def add_text_columns(
         for texts in batches:
             for block in _blocks(texts, block_bytes):
                 yield _record_batch(compute(texts[block]), schema).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     # Spark would copy a deterministic function into a later filter, and so run it twice.
     function = F.arrow_udf(in_blocks, kind).asNondeterministic()
@@ -111,6 +112,7 @@ def map_text_blocks(
         for batch in batches:
             for block in _blocks(batch["text"], block_bytes):
                 yield _record_batch(compute(batch[block]), schema)
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(in_blocks, kind)
 
