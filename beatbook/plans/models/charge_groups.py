@@ -67,10 +67,9 @@ def predict_groups(model: DataFrame, wordings: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("*", f"explode(array('any', {_STATUTE}) || {_WORDS}) AS clue")
     )
+    weighed = salted_lookup(clues, model, ["clue"], how="inner")
     # Whole millionths add up the same in any order, so equal wordings always agree.
-    scores = aggregate(
-        clues.join(model, "clue"), [*_TEXTS, "code"], "sum(bigint(weight * 1e6)) AS score"
-    )
+    scores = aggregate(weighed, [*_TEXTS, "code"], "sum(bigint(weight * 1e6)) AS score")
     return aggregate(scores, _TEXTS, "min(struct(-score, code)).code AS predicted_group")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.feeds import CRIME
 from beatbook.functions.text import distinct_words
 from beatbook.operators.grouping import aggregate, union_all
+from beatbook.operators.joins import salted_lookup
 from beatbook.plans.curation.tables import read_curated
 from beatbook.sources.scratch import materialize, materialize_measured
 
@@ -61,9 +62,9 @@ def _candidates(baskets: DataFrame, frequent: Sequence[DataFrame]) -> DataFrame:
     """The sets in each sorted basket that extend a frequent set by one code at the end."""
     sets = baskets.selectExpr("*", "posexplode(basket) AS (position, codes)")
     for shorter in frequent:
+        extendable = sets.where("position + 1 < size(basket)")
         sets = (
-            sets.where("position + 1 < size(basket)")
-            .join(shorter, "codes", "left_semi")
+            salted_lookup(extendable, shorter, ["codes"], how="left_semi")
             .selectExpr("*", "explode(sequence(position + 1, size(basket) - 1)) AS next")
             .selectExpr("basket", "n", "next AS position", "codes || ' ' || basket[next] AS codes")
         )
