@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
-In each pass every node steps twice to the neighbour, itself included, that has the smallest hash,
-and nodes that end in one place merge. That shrinks any graph, long chains too, by a constant factor
-on average, so the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020).
+In each pass every node steps twice to the neighbour with the smallest hash, and joins the smaller
+of the two that it meets. Stars and cliques merge at once, and any graph, long chains too, shrinks
+by a constant factor on average, so the number of passes is logarithmic (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
@@ -41,13 +41,11 @@ def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader",
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    steps = aggregate(ends, ["node"], f"min_by(other, xxhash64({seed}, other)) AS first")
+    return lookup(steps, steps.toDF("first", "second"), ["first"]).selectExpr(
+        "node", f"if(xxhash64({seed}, first) < xxhash64({seed}, second), first, second) AS leader"
     )
-    chosen = aggregate(offers, ["node"], f"min_by(leader, xxhash64({seed}, leader)) AS neighbour")
-    onward = chosen.toDF("neighbour", "leader")
-    return lookup(chosen, onward, ["neighbour"]).select("node", "leader")
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
