@@ -83,7 +83,7 @@ def add_text_columns(
 
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for block in _blocks(texts, block_bytes):
+            for block in blocks(pc.binary_length(texts), block_bytes):
                 yield _record_batch(compute(texts[block]), schema).to_struct_array()
             pa.default_memory_pool().release_unused()
 
@@ -110,7 +110,7 @@ def map_text_blocks(
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch["text"], block_bytes):
+            for block in blocks(pc.binary_length(batch["text"]), block_bytes):
                 yield _record_batch(compute(batch[block]), schema)
                 pa.default_memory_pool().release_unused()
 
@@ -131,9 +131,10 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(whole_group, kind)
 
 
-def _blocks(texts: pa.Array, block_bytes: int) -> list[slice]:
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // block_bytes
-    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+def blocks(sizes: pa.Array, block_size: int = BLOCK_BYTES) -> list[slice]:
+    """Runs of rows whose `sizes` add up to about `block_size`, or more if one row alone does."""
+    filled = np.cumsum(sizes.to_numpy(), dtype=np.int64) // block_size
+    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(sizes)]
     return [slice(start, end) for start, end in pairwise(edges) if end > start]
 
 

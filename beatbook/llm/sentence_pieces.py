@@ -7,7 +7,10 @@ boundary, and each chunk is then traced back on its own. The ids are those of th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +20,16 @@ from sentencepiece import SentencePieceProcessor
 
 from beatbook.llm.batches import (
     add_text_columns,
+    blocks,
     map_groups,
     map_text_blocks,
-    spare_name,
     strings,
+    supply_package,
     whole_text,
 )
 from beatbook.llm.inputs import read_table, vocabulary_path
 from beatbook.llm.piece_lattice import Chunk, Lattice, boundary_states
+from beatbook.llm.words import bounds_of
 from beatbook.operators.grouping import aggregate
 from beatbook.operators.joins import lookup
 from beatbook.sources.scratch import materialize
@@ -62,26 +67,29 @@ def _normalised(texts: pa.Array, path: str) -> list[str]:
 
 
 def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Add `ids`, the pieces of each whole `text` under a model file that every executor has.
+    """Add `ids`, the pieces of each whole `text`, and `round_trip`, whether they decode to it.
 
+    Every executor must have the model file.
     A text of up to `chunk_chars` is its own only chunk, and is encoded where it is read. The result
     does not depend on `chunk_chars`, except among unigram paths that tie. A null or empty text has
     no ids. No other column is read, so null and repeated ids and rows stay as they are.
     """
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
+    def encode(texts: pa.Array) -> list:
         ids, bounds = load_lattice(model_path).encode(_normalised(texts, model_path))
-        return [pa.ListArray.from_arrays(bounds, ids)]
+        lists = pa.ListArray.from_arrays(bounds, ids)
+        return [lists, list(map(eq, _decoded(lists, model_path), strings(texts)))]
 
-    docs = docs.drop("ids")
+    docs = docs.drop("ids", "round_trip")
     is_giant = F.length(whole_text()) > chunk_chars
-    key = spare_name(docs, "key")
-    giants = materialize(docs.where(is_giant).withColumn(key, F.unhex(F.sha2("text", 256))))
-    texts = giants.select(F.col(key).alias("key"), whole_text())
-    scanned = lookup(giants, _scan(texts, model_path, chunk_chars).toDF(key, "ids"), [key])
-    return add_text_columns(docs.where(~is_giant), encode, "ids array<int>").union(
-        scanned.withColumn("ids", F.coalesce("ids", F.array())).drop(key)
+    giants = materialize(
+        docs.where(is_giant).selectExpr("struct(*) AS row", "unhex(sha2(text, 256)) AS key")
     )
+    texts = giants.select("key", "row.text").select("key", whole_text())
+    scanned = lookup(giants, _scan(texts, model_path, chunk_chars).toDF("key", "ids"), ["key"])
+    checked = decode_pieces(scanned.withColumn("ids", F.coalesce("ids", F.array())), model_path)
+    others = add_text_columns(docs.where(~is_giant), encode, "ids array<int>, round_trip boolean")
+    return others.union(checked.selectExpr("row.*", "ids", "decoded = make_valid_utf8(row.text)"))
 
 
 def _scan(texts: DataFrame, path: str, chunk_chars: int) -> DataFrame:
@@ -122,14 +130,10 @@ def _scan(texts: DataFrame, path: str, chunk_chars: int) -> DataFrame:
     return aggregate(traced, ["key"], "flatten(sort_array(collect_list(struct(number, ids))).ids)")
 
 
-def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add `decoded`, the text of each row's `ids`, with built-in functions alone.
-
-    Null `ids` give null. Null, control and out-of-range ids stand for nothing, and byte pieces that
-    form no character become U+FFFD. As in SentencePiece, a word mark in the text returns as a
-    space.
-    """
-    model = _model(model_path)
+@cache
+def _surfaces(path: str) -> pa.Array:
+    """The UTF-8 that each id stands for, and after the last id an empty entry."""
+    model = _model(path)
 
     def surface(piece_id: int) -> bytes:
         piece = model.id_to_piece(piece_id)
@@ -139,22 +143,40 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
             return model.decode([piece_id]).encode()
         return piece.replace(WORD_MARK, " ").encode()
 
-    # Byte pieces are no valid strings, so all pieces are joined as hexadecimal digits.
-    digits = F.split(F.lit(",".join(surface(n).hex() for n in range(model.vocab_size()))), ",")
-    joined = F.array_join(F.transform("ids", lambda piece_id: F.get(digits, piece_id)), "")
-    if model.normalize("a").startswith(WORD_MARK):
-        joined = F.regexp_replace(joined, f"^{b' '.hex()}", "")
-    return rows.withColumn("decoded", F.make_valid_utf8(F.unhex(joined).cast("string")))
+    return pa.array([*map(surface, range(model.vocab_size())), b""], pa.large_binary())
+
+
+def _decoded(lists: pa.ListArray, path: str) -> list[str]:
+    surfaces = _surfaces(path)
+    nothing = len(surfaces) - 1
+    ids = lists.flatten().fill_null(nothing).to_numpy()
+    _, offsets, content = surfaces.take(np.minimum(ids.view(np.uint32), nothing)).buffers()
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    cuts = np.frombuffer(offsets, np.int64, len(ids) + 1)[bounds].tolist()
+    prefix = " " * _model(path).normalize("a").startswith(WORD_MARK)
+    return [str(content[a:b], "utf-8", "replace").removeprefix(prefix) for a, b in pairwise(cuts)]
+
+
+def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
+    """Add `decoded`, the text of each row's `ids`.
+
+    Null `ids` give null. Null, control and out-of-range ids stand for nothing, and byte pieces that
+    form no character become U+FFFD. As in SentencePiece, a word mark returns as a space.
+    """
+    supply_package(rows.sparkSession)
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for block in blocks(lists.value_lengths().fill_null(0)):
+                yield pa.array(_decoded(lists[block], model_path), pa.string())
+
+    ids = F.col("ids").cast("array<int>")
+    return rows.withColumn("decoded", F.when(ids.isNotNull(), decode(ids)))
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
-    path = vocabulary_path("piece_bpe_32k.model")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, path), path).selectExpr(
-        "doc_id",
-        "ids",
-        "bigint(size(ids)) AS n_tokens",
-        "crc32(decoded) AS decoded_crc32",
-        "decoded = coalesce(text, '') AS round_trip",
-    )
+    encoded = encode_pieces(docs, vocabulary_path("piece_bpe_32k.model"))
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")

@@ -73,7 +73,7 @@ def test_odd_giant_and_repeated_rows_are_encoded_and_restored(spark):
     rows += [(None, giant), (7, giant), (7, giant), (3, "a")]
     docs = with_clashes(with_ids(spark, rows), "ids", "key", "_key", "number")
     found = decode_pieces(encode_pieces(docs, MODEL, chunk_chars=700), MODEL)
-    found = rows_of(found, "doc_id", "decoded", "ids", "_key")
+    found = rows_of(found.where("round_trip"), "doc_id", "decoded", "ids", "_key")
     expected = [(doc_id, text or "", LIBRARY.encode(text or ""), "mine") for doc_id, text in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
