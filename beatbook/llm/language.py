@@ -21,12 +21,12 @@ from beatbook.errors import DataError
 from beatbook.llm.batches import BLOCK_BYTES, add_text_columns, map_text_blocks, strings, whole_text
 from beatbook.llm.inputs import in_fold, read_table
 from beatbook.llm.scripts import SCRIPTS, code_points
-from beatbook.llm.words import LetterWords, dictionary, hash_windows, letter_words
+from beatbook.llm.words import LetterWords, bounds_of, dictionary, letter_words, tally
 from beatbook.operators.grouping import aggregate
 from beatbook.sources.scratch import materialize_measured
 
 UNDETERMINED = "und"
-GRAM_LENGTHS = (1, 2, 3, 4)
+LONGEST_GRAM = 4
 BUCKETS = 2**16
 # With more labels than this the model would pass 128 MB, and `lang` is unlikely to hold languages.
 MAX_LANGUAGES = 512
@@ -42,15 +42,18 @@ _SMOOTHING = 0.01
 _UNIT = 1 / 64
 _RULED_OUT = -(2**24)
 _LANE_WORDS = 128
+_FEATURES = BUCKETS + 1 + len(SCRIPTS)
+# The multiplier of 32-bit Fibonacci hashing.
+_GOLDEN_RATIO = np.uint32(0x9E3779B9)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What `fit_languages` learns. The arrays have a row for each language, in sorted order."""
+    """What `fit_languages` learns. The languages are in sorted order."""
 
     languages: list[str]
-    log_likelihoods: np.ndarray  # by n-gram bucket
-    candidates: np.ndarray  # by script
+    log_likelihoods: np.ndarray  # by n-gram bucket and language
+    candidates: np.ndarray  # by language and script
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
@@ -64,43 +67,52 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
         raise DataError(f"lang has {totals['languages']} values; a model holds {MAX_LANGUAGES}")
     found = stored.toArrow()
     names, codes = dictionary(found["lang"].combine_chunks())
-    counts = np.zeros((len(names), BUCKETS + len(SCRIPTS)))
+    counts = np.zeros((len(names), _FEATURES))
     counts[codes, found["feature"].to_numpy()] = found["n"].to_numpy()
-    grams, letters = np.hsplit(counts[pc.sort_indices(names).to_numpy()], [BUCKETS])
+    grams, _, letters = np.hsplit(counts[pc.sort_indices(names).to_numpy()], [BUCKETS, BUCKETS + 1])
 
     shares = grams / grams.sum(axis=1, keepdims=True)
     background = (shares.sum(axis=0) + 1 / BUCKETS) / (len(names) + 1)
-    likelihoods = (1 - _SMOOTHING) * shares + _SMOOTHING * background
+    log_likelihoods = np.zeros((BUCKETS + 1, len(names)), np.float32)
+    log_likelihoods[:BUCKETS] = np.log((1 - _SMOOTHING) * shares + _SMOOTHING * background).T
     candidates = letters >= MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
-    return LanguageModel(sorted(strings(names)), np.log(likelihoods).astype(np.float32), candidates)
+    return LanguageModel(sorted(strings(names)), log_likelihoods, candidates)
 
 
 def _count_features(block: pa.RecordBatch) -> list:
     """How often each language has each n-gram bucket and, numbered after them, each script."""
     words = letter_words(block["text"])
-    buckets, gram_words = _grams(words.distinct)
     names, codes = dictionary(block["lang"])
-    word_languages = codes[words.owners]
-    counts = np.zeros((len(names), BUCKETS + len(SCRIPTS)))
-    for language, row in enumerate(counts):
-        own = word_languages == language
-        uses = np.bincount(words.codes[own], minlength=len(words.distinct))
-        row[:BUCKETS] = np.bincount(buckets, uses[gram_words], BUCKETS)
-        row[BUCKETS:] = np.bincount(words.scripts[own], words.lengths[own], len(SCRIPTS))
-    languages, features = np.nonzero(counts)
-    return [names.take(languages), features, counts[languages, features]]
-
-
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the word of each character n-gram; spaces mark a word's ends."""
-    points = code_points("".join(f" {word} " for word in strings(words))).astype(np.uint64)
-    owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)
-    buckets, gram_words = [], []
-    for length in GRAM_LENGTHS:
-        hashes, starts = hash_windows(points, owners, range(length))
-        buckets.append(hashes.view(np.int64) & (BUCKETS - 1))
-        gram_words.append(owners[starts])
-    return np.concatenate(buckets), np.concatenate(gram_words)
+    languages = codes.astype(np.int64)[words.owners]
+    size = len(names) * _FEATURES
+    counts = np.zeros(size)
+    counts += np.bincount(languages * _FEATURES + BUCKETS + 1 + words.scripts, words.lengths, size)
+
+    used, uses = tally(languages << 32 | words.codes)
+    buckets, bounds = _grams(words.distinct.take(used & 0xFFFFFFFF))
+    rows, weights = (np.repeat(values, np.diff(bounds)) for values in (used >> 32, uses * 1.0))
+    rows *= _FEATURES
+    for of_one_length in buckets:
+        counts += np.bincount(rows + of_one_length, weights, size)
+    found = np.flatnonzero(counts)
+    return [names.take(found // _FEATURES), found % _FEATURES, counts[found]]
+
+
+def _grams(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length, the bucket of the n-gram at each character; and the bounds of the words.
+
+    Spaces mark a word's ends. An n-gram that would run past them has the spare bucket `BUCKETS`.
+    """
+    bounds = bounds_of(pc.utf8_length(words).to_numpy() + 2)
+    points = code_points(f" {'  '.join(strings(words))}{' ' * LONGEST_GRAM}")
+    hashes, buckets = np.zeros(bounds[-1], np.uint32), []
+    for offset in range(LONGEST_GRAM):
+        hashes ^= hashes >> 15
+        hashes += points[offset : offset + len(hashes)]
+        hashes *= _GOLDEN_RATIO
+        buckets.append(hashes // (2**32 // BUCKETS))
+        buckets[-1][bounds[1:, None] - 1 - np.arange(offset)] = BUCKETS
+    return buckets, bounds
 
 
 def identify_languages(
@@ -150,15 +162,16 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: int) -> Iterator[t
 
 def _word_scores(words: LetterWords, model: LanguageModel) -> np.ndarray:
     """The score of every word in every language, relative to its best candidate."""
-    buckets, gram_words = _grams(words.distinct)
-    sums = np.array([np.bincount(gram_words, row.take(buckets)) for row in model.log_likelihoods])
+    buckets, bounds = _grams(words.distinct)
+    by_character = sum(model.log_likelihoods.take(found, axis=0) for found in buckets)
+    sums = np.array([np.add.reduceat(column, bounds[:-1]) for column in by_character.T])
     scripts = np.zeros(len(words.distinct), np.uint8)
     scripts[words.codes] = words.scripts
     allowed = model.candidates[:, scripts]
     unknown = ~allowed.any(axis=0)
     allowed[:, unknown], sums[:, unknown] = True, 0
     # N-grams of all lengths cover the same letters, so their evidence is averaged.
-    gaps = (sums - np.where(allowed, sums, -np.inf).max(axis=0)) / len(GRAM_LENGTHS)
+    gaps = (sums - np.where(allowed, sums, -np.inf).max(axis=0)) / LONGEST_GRAM
     scores = np.where(allowed, np.rint(np.maximum(gaps, -MAX_WORD_EVIDENCE) / _UNIT), _RULED_OUT)
     return scores.astype(np.int32).take(words.codes, axis=1)
 
