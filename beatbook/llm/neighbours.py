@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.batches import supply_package
 from beatbook.llm.inputs import read_table
-from beatbook.llm.stable_hashing import HashTables, Probing
+from beatbook.llm.stable_hashing import HashTables, Probing, direction_of
 from beatbook.operators.grouping import aggregate
 from beatbook.sources.scratch import materialize, materialize_measured
 
@@ -120,23 +120,29 @@ def _best_in_shard(
         indexed = indexed.sort_by("vec_id")
         ids, vectors = indexed["vec_id"].to_numpy(), _matrix(indexed)
         tables = probing and HashTables(vectors, radius, probing)
+        coarse = (vectors / radius).astype(np.float32)
         for query_id, query in zip(asking["vec_id"].to_numpy(), _matrix(asking)):
             candidates = tables.candidates(query) if tables else np.arange(len(ids))
             candidates = candidates[ids[candidates] != query_id]
             if len(candidates) < k:
                 candidates = np.flatnonzero(ids != query_id)
+            candidates = _contenders(coarse, candidates, query, k)
             # Unlike a matrix product, this sums every row in the same order, so copies tie exactly.
             scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
-            best = _highest(scores, k)
+            best = np.argsort(-scores, kind="stable")[:k]
             found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """The places of the `k` highest scores; of equal ones, the earlier."""
-    lowest = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-    leading = np.flatnonzero(scores >= lowest)
-    return leading[np.argsort(-scores[leading], kind="stable")[:k]]
+def _contenders(
+    coarse: np.ndarray, candidates: np.ndarray, query: np.ndarray, k: int
+) -> np.ndarray:
+    """The candidates that single precision, at its worst, cannot rule out of the best `k`."""
+    if len(candidates) <= k:
+        return candidates
+    scores = coarse.take(candidates, axis=0) @ direction_of(query).astype(np.float32)
+    error = (len(query) + 2) * np.finfo(np.float32).eps
+    return candidates[scores >= np.partition(scores, -k)[-k] - 2 * error]
 
 
 def tune_probing(

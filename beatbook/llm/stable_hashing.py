@@ -49,6 +49,12 @@ def perturbations(hashes: int, probes: int) -> np.ndarray:
     return np.array([np.isin(range(last + 1), borders) for borders in found], float)
 
 
+def direction_of(vector: np.ndarray) -> np.ndarray:
+    """A non-zero vector at length 1, even if its squares would overflow."""
+    scaled = vector / np.abs(vector).max()
+    return scaled / np.linalg.norm(scaled)
+
+
 class HashTables:
     """An index of `vectors`, none of which is longer than `radius`."""
 
@@ -60,7 +66,7 @@ class HashTables:
         self._shifts = random.uniform(size=shape)
         # A bucket's address is a random linear form of its slots. Buckets that share an address
         # only add candidates.
-        self._addresses = 2**17
+        self._addresses = 2**15
         self._steps = random.integers(self._addresses, size=shape)
         self._table_starts = self._addresses * np.arange(probing.tables)
 
@@ -80,8 +86,7 @@ class HashTables:
 
     def candidates(self, query: np.ndarray) -> np.ndarray:
         """The ascending indices of the vectors in any bucket that the non-zero `query` visits."""
-        direction = query / np.abs(query).max()
-        position = self._project(np.append(direction / np.linalg.norm(direction), 0))
+        position = self._project(np.append(direction_of(query), 0))
         slots = np.floor(position)
         distances = np.hstack([position - slots, slots + 1 - position])
         moves = np.take_along_axis(np.hstack([-self._steps, self._steps]), distances.argsort(), 1)
