@@ -25,8 +25,11 @@ from beatbook.sources.scratch import materialize
 
 PART_MESSAGES = 4096
 
-_TAG = "if(role = 'assistant', 'tool_call', 'tool_result')"
-_BLOCK = f"concat('(?s)<', {_TAG}, '>(.*?)(?:</', {_TAG}, '>|\\\\z)')"
+# The blocks in each role's text. One that is never closed runs to the end.
+_BLOCKS = {
+    "assistant": r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)",
+    "tool": r"(?s)<tool_result>(.*?)(?:</tool_result>|\z)",
+}
 _TURN = ("conv_id", "turn", "version")
 _BLOCK_KEY = (*_TURN, "place")
 
@@ -35,8 +38,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per message: `conv_id`, `turn`, `version`, `step`, `message` and its `problems`.
 
     Ordered by the first four, each turn's prose comes first, then its calls in topological order,
-    each followed by its result wherever that was delivered. Calls that need not wait for each other
-    keep their written order. `tools` has the JSON Schema of each tool's arguments.
+    each followed by its result wherever that was delivered. Calls that can start together keep
+    their written order. `tools` has the JSON Schema of each tool's arguments.
 
     Nothing is dropped but exact repeats of a turn. Different turns with one number are told apart
     by `version`, a hash, and null ids and numbers are values like any other. A null role or text is
@@ -58,14 +61,20 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
 def _parsed(turns: DataFrame) -> DataFrame:
     """Each different turn's `prose`, and the text of its tagged `blocks`."""
-    tagged = "role IN ('assistant', 'tool') AND text IS NOT NULL"
+
+    def by_role(function: str) -> str:
+        cases = (f"WHEN '{role}' THEN {function.format(block)}" for role, block in _BLOCKS.items())
+        return f"CASE role {' '.join(cases)} END"
+
+    prose = by_role("regexp_replace(text, r'{}', '')")
+    blocks = by_role("regexp_extract_all(text, r'{}')")
     return (
         turns.select("conv_id", "turn", "role", "text")
         .distinct()
         .selectExpr(
             *("conv_id", "turn", "role", "xxhash64(role, text IS NULL, text) AS version"),
-            f"if({tagged}, regexp_replace(text, {_BLOCK}, ''), text) AS prose",
-            f"if({tagged}, regexp_extract_all(text, {_BLOCK}), array()) AS blocks",
+            f"coalesce({prose}, text) AS prose",
+            f"coalesce({blocks}, array()) AS blocks",
         )
     )
 
@@ -195,13 +204,14 @@ def transcripts(messages: DataFrame, part_messages: int = PART_MESSAGES) -> Data
     """
     messages = materialize(messages)
     sizes = aggregate(messages, ["conv_id", "turn"], "count(*) AS n")
-    sizes = sizes.selectExpr("*", f"ceil(n / {part_messages}) AS parts")
     totals = running_total(sizes, ["conv_id"], "turn", "n", stretch=f"turn div {part_messages}")
-    part = f"(running_total - n) div {part_messages} + pmod(version, parts) AS part"
+    # Few turns lie beyond a first part. Listing only those usually spares the messages a shuffle.
+    beyond = materialize(totals.where(f"running_total > {part_messages}"))
+    part = f"(running_total - n) div {part_messages} + pmod(version, ceil(n / {part_messages}))"
     listed = "array_sort(collect_list(struct(turn, version, step, message))).message"
     return aggregate(
-        lookup(messages, totals, ["conv_id", "turn"]),
-        ["conv_id", part],
+        lookup(messages, beyond, ["conv_id", "turn"]),
+        ["conv_id", f"coalesce({part}, 0) AS part"],
         f"""concat('{{"messages":[', array_join({listed}, ','), ']}}') AS transcript""",
         "count(*) AS n_messages",
         "array_sort(array_distinct(flatten(collect_set(problems)))) AS problems",
