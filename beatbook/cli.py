@@ -15,7 +15,9 @@ from beatbook.catalog import entry_points
 from beatbook.errors import DataError
 from beatbook.feeds import ERAS, FEEDS
 from beatbook.plans.maps.features import MAP_LAYERS, export_layers
+from beatbook.plans.publishing.guard import MAX_UNUSABLE_SHARE
 from beatbook.plans.publishing.monthly import describe_snapshot, rebuild
+from beatbook.plans.publishing.stable_names import register_names, show_at_fixed_paths
 from beatbook.plans.quality.audits import run_audit
 from beatbook.sources.csv_files import CsvStyle
 from beatbook.sources.downloads import land_downloads, read_feed
@@ -82,9 +84,14 @@ def _rebuild(options: Namespace) -> None:
         options.strict,
         _style(options),
         options.max_faulty_share,
+        None if options.no_guard else options.max_unusable_share,
     )
     if options.database:
         snapshot.create_views(options.database)
+    if options.fixed_paths:
+        show_at_fixed_paths(snapshot)
+        if options.database:
+            register_names(snapshot.spark, snapshot.root, options.database)
     describe_snapshot(snapshot).show(truncate=False)
 
 
@@ -157,6 +164,17 @@ def _parser() -> argparse.ArgumentParser:
         metavar="SHARE",
         help="fail if more of a feed is unreadable or repeated (default 0.1; 1 accepts anything)",
     )
+    monthly.add_argument(
+        "--max-unusable-share",
+        type=float,
+        default=MAX_UNUSABLE_SHARE,
+        metavar="SHARE",
+        help="refuse a download if more of it has a bad value or no number (default %(default)s)",
+    )
+    monthly.add_argument("--no-guard", action="store_true", help="judge no download on its own")
+    monthly.add_argument(
+        "--fixed-paths", action="store_true", help="also show the tables in OUTPUT/current"
+    )
     monthly.add_argument("--database", help="a database whose views then show the new datasets")
     land.add_argument("data", help="the data folder to fill")
 

@@ -1,5 +1,7 @@
 """The ways in which a job refuses its input."""
 
+from pyspark.sql import DataFrame
+
 
 class DataError(ValueError):
     """The input cannot be used; nothing that readers can see has changed."""
@@ -13,6 +15,14 @@ class EmptyDownloadError(DataError):
     """A download without rows was offered in place of stored data."""
 
 
+class RefusedDownloadsError(DataError):
+    """Some downloads are empty or largely unreadable. `verdicts` has a row for each one offered."""
+
+    def __init__(self, message: str, verdicts: DataFrame) -> None:
+        super().__init__(message)
+        self.verdicts = verdicts
+
+
 class KeyViolationError(DataError):
     """A key column holds nulls or repeated values."""
 

@@ -7,6 +7,7 @@ was stopped carries on where it was. A download is parsed only if no run has par
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.errors import CurationError
 from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS, Feed
 from beatbook.operators.grouping import union_all
-from beatbook.operators.keys import require_primary_key
+from beatbook.operators.keys import require_primary_key, row_fingerprint
 from beatbook.parallel import in_parallel
 from beatbook.plans.curation.tables import curation, require_no_faults
 from beatbook.plans.maps.points import heat_points
 from beatbook.plans.maps.ratios import map_markers, ratio_layer
+from beatbook.plans.publishing.guard import MAX_UNUSABLE_SHARE, Downloads, require_usable
 from beatbook.plans.scorecards.areas import area_scorecard
 from beatbook.sources.csv_files import (
     PLAIN_CSV,
@@ -31,15 +33,8 @@ from beatbook.sources.files import Folder
 from beatbook.sources.snapshots import Run, Snapshot
 from beatbook.sources.tables import Check
 
-DATASETS = (
-    "curated_arrest",
-    "curated_crime",
-    "neighborhood_safety",
-    "crime_heat_points",
-    "arrest_heat_points",
-    "ratio_surface",
-    "ratio_hotspots",
-)
+TABLES = ("curated_arrest", "curated_crime", "neighborhood_safety")
+DATASETS = (*TABLES, "crime_heat_points", "arrest_heat_points", "ratio_surface", "ratio_hotspots")
 
 
 def rebuild(
@@ -50,6 +45,7 @@ def rebuild(
     strict: bool = False,
     style: CsvStyle = PLAIN_CSV,
     max_faulty_share: float = 1.0,
+    max_unusable_share: float | None = MAX_UNUSABLE_SHARE,
 ) -> Snapshot:
     """Build all datasets from the downloads in `input_dir` and publish them in `output_dir`.
 
@@ -59,18 +55,25 @@ def rebuild(
     `rejected_arrest`. All but those of the age and sex filter are faulty. Nothing is published if
     they exceed `max_faulty_share` of a feed's remaining rows or, with `strict`, if there are any.
 
-    Give the `run_name` of a stopped run to resume it. It starts over if a download or the `style`
-    has changed since.
+    Before that, `require_usable` refuses the run if any download is empty or has more than
+    `max_unusable_share` of unusable rows. None turns that guard off.
+
+    Give the `run_name` of a stopped run to resume it. It starts over if a download, the `style` or
+    the guard's limit has changed since.
     """
     downloads = _open_downloads(spark, input_dir, style)
-    run = Run(spark, output_dir, run_name, inputs=" ".join(found.name for found in downloads))
+    inputs = " ".join([*(found.name for found in downloads), str(max_unusable_share)])
+    run = Run(spark, output_dir, run_name, inputs)
 
-    def land(feed: Feed) -> DataFrame:
+    def land(feed: Feed) -> dict[str, DataFrame]:
         eras = (partial(found.land, output_dir) for found in downloads if found.feed is feed)
-        return union_all(in_parallel(spark, *eras))
+        return dict(zip(ERAS, in_parallel(spark, *eras)))
+
+    def sound_rows(feed: Feed) -> dict[str, DataFrame]:
+        return {era: sound_lines(lines) for era, lines in land(feed).items()}
 
     def clean(feed: Feed) -> None:
-        lines = land(feed)
+        lines = union_all(land(feed).values())
         store_feed(run, feed, sound_lines(lines), malformed_lines(lines))
         if strict:
             require_no_faults(run.read(f"rejected_{feed.name}"))
@@ -84,6 +87,9 @@ def rebuild(
     def map_ratios() -> None:
         run.stage("ratio_hotspots", partial(map_markers, store_ratio_layer(run)))
 
+    if max_unusable_share is not None:
+        landed = in_parallel(spark, *(partial(sound_rows, feed) for feed in FEEDS))
+        require_usable(run, dict(zip(FEEDS, landed)), max_unusable_share)
     # Crimes are flagged from the stored arrests, so the arrests keep one step ahead.
     in_parallel(spark, partial(clean, ARREST), partial(land, CRIME))
     in_parallel(spark, partial(clean, CRIME), partial(map_points, ARREST))
@@ -91,6 +97,39 @@ def rebuild(
     return run.publish(DATASETS)
 
 
+def publish_guarded(
+    spark: SparkSession,
+    downloads: Downloads,
+    output_dir: str,
+    run_name: str | None = None,
+    max_unusable_share: float = MAX_UNUSABLE_SHARE,
+) -> Snapshot:
+    """Publish the `TABLES` and the `verdicts` of landed downloads, if all pass `require_usable`.
+
+    A retry under the same `run_name` reuses finished stages only if no download's rows have changed.
+    """
+    stamps = (partial(_content_stamp, rows) for feed in FEEDS for rows in downloads[feed].values())
+    inputs = " ".join([*in_parallel(spark, *stamps), str(max_unusable_share)])
+    run = Run(spark, output_dir, run_name, inputs)
+    require_usable(run, downloads, max_unusable_share)
+    raw = {feed: union_all(downloads[feed].values()) for feed in FEEDS}
+    return publish_tables(run, raw, "verdicts")
+
+
+def _content_stamp(rows: DataFrame) -> str:
+    """A text that changes with the rows, but not with their order or partitions."""
+    checksum = f"sum(cast({row_fingerprint(rows.columns)} AS decimal(38)))"
+    return "{}:{}".format(*rows.selectExpr("count(*)", checksum).first())
+
+
+def publish_tables(run: Run, raw: Mapping[Feed, DataFrame], *further: str) -> Snapshot:
+    """Build the `TABLES` aside, check both keys, and publish them with any `further` stages."""
+    for feed in (ARREST, CRIME):
+        store_feed(run, feed, raw[feed])
+    store_scorecard(run)
+    return run.publish([*TABLES, *further])
+
+
 class _Download:
     """A CSV download with a checked header. Its `name` changes whenever its files or style do."""
 

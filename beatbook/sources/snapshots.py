@@ -50,11 +50,17 @@ class Snapshot:
         SQL and BI tools then find every new snapshot under the same names. The views switch one by
         one; a reader who needs all datasets from one run should use `live_snapshot`.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-        for dataset in (name for name, finish in self.datasets.items() if "schema" in finish):
-            files = _quoted(Folder(self.spark, self.folder(dataset)).qualified_path())
-            view = f"{_quoted(database)}.{_quoted(dataset)}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+        tables = (name for name, finish in self.datasets.items() if "schema" in finish)
+        create_parquet_views(self.spark, database, {name: self.folder(name) for name in tables})
+
+
+def create_parquet_views(spark: SparkSession, database: str, folders: Mapping[str, str]) -> None:
+    """Point a view `<database>.<name>` in the session's catalog at each named Parquet folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name, folder in folders.items():
+        files = _quoted(Folder(spark, folder).qualified_path())
+        view = f"{_quoted(database)}.{_quoted(name)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
 
 
 def _quoted(name: str) -> str:

@@ -57,12 +57,15 @@ def test_rebuild_then_export_the_maps(downloads, tmp_path):
 
 
 def test_an_unreadable_download_leaves_the_live_snapshot(spark, downloads, tmp_path, capsys):
-    assert beatbook("rebuild", downloads, tmp_path, "--database", "live") == 0
+    command = ("rebuild", downloads, tmp_path, "--database", "live", "--fixed-paths")
+    assert beatbook(*command) == 0
     write_csv(downloads / "crime_current.csv", CRIME, [crime(2, date_occ="03/01/2021")])
-    assert beatbook("rebuild", downloads, tmp_path, "--database", "live") == 1
+    assert beatbook(*command) == 1
+    assert "crime_current (1 of 1 valid rows are unusable)" in capsys.readouterr().err
+    assert beatbook(*command, "--no-guard") == 1
     assert "1 of 2 crime rows are unreadable" in capsys.readouterr().err
     assert live_snapshot(spark, tmp_path).read("curated_crime").count() == 2
-    assert spark.table("live.curated_crime").count() == 2
+    assert spark.table("live.curated_crime").count() == spark.table("live.crime").count() == 2
 
 
 def test_a_stream_works_through_its_inbox(spark, tmp_path):

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from beatbook.catalog import cross_check_sql
-from beatbook.errors import CurationError, EmptyDownloadError, LayoutError
+from beatbook.errors import CurationError, EmptyDownloadError, LayoutError, RefusedDownloadsError
 from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS
 from beatbook.plans.curation.tables import read_curated
 from beatbook.plans.ingest.records import CRIME_RECORDS, load_lines
@@ -32,7 +32,7 @@ def test_a_rebuild_from_csv_publishes_what_the_sql_states(spark, awkward, tmp_pa
             write_csv(tmp_path / "csv" / f"{feed.name}_{era}.csv", feed, rows)
             emptied = ({name: v for name, v in row.items() if v != ""} for row in rows)
             write_parquet(tmp_path / "data" / f"{feed.name}_{era}.parquet", feed.raw, emptied)
-    monthly.rebuild(spark, tmp_path / "csv", tmp_path / "out")
+    monthly.rebuild(spark, tmp_path / "csv", tmp_path / "out", max_unusable_share=None)
     snapshot = live_snapshot(spark, tmp_path / "out")
     assert len(snapshot.datasets) == 7
     for name in snapshot.datasets:
@@ -59,7 +59,9 @@ def test_a_stopped_rebuild_resumes_and_a_new_one_replaces_it(
     ]
 
     write_csv(downloads / "crime_current.csv", CRIME, [])
-    monthly.rebuild(spark, downloads, tmp_path)
+    with pytest.raises(RefusedDownloadsError, match="crime_current"):
+        monthly.rebuild(spark, downloads, tmp_path)
+    monthly.rebuild(spark, downloads, tmp_path, max_unusable_share=None)
     assert rows_of(live_snapshot(spark, tmp_path).read("curated_crime"), "dr_no") == [(1,)]
     assert rows_of(may.read("curated_crime"), "dr_no") == [(1,), (2,)]
 
@@ -83,9 +85,9 @@ def test_a_strict_rebuild_publishes_nothing_after_a_fault(spark, downloads, tmp_
 
 def test_a_strict_attempt_also_judges_what_a_lenient_one_set_aside(spark, downloads, tmp_path):
     write_csv(downloads / "arrest_current.csv", ARREST, [arrest(None)])
-    monthly.rebuild(spark, downloads, tmp_path, "may")
+    monthly.rebuild(spark, downloads, tmp_path, "may", max_unusable_share=None)
     with pytest.raises(CurationError, match="null_key"):
-        monthly.rebuild(spark, downloads, tmp_path, "may", strict=True)
+        monthly.rebuild(spark, downloads, tmp_path, "may", strict=True, max_unusable_share=None)
 
 
 def test_nothing_is_written_if_a_download_is_missing_or_too_narrow(spark, downloads, tmp_path):
