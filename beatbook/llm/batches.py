@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -24,10 +28,56 @@ from beatbook.sources.scratch import scratch_folder
 
 # A worker's temporary arrays are some fifty times the size of the text that it has in hand.
 BLOCK_BYTES = 2**21
+# A batch on its way to Python lies in memory several times, and always outside the Java heap.
+_BATCH_BYTES = 8_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
+class _Worker:
+    """What a Python worker keeps between tasks. Spark reuses it for all later jobs too."""
+
+    step: str | None = None
+    loaded: dict[tuple, object] = {}
+
+
+def kept_for_step(load: Callable) -> Callable:
+    """Like `functools.cache`, but a worker lets go of the results when it turns to another step."""
+
+    @wraps(load)
+    def remembered(*arguments: object) -> object:
+        key = (load, *arguments)
+        if key not in _Worker.loaded:
+            _Worker.loaded[key] = load(*arguments)
+        return _Worker.loaded[key]
+
+    return remembered
+
+
+def _begin_task(step: str) -> None:
+    if step != _Worker.step and _Worker.loaded:
+        _Worker.loaded.clear()
+        gc.collect()
+        _return_free_memory()
+    _Worker.step = step
+
+
+def _return_free_memory() -> None:
+    """Arrow and the C library each hoard what was freed, where the other cannot reuse it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
+def _new_step(spark: SparkSession) -> str:
+    """Name a step over texts, and bound the session's Arrow batches unless its owner has."""
+    supply_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return uuid.uuid4().hex
+
+
 def supply_package(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that they need not have it installed."""
     package = Path(__file__).parents[1]
@@ -77,15 +127,16 @@ def add_text_columns(
 
     Only the text goes to Python, and nothing is shuffled.
     """
-    supply_package(docs.sparkSession)
+    step = _new_step(docs.sparkSession)
     kind = StructType.fromDDL(columns)
     schema = to_arrow_schema(kind)
 
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _begin_task(step)
         for texts in batches:
             for block in blocks(pc.binary_length(texts), block_bytes):
                 yield _record_batch(compute(texts[block]), schema).to_struct_array()
-            pa.default_memory_pool().release_unused()
+            _return_free_memory()
 
     # Spark would copy a deterministic function into a later filter, and so run it twice.
     function = F.arrow_udf(in_blocks, kind).asNondeterministic()
@@ -104,15 +155,16 @@ def map_text_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Turn each block of `rows`, which have a non-null `text`, into any number of new rows."""
-    supply_package(rows.sparkSession)
+    step = _new_step(rows.sparkSession)
     kind = StructType.fromDDL(columns)
     schema = to_arrow_schema(kind)
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _begin_task(step)
         for batch in batches:
             for block in blocks(pc.binary_length(batch["text"]), block_bytes):
                 yield _record_batch(compute(batch[block]), schema)
-                pa.default_memory_pool().release_unused()
+            _return_free_memory()
 
     return rows.mapInArrow(in_blocks, kind)
 

@@ -12,7 +12,6 @@ import os
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beatbook.llm.batches import BLOCK_BYTES, map_text_blocks, strings, supply_package, whole_text
+from beatbook.llm.batches import (
+    BLOCK_BYTES,
+    kept_for_step,
+    map_text_blocks,
+    strings,
+    supply_package,
+    whole_text,
+)
 from beatbook.llm.inputs import read_table, vocabulary_path
 from beatbook.llm.words import (
     WordEncoder,
@@ -78,7 +84,7 @@ def _tokenise(texts: pa.Array, path: str, by_word: bool) -> tuple[np.ndarray, np
     return np.concatenate(each), bounds_of([len(ids) for ids in each])
 
 
-@cache
+@kept_for_step
 def _tokenizer(path: str) -> Tokenizer:
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -90,7 +96,7 @@ def _encode(path: str, texts: list[str]) -> list[list[int]]:
     return [encoding.ids for encoding in encodings]
 
 
-@cache
+@kept_for_step
 def _word_encoder(path: str) -> WordEncoder:
     return WordEncoder(lambda words: pack_lists(_encode(path, words)))
 

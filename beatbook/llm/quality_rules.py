@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from beatbook.llm.batches import add_text_columns, strings, utf8
+from beatbook.llm.batches import add_text_columns, kept_for_step, strings, utf8
 from beatbook.llm.inputs import read_table, vocabulary_path
 from beatbook.llm.scripts import NO_LETTER, SCRIPTS, scripts_of
 from beatbook.llm.words import (
@@ -170,7 +169,7 @@ class _Vocabularies:
         ]
 
 
-@cache
+@kept_for_step
 def _vocabularies(piece_path: str, ranks_path: str) -> _Vocabularies:
     return _Vocabularies(piece_path, ranks_path)
 

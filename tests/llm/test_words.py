@@ -9,6 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from beatbook.llm import batches
 from beatbook.llm.batches import add_text_columns, strings
 from beatbook.llm.words import (
     WordEncoder,
@@ -62,6 +63,25 @@ def test_an_encoder_that_forgets_gives_the_same_ids(blocks):
         assert found == ["".join(words_of(text)) for text in texts]
 
 
+def test_a_worker_keeps_what_it_loaded_for_one_step_only():
+    load = batches.kept_for_step(lambda _path: object())
+    seen = []
+    for step in ("measure", "measure", "pack"):
+        batches._begin_task(step)
+        seen.append(load("vocabulary"))
+    assert seen[0] is seen[1] is not seen[2]
+
+
+def test_arrow_batches_are_bounded_unless_the_session_has_its_own_bound(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "100m")
+    for session in (plain, tuned):
+        add_text_columns(documents(session, ["a"]), lambda texts: [texts], "seen string")
+    assert int(plain.conf.get(setting)) <= 2**23
+    assert tuned.conf.get(setting) == "100m"
+
+
 def test_blocks_cover_every_row_and_other_columns_stay(spark):
     docs = with_clashes(documents(spark, ODD_TEXTS), "_result", "chars")
     counted = add_text_columns(
