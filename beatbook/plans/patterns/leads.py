@@ -62,8 +62,8 @@ def find_leads(
     unsolved = reports.where("NOT was_arrested")
     period = f"{period_of('day', days)} AS period"
     asking = aggregate(unsolved, [*_PROFILE, period], "collect_set(day) AS open_days")
-    # Of the cleared crimes that differ only in number, the smallest few beat all others. That bounds
-    # a period's list at `leads` for each day within its reach.
+    # Of the cleared crimes that differ only in number, the smallest few beat all others. That
+    # bounds a period's list at `leads` for each day within its reach.
     cleared = _first(reports.where("was_arrested"), "dr_no", leads)
     offered = aggregate(
         spread_to_periods(cleared, f"day - {days}", f"day + {days}", days),

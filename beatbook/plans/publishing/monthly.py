@@ -106,7 +106,7 @@ def publish_guarded(
 ) -> Snapshot:
     """Publish the `TABLES` and the `verdicts` of landed downloads, if all pass `require_usable`.
 
-    A retry under the same `run_name` reuses finished stages only if no download's rows have changed.
+    A retry under the same `run_name` reuses finished stages only if no row has changed.
     """
     stamps = (partial(_content_stamp, rows) for feed in FEEDS for rows in downloads[feed].values())
     inputs = " ".join([*in_parallel(spark, *stamps), str(max_unusable_share)])

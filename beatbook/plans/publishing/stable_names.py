@@ -38,7 +38,7 @@ def fixed_path(root: str, table: str) -> str:
 
 
 def show_at_fixed_paths(snapshot: Snapshot) -> None:
-    """Copy a snapshot's `TABLES` aside, then put the copy in place of the one before, which is kept.
+    """Copy a snapshot's `TABLES` aside, then put the copy in place of the last, which is kept.
 
     The paths never hold a mix of two runs, but are absent for the moment between two renames. If
     the job dies just then, call this again with the `live_snapshot`.
@@ -63,7 +63,7 @@ def register_names(spark: SparkSession, root: str, database: str) -> None:
 
 
 def stable_name_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a reader finds by name and by path after two runs: of the archives, then of both eras."""
+    """What a reader finds by name and by path after a run of the archives, then of both eras."""
     root, database = scratch_folder(spark, "stable-names"), f"beatbook_{uuid.uuid4().hex}"
     readers = {
         "name": lambda table: spark.sql(f"SELECT * FROM {database}.{table}"),

@@ -87,8 +87,8 @@ def test_crime_around_arrests_is_that_of_counting_all_pairs(spark):
     numbers = [None, 7, 7, 7, *range(8)]
     crimes = [crime(chance.choice(numbers), date_occ=some_day(), **somewhere()) for _ in range(400)]
     arrests = [
-        arrest(chance.choice(numbers), arrest_date=some_day(), charge_group_code=code, **somewhere())
-        for code in [1, None] * 100
+        arrest(chance.choice(numbers), arrest_date=some_day(), charge_group_code=n, **somewhere())
+        for n in [1, None] * 100
     ]
     expected = defaultdict(Counter)
     for made in arrests:
@@ -99,13 +99,15 @@ def test_crime_around_arrests_is_that_of_counting_all_pairs(spark):
             later = date.fromisoformat(done["date_occ"]) - date.fromisoformat(made["arrest_date"])
             own = done["dr_no"] is not None and done["dr_no"] == made["report_id"]
             if away <= 3 and 1 <= abs(later.days) <= 28 and not own:
-                zone, side = "near" if away <= 1 else "ring", "after" if later.days > 0 else "before"
+                zone = "near" if away <= 1 else "ring"
+                side = "after" if later.days > 0 else "before"
                 counts[f"{zone}_{side}"] += 1
 
     expected["Remote", 1] = Counter(arrests=1)
-    apart = [arrest(1, lat=39.0, area_name="Remote"), arrest(1, lat=0.0), arrest(1, arrest_date="?")]
+    arrests.append(arrest(1, lat=39.0, area_name="Remote"))
+    left_out = [arrest(1, lat=0.0), arrest(1, arrest_date="?")]
     found = compare_around_arrests(
-        event_frame(spark, CRIME, crimes), event_frame(spark, ARREST, arrests + apart)
+        event_frame(spark, CRIME, crimes), event_frame(spark, ARREST, arrests + left_out)
     )
     names = found.columns[2:]
     assert {row[:2]: Counter(dict(zip(names, row[2:]))) for row in rows_of(found)} == expected

@@ -86,7 +86,7 @@ def test_both_readers_find_each_run_whole(spark, awkward, tmp_path):
     }
     found = stable_names.stable_name_publish(spark, awkward)
     for run_no, data in enumerate([write_downloads(tmp_path, archives), awkward], start=1):
-        expected = [pytest.approx(row) for row in duck_rows(data, "neighborhood_safety", AREAS_FOUND)]
+        expected = list(map(pytest.approx, duck_rows(data, "neighborhood_safety", AREAS_FOUND)))
         for way in ("name", "path"):
             read = found.where(f"run_no = {run_no} AND read_by = '{way}'")
             assert rows_of(read.drop("run_no", "read_by")) == expected
