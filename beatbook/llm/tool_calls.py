@@ -21,7 +21,7 @@ from beatbook.llm.json_schema import Schema, conforms
 from beatbook.operators.grouping import aggregate, union_all
 from beatbook.operators.joins import lookup
 from beatbook.operators.ordered import running_total
-from beatbook.sources.scratch import materialize
+from beatbook.sources.scratch import materialize, releasing_shuffles
 
 PART_MESSAGES = 4096
 
@@ -48,12 +48,13 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     'duplicate_id', 'unmet_dependency', 'dependency_cycle', 'missing_result' and 'early_result'. A
     result that no call takes stays in its own turn, as 'malformed_result' or 'unclaimed_result'.
     """
-    stored = materialize(_parsed(turns))
-    calls = materialize(_calls(stored.where("role = 'assistant'"), tools))
-    results = _blocks(stored.where("role = 'tool'")).selectExpr(
-        *_BLOCK_KEY, "id", "coalesce(to_json(body:content), to_json(raw::variant)) AS content"
-    )
-    links = materialize(_links(calls, results))
+    with releasing_shuffles(turns.sparkSession):
+        stored = materialize(_parsed(turns))
+        calls = materialize(_calls(stored.where("role = 'assistant'"), tools))
+        results = _blocks(stored.where("role = 'tool'")).selectExpr(
+            *_BLOCK_KEY, "id", "coalesce(to_json(body:content), to_json(raw::variant)) AS content"
+        )
+        links = materialize(_links(calls, results))
     return union_all(
         [_prose(stored), _call_messages(calls, links), _result_messages(results, links)]
     )
@@ -200,9 +201,8 @@ def transcripts(messages: DataFrame, part_messages: int = PART_MESSAGES) -> Data
     A conversation of up to `part_messages` messages is part 0. A longer one is cut into parts of
     about that size between its turns, so that no row must hold it whole; part numbers ascend but
     may have gaps. Very many versions of one turn, such as all rows without ids, are cut by
-    `version`.
+    `version`. To size the parts, a first pass reads the messages' `conv_id` and `turn`.
     """
-    messages = materialize(messages)
     sizes = aggregate(messages, ["conv_id", "turn"], "count(*) AS n")
     totals = running_total(sizes, ["conv_id"], "turn", "n", stretch=f"turn div {part_messages}")
     # Few turns lie beyond a first part. Listing only those usually spares the messages a shuffle.
