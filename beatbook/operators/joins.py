@@ -7,6 +7,7 @@ None gives a broadcast hint. Spark broadcasts a side only when its known or meas
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,17 +34,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    shuffle: Literal["merge", "shuffle_hash"] | None = None,
 ) -> DataFrame:
     """A `lookup` for stored rows, of which very many may be alike.
 
     Such rows compress to almost nothing, so adaptive execution, which goes by bytes, overlooks
     them. Unless the table is small enough to broadcast, a first pass over the keys finds the hot
     ones. Their rows stay spread as they were read, and their table rows are copied to meet them.
+    `shuffle` names the kind of join, for a table that must not be broadcast whatever its estimate.
     """
     kinds = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in keys)})"
-    hot = [] if _fits_broadcast(table) else _hot_values(rows, key_hash)
+    hot = _hot_values(rows, key_hash) if shuffle or not _fits_broadcast(table) else []
+    if shuffle:
+        table = table.hint(shuffle)
     if not hot:
         return lookup(rows, table, keys, how)
     tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -79,7 +87,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *measures: str) -> D
 def flag_matches(
     rows: DataFrame, key: str, others: DataFrame, other_key: str, name: str
 ) -> DataFrame:
-    """Add the boolean `name`: whether a row's non-null `key` occurs as `other_key` in `others`."""
+    """Add the boolean `name`: whether a row's non-null `key` occurs as `other_key` in `others`.
+
+    The keys are never broadcast. Spark takes one column of wide, compressed files for a few
+    megabytes when its hash table would fill hundreds on the driver.
+    """
     found = others.where(f"{other_key} IS NOT NULL").selectExpr(f"{other_key} AS {key}").distinct()
-    flagged = salted_lookup(rows, found.selectExpr(key, f"true AS {name}"), [key])
+    flagged = salted_lookup(rows, found.selectExpr(key, f"true AS {name}"), [key], shuffle="merge")
     return flagged.withColumn(name, F.expr(f"{name} IS NOT NULL"))

@@ -11,9 +11,11 @@ import pytest
 
 from beatbook.feeds import ARREST, CRIME
 from beatbook.plans.curation.tables import read_curated, store_curated
+from beatbook.plans.incremental.scorecard import incremental_scorecard
 from beatbook.sources.downloads import read_feed
 from beatbook.streaming import cells, matches, revisions
-from tests.rows import arrest, crime, update, write_parquet
+from tests.compare import rows_of
+from tests.rows import arrest, crime, update, write_downloads, write_parquet
 
 
 class Work:
@@ -32,6 +34,10 @@ class Work:
             for change in event["Task Info"]["Accumulables"]:
                 self._updates[change["ID"]].append(change["Update"])
 
+    def planned(self, *words):
+        """Whether any plan had a node whose text has all `words`."""
+        return any(all(word in text for word in words) for _, text in self._metrics.values())
+
     def by_task(self, metric, *words):
         """For each node that ran and whose text has all `words`, its tasks' values of `metric`."""
         return [
@@ -95,6 +101,16 @@ def test_curation_spreads_a_key_that_holds_a_third_of_the_rows(session, tmp_path
     assert max(map(max, work.by_task("records read", "Exchange"))) < 20_000
 
 
+def test_a_scorecard_refresh_sends_no_report_numbers_through_the_driver(session, tmp_path):
+    archives = {CRIME: map(crime, range(100)), ARREST: map(arrest, range(0, 200, 4))}
+    data = write_downloads(tmp_path, archives)
+    write_parquet(tmp_path / "crime_previous.parquet", CRIME.raw, [crime(104)])
+    with watching(session, tmp_path) as work:
+        scorecard = incremental_scorecard(session, data)
+    assert rows_of(scorecard, "total_crimes", "clearance_rate") == [(100, 25.0)]
+    assert not work.planned("BroadcastExchange")
+
+
 @pytest.mark.parametrize(
     ("job", "feeds", "history"),
     [
