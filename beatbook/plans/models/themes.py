@@ -3,20 +3,27 @@
 A report is a short document whose terms are its method codes, its premises and its weapon. Latent
 Dirichlet allocation finds themes, each a distribution over terms, and every report's mix of them.
 Every step of its variational fit is a pass over all reports.
+
+The updates and priors are those of Spark ML's online optimiser, which is slow on very many short
+documents because it solves them one at a time. Here reports with the same terms are solved once
+and weighted by their number, a task solves thousands at a time, and Spark adds up the results.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.errors import DataError
 from beatbook.feeds import CRIME
 from beatbook.functions.text import distinct_words
+from beatbook.operators.grouping import aggregate
 from beatbook.parallel import in_parallel
 from beatbook.plans.curation.tables import read_curated
 from beatbook.sources.scratch import materialize, scratch_folder
@@ -26,6 +33,30 @@ _TERMS = (
     f"transform({distinct_words('mocodes')}, code -> 'method:' || code)"
     " || array_compact(array('premises:' || premis_cd, 'weapon:' || weapon_used_cd))"
 )
+# A small offset lets the first steps move far; the usual one suits thousands of steps.
+_LEARNING_OFFSET = 1.0
+_LEARNING_DECAY = 0.51
+# A report is solved once an update changes its themes' weights by no more than this on average.
+_TOLERANCE = 1e-3
+
+
+class ThemeModel(NamedTuple):
+    """The known `terms`, and their Dirichlet `weights`: a row per term, a column per theme."""
+
+    terms: pa.Array
+    weights: np.ndarray
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> Self:
+        """The model whose `to_frame` was stored."""
+        table = stored.toArrow().sort_by("term")
+        weights = pc.list_flatten(table["weights"]).to_numpy().reshape(len(table), -1)
+        return cls(table["term"].combine_chunks(), weights)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """Each `term` with its `weights` in the themes."""
+        table = pa.table({"term": self.terms, "weights": self.weights.tolist()})
+        return spark.createDataFrame(table)
 
 
 def report_terms(crimes: DataFrame) -> DataFrame:
@@ -33,45 +64,128 @@ def report_terms(crimes: DataFrame) -> DataFrame:
     return crimes.selectExpr("dr_no", f"{_TERMS} AS terms")
 
 
-def learn_themes(reports: DataFrame, themes: int, steps: int, seed: int = 1) -> PipelineModel:
+def learn_themes(reports: DataFrame, themes: int, steps: int, seed: int = 1) -> ThemeModel:
     """Fit a model of `themes` themes to `report_terms`."""
-    telling = reports.where("size(terms) > 0")
-    if telling.isEmpty():
+    if themes < 2 or steps < 0:
+        raise ValueError(f"cannot learn {themes} themes in {steps} steps")
+    vocabulary = reports.selectExpr("explode(terms) AS term").distinct().toArrow().sort_by("term")
+    if not len(vocabulary):
         raise DataError("no report has a method code, premises or weapon to learn themes from")
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
-    # A small offset lets the first steps move far; the default suits thousands of steps.
-    allocation = LDA(
-        k=themes,
-        maxIter=steps,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    return Pipeline(stages=[encoder, allocation]).fit(telling)
-
-
-def describe_themes(model: PipelineModel, terms: int = 10) -> DataFrame:
+    terms = vocabulary["term"].combine_chunks()
+    alike = aggregate(reports.where("size(terms) > 0"), ["terms"], "count(*) AS n")
+    documents = materialize(_encoded(alike, terms))
+    weights = np.random.default_rng(seed).gamma(100, 1 / 100, (len(terms), themes))
+    for step in range(1, steps + 1):
+        rate = (_LEARNING_OFFSET + step) ** -_LEARNING_DECAY
+        weights = (1 - rate) * weights + rate * (1 / themes + _expected_uses(documents, weights))
+    return ThemeModel(terms, weights)
+
+
+def _encoded(reports: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """Replace `terms` by the `ids` of the known ones, and put reports of one length together."""
+
+    def places(terms: pa.Array) -> pa.Array:
+        ids = pc.index_in(terms.flatten(), vocabulary)
+        owners = pc.list_parent_indices(terms).filter(ids.is_valid()).to_numpy()
+        offsets = np.bincount(owners + 1, minlength=len(terms) + 1).cumsum()
+        return pa.ListArray.from_arrays(offsets, ids.drop_null())
+
+    ids = F.arrow_udf(places, "array<int>")("terms")
+    return reports.sortWithinPartitions(F.size("terms")).withColumn("ids", ids).drop("terms")
+
+
+def _expected_uses(documents: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """How often each theme accounts for each term, in documents that occur `n` times each."""
+    solve, shape = _solver(weights), weights.shape
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(shape)
+        for batch in batches:
+            for rows, ids, _, odds in solve(batch["ids"]):
+                odds *= batch["n"].to_numpy()[rows] / odds.sum(axis=0)
+                for theme, shares in enumerate(odds):
+                    uses[:, theme] += np.bincount(ids.ravel(), shares.ravel(), len(uses))
+        cells = np.flatnonzero(uses)
+        yield pa.record_batch({"cell": cells, "uses": uses.flat[cells]})
+
+    counted = documents.mapInArrow(count, "cell bigint, uses double")
+    totals = aggregate(counted, ["cell"], "sum(uses) AS uses").toArrow()
+    uses = np.zeros(shape)
+    uses.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
+    return uses
+
+
+def _solver(weights: np.ndarray) -> Callable[[pa.Array], Iterator[tuple[np.ndarray, ...]]]:
+    """A function that infers the themes of lists of term ids, for all lists of a length at once.
+
+    For each length it yields the lists' positions, their ids by term and list, their mixes'
+    Dirichlet weights by theme and list, and the odds that a theme is behind a term, by all three.
+    The functions are nested so that executors need not have this package.
+    """
+    themes = weights.shape[1]
+
+    def exp_digamma(x: np.ndarray) -> np.ndarray:
+        # The asymptotic series at x + 3, brought back by the recurrence; right to five digits.
+        z = x + 2.5
+        series = z + (1 / 24 - 37 / 5760 / (z * z)) / z
+        return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2)) + 1e-100
+
+    term_odds = (exp_digamma(weights) / exp_digamma(weights.sum(axis=0))).T.copy()
+
+    def settle(odds: np.ndarray) -> np.ndarray:
+        settled = np.empty((themes, odds.shape[2]))
+        mixes, places = np.ones_like(settled), np.arange(odds.shape[2])
+        moving = np.ones(len(places), dtype=bool)
+        while len(places):
+            theme_odds, earlier = exp_digamma(mixes), mixes
+            scales = 1 / np.einsum("ktd,kd->td", odds, theme_odds)
+            mixes = 1 / themes + theme_odds * np.einsum("ktd,td->kd", odds, scales)
+            done = np.flatnonzero(moving & ~(abs(mixes - earlier).mean(axis=0) > _TOLERANCE))
+            settled[:, places[done]], moving[done] = mixes[:, done], False
+            if moving.mean() < 0.8:
+                odds, mixes, places, moving = (
+                    values.compress(moving, axis=-1) for values in (odds, mixes, places, moving)
+                )
+        return settled
+
+    def solve(lists: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        lengths = pc.list_value_length(lists).to_numpy()
+        for length in np.unique(lengths[lengths > 0]):
+            rows = np.flatnonzero(lengths == length)
+            ids = lists.take(rows).flatten().to_numpy().reshape(-1, length).T.astype(np.intp, "C")
+            odds = term_odds.take(ids, axis=1)
+            mixes = settle(odds)
+            yield rows, ids, mixes, odds * exp_digamma(mixes)[:, None]
+
+    return solve
+
+
+def describe_themes(spark: SparkSession, model: ThemeModel, terms: int = 10) -> DataFrame:
     """The `terms` that weigh most in each `theme`, with their `place` and `weight` in it."""
-    encoder, allocation = model.stages
-    leading = allocation.describeTopics(terms).selectExpr(
-        "topic + 1 AS theme", "posexplode(termIndices) AS (position, index)", "termWeights"
-    )
-    return leading.select(
-        "theme",
-        F.expr("position + 1 AS place"),
-        F.split(F.lit(" ".join(encoder.vocabulary)), " ")[F.col("index")].alias("term"),
-        F.expr("termWeights[position] AS weight"),
+    shares = model._replace(weights=model.weights / model.weights.sum(axis=0)).to_frame(spark)
+    place = "row_number() OVER (PARTITION BY position ORDER BY weight DESC, term) AS place"
+    return (
+        shares.selectExpr("term", "posexplode(weights) AS (position, weight)")
+        .selectExpr("position + 1 AS theme", place, "term", "weight")
+        .where(f"place <= {terms}")
     )
 
 
-def mix_themes(model: PipelineModel, reports: DataFrame) -> DataFrame:
+def mix_themes(model: ThemeModel, reports: DataFrame) -> DataFrame:
     """Each report's `theme_mix`, shares that sum to 1, and its `main_theme`, counted from 1.
 
     Both are null for a report without any term that the model knows.
     """
-    shares = model.transform(reports).select(
-        "dr_no", vector_to_array(F.col("topicDistribution")).alias("shares")
+    solve, themes = _solver(model.weights), model.weights.shape[1]
+
+    def mix(ids: pa.Array) -> pa.Array:
+        shares = np.zeros((len(ids), themes))
+        for rows, _, mixes, _ in solve(ids):
+            shares[rows] = (mixes / mixes.sum(axis=0)).T
+        return pa.ListArray.from_arrays(np.arange(len(ids) + 1) * themes, shares.ravel())
+
+    shares = _encoded(reports, model.terms).select(
+        "dr_no", F.arrow_udf(mix, "array<double>")("ids").alias("shares")
     )
     return shares.selectExpr(
         "dr_no",
@@ -83,8 +197,8 @@ def mix_themes(model: PipelineModel, reports: DataFrame) -> DataFrame:
 def store_themes(crimes: DataFrame, folder: str, themes: int = 12, steps: int = 12) -> DataFrame:
     """Learn the themes of curated crimes and return each report's mix.
 
-    The Spark ML `model` and the tables `themes` and `mixes` are published in `folder` as one
-    snapshot, which replaces that of any earlier training.
+    The tables `model`, which `ThemeModel.from_frame` loads, `themes` and `mixes` are published in
+    `folder` as one snapshot, which replaces that of any earlier training.
     """
     reports = materialize(report_terms(crimes))
     model = learn_themes(reports, themes, steps)
@@ -92,8 +206,8 @@ def store_themes(crimes: DataFrame, folder: str, themes: int = 12, steps: int =
     in_parallel(
         run.spark,
         lambda: run.stage("mixes", lambda: mix_themes(model, reports)),
-        lambda: run.stage("themes", lambda: describe_themes(model)),
-        lambda: run.save("model", model.save),
+        lambda: run.stage("themes", lambda: describe_themes(run.spark, model)),
+        lambda: run.stage("model", lambda: model.to_frame(run.spark)),
     )
     return run.publish(["mixes", "themes", "model"]).read("mixes")
 

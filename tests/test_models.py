@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
@@ -224,6 +225,49 @@ def test_planted_themes_are_found(spark, tmp_path):
     }
 
 
+def test_themes_equal_a_fit_of_one_report_at_a_time(spark, tmp_path, monkeypatch):
+    chance = random.Random(0)
+    codes = [chance.sample("abcdefg", chance.randint(1, 4)) for _ in range(40)] + [["a", "b"]] * 60
+    documents = [[ord(code) - ord("a") for code in report] for report in codes]
+    digamma = np.vectorize(lambda x: (math.lgamma(x + 1e-5) - math.lgamma(x - 1e-5)) / 2e-5)
+
+    def infer(ids, weights):
+        mix, earlier = np.ones(3), np.zeros(3)
+        while True:
+            odds = np.exp(digamma(weights[ids]) - digamma(weights.sum(axis=0)) + digamma(mix))
+            uses = odds / odds.sum(axis=1, keepdims=True)
+            if abs(mix - earlier).mean() <= 1e-3:
+                return mix / mix.sum(), uses
+            mix, earlier = 1 / 3 + uses.sum(axis=0), mix
+
+    weights = np.random.default_rng(1).gamma(100, 0.01, (7, 3))
+    for step in range(4):
+        target = np.full((7, 3), 1 / 3)
+        for ids in documents:
+            target[ids] += infer(ids, weights)[1]
+        weights += (2 + step) ** -0.51 * (target - weights)
+
+    solved, expected_uses = [], themes._expected_uses
+
+    def counting(rows, current):
+        solved.append(rows.count())
+        return expected_uses(rows, current)
+
+    monkeypatch.setattr(themes, "_expected_uses", counting)
+    rows = [crime(n, mocodes=" ".join(report)) for n, report in enumerate(codes)]
+    mixes = themes.store_themes(frame(spark, CRIME.raw, rows), tmp_path, themes=3, steps=4)
+    model = themes.ThemeModel.from_frame(live_snapshot(spark, tmp_path).read("model"))
+    assert solved == [len(set(map(frozenset, codes)))] * 4
+    assert model.weights == pytest.approx(weights, rel=1e-3)
+    for number, _, mix in rows_of(mixes):
+        assert list(mix) == pytest.approx(infer(documents[number], weights)[0], abs=2e-3)
+
+    unseen = frame(spark, CRIME.raw, [crime(1, mocodes="z"), crime(2, mocodes="a b z")])
+    unknown, partly = rows_of(themes.mix_themes(model, themes.report_terms(unseen.coalesce(1))))
+    assert unknown == (1, None, None)
+    assert list(partly[2]) == pytest.approx(infer([0, 1], weights)[0], abs=2e-3)
+
+
 def test_every_odd_report_gets_a_mix(spark, awkward):
     mixes = themes.mo_themes(spark, awkward)
     assert rows_of(mixes, "dr_no") == rows_of(read_curated(spark, awkward, CRIME), "dr_no")
