@@ -49,7 +49,7 @@ def salted_lookup(
     """
     kinds = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in keys)})"
-    hot = _hot_values(rows, key_hash) if shuffle or not _fits_broadcast(table) else []
+    hot = _hot_values(rows, key_hash) if shuffle or not fits_broadcast(table) else []
     if shuffle:
         table = table.hint(shuffle)
     if not hot:
@@ -68,7 +68,7 @@ def _hot_values(rows: DataFrame, value: str) -> list[int]:
     return [row.value for row in hot.collect()]
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark would broadcast `table`, going by the sizes of the files that it reads."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -24,7 +24,7 @@ from beatbook.errors import CurationError
 from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
 from beatbook.operators.conform import curated_columns, has_bad_value
 from beatbook.operators.grouping import aggregate, repeat_rows, union_all
-from beatbook.operators.joins import salted_lookup, with_group_totals
+from beatbook.operators.joins import fits_broadcast, lookup, salted_lookup, with_group_totals
 from beatbook.operators.keys import one_row_per_key, require_primary_key, row_fingerprint
 from beatbook.parallel import in_parallel
 from beatbook.sources.downloads import read_feed
@@ -84,50 +84,63 @@ class Curation(NamedTuple):
 def curation(raw: DataFrame, feed: Feed, arrests: DataFrame | None = None) -> Iterator[Curation]:
     """Judge every raw row once, for a block that stores both results; `arrests` flag crimes.
 
-    The few null or repeated keys are found first, from the key column. Whole rows are then read
-    once, and shuffled once if those keys outgrow a broadcast. Only the rows of those keys are
-    compared with each other, after their copies have been counted in the tasks that hold them.
+    The few keys that are null, repeated or on a row with a bad value are found first. Only their
+    rows are compared with each other, after copies have been counted in the tasks that hold them.
+
+    Whole rows are shuffled at most once, and are not sorted for it. While those keys fit a
+    broadcast, each result picks its rows where they lie: a second scan costs far less than a cache.
+    Otherwise the rows are read once, shuffled to meet the keys, and cached.
     """
-    key, flags = feed.key, [] if arrests is None else ["was_arrested"]
-    judged = (
-        salted_lookup(raw, _notable_keys(raw, feed, arrests), [key])
-        .selectExpr(
-            "*",
-            f"CASE WHEN NOT {feed.valid} THEN 'invalid_person' WHEN {has_bad_value(feed)}"
-            " THEN 'bad_value' WHEN contested THEN 'contested' END AS reason",
-        )
-        .fillna(False, "was_arrested")
-        .select(*feed.raw, *flags, "reason")
+    key, doubtful = feed.key, _doubtful_keys(raw, feed)
+    if fits_broadcast(doubtful):
+        table, quarantine = _settle(lookup(raw, doubtful, [key]), feed)
+        if arrests is not None:
+            table = flag_arrested(table, arrests.select(ARREST.key).distinct().hint("shuffle_hash"))
+        yield Curation(table, quarantine)
+        return
+    flags = [] if arrests is None else ["was_arrested"]
+    notable = doubtful if arrests is None else _with_arrested_keys(doubtful, key, arrests)
+    marked = salted_lookup(raw, notable, [key], shuffle="shuffle_hash").fillna(False, flags)
+    with cached(marked):
+        yield _settle(marked, feed, *flags)
+
+
+def _doubtful_keys(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The stored keys that are `doubtful`: null, repeated, or on a valid row with a bad value."""
+    uses = raw.where(feed.valid).selectExpr(feed.key, f"{has_bad_value(feed)} AS spoiled")
+    doubtful = f"{feed.key} IS NULL OR count(*) > 1 OR any(spoiled) AS doubtful"
+    return materialize(aggregate(uses, [feed.key], doubtful).where("doubtful"))
+
+
+def _with_arrested_keys(doubtful: DataFrame, key: str, arrests: DataFrame) -> DataFrame:
+    """Each key that is `doubtful` or has `was_arrested`, once."""
+    arrested = arrests.selectExpr(f"{ARREST.key} AS {key}", "true AS was_arrested")
+    marks = (f"any({name}) AS {name}" for name in ("doubtful", "was_arrested"))
+    return aggregate(union_all([doubtful, arrested]), [key], *marks)
+
+
+def _settle(marked: DataFrame, feed: Feed, *flags: str) -> Curation:
+    """Part raw rows into table and quarantine; `doubtful` is true or null, as their key is."""
+    key, plain = feed.key, f"({feed.valid} AND doubtful IS NULL)"
+    aside = materialize(marked.where(f"NOT {plain}").drop("doubtful")).selectExpr(
+        "*",
+        f"CASE WHEN NOT {feed.valid} THEN 'invalid_person' WHEN {has_bad_value(feed)}"
+        " THEN 'bad_value' ELSE 'contested' END AS reason",
     )
-    with cached(judged):
-        contested = judged.where("reason = 'contested'")
-        versions = materialize(aggregate(contested, [*feed.raw, *flags], "count(*) AS n"))
-        copies = repeat_rows(versions.selectExpr(*feed.raw, "'copy' AS reason", "n - 1 AS n"), "n")
-        originals = with_group_totals(versions, [key], "count(*) AS rivals").selectExpr(
-            *feed.raw,
-            *flags,
-            f"CASE WHEN {key} IS NULL THEN 'null_key' WHEN rivals > 1 THEN 'key_conflict' END"
-            " AS reason",
-        )
-        settled = union_all([judged.where("reason IS DISTINCT FROM 'contested'"), originals])
-        yield Curation(
-            settled.where("reason IS NULL").selectExpr(*curated_columns(feed), *flags),
-            union_all([settled.where("reason IS NOT NULL").drop(*flags), copies]),
-        )
-
-
-def _notable_keys(raw: DataFrame, feed: Feed, arrests: DataFrame | None) -> DataFrame:
-    """The stored keys that are `contested`, by being null or repeated, or have `was_arrested`."""
-    uses = raw.where(feed.valid).selectExpr(feed.key, "false AS by_arrest")
-    if arrests is not None:
-        uses = uses.union(arrests.selectExpr(ARREST.key, "true"))
-    keys = aggregate(
-        uses,
-        [feed.key],
-        f"{feed.key} IS NULL OR count_if(NOT by_arrest) > 1 AS contested",
-        "any(by_arrest) AS was_arrested",
+    contested = aside.where("reason = 'contested'")
+    versions = materialize(aggregate(contested, [*feed.raw, *flags], "count(*) AS n"))
+    copies = repeat_rows(versions.selectExpr(*feed.raw, "'copy' AS reason", "n - 1 AS n"), "n")
+    originals = with_group_totals(versions, [key], "count(*) AS rivals").selectExpr(
+        *feed.raw,
+        *flags,
+        f"CASE WHEN {key} IS NULL THEN 'null_key' WHEN rivals > 1 THEN 'key_conflict' END"
+        " AS reason",
+    )
+    kept = union_all([marked.where(plain), originals.where("reason IS NULL")])
+    left_out = union_all([aside, originals]).where("reason <> 'contested'")
+    return Curation(
+        kept.selectExpr(*curated_columns(feed), *flags), union_all([left_out.drop(*flags), copies])
     )
-    return materialize(keys.where("contested OR was_arrested"))
 
 
 def require_no_faults(quarantined: DataFrame) -> None:

@@ -59,9 +59,10 @@ def require_usable(run: Run, downloads: Downloads, max_share: float = MAX_UNUSAB
 
 
 def _unusable_rows(valid: Mapping[str, DataFrame], feed: Feed) -> DataFrame:
+    # Unlike a filter on the reason, `explode` drops the usable rows without a copy of the checks.
     reason = (
-        f"CASE WHEN {has_bad_value(feed)} THEN 'bad_value'"
-        f" WHEN {feed.key} IS NULL THEN 'null_key' END AS reason"
+        f"explode(CASE WHEN {has_bad_value(feed)} THEN array('bad_value')"
+        f" WHEN {feed.key} IS NULL THEN array('null_key') END) AS reason"
     )
     named = union_all(rows.selectExpr("*", f"'{name}' AS download") for name, rows in valid.items())
-    return named.selectExpr("*", reason).where("reason IS NOT NULL")
+    return named.selectExpr("*", reason)

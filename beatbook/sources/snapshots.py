@@ -91,15 +91,21 @@ class Run:
         self.spark = spark
         self.root = str(root)
         self.name = name or new_run_name()
-        self.inputs = inputs
         self._record = Folder(spark, f"{root}/runs/{self.name}/record")
-        events = [self._record.read_json(entry) for entry in self._record.names()]
-        self.attempt = 1 + max((event["attempt"] for event in events), default=0)
-        self._finished = {
+        self._earlier = [self._record.read_json(entry) for entry in self._record.names()]
+        self.attempt = 1 + max((event["attempt"] for event in self._earlier), default=0)
+        self._finished: dict[str, dict] = {}
+        self.continue_with(inputs)
+
+    def continue_with(self, inputs: str | None) -> None:
+        """Name the `inputs` of the remaining stages, and reuse those that were built from them."""
+        self.inputs = inputs
+        reusable = {
             event["stage"]: event
-            for event in events
+            for event in self._earlier
             if event["event"] == "finished" and event.get("inputs") == inputs
         }
+        self._finished = reusable | self._finished
 
     def has_finished(self, *stages: str) -> bool:
         """Whether none of these stages needs building."""

@@ -9,9 +9,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from beatbook.feeds import ARREST, CRIME
-from beatbook.plans.curation.tables import read_curated, store_curated
+from beatbook.errors import RefusedDownloadsError
+from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS
+from beatbook.plans.curation.tables import curation, read_curated, store_curated
 from beatbook.plans.incremental.scorecard import incremental_scorecard
+from beatbook.plans.publishing import monthly
 from beatbook.sources.downloads import read_feed
 from beatbook.streaming import cells, matches, revisions
 from tests.compare import rows_of
@@ -101,6 +103,28 @@ def test_curation_spreads_a_key_that_holds_a_third_of_the_rows(session, tmp_path
     assert max(map(max, work.by_task("records read", "Exchange"))) < 20_000
 
 
+def test_curation_needs_no_cache_while_few_keys_are_in_doubt(session, awkward, tmp_path):
+    raw, arrests = (read_feed(session, awkward, feed) for feed in FEEDS)
+    with watching(session, tmp_path) as work, curation(raw, CRIME, arrests) as result:
+        in_place = [sorted(map(repr, rows.collect())) for rows in result]
+    assert not work.planned("InMemoryTableScan")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with curation(raw, CRIME, arrests) as result:
+        assert in_place == [sorted(map(repr, rows.collect())) for rows in result]
+
+
+def test_only_a_run_that_passes_is_stamped_and_its_retry_reuses_the_tables(session, tmp_path):
+    data = write_downloads(tmp_path, {CRIME: [crime(1)], ARREST: [arrest(1)]})
+    empty = {feed: {era: read_feed(session, data, feed, era) for era in ERAS} for feed in FEEDS}
+    with watching(session, tmp_path) as work, pytest.raises(RefusedDownloadsError):
+        monthly.publish_guarded(session, empty, tmp_path, "may")
+    assert not work.planned("xxhash64")
+
+    sound = {feed: {"archive": empty[feed]["archive"]} for feed in FEEDS}
+    first, retry = (monthly.publish_guarded(session, sound, tmp_path, "may") for _ in range(2))
+    assert all(retry.folder(table) == first.folder(table) for table in monthly.TABLES)
+
+
 def test_a_scorecard_refresh_sends_no_report_numbers_through_the_driver(session, tmp_path):
     archives = {CRIME: map(crime, range(100)), ARREST: map(arrest, range(0, 200, 4))}
     data = write_downloads(tmp_path, archives)
