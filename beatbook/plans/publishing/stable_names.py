@@ -22,7 +22,13 @@ from beatbook.plans.publishing.monthly import publish_tables
 from beatbook.sources.downloads import read_feed
 from beatbook.sources.files import Folder
 from beatbook.sources.scratch import materialize, scratch_folder
-from beatbook.sources.snapshots import Run, Snapshot, create_parquet_views, new_run_name
+from beatbook.sources.snapshots import (
+    COMPRESSION,
+    Run,
+    Snapshot,
+    create_parquet_views,
+    new_run_name,
+)
 
 # Each stable name with the dataset that it shows.
 TABLES = {
@@ -46,7 +52,8 @@ def show_at_fixed_paths(snapshot: Snapshot) -> None:
     root, edition = Folder(snapshot.spark, snapshot.root), f"editions/{new_run_name()}"
 
     def copy(table: str) -> None:
-        snapshot.read(TABLES[table]).write.parquet(f"{root.path}/{edition}/{table}")
+        rows = snapshot.read(TABLES[table])
+        rows.write.parquet(f"{root.path}/{edition}/{table}", compression=COMPRESSION)
 
     in_parallel(snapshot.spark, *(partial(copy, table) for table in TABLES))
     if root.has("current"):

@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from beatbook.sources.files import Folder, Versions
 from beatbook.sources.tables import Check
 
+# Every run's files are kept, so they are compressed harder than Spark's default would.
+COMPRESSION = "zstd"
+
 
 def _read_stage(spark: SparkSession, root: str, finish: dict) -> DataFrame:
     schema = StructType.fromJson(finish["schema"])
@@ -127,7 +130,8 @@ class Run:
             self._note(name, "started")
             rows = build()
             output = {"folder": self._folder_of(name), "schema": rows.schema.jsonValue()}
-            rows.write.parquet(f"{self.root}/{output['folder']}", partitionBy=partition_by)
+            path = f"{self.root}/{output['folder']}"
+            rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
             if check:
                 check(_read_stage(self.spark, self.root, output))
             self._finished[name] = self._note(name, "finished", **output)

@@ -7,14 +7,16 @@ from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from beatbook.errors import RefusedDownloadsError
 from beatbook.feeds import ARREST, CRIME, ERAS, FEEDS
 from beatbook.plans.curation.tables import curation, read_curated, store_curated
 from beatbook.plans.incremental.scorecard import incremental_scorecard
-from beatbook.plans.publishing import monthly
+from beatbook.plans.publishing import monthly, stable_names
 from beatbook.sources.downloads import read_feed
+from beatbook.sources.snapshots import Run
 from beatbook.streaming import cells, matches, revisions
 from tests.compare import rows_of
 from tests.rows import arrest, crime, update, write_downloads, write_parquet
@@ -125,6 +127,18 @@ def test_only_a_run_that_passes_is_stamped_and_its_retry_reuses_the_tables(sessi
     assert all(retry.folder(table) == first.folder(table) for table in monthly.TABLES)
 
 
+def test_publishing_shuffles_only_kept_crimes_and_compresses_both_copies(session, tmp_path):
+    crimes = [crime(n, vict_sex="FX"[n % 2]) for n in range(1000)]
+    data = write_downloads(tmp_path, {CRIME: crimes, ARREST: [arrest(2)]})
+    raw = {feed: read_feed(session, data, feed) for feed in FEEDS}
+    with watching(session, tmp_path) as work:
+        snapshot = monthly.publish_tables(Run(session, tmp_path / "town"), raw)
+        stable_names.show_at_fixed_paths(snapshot)
+    assert max(map(sum, work.by_task("shuffle records written", "Exchange"))) == 500
+    files = [pq.read_metadata(path) for path in (tmp_path / "town").rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_a_scorecard_refresh_sends_no_report_numbers_through_the_driver(session, tmp_path):
     archives = {CRIME: map(crime, range(100)), ARREST: map(arrest, range(0, 200, 4))}
     data = write_downloads(tmp_path, archives)
