@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.grouping import aggregate
@@ -74,6 +74,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """Whether the session has left broadcast joins on, for tables of whatever size."""
+    return spark._jconf.autoBroadcastJoinThreshold() > 0
+
+
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of the distinct `rows` whose keys occur, once or more often, in `others`."""
     return lookup(rows, others.selectExpr(*keys).distinct(), keys, how="left_semi")

@@ -24,8 +24,9 @@ from beatbook.errors import CurationError
 from beatbook.feeds import ARREST, CRIME, FEEDS, Feed
 from beatbook.operators.conform import curated_columns, has_bad_value
 from beatbook.operators.grouping import aggregate, repeat_rows, union_all
-from beatbook.operators.joins import fits_broadcast, lookup, salted_lookup, with_group_totals
+from beatbook.operators.joins import allows_broadcasts, salted_lookup, with_group_totals
 from beatbook.operators.keys import one_row_per_key, require_primary_key, row_fingerprint
+from beatbook.operators.screens import KeyScreen
 from beatbook.parallel import in_parallel
 from beatbook.sources.downloads import read_feed
 from beatbook.sources.scratch import cached, materialize, scratch_folder
@@ -87,16 +88,16 @@ def curation(raw: DataFrame, feed: Feed, arrests: DataFrame | None = None) -> It
     The few keys that are null, repeated or on a row with a bad value are found first. Only their
     rows are compared with each other, after copies have been counted in the tasks that hold them.
 
-    Whole rows are shuffled at most once, and are not sorted for it. While those keys fit a
-    broadcast, each result picks its rows where they lie: a second scan costs far less than a cache.
-    Otherwise the rows are read once, shuffled to meet the keys, and cached.
+    A screen of those keys picks the rows where they lie, since another scan costs far less than a
+    shuffle or a cache. A sound key that it passes has no rival, so its row is kept all the same.
+    Only if broadcasts are off, or those keys crowd a screen, are all rows read once, shuffled to
+    meet the keys, and cached.
     """
     key, doubtful = feed.key, _doubtful_keys(raw, feed)
-    if fits_broadcast(doubtful):
-        table, quarantine = _settle(lookup(raw, doubtful, [key]), feed)
-        if arrests is not None:
-            table = flag_arrested(table, arrests.select(ARREST.key).distinct().hint("shuffle_hash"))
-        yield Curation(table, quarantine)
+    screen = KeyScreen(doubtful.select(key))
+    if allows_broadcasts(raw.sparkSession) and not screen.crowded:
+        table, quarantine = _settle(screen.mark(raw, key, "doubtful"), feed)
+        yield Curation(table if arrests is None else _flag_screened(table, arrests), quarantine)
         return
     flags = [] if arrests is None else ["was_arrested"]
     notable = doubtful if arrests is None else _with_arrested_keys(doubtful, key, arrests)
@@ -112,6 +113,14 @@ def _doubtful_keys(raw: DataFrame, feed: Feed) -> DataFrame:
     return materialize(aggregate(uses, [feed.key], doubtful).where("doubtful"))
 
 
+def _flag_screened(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
+    """Like `flag_arrested`, but only the crimes that may have an arrest are shuffled."""
+    numbers = materialize(arrests.select(ARREST.key))
+    likely, others = KeyScreen(numbers).split(crimes, CRIME.key)
+    flagged = flag_arrested(likely, numbers.distinct().hint("shuffle_hash"))
+    return union_all([others.selectExpr("*", "false AS was_arrested"), flagged])
+
+
 def _with_arrested_keys(doubtful: DataFrame, key: str, arrests: DataFrame) -> DataFrame:
     """Each key that is `doubtful` or has `was_arrested`, once."""
     arrested = arrests.selectExpr(f"{ARREST.key} AS {key}", "true AS was_arrested")

@@ -115,6 +115,24 @@ def test_curation_needs_no_cache_while_few_keys_are_in_doubt(session, awkward, t
         assert in_place == [sorted(map(repr, rows.collect())) for rows in result]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1"])
+def test_publishing_shuffles_whole_rows_only_if_in_doubt_or_arrested(
+    session, tmp_path, broadcast_limit
+):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    address = "long way " * 250
+    crimes = [crime(n, address=address) for n in [*range(2000), 1]]
+    arrests = [arrest(n, address=address) for n in [*range(0, 20_000, 10), 10]]
+    data = write_downloads(tmp_path, {CRIME: crimes, ARREST: arrests})
+    raw = {feed: read_feed(session, data, feed) for feed in FEEDS}
+    with watching(session, tmp_path) as work:
+        snapshot = monthly.publish_tables(Run(session, tmp_path / "town"), raw)
+    flags = rows_of(snapshot.read("curated_crime"), "dr_no", "was_arrested")
+    assert sorted(flags) == [(n, n % 10 == 0) for n in range(2000)]
+    assert snapshot.read("curated_arrest").count() == 2000
+    assert sum(map(sum, work.by_task("data size", "Exchange"))) < len(crimes) * len(address) / 4
+
+
 def test_only_a_run_that_passes_is_stamped_and_its_retry_reuses_the_tables(session, tmp_path):
     data = write_downloads(tmp_path, {CRIME: [crime(1)], ARREST: [arrest(1)]})
     empty = {feed: {era: read_feed(session, data, feed, era) for era in ERAS} for feed in FEEDS}
